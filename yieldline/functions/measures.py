@@ -47,7 +47,7 @@ def on_target() -> Column:
 
 
 def tally(tests: DataFrame, *by: Column | str) -> DataFrame:
-    """The ``COUNTS`` of each group, and ``on_target_units`` if the tests carry their target.
+    """Each group's units by outcome, and the other counts that the tests' columns allow.
 
     Spark drops the counts that a report does not use, and does not read their columns.
     """
@@ -55,8 +55,9 @@ def tally(tests: DataFrame, *by: Column | str) -> DataFrame:
         "tested_units": F.count("*"),
         "passed_units": F.count_if(passed()),
         "failed_units": F.count_if(failed()),
-        "cycle_seconds": F.sum("cycle_time_seconds"),
     }
+    if "cycle_time_seconds" in tests.columns:
+        counts["cycle_seconds"] = F.sum("cycle_time_seconds")
     if "target_cycle_seconds" in tests.columns:
         counts["on_target_units"] = F.count_if(on_target())
     return tests.groupBy(*by).agg(*(count.alias(name) for name, count in counts.items()))

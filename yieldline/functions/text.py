@@ -6,16 +6,17 @@ ignore tabs), so each cast is guarded by the pattern of what a tester may write.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_MANTISSA = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = rf"\A{_MANTISSA}\z"
-_SCIENTIFIC_NUMBER = rf"\A{_MANTISSA}[eE]([+-]?[0-9]+)\z"
-_SCIENTIFIC_ZERO = r"\A[+-]?[0.]+[eE]"
+_NUMBER = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\z"
+_ZERO_WITH_EXPONENT = r"(?:0++\.?+0*+|\.0++)[eE][+-]?[0-9]+"
+_TINY_NUMBER = r"(?:[0-9]{1,9000}+(?:\.[0-9]*+)?|\.[0-9]++)[eE]-0*+[0-9]{5,}"
+_VANISHING_NUMBER = rf"\A[+-]?(?:{_ZERO_WITH_EXPONENT}|{_TINY_NUMBER})\z"
 _CLOCK_TIME = (
     r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
 )
@@ -31,6 +32,12 @@ def blank_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def lookup(key: Column, table: Mapping[str, object], value_type: str) -> Column:
+    """The value of ``key`` in a small constant table; null if it has none."""
+    constant = F.from_json(F.lit(json.dumps(dict(table))), f"map<string,{value_type}>")
+    return F.try_element_at(constant, key)
+
+
 def canonical(text: Column, spellings: Mapping[str, Iterable[str]]) -> Column:
     """The value that ``text`` spells, ignoring case; null for any other text."""
     code = F.upper(text)
@@ -55,12 +62,10 @@ def parse_clock_time(text: Column) -> Column:
 def parse_decimal(text: Column, decimal_type: str) -> Column:
     """A number with optional sign, point and exponent, rounded half away from zero.
 
-    Values that vanish, such as ``1e-999999999``, are recognised before the cast, which would
-    otherwise spend minutes writing out their zeros.
+    Exponents of more than four digits never reach the cast, which would spend minutes writing out
+    their zeros, or fail. Such a number either overflows or, like ``1e-999999999``, vanishes.
     """
-    number = text.try_cast(decimal_type)
-    exponent = F.regexp_extract(text, _SCIENTIFIC_NUMBER, 1).try_cast("double")
-    vanishes = text.rlike(_SCIENTIFIC_ZERO) | (exponent < -F.length(text) - 38)
-    return F.when(text.rlike(_PLAIN_NUMBER), number).when(
-        exponent.isNotNull(), F.when(vanishes, F.lit(0).cast(decimal_type)).otherwise(number)
+    return F.coalesce(
+        F.when(text.rlike(_NUMBER), text.try_cast(decimal_type)),
+        F.when(text.rlike(_VANISHING_NUMBER), F.lit(0).cast(decimal_type)),
     )

@@ -11,6 +11,8 @@ from yieldline.functions.dates import date_parts
 from yieldline.schema import FAILURE_MODES, LINES, LOTS, PLANTS, PRODUCTS, STATIONS, TESTS, Table
 from yieldline.sources.warehouse import Warehouse
 
+_JOIN_PATHS = ((LINES,), (LINES, PLANTS), (PRODUCTS,), (STATIONS,), (FAILURE_MODES,), (LOTS,))
+
 
 class Model:
     """The model's tables as DataFrames, each fetched from ``read`` when it is first used.
@@ -104,7 +106,7 @@ class Model:
 def join_path(column: str) -> tuple[Table, ...]:
     """The dimensions to join to a test, in order, to reach ``column``; none for its own columns."""
     if column not in TESTS.columns:
-        for path in ((LINES,), (LINES, PLANTS), (PRODUCTS,), (STATIONS,), (FAILURE_MODES,), (LOTS,)):
+        for path in _JOIN_PATHS:
             if column in path[-1].columns:
                 return path
     return ()

@@ -1,25 +1,40 @@
-"""Run a pandas function on each group of an already aggregated table."""
+"""Run a Python function on each group of an already aggregated table."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def per_group(
     summary: DataFrame,
     keys: Sequence[str],
-    function: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: str,
+    function: Callable[..., Iterable[tuple]],
+    results: str,
+    **options,
 ) -> DataFrame:
     """Apply ``function`` to each group, for recursions that SQL cannot state.
 
+    It gets the group's other columns as a sorted list of tuples, and ``options``. It yields tuples
+    with the columns declared in ``results``, which come back behind the keys.
+
     A group is held in memory, so its size must not depend on the number of facts: one row per day,
     say. The function's module travels with it, so executors need not have this package installed.
     """
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return summary.groupBy(*keys).applyInPandas(function, schema)
+    schema = StructType([*(summary.schema[key] for key in keys), *StructType.fromDDL(results)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        key = [group[name][0].as_py() for name in keys]
+        rows = sorted(zip(*(column.to_numpy().tolist() for column in group.drop_columns(keys))))
+        found = [dict(zip(schema.names, (*key, *row))) for row in function(rows, **options)]
+        return pa.Table.from_pylist(found, arrow_schema)
+
+    return summary.groupBy(*keys).applyInArrow(run, schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yieldline.functions.text import lookup
 from yieldline.model import Model
 from yieldline.plans.reports.detail import DETAIL_COLUMNS, result_detail
 from yieldline.schema import Table
@@ -42,10 +43,9 @@ def profile_extract(snapshot: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         *(F.count(shown).alias(column) for column, shown in DISPLAY_NAMES.items()),
     )
-    display_names = F.map_from_arrays(F.lit([*DISPLAY_NAMES]), F.lit([*DISPLAY_NAMES.values()]))
     return filled.unpivot("row_count", list(DISPLAY_NAMES), "source_column", "filled").select(
         "source_column",
-        display_names[F.col("source_column")].alias("display_name"),
+        lookup(F.col("source_column"), DISPLAY_NAMES, "string").alias("display_name"),
         "row_count",
         (F.col("row_count") - F.col("filled")).alias("null_count"),
     )

@@ -1,8 +1,8 @@
 -- with: targeted_tests
 SELECT coalesce(product_code, '(all)') AS product_selection,
        CASE 0 WHEN grouping(test_date) THEN 'daily_trend' WHEN grouping(line_code) THEN 'by_line'
-              WHEN grouping(station_code) THEN 'by_station' WHEN grouping(shift_name) THEN 'by_shift'
-              ELSE 'kpis' END AS visual,
+              WHEN grouping(station_code) THEN 'by_station'
+              WHEN grouping(shift_name) THEN 'by_shift' ELSE 'kpis' END AS visual,
        coalesce(test_date::VARCHAR, line_code, station_code, shift_name, '(all)') AS label,
        count(*) AS total_tests, sum(bad)::BIGINT AS failed_units,
        avg(good) AS first_pass_yield, avg(bad) AS defect_rate,

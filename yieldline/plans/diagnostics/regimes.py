@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import date
 from fractions import Fraction
 from itertools import accumulate
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from yieldline.functions.dates import date_of_test
@@ -14,9 +15,7 @@ from yieldline.model import Model
 from yieldline.operators.groups import per_group
 from yieldline.schema import STATIONS
 
-_SEGMENT = (
-    "station_code string, start_date date, end_date date, tested_units bigint, failed_units bigint"
-)
+_SEGMENT = "start_date date, end_date date, tested_units bigint, failed_units bigint"
 
 
 def station_yield_regimes(model: Model, min_score: float = 16) -> DataFrame:
@@ -25,23 +24,17 @@ def station_yield_regimes(model: Model, min_score: float = 16) -> DataFrame:
     A stretch is cut where the chi-square statistic between the two sides is highest, as long as
     that exceeds ``min_score``. The search sees one row per station and day.
     """
-
-    def segment(days: pd.DataFrame) -> pd.DataFrame:
-        return _segment_station(days, Fraction(str(min_score)))
-
     days = model.describe(tally(model.tests, "station_id", date_of_test()), STATIONS).select(
         "station_code", "test_date", "tested_units", "failed_units"
     )
-    return per_group(days, ["station_code"], segment, _SEGMENT).select("*", *measures("defect_rate"))
-
+    segments = per_group(days, ["station_code"], _segments, _SEGMENT, min_score=min_score)
+    return segments.select("*", *measures("defect_rate"))
 
-def _segment_station(days: pd.DataFrame, min_score: Fraction) -> pd.DataFrame:
-    days = days.sort_values("test_date")
-    station, dates = days["station_code"].iloc[0], days["test_date"].tolist()
-    tests = [0, *accumulate(days["tested_units"].tolist())]
-    failures = [0, *accumulate(days["failed_units"].tolist())]
 
-    segments, pending = [], [(0, len(dates))]
+def _segments(days: list[tuple[date, int, int]], min_score: float) -> Iterator[tuple]:
+    dates, *counts = zip(*days)
+    tests, failures = ([0, *accumulate(daily)] for daily in counts)
+    pending = [(0, len(dates))]
     while pending:
         start, end = pending.pop()
         n, f = tests[end] - tests[start], failures[end] - failures[start]
@@ -50,15 +43,14 @@ def _segment_station(days: pd.DataFrame, min_score: Fraction) -> pd.DataFrame:
             for cut in range(start + 1, end)
         }
         best = max(scores, key=scores.get, default=None)
-        if best is not None and scores[best] > min_score:
+        if best is not None and scores[best] > Fraction(str(min_score)):
             pending += [(start, best), (best, end)]
         else:
-            segments.append((station, dates[start], dates[end - 1], n, f))
-    return pd.DataFrame(segments)
+            yield dates[start], dates[end - 1], n, f
 
 
 def _chi_square(n_left: int, f_left: int, n: int, f: int) -> Fraction:
-    """The statistic for ``f_left`` failures in ``n_left`` tests against the rest of ``f`` in ``n``."""
+    """Compares the first ``n_left`` of ``n`` tests with the rest; ``f`` counts failures."""
     if f in (0, n):
         return Fraction(0)
     return Fraction(n * (f_left * n - f * n_left) ** 2, n_left * (n - n_left) * f * (n - f))

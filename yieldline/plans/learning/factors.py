@@ -1,63 +1,106 @@
-"""Separate the effects of line, product, station and shift on failures."""
+"""Separate the effects of line, product, station and shift on failures.
+
+This is a Poisson regression, fitted by Newton's method. Spark's own has no step control, and misses
+the margins when a line and a station nearly always go together.
+"""
 
 from __future__ import annotations
 
-from itertools import islice
-from math import exp, prod
+from itertools import combinations
+from math import prod
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldline.functions.measures import tally
+from yieldline.functions.text import lookup
 from yieldline.model import Model
-from yieldline.plans.learning.predictors import FACTORS
 from yieldline.sources.scratch import materialize
 
-_EFFECTS = ["line_factor", "product_factor", "station_factor", "shift_factor"]
-_LEVELS = [f"{name}_level" for name in FACTORS]
-_INDICATORS = [f"{name}_indicator" for name in FACTORS]
+EFFECTS = {
+    "line_id": "line_factor",
+    "product_id": "product_factor",
+    "station_id": "station_factor",
+    "shift_name": "shift_factor",
+}
+
+# The fit is done when each level's expected failures are this close to its observed ones.
+_TOLERANCE = {"rtol": 0.0005, "atol": 0.02}
+_MAX_STEPS = 200
 
 
 def defect_factor_fit(model: Model) -> DataFrame:
     """Each cell's failures beside those expected from four multiplicative factors alone.
 
-    The factors come from a Poisson regression, at whose optimum the expected failures of every
-    line, product, station and shift equal the observed ones. The line factor carries the base
-    rate; the others lie around 1. A faint ridge keeps factors finite where nothing ever failed.
+    The expected failures of every single line, product, station and shift add up to the observed
+    ones. The line factor carries the base rate; the others lie around 1.
     """
-    columns = [*FACTORS, "tested_units", "failed_units"]
-    cells = materialize(tally(model.tests, *FACTORS).select(*columns))
-    if cells.filter(F.col("failed_units") > 0).isEmpty():
-        fitted = cells.withColumns(dict.fromkeys(_EFFECTS, F.lit(0.0)))
-    else:
-        fitted = _with_factors(cells)
-    expected = prod(map(F.col, ["tested_units", *_EFFECTS]))
-    return fitted.select(*columns, expected.alias("expected_failures"), *_EFFECTS)
-
-
-def _with_factors(cells: DataFrame) -> DataFrame:
-    stages = [
-        StringIndexer(inputCols=FACTORS, outputCols=_LEVELS, handleInvalid="keep"),
-        OneHotEncoder(inputCols=_LEVELS, outputCols=_INDICATORS),
-        VectorAssembler(inputCols=_INDICATORS, outputCol="features"),
-    ]
-    encoder = Pipeline(stages=stages).fit(cells)
-    encoded = materialize(encoder.transform(cells).withColumn("exposure", F.log("tested_units")))
-    regression = GeneralizedLinearRegression(
-        family="poisson",
-        labelCol="failed_units",
-        offsetCol="exposure",
-        regParam=1e-10,
-        maxIter=100,
-        tol=1e-3,
-    ).fit(encoded)
-
-    coefficients, base = iter(regression.coefficients), regression.intercept
-    factors = {}
-    for effect, level, labels in zip(_EFFECTS, _LEVELS, encoder.stages[0].labelsArray):
-        values = [exp(base + weight) for weight in islice(coefficients, len(labels))]
-        factors[effect], base = F.lit(values)[F.col(level).cast("int")], 0
-    return encoded.withColumns(factors)
+    columns = [*EFFECTS, "tested_units", "failed_units"]
+    cells = materialize(tally(model.tests, *EFFECTS).select(*columns))
+    return _apply(cells, _fit(cells)).select(*columns, "expected_failures", *EFFECTS.values())
+
+
+def _fit(cells: DataFrame) -> pd.Series:
+    """The logarithm of the factor of each level that ever failed, such as ``line_id=3``."""
+    observed, tested = (_margins(m) for m in _cross_sums(cells, "failed_units", "tested_units"))
+    if not observed.any():
+        return observed[:0]
+    base_rate, observed = observed.sum() / tested.sum(), observed[observed > 0]
+    levels = observed.index
+    shared_rate = np.where(levels.str.startswith("line_id="), 1, base_rate)
+    effects = np.log(observed / tested[levels] / shared_rate)
+
+    step, best_likelihood = 0, -np.inf
+    for _ in range(_MAX_STEPS):
+        trial = effects + step
+        (sums,) = _cross_sums(_apply(cells, trial), "expected_failures")
+        curvature = sums.loc[levels, levels]
+        expected = _margins(curvature)
+        if np.allclose(expected, observed, **_TOLERANCE):
+            return trial
+        likelihood = observed @ trial - expected.sum() / len(EFFECTS)
+        if likelihood >= best_likelihood:
+            effects, best_likelihood = trial, likelihood
+            # Scale can move freely between the factors; a faint ridge leaves it where it is.
+            step = np.linalg.solve(curvature + 1e-9 * np.diag(expected), observed - expected)
+        else:
+            step = step / 2
+    raise ArithmeticError(f"the factors did not settle in {_MAX_STEPS} steps")
+
+
+def _apply(cells: DataFrame, effects: pd.Series) -> DataFrame:
+    known = np.exp(effects).to_dict()
+    factors = {
+        factor: F.zeroifnull(lookup(_level(column), known, "double"))
+        for column, factor in EFFECTS.items()
+    }
+    expected = prod(map(F.col, ["tested_units", *factors]))
+    return cells.withColumns(factors).withColumn("expected_failures", expected)
+
+
+def _level(column: str) -> Column:
+    return F.concat(F.lit(f"{column}="), column)
+
+
+def _cross_sums(cells: DataFrame, *amounts: str) -> list[pd.DataFrame]:
+    """For each amount, a square table of its sum over the cells that have two given levels.
+
+    Only these sums leave the cluster. The master data bounds their number.
+    """
+    levels = cells.withColumns({name: _level(name) for name in EFFECTS})
+    singles_and_pairs = [list(names) for size in (1, 2) for names in combinations(EFFECTS, size)]
+    sums = (
+        levels.groupingSets(singles_and_pairs, *EFFECTS)
+        .agg(*(F.sum(amount).cast("double").alias(amount) for amount in amounts))
+        .select(F.least(*EFFECTS).alias("a"), F.greatest(*EFFECTS).alias("b"), *amounts)
+        .toArrow()
+        .to_pandas()
+    )
+    both_ways = pd.concat([sums, sums[sums.a != sums.b].rename(columns={"a": "b", "b": "a"})])
+    return [both_ways.pivot(index="a", columns="b", values=name).fillna(0) for name in amounts]
+
+
+def _margins(sums: pd.DataFrame) -> pd.Series:
+    return pd.Series(np.diag(sums), sums.index)

@@ -16,7 +16,7 @@ from yieldline.functions.text import blank_to_null
 from yieldline.model import Model
 from yieldline.operators.checks import CheckFailed, any_of, key_values, repeated_keys, stack
 from yieldline.operators.dedup import flag_repeats, keep_first
-from yieldline.plans.loading.parsing import parse_results, parsed
+from yieldline.plans.loading.parsing import parse_results
 from yieldline.schema import FAILURE_MODES, LINES, LOTS, MAX_LENGTHS, PRODUCTS, STATIONS, TESTS
 from yieldline.sources.scratch import materialize
 
@@ -88,8 +88,8 @@ def screen(raw: DataFrame, model: Model, *carried: str) -> DataFrame:
 
 def accepted_tests(raw: DataFrame, model: Model) -> DataFrame:
     """The fact rows of an export, in one pass, for jobs that do not need the rejects."""
-    first_passes = keep_first(raw, parsed("serial_number"), "raw_id")
-    sound = screen(first_passes, model).filter(F.col("faults") == "")
+    first_passes = keep_first(screen(raw, model), "serial_number", "raw_id")
+    sound = first_passes.filter(F.col("faults") == "")
     return as_tests(keep_first(sound, "source_row_number", "raw_id"))
 
 

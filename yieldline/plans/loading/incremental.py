@@ -56,7 +56,7 @@ _ALREADY_STORED = {
 
 def new_tests(raw: DataFrame, model: Model) -> DataFrame:
     """The export's accepted tests whose serial and row number the model does not hold yet."""
-    tests = accepted_tests(raw, model)
+    tests = materialize(accepted_tests(raw, model))
     for key in TESTS.unique:
         tests = without_taken(tests, model.tests, key)
     return tests
@@ -98,10 +98,12 @@ def add_to_summary(warehouse: Warehouse, additions: Model, export_id: str) -> No
         return
     counts = (*COUNTS, "added_units")
     with scratch_scope(warehouse.spark):
-        gains = materialize(daily_counts(additions)).withColumn("added_units", F.col("tested_units"))
+        gains = materialize(daily_counts(additions))
+        gains = gains.withColumn("added_units", F.col("tested_units"))
         before = warehouse.read(DAILY_SUMMARY).join(gains, list(DAILY_KEY), "left_semi")
         both = gains.unionByName(before.select(*DAILY_KEY, *counts))
-        warehouse.upsert(DAILY_SUMMARY, with_daily_ratios(retally(both.groupBy(*DAILY_KEY), counts)))
+        after = retally(both.groupBy(*DAILY_KEY), counts)
+        warehouse.upsert(DAILY_SUMMARY, with_daily_ratios(after))
     warehouse.marks(DAILY_SUMMARY)[export_id] = 1
 
 

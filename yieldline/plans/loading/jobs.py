@@ -60,7 +60,7 @@ def full_refresh(
 def stage_raw_results(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Land the tester export files as untouched text, numbered in arrival order."""
     warehouse = open_target(spark, target)
-    records = _archived_records(spark, data_dir, EXPORT_LINES)
+    records = read_records(spark, _restore(spark, data_dir, EXPORT_LINES))
     warehouse.replace({RAW_RESULTS: stage_records(records)})
     warehouse.publish()
     return warehouse.read(RAW_RESULTS).drop("loaded_at")
@@ -69,7 +69,7 @@ def stage_raw_results(spark: SparkSession, data_dir: str, target: str | None = N
 def load_master_data(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the five master files into clean dimensions with new ids, and list their entries."""
     warehouse = open_target(spark, target)
-    master_data.load_master_data(warehouse, _archived_records(spark, data_dir, MASTER_LINES))
+    master_data.load_master_data(warehouse, _restore(spark, data_dir, MASTER_LINES))
     warehouse.publish()
     return master_data.as_entries(Model(warehouse.read))
 
@@ -78,8 +78,8 @@ def upsert_master_data(spark: SparkSession, data_dir: str, target: str | None =
     """Apply a new edition of the master files to the stored dimensions, keeping their ids."""
     warehouse = open_target(spark, target)
     stored = _latest_model(Warehouse(spark, data_dir), warehouse)
-    records = _archived_records(spark, data_dir, MASTER_LINES)
-    entries = master_data.upsert_master_data(warehouse, stored, records)
+    folder = _restore(spark, data_dir, MASTER_LINES)
+    entries = master_data.upsert_master_data(warehouse, stored, folder)
     warehouse.publish()
     return entries
 
@@ -97,7 +97,8 @@ def load_lots(spark: SparkSession, data_dir: str, target: str | None = None) ->
 def upsert_lots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply a new lot plan to the stored lots, keeping the ids that tests point to."""
     source, warehouse = Warehouse(spark, data_dir), open_target(spark, target)
-    changed = lots.upsert_lots(warehouse, source.read(STAGED_LOTS), _latest_model(source, warehouse))
+    stored = _latest_model(source, warehouse)
+    changed = lots.upsert_lots(warehouse, source.read(STAGED_LOTS), stored)
     warehouse.publish()
     return changed
 
@@ -167,10 +168,11 @@ def refresh_yield_daily(spark: SparkSession, data_dir: str, target: str | None =
     """Add the raw rows' new tests to the stored daily yield summary, however late they are."""
     source, warehouse = Warehouse(spark, data_dir), open_target(spark, target)
     model = _latest_model(source, warehouse)
+    steps = [lambda: incremental.new_tests(source.read(RAW_RESULTS), model)]
     if not warehouse.has(incremental.DAILY_SUMMARY):
-        incremental.build_summary(warehouse, model)
-        warehouse.publish()
-    additions = model.replacing({TESTS: incremental.new_tests(source.read(RAW_RESULTS), model)})
+        steps.append(lambda: incremental.build_summary(warehouse, model))
+    additions = model.replacing({TESTS: run_together(spark, *steps)[0]})
+    warehouse.publish()
     incremental.add_to_summary(warehouse, additions, source.version(RAW_RESULTS))
     warehouse.publish()
     return warehouse.read(incremental.DAILY_SUMMARY).drop("cycle_seconds")
@@ -225,10 +227,11 @@ def resume_stopped_load(
     )
 
 
-def _archived_records(spark: SparkSession, data_dir: str, archive: Table) -> DataFrame:
+def _restore(spark: SparkSession, data_dir: str, archive: Table) -> str:
+    """Write archived lines back out as CSV files, and return their folder."""
     folder = f"{new_folder(spark, 'delivery')}/{archive.name}"
     restore_files(Warehouse(spark, data_dir).read(archive), folder)
-    return read_records(spark, folder)
+    return folder
 
 
 def _latest_model(source: Warehouse, target: Warehouse) -> Model:

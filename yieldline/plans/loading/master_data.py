@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yieldline.functions.text import blank_to_null, parse_decimal
+from yieldline.functions.csv import split_fields
+from yieldline.functions.text import blank_to_null, lookup, parse_decimal
 from yieldline.model import Model
 from yieldline.operators.checks import stack
 from yieldline.operators.dedup import settle_repeats
@@ -26,7 +27,7 @@ from yieldline.schema import (
     TEST_TYPES,
     Table,
 )
-from yieldline.sources.csv_files import bind_fields
+from yieldline.sources.csv_files import scan_lines, without_headers
 from yieldline.sources.scratch import materialize
 from yieldline.sources.warehouse import Warehouse
 
@@ -74,19 +75,19 @@ MASTER_FILES = (
 )
 
 
-def load_master_data(warehouse: Warehouse, records: DataFrame) -> None:
-    """Replace the five dimensions by the sound ``records``, numbered in code order."""
-    edition = materialize(judge_edition(records))
-    entry_id = F.row_number().over(Window.partitionBy("dimension").orderBy("code"))
-    _store(warehouse, edition.filter(F.isnull("reason")).withColumn("entry_id", entry_id), edition)
+def load_master_data(warehouse: Warehouse, path: str | list[str]) -> None:
+    """Replace the five dimensions by the files at ``path``, numbering entries in code order."""
+    entry_id = F.row_number().over(Window.partitionBy("dimension", "reason").orderBy("code"))
+    edition = materialize(read_edition(warehouse.spark, path).withColumn("entry_id", entry_id))
+    _store(warehouse, edition.filter(F.isnull("reason")), edition)
 
 
-def upsert_master_data(warehouse: Warehouse, stored: Model, records: DataFrame) -> DataFrame:
-    """Apply a new edition to the ``stored`` dimensions; returns the entries with ``change_kind``.
+def upsert_master_data(warehouse: Warehouse, stored: Model, path: str | list[str]) -> DataFrame:
+    """Apply the files at ``path`` to the stored dimensions; returns entries with ``change_kind``.
 
     Ids never change and nothing is deleted, because old tests may point to a withdrawn entry.
     """
-    edition = materialize(judge_edition(records))
+    edition = materialize(read_edition(warehouse.spark, path))
     values = F.struct(*ENTRY_VALUES)
     old = as_entries(stored).select(*ENTRY_KEY, "entry_id", values.alias("old"))
     new = edition.filter(F.isnull("reason")).select(*ENTRY_KEY, values.alias("new"))
@@ -112,9 +113,9 @@ def upsert_master_data(warehouse: Warehouse, stored: Model, records: DataFrame)
     return entries
 
 
-def judge_edition(records: DataFrame) -> DataFrame:
-    """Cleaned entries from the master files' records, with a ``reason`` on those left out."""
-    rows = stack(*(_clean_file(records, file) for file in MASTER_FILES))
+def read_edition(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The cleaned entries of the master files at ``path``, with a ``reason`` on those left out."""
+    rows = _clean_records(without_headers(scan_lines(spark.read, path)))
     entries = settle_repeats(rows, [*ENTRY_KEY, "reason"]).withColumn(
         "reason", F.coalesce("reason", F.when(F.col("conflicting"), "conflicting_repeat"))
     )
@@ -138,29 +139,37 @@ def as_entries(model: Model) -> DataFrame:
     return stack(*parts).select(*ENTRY_KEY, "entry_id", *ENTRY_VALUES)
 
 
-def _clean_file(records: DataFrame, file: MasterFile) -> DataFrame:
-    rows = bind_fields(records.filter(F.col("file_name") == file.file_name), file.fields)
-    reason = F.when(F.col("malformed_record"), "wrong_field_count")
-    for name in file.fields:
-        reason = reason.when(F.isnull(name), f"invalid_{name}")
-    return rows.withColumns({name: _clean_field(name) for name in file.fields}).select(
-        *file.as_entry(),
+def _clean_records(records: DataFrame) -> DataFrame:
+    """Pair each record's fields with the names that its file declares, and clean them by name."""
+    layouts = {file.file_name: file.fields for file in MASTER_FILES}
+    rows = records.select(
+        "*",
+        lookup(F.col("file_name"), layouts, "array<string>").alias("names"),
+        split_fields(F.col("line")).alias("texts"),
+    ).withColumn("values", F.zip_with("names", "texts", _clean_field))
+    invalid = F.filter("names", lambda _, position: F.get("values", position).isNull())
+    reason = F.when(F.size("texts") != F.size("names"), "wrong_field_count").otherwise(
+        F.concat(F.lit("invalid_"), F.get(invalid, 0))
+    )
+    return rows.filter(F.isnotnull("names")).select(
+        F.substring_index("file_name", ".", 1).alias("dimension"),
+        *(F.get("values", at).alias(name) for at, name in enumerate(["code", *ENTRY_VALUES])),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("line")).alias("line"),
     )
 
 
-def _clean_field(name: str) -> Column:
+def _clean_field(name: Column, text: Column) -> Column:
     """A field's cleaned value, or null if the model does not allow it."""
-    text = blank_to_null(F.trim(name))
-    if name == "target_cycle_seconds":
-        target = parse_decimal(text, SECONDS)
-        return F.when(target > 0, target)
-    if name == "test_type":
-        return F.when(F.upper(text).isin(*TEST_TYPES), F.upper(text))
-    if name.endswith("_code"):
-        text = F.upper(text)
-    return F.when(F.length(text) <= MAX_LENGTHS[name], text)
+    text = blank_to_null(F.trim(text))
+    target = parse_decimal(text, SECONDS)
+    code = F.upper(text)
+    value = F.when(name.endswith("_code"), code).otherwise(text)
+    return (
+        F.when(name == "target_cycle_seconds", F.when(target > 0, target.cast("string")))
+        .when(name == "test_type", F.when(code.isin(*TEST_TYPES), code))
+        .when(F.length(value) <= lookup(name, MAX_LENGTHS, "int"), value)
+    )
 
 
 def _store(warehouse: Warehouse, entries: DataFrame, edition: DataFrame) -> None:
@@ -171,5 +180,5 @@ def _store(warehouse: Warehouse, entries: DataFrame, edition: DataFrame) -> None
         for file in MASTER_FILES
     }
     plant_ids = tables[PLANTS].select("plant_code", "plant_id")
-    tables[LINES] = tables[LINES].join(plant_ids, "plant_code")
+    tables[LINES] = tables[LINES].join(plant_ids, "plant_code", "left")
     warehouse.replace({**tables, LEFT_OUT: edition.filter(F.isnotnull("reason"))})

@@ -15,6 +15,7 @@ from yieldline.functions.text import (
     parse_decimal,
     parse_integer,
 )
+from yieldline.operators.checks import any_of
 from yieldline.schema import OUTCOME_SPELLINGS, READING, SECONDS, SHIFTS
 
 _seconds = partial(parse_decimal, decimal_type=SECONDS)
@@ -63,7 +64,7 @@ def select_parsed(raw: DataFrame, *columns: Column | str) -> DataFrame:
     not repeat the parsing inside every later condition on them.
     """
     values = [parsed(c) if isinstance(c, str) and c in FIELDS else c for c in columns]
-    return raw.select(F.inline(F.array(F.struct(*values))))
+    return raw.select(*values).select(F.inline(F.array(F.struct("*"))))
 
 
 def parse_results(raw: DataFrame, *carried: str) -> DataFrame:
@@ -71,13 +72,11 @@ def parse_results(raw: DataFrame, *carried: str) -> DataFrame:
 
     A row is malformed when a number or time holds text that cannot be read as one.
     """
-    written = sum(
-        F.when(F.trim(FIELDS[name][0]) != "", 1).otherwise(0) for name in TYPED_FIELDS
-    ).alias("fields_written")
-    understood = sum(F.isnotnull(name).cast("int") for name in TYPED_FIELDS)
-    return select_parsed(raw, "raw_id", *FIELDS, written, *carried).select(
-        "raw_id", *FIELDS, (understood < F.col("fields_written")).alias("malformed"), *carried
-    )
+    # Spark parses a field that one projection uses twice only once, in a method of its own. That
+    # also keeps the generated code below the size at which the JVM stops compiling it.
+    unreadable = any_of(parsed(n).isNull() & (F.trim(FIELDS[n][0]) != "") for n in TYPED_FIELDS)
+    malformed = F.coalesce(unreadable, F.lit(False)).alias("malformed")
+    return select_parsed(raw, "raw_id", *FIELDS, malformed, *carried)
 
 
 def attempts(raw: DataFrame, *columns: str) -> DataFrame:

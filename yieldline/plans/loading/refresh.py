@@ -96,7 +96,7 @@ def refresh_model(
     model = Model(warehouse.read)
 
     def load_dimensions() -> None:
-        load_master_data(warehouse, read_records(spark, delivery.master))
+        load_master_data(warehouse, delivery.master)
         load_lots(warehouse, read_lot_plan(spark, delivery.lot_plan), model)
 
     def stage_exports() -> None:

@@ -1,5 +1,6 @@
 WITH sound AS (
-    SELECT DISTINCT upper(trim(s.lot_code, ' ')) AS lot_code, line_id, product_id, planned_start_date
+    SELECT DISTINCT upper(trim(s.lot_code, ' ')) AS lot_code,
+           line_id, product_id, planned_start_date
     FROM staged_lots AS s, production_lines, products
     WHERE upper(trim(s.line_code, ' ')) = production_lines.line_code
       AND upper(trim(s.product_code, ' ')) = products.product_code

@@ -18,7 +18,8 @@ WITH kept (dimension, code, entry_id, field_2, field_3, field_4) AS (
 SELECT dimension, code,
        coalesce(kept.entry_id,
                 coalesce(max(kept.entry_id) OVER (PARTITION BY dimension), 0)
-                + row_number() OVER (PARTITION BY dimension, kept.entry_id ORDER BY code)) AS entry_id,
+                + row_number() OVER (PARTITION BY dimension, kept.entry_id ORDER BY code))
+           AS entry_id,
        coalesce(loaded.field_2, kept.field_2) AS field_2,
        coalesce(loaded.field_3, kept.field_3) AS field_3,
        coalesce(loaded.field_4, kept.field_4) AS field_4,

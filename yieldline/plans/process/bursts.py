@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldline.functions.dates import time_slot
@@ -13,6 +14,9 @@ from yieldline.functions.measures import failed, passed, tally
 from yieldline.model import Model
 from yieldline.operators.ordering import CHUNK_ROWS, with_position, with_running
 from yieldline.schema import STATIONS
+from yieldline.sources.scratch import materialize
+
+_SLOT = timedelta(minutes=10)
 
 # At one and the same moment, tests come into reach, then are counted, then go out of reach.
 _ENTER, _COUNT, _LEAVE = range(3)
@@ -58,23 +62,25 @@ def suspect_passes(
 ) -> DataFrame:
     """Passed units with many failures at their station within ``minutes`` either way.
 
-    Tests are never paired with their neighbours. Each moment's tests are added to a running count
-    when they come into reach and taken off when they leave it.
+    Counts per ten minutes first rule out most of the time. Even in the rest, tests are never paired
+    with their neighbours: each moment's tests are added to a running count when they come into
+    reach, and taken off when they leave it.
     """
     reach = timedelta(minutes=minutes)
-    events = F.array(_event(-reach, _ENTER, 1), _event(timedelta(0), _COUNT, 0), _event(reach, _LEAVE, -1))
+    needed = F.greatest(F.lit(min_failures), as_written(min_share) * F.col("nearby_tests"))
+    in_burst = F.col("nearby_failures") >= needed
+    tests = _near_possible_bursts(model.tests, reach, in_burst)
+    events = _event(-reach, _ENTER, 1), _event(timedelta(0), _COUNT, 0), _event(reach, _LEAVE, -1)
     swept = with_running(
-        tally(model.tests, "station_id", "tested_at").select("station_id", F.inline(events)),
+        tally(tests, "station_id", "tested_at").select("station_id", F.inline(F.array(*events))),
         keys=["station_id"],
         order=["tested_at", "step"],
         chunk=time_slot(F.col("tested_at"), timedelta(hours=1)),
         values={name: F.col(name) for name in ("nearby_tests", "nearby_failures")},
     )
-    needed = F.greatest(F.lit(min_failures), as_written(min_share) * F.col("nearby_tests"))
-    suspect_moments = swept.filter((F.col("step") == _COUNT) & (F.col("nearby_failures") >= needed))
     return (
-        model.tests.filter(passed())
-        .join(suspect_moments, ["station_id", "tested_at"])
+        tests.filter(passed() & F.col("possible"))
+        .join(swept.filter((F.col("step") == _COUNT) & in_burst), ["station_id", "tested_at"])
         .select(
             "test_result_id",
             "serial_number",
@@ -86,6 +92,30 @@ def suspect_passes(
     )
 
 
+def _near_possible_bursts(tests: DataFrame, reach: timedelta, in_burst: Column) -> DataFrame:
+    """The tests in slots where a burst is ``possible``, and those within reach of such slots.
+
+    Any moment of a slot sees at most the failures of the slots that its reach can touch, and at
+    least the tests of the slots that its reach always covers.
+    """
+    touched, covered = ceil(reach / _SLOT), reach // _SLOT - 1
+    in_time = Window.partitionBy("station_id").orderBy("slot")
+    around = in_time.rangeBetween(-touched, touched)
+    fewest_tests = F.lit(1)
+    if covered >= 0:
+        fewest_tests = F.sum("tested_units").over(in_time.rangeBetween(-covered, covered))
+    most_failures = F.sum("failed_units").over(around)
+    tests = tests.withColumn("slot", time_slot(F.col("tested_at"), _SLOT))
+    slots = (
+        tally(tests, "station_id", "slot")
+        .withColumns({"nearby_tests": fewest_tests, "nearby_failures": most_failures})
+        .select("station_id", "slot", in_burst.alias("possible"))
+        .withColumn("needed", F.bool_or("possible").over(around))
+        .filter("needed")
+    )
+    return tests.join(materialize(slots), ["station_id", "slot"])
+
+
 def _event(delay: timedelta, step: int, sign: int) -> Column:
     return F.struct(
         (F.col("tested_at") + F.lit(delay)).alias("tested_at"),

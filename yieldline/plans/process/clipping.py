@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from itertools import accumulate
 from math import isqrt, sqrt
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +18,7 @@ from yieldline.plans.process.cycle_times import CYCLE, SETUP, cycle_histogram
 SIGMAS = 3
 
 _LIMITS = (
-    "product_id bigint, station_id bigint, passed_units bigint, kept_units bigint, rounds int, "
-    "mean_seconds double, stddev_seconds double"
+    "passed_units bigint, kept_units bigint, rounds int, mean_seconds double, stddev_seconds double"
 )
 
 
@@ -37,10 +36,10 @@ def clipped_cycle_limits(model: Model) -> DataFrame:
     )
 
 
-def _clip(histogram: pd.DataFrame) -> pd.DataFrame:
-    pairs = sorted(zip(histogram["hundredths"].tolist(), histogram["frequency"].tolist()))
-    values = [value for value, _ in pairs]
-    moments = [[0, *accumulate(n * value**power for value, n in pairs)] for power in range(3)]
+def _clip(histogram: list[tuple[int, int]]) -> Iterator[tuple]:
+    """The kept values are one stretch of the sorted histogram, so prefix sums describe them."""
+    values = [value for value, _ in histogram]
+    moments = [[0, *accumulate(n * value**power for value, n in histogram)] for power in range(3)]
 
     low, high, clippings = 0, len(values), 0
     while True:
@@ -53,6 +52,4 @@ def _clip(histogram: pd.DataFrame) -> pd.DataFrame:
             break
         low, high, clippings = new_low, new_high, clippings + 1
 
-    group = [histogram[key].iloc[0] for key in SETUP]
-    mean, deviation = total / count / 100, sqrt(scatter) / count / 100
-    return pd.DataFrame([(*group, moments[0][-1], count, clippings, mean, deviation)])
+    yield moments[0][-1], count, clippings, total / count / 100, sqrt(scatter) / count / 100

@@ -54,11 +54,12 @@ def export_arrival_lag(raw: DataFrame, model: Model, late_seconds: int = 86_400)
     zones = model.lines.join(_plants_with_valid_zone(model), "plant_id")
     tested_utc = F.convert_timezone(F.col("timezone_name"), F.lit("UTC"), "tested_at")
     landed = F.unix_micros("loaded_at") * as_written(0.000001)
+    lag = (landed - clock_seconds(tested_utc)).cast("decimal(18,6)")
     lags = materialize(
         select_parsed(raw, "line_code", "tested_at", "loaded_at")
         .dropna()
         .join(zones, "line_code")
-        .select("line_code", (landed - clock_seconds(tested_utc)).cast("decimal(18,6)").alias("lag"))
+        .select("line_code", lag.alias("lag"))
     )
     medians = (
         ranks_near(lags, ["line_code"], "lag", 0.5, _LAG_BAND_SECONDS)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldline.functions.measures import failed, passed
+from yieldline.functions.text import lookup
 from yieldline.model import Model
 from yieldline.operators.checks import (
     any_of,
@@ -102,12 +103,11 @@ def check_expected_counts(
         F.count_if(passed()).alias("pass_rows"),
         F.count_if(failed()).alias("fail_rows"),
     )
-    figures = F.map_from_arrays(F.lit([*expected]), F.lit([*expected.values()]))
     return (
         kept.withColumn("raw_rows", raw.agg(F.count("*")).scalar())
         .withColumn("rejected_rows", F.col("raw_rows") - F.col("clean_rows"))
         .unpivot([], list(expected), "check_name", "observed")
-        .withColumn("expected", figures[F.col("check_name")].cast("bigint"))
+        .withColumn("expected", lookup(F.col("check_name"), expected, "bigint"))
         .withColumn("passed", F.col("observed") == F.col("expected"))
     )
 

@@ -1,6 +1,7 @@
 -- with: row_faults
 SELECT *, violations = 0 AS passed
-FROM (SELECT unnest(['shift', 'outcome', 'cycle_time', 'spec_limits', 'outcome_mode']) AS check_name,
+FROM (SELECT unnest(['shift', 'outcome', 'cycle_time', 'spec_limits', 'outcome_mode'])
+                 AS check_name,
              count(*) AS checked_rows,
              unnest([count(*) FILTER (contains(faults, 'invalid_shift')),
                      count(*) FILTER (contains(faults, 'invalid_outcome')),

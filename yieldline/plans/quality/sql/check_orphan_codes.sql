@@ -1,7 +1,8 @@
 WITH used AS (
     SELECT 'raw_test_results' AS source_table, column_name, upper(trim(code, ' ')) AS code
     FROM raw_test_results
-    UNPIVOT (code FOR column_name IN (lot_code, line_code, product_code, station_code, failure_code))
+    UNPIVOT (code FOR column_name
+             IN (lot_code, line_code, product_code, station_code, failure_code))
     UNION ALL
     SELECT 'staged_lots', column_name, upper(trim(code, ' '))
     FROM staged_lots UNPIVOT (code FOR column_name IN (line_code, product_code))

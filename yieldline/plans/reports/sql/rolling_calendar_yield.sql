@@ -1,7 +1,8 @@
 -- with: line_days
 WITH axis AS (
     SELECT line_code,
-           unnest(generate_series(min(test_date), max(test_date), INTERVAL 1 DAY))::DATE AS test_date
+           unnest(generate_series(min(test_date), max(test_date), INTERVAL 1 DAY))::DATE
+               AS test_date
     FROM line_days GROUP BY line_code
 )
 SELECT axis.line_code, axis.test_date,

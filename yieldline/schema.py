@@ -7,7 +7,7 @@ declarations. Parquet enforces no constraints, so the rules here are checked by
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # Allowed values of the model's enumerations.
 SHIFTS = ("Day", "Evening", "Night")
@@ -65,6 +65,10 @@ class Table:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    def narrowed(self, *names: str) -> Table:
+        """The same table, seen through its key and the named columns only."""
+        return replace(self, columns={name: self.columns[name] for name in (*self.key, *names)})
+
 
 PLANTS = Table(
     "plants",

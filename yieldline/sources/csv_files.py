@@ -63,6 +63,17 @@ def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return number_records(scan_lines(spark.read, path))
 
 
+def without_headers(lines: DataFrame) -> DataFrame:
+    """``file_name`` and ``line`` of the records, for small files whose order does not matter."""
+    line_no = F.row_number().over(Window.partitionBy(_SPLIT).orderBy("position"))
+    return (
+        lines.withColumn("position", F.monotonically_increasing_id())
+        .withColumn("is_header", (F.col("split_start") == 0) & (line_no == 1))
+        .filter(~F.col("is_header"))
+        .select(_file_name(F.col("path")).alias("file_name"), "line")
+    )
+
+
 def bind_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add one text column per declared name, by position; an empty field is null.
 

@@ -49,7 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_open_scope.get() or new_folder(spark, 'step')}/{uuid4().hex}"
-    rows.write.parquet(path)
+    # Building dictionaries takes longer than they save on rows that are read once or twice.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -17,7 +17,6 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yieldline.functions.dates import month_label
 from yieldline.schema import Table
@@ -152,7 +151,7 @@ class Warehouse:
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
         )
         if table.month_of:
-            rows = rows.withColumn("month", month_label(table.month_of))
+            rows = rows.withColumn("month", month_label(table.month_of)).hint("rebalance", "month")
         rows.write.parquet(f"{self.root}/{folder}", partitionBy="month" if table.month_of else None)
         return self._leaves(table, folder)
 

@@ -1,7 +1,7 @@
 """Entry points that backfill each stream from the tables in ``data_dir`` and return its output.
 
-The stream's tables and progress go to the warehouse at ``target``. Without a target they last only
-as long as the application.
+Each takes the options of its stream, a number of ``batches``, and the ``target`` warehouse for the
+stream's tables and progress. Without a target these last only as long as the application.
 """
 
 from __future__ import annotations
@@ -49,59 +49,48 @@ def stream_stage_exports(
     )
 
 
-def stream_clean_results(
-    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
-) -> DataFrame:
+def stream_clean_results(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Clean the raw rows batch by batch, and list where each one went."""
-    model = Model.open(spark, data_dir)
-    tables = _backfill(spark, data_dir, target, batches, RAW_RESULTS, ingest.clean_results, model=model)
+    options["model"] = Model.open(spark, data_dir)
+    tables = _backfill(spark, data_dir, RAW_RESULTS, ingest.clean_results, **options)
     kept = tables.read_or_empty(TESTS).select("test_result_id", "serial_number", F.lit("fact"))
     refused = tables.read_or_empty(REJECTS).select("raw_id", "serial_number", F.lit("quarantine"))
     return kept.union(refused).toDF("raw_id", "serial_number", "destination")
 
 
-def stream_yield_daily(
-    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
-) -> DataFrame:
+def stream_yield_daily(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep the daily yield summary current as tests arrive, late ones included."""
-    model = Model.open(spark, data_dir)
-    tables = _backfill(spark, data_dir, target, batches, TESTS, summaries.yield_daily, model=model)
+    options["model"] = Model.open(spark, data_dir)
+    tables = _backfill(spark, data_dir, summaries.YIELD_INPUT, summaries.yield_daily, **options)
     return tables.read_or_empty(summaries.DAILY_SUMMARY).drop("added_units", "cycle_seconds")
 
 
-def stream_station_alerts(
-    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES, **options
-) -> DataFrame:
+def stream_station_alerts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Raise an alert while a station's defect rate over a sliding eight hours is high."""
     options["model"] = Model.open(spark, data_dir)
-    tables = _backfill(spark, data_dir, target, batches, TESTS, summaries.station_alerts, **options)
+    tables = _backfill(spark, data_dir, summaries.ALERT_INPUT, summaries.station_alerts, **options)
     return tables.read_or_empty(summaries.ALERTS)
 
 
-def stream_lot_runs(
-    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES, **options
-) -> DataFrame:
+def stream_lot_runs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Track each lot's uninterrupted test runs and their failures as tests arrive."""
-    tables = _backfill(spark, data_dir, target, batches, TESTS, lot_runs.track_lot_runs, **options)
+    tables = _backfill(spark, data_dir, lot_runs.RUN_INPUT, lot_runs.track_lot_runs, **options)
     return tables.read_or_empty(lot_runs.LOT_RUNS)
 
 
-def stream_unrecovered_failures(
-    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES, **options
-) -> DataFrame:
+def stream_unrecovered_failures(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Match failures with passing retests, and flag the units not recovered within a day."""
-    stream = recovery.track_recovery
-    tables = _backfill(spark, data_dir, target, batches, RAW_RESULTS, stream, **options)
+    tables = _backfill(spark, data_dir, recovery.RECOVERY_INPUT, recovery.track_recovery, **options)
     return tables.read_or_empty(recovery.FAILURES)
 
 
 def _backfill(
     spark: SparkSession,
     data_dir: str,
-    target: str | None,
-    batches: int,
     table: Table,
     stream: Callable[..., DataStreamWriter],
+    target: str | None = None,
+    batches: int = BATCHES,
     **options,
 ) -> Warehouse:
     """Run ``stream`` over a stored table, and return the target as published afterwards."""

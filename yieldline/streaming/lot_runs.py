@@ -14,11 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from yieldline.functions.dates import time_slot
 from yieldline.functions.measures import failed
-from yieldline.schema import Table
+from yieldline.schema import TESTS, Table
 from yieldline.sources.scratch import materialize
 from yieldline.sources.warehouse import Warehouse
 from yieldline.streaming.runner import into_warehouse
 
+RUN_INPUT = TESTS.narrowed("lot_id", "tested_at", "outcome")
+
 LOT_RUNS = Table(
     "lot_runs",
     {
@@ -63,7 +65,8 @@ def _pieces(tests: DataFrame, max_pause: timedelta) -> DataFrame:
 
 def _merge(stored: DataFrame, pieces: DataFrame, max_pause: timedelta) -> DataFrame:
     """The runs that gained tests, and the stored runs that these have ``absorbed``."""
-    parts = stored.withColumn("new", F.lit(False)).unionByName(pieces.withColumn("new", F.lit(True)))
+    parts = stored.withColumn("new", F.lit(False))
+    parts = parts.unionByName(pieces.withColumn("new", F.lit(True)))
     # A stored run sorts before a piece with the same start, so that no key is changed twice.
     in_time_order = Window.partitionBy("lot_id").orderBy("started_at", "new")
     reached = F.max("ended_at").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))

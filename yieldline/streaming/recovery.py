@@ -12,12 +12,14 @@ from yieldline.functions.dates import time_slot
 from yieldline.functions.measures import failed, passed
 from yieldline.operators.ordering import with_running
 from yieldline.plans.loading.parsing import attempts
-from yieldline.schema import Table
+from yieldline.schema import RAW_RESULTS, Table
 from yieldline.session import run_together
 from yieldline.sources.scratch import materialize
 from yieldline.sources.warehouse import Warehouse
 from yieldline.streaming.runner import into_warehouse
 
+RECOVERY_INPUT = RAW_RESULTS.narrowed("serial_number", "tested_at_text", "outcome_text")
+
 FAILURES = Table(
     "failure_recovery",
     {
@@ -45,26 +47,24 @@ def track_recovery(
     within = timedelta(hours=within_hours)
 
     def match(current: Warehouse, batch: DataFrame) -> None:
-        new = materialize(attempts(batch).distinct())
-        passes, failures = (new.filter(kind).select(*PASSES.columns) for kind in (passed(), failed()))
-        known_passes = _near(current.read_or_empty(PASSES), "tested_at", failures, within, 1)
-        reopened = _near(current.read_or_empty(FAILURES), "failed_at", passes, within, -1)
-        earlier_matches = reopened.select("serial_number", "recovered_at").dropna()
-        matched = _with_next_pass(
-            failures.union(reopened.select(*FAILURES.key)),
-            passes.union(known_passes).union(earlier_matches),
-            within,
-        )
+        new = materialize(attempts(batch))
+        new_passes, new_failures = (new.filter(f).drop("outcome") for f in (passed(), failed()))
+        reopened = _near(current.read_or_empty(FAILURES), "failed_at", new_passes, within, -1)
+        failures = materialize(new_failures.union(reopened.select(*FAILURES.key)).distinct())
+        all_passes = current.read_or_empty(PASSES).union(new_passes)
+        passes = _near(all_passes, "tested_at", failures, within, 1).distinct()
         run_together(
             current.spark,
-            lambda: current.upsert(FAILURES, matched),
-            lambda: current.append({PASSES: passes}),
+            lambda: current.upsert(FAILURES, _with_next_pass(failures, passes, within)),
+            lambda: current.append({PASSES: new_passes}),
         )
 
     return into_warehouse(raw, warehouse, FAILURES, match)
 
 
-def _near(stored: DataFrame, moment: str, new: DataFrame, within: timedelta, side: int) -> DataFrame:
+def _near(
+    stored: DataFrame, moment: str, new: DataFrame, within: timedelta, side: int
+) -> DataFrame:
     """Stored rows of a new row's serial, in the same time slot or the next one to that side."""
     slot = time_slot(F.col("tested_at"), within)
     wanted = new.select("serial_number", F.explode(F.array(slot, slot + side)).alias("slot"))
@@ -75,7 +75,8 @@ def _near(stored: DataFrame, moment: str, new: DataFrame, within: timedelta, sid
 def _with_next_pass(failures: DataFrame, passes: DataFrame, within: timedelta) -> DataFrame:
     """Walk each serial backwards in time, carrying the earliest pass seen so far."""
     at = F.col("tested_at")
-    events = failures.withColumn("failed", F.lit(True)).union(passes.withColumn("failed", F.lit(False)))
+    events = failures.withColumn("failed", F.lit(True))
+    events = events.union(passes.withColumn("failed", F.lit(False)))
     walked = with_running(
         events,
         keys=["serial_number"],
@@ -88,6 +89,5 @@ def _with_next_pass(failures: DataFrame, passes: DataFrame, within: timedelta) -
     return (
         walked.filter("failed")
         .select("serial_number", at.alias("failed_at"), recovered_at.alias("recovered_at"))
-        .distinct()
         .withColumn("recovered", F.isnotnull("recovered_at"))
     )

@@ -51,7 +51,7 @@ def backfill(
 
 
 def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
-    """Unless ``folder`` exists, have ``write`` fill a hidden draft and move that into place whole."""
+    """Unless ``folder`` exists, have ``write`` fill a hidden draft, then move that into place."""
     files = Files(spark, folder)
     if not files.exists(folder):
         draft = f"{folder.rpartition('/')[0]}/_draft-{uuid4().hex}"
@@ -63,4 +63,5 @@ def _write_ranges(source: Warehouse, table: Table, count: int, path: str) -> Non
     rows, (row_id,) = source.read(table), table.key
     lowest, highest = (bound or 0 for bound in rows.agg(F.min(row_id), F.max(row_id)).first())
     number = quotient(whole(row_id) - lowest, (highest - lowest) // count + 1)
-    rows.withColumn("range", F.format_string("%06d", number)).write.parquet(path, partitionBy="range")
+    ranged = rows.withColumn("range", F.format_string("%06d", number))
+    ranged.write.parquet(path, partitionBy="range")

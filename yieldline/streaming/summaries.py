@@ -14,10 +14,13 @@ from yieldline.functions.measures import measures, tally
 from yieldline.model import Model
 from yieldline.plans.loading.incremental import DAILY_SUMMARY
 from yieldline.plans.reports.yields import name_days, tally_days, with_daily_ratios
-from yieldline.schema import STATIONS, Table
+from yieldline.schema import STATIONS, TESTS, Table
 from yieldline.sources.warehouse import Warehouse
 from yieldline.streaming.runner import into_warehouse
 
+YIELD_INPUT = TESTS.narrowed("line_id", "product_id", "tested_at", "outcome", "cycle_time_seconds")
+ALERT_INPUT = TESTS.narrowed("station_id", "tested_at", "outcome")
+
 ALERTS = Table(
     "station_alerts",
     {
@@ -69,5 +72,5 @@ def station_alerts(
         current.upsert(ALERTS, rows, delete_when=F.col("failed_units") < needed)
 
     window = F.window("tested_at", f"{window_hours} hours", f"{slide_hours} hours")
-    windows = tally(tests, "station_id", window).drop("passed_units", "cycle_seconds")
+    windows = tally(tests, "station_id", window)
     return into_warehouse(windows, warehouse, ALERTS, store)
