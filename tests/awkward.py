@@ -21,6 +21,9 @@ _DAYS = [
     "2026-03-29",
 ]
 
+_LIMITS = [(4.5, 5.5), (4.5, 5.5), (None, 5.5), (5, None), (5, 5), (None, None)]
+_CYCLES = [0.01, 24, 39.99, 40, 40, 40.01, 44.13, 60, 80, 999999.99]
+
 _DAMAGE = {
     "source_row_number": [None, "", " +7 ", "007", "8", "1.5", "9" * 20, "٣"],
     "serial_number": [None, "", "  ", "noread", " NOREAD", "X" * 30, "X" * 31, "é1", "\tN1"],
@@ -32,7 +35,7 @@ _DAMAGE = {
     "tested_at_text": [None, "", "2026", "2026-02-30 10:00:00", "2026-01-05T08:00:00.25"],
     "outcome_text": [None, " ok", "ng", "RETEST"],
     "failure_code": ["", " a", "Z"],
-    "cycle_time_seconds_text": [None, " ", "0", "-1", "0.004", "0.005", "44.125", "NaN", "1e6", "4e1"],
+    "cycle_time_seconds_text": [None, " ", *"0 -1 0.004 0.005 44.125 NaN 1e6 4e1".split()],
     "measurement_value_text": [None, "", "-.5", "1,25", "9.9E37", "1.00005"],
     "lower_spec_limit_text": [None, "6", "5.5", "min"],
     "upper_spec_limit_text": [None, "", "4"],
@@ -44,7 +47,8 @@ def awkward_floor(folder, seed=0):
     random, floor = Random(seed), Floor(folder)
     floor.add(schema.PLANTS, (3, "ODD", "North Works", "Nowhere", "Mars/Olympus"))
     floor.add(schema.LINES, (4, 3, "L4", "East"), (5, 99, "L5", "Stray"), (6, 2, "L6", "West"))
-    floor.add(schema.LOTS, (4, "LOT4", 99, 2, date(2026, 2, 25)), (5, "LOT5", 2, 99, date(2026, 1, 1)))
+    floor.add(schema.LOTS, (4, "LOT4", 99, 2, date(2026, 2, 25)))
+    floor.add(schema.LOTS, (5, "LOT5", 2, 99, date(2026, 1, 1)))
     for _ in range(900):
         _add_test(floor, random)
     for _ in range(600):
@@ -67,7 +71,7 @@ def _add_test(floor, random):
 
     station, line = known(3), known(6)
     fails = random.random() < (0.7 if station == 3 and line < 3 else 0.2)
-    lower, upper = random.choice([(4.5, 5.5), (4.5, 5.5), (None, 5.5), (5, None), (5, 5), (None, None)])
+    lower, upper = random.choice(_LIMITS)
     floor.test(
         "FAIL" if fails else "PASS",
         lot_id=known(5),
@@ -77,7 +81,7 @@ def _add_test(floor, random):
         failure_mode_id=known(6) if fails != (random.random() < 0.02) else None,
         shift_name=random.choice(schema.SHIFTS),
         tested_at=_moment(random),
-        cycle_time_seconds=random.choice([0.01, 24, 39.99, 40, 40, 40.01, 44.13, 60, 80, 999999.99]),
+        cycle_time_seconds=random.choice(_CYCLES),
         measurement_value=random.choice([None, -1, 4.5, 5, 5.0001, 5.5, 7]),
         lower_spec_limit=lower,
         upper_spec_limit=upper,
@@ -107,7 +111,11 @@ def _add_delivery(floor, random):
     floor.file(schema.EXPORT_LINES, "header_only.csv", EXPORT_HEADER)
 
     master = {
-        "plants": [" nor,North Works,Sweden,Europe/Stockholm", 'NEW,"New, Works",Peru,UTC', "SOU,,,"],
+        "plants": [
+            " nor,North Works,Sweden,Europe/Stockholm",
+            'NEW,"New, Works",Peru,UTC',
+            "SOU,,,",
+        ],
         "lines": ["L1,nor,East", "l1 ,NOR, East", "L2,NEW,West", "L3,SOU,East", "NEW,NOR,Spare"],
         "products": ["P1,Relay,Power,40", "P2,Meter,Metering,60.125", "P3,Fan,Air,0.004", "P4,A,B"],
         "stations": ["S1,Camera,aoi", "S2,Pins,ICT", "S2,Pins,FCT", "S4,X-ray,AXI", "S4,Bench,FCT"],

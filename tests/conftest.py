@@ -8,11 +8,19 @@ import pytest
 from tests.floor import Floor
 from yieldline import start_session
 
+SETTINGS = {
+    # A zone with daylight saving, so that any result that depends on the session's zone shows it.
+    "spark.sql.session.timeZone": "America/Chicago",
+    "spark.sql.shuffle.partitions": "3",
+    # Without a class loader per stream, generated code is compiled once for all tests.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, so that any result that depends on the session's zone shows it.
-    session = start_session(4, {"spark.sql.session.timeZone": "America/Chicago"})
+    session = start_session(4, SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

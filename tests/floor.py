@@ -29,7 +29,11 @@ _DIMENSIONS = {
     ],
     schema.LINES: [(1, 1, "L1", "East"), (2, 1, "L2", "West"), (3, 2, "L3", "East")],
     schema.PRODUCTS: [(1, "P1", "Relay", "Power", 40), (2, "P2", "Meter", "Metering", 60)],
-    schema.STATIONS: [(1, "S1", "Camera", "AOI"), (2, "S2", "Pins", "ICT"), (3, "S3", "Rig", "FCT")],
+    schema.STATIONS: [
+        (1, "S1", "Camera", "AOI"),
+        (2, "S2", "Pins", "ICT"),
+        (3, "S3", "Rig", "FCT"),
+    ],
     schema.FAILURE_MODES: [
         (1, "A", "Joint", "Void"),
         (2, "B", "Joint", "Lifted lead"),
@@ -66,6 +70,29 @@ def export_line(number, **changes):
     return ",".join(field or "" for field in export_record(number, **changes).values())
 
 
+def write_delivery(folder):
+    """A flat folder of CSV files: a pass, a failure, a repeat and a line that was cut off."""
+    failure = export_line(2, outcome_text="ng", failure_code="a")
+    files = {
+        "plants": ["NOR,North Works,Sweden,Europe/Stockholm"],
+        "lines": ["L1,NOR,East", "L2,GONE,West"],
+        "products": ["P1,Relay,Power,40"],
+        "stations": ["S1,Camera,AOI"],
+        "failure_modes": ["A,Joint,Void"],
+        "production_lots": [
+            "lot1,L1,P1,2026-01-01",
+            "LOT2,L2,P1,2026-01-01",
+            "LOT3,L1,P1,2026-02-30",
+            "LOT4,L1,P1,2026-01-01,extra",
+        ],
+        "first_export": [export_line(1), failure, export_line(1), "3,N3,LO"],
+    }
+    folder.mkdir()
+    for name, lines in files.items():
+        (folder / f"{name}.csv").write_text("\r\n".join(["header", *lines, ""]))
+    return str(folder)
+
+
 class Floor:
     def __init__(self, folder):
         self.folder = folder
@@ -99,15 +126,15 @@ class Floor:
     def file(self, archive, name, *lines):
         self.add(archive, *((name, number, line) for number, line in enumerate(lines, 1)))
 
-    def save(self):
+    def save(self, rows_per_group=None):
         """Write all tables and return their folder."""
         self.folder.mkdir(exist_ok=True)
         for table, rows in self.rows.items():
-            kinds = dict(table.columns)
             if table is schema.RAW_RESULTS:
-                kinds = {name: kinds[name] for name in ("raw_id", *schema.EXPORT_FIELDS, "loaded_at")}
+                table = table.narrowed(*schema.EXPORT_FIELDS, "loaded_at")
+            kinds = table.columns
             columns = {name: _array([row[name] for row in rows], kinds[name]) for name in kinds}
-            pq.write_table(pa.table(columns), self.folder / f"{table.name}.parquet")
+            pq.write_table(pa.table(columns), self.folder / f"{table.name}.parquet", rows_per_group)
         return str(self.folder)
 
 
