@@ -37,9 +37,13 @@ def run_statement(name, folder):
 
 
 def assert_matches_statement(frame, name, folder):
-    types, expected = run_statement(name, folder)
-    assert dict(frame.dtypes) == types
-    assert_same_rows(records(frame), expected)
+    assert_result_is_stated(dict(frame.dtypes), records(frame), name, folder)
+
+
+def assert_result_is_stated(types, rows, name, folder):
+    expected_types, expected_rows = run_statement(name, folder)
+    assert types == expected_types, f"{types} != {expected_types}"
+    assert_same_rows(rows, expected_rows)
 
 
 def assert_same_rows(actual, expected):

@@ -30,6 +30,7 @@ def model(spark, floor):
         ({"plant_code": ["NOR"]}, [1, 2]),
         ({"plant_code": ["SOU"], "product_code": ["P1", "P9"]}, [3]),
         ({"shift_name": ["Night"]}, [2]),
+        ({"line_code": "L3"}, [3, 4]),
         ({"lot_code": ["LOT2"], "failure_category": ["Joint"]}, [3]),
         ({"test_date": [date(2026, 1, 12)]}, [4]),
     ],

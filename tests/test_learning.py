@@ -51,7 +51,7 @@ def test_failure_risk_ranks_later_failures(spark, data_root, target, scale, min_
     past_rate = (table(tests).query("tested_at < @MARCH").outcome == "FAIL").mean()
     assert past_rate / 1.5 <= scored.failure_probability.mean() <= past_rate * 1.5
 
-    saved = PipelineModel.load(f"{target}/models/failure_risk")
+    saved = PipelineModel.load(Warehouse(spark, target).location("failure_risk_model"))
     again = table(predictors.score_failure_risk(saved, tests)).set_index("test_result_id")
     pd.testing.assert_frame_equal(again.loc[scored.index], scored)
 

@@ -10,6 +10,7 @@ import pytest
 
 from tests.compare import values
 from tests.floor import day
+from yieldline import schema
 from yieldline.plans.process import jobs
 
 
@@ -22,6 +23,25 @@ def test_a_day_exactly_on_its_control_limit_gives_no_signal(spark, floor):
     assert values(chart, "signal") == ["none", "none", "high", "low"]
 
 
+def test_a_day_on_the_centre_line_ends_a_run(spark, floor):
+    for number, failures in enumerate([3, 3, 2, 3, 3, 3, 0, 0, 1]):
+        floor.tests(4 - failures, of=4, tested_at=day(2 * number))
+    assert sorted(values(jobs.control_chart_runs(spark, floor.save(), min_days=3))) == [
+        ("S1", day(0).date(), day(2).date(), 2, 0.75, 0.5, False),
+        ("S1", day(6).date(), day(10).date(), 3, 0.75, 0.5, True),
+    ]
+
+
+def test_gauges_are_compared_only_on_shared_products(spark, floor):
+    floor.add(schema.STATIONS, (4, "S4", "Second camera", "AOI"))
+    floor.test(measurement_value=5)
+    floor.test(measurement_value=5.25, station_id=4)
+    floor.test(measurement_value=4.5, station_id=4, product_id=2)
+    floor.test(measurement_value=4.5, station_id=2)
+    result = jobs.station_gauge_bias(spark, floor.save())
+    assert dict(values(result, "station_code", "bias")) == {"S1": -0.25, "S4": 0.25}
+
+
 def test_capability_with_one_limit_and_without_spread(spark, floor):
     for value in (4, 5, 6):
         floor.test(measurement_value=value, lower_spec_limit=None, upper_spec_limit=2)
@@ -64,6 +84,22 @@ def test_the_neighbourhood_of_a_pass_includes_both_ends(spark, floor):
     assert values(suspects, *shown) == [(between, 4, 2)]
 
 
+@pytest.mark.parametrize(("minutes", "min_share"), [(3, 0.3), (25, 0.2), (60, 0.15)])
+def test_ruling_out_quiet_times_loses_no_suspect(spark, floor, minutes, min_share):
+    random = Random(minutes)
+    moments = [random.randrange(1500) for _ in range(600)]
+    tests = [(at, random.random() < (0.4 if at % 400 < 50 else 0.04)) for at in moments]
+    expected = []
+    for at, fails in tests:
+        number = floor.test("FAIL" if fails else "PASS", tested_at=day(0, minutes=at))
+        near = [failed for other, failed in tests if abs(other - at) <= minutes]
+        if not fails and sum(near) >= max(2, Fraction(str(min_share)) * len(near)):
+            expected.append((number, len(near), sum(near)))
+    suspects = jobs.suspect_passes(spark, floor.save(), minutes=minutes, min_share=min_share)
+    shown = "test_result_id", "nearby_tests", "nearby_failures"
+    assert expected and sorted(values(suspects, *shown)) == expected
+
+
 def clip_by_definition(cycles):
     kept, clippings = [Fraction(str(cycle)) for cycle in cycles], 0
     while True:

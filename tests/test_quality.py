@@ -10,6 +10,7 @@ from tests.awkward import awkward_floor
 from tests.compare import records, values
 from tests.floor import LANDED
 from yieldline import CheckFailed, schema
+from yieldline.operators.ordering import CHUNK_ROWS
 from yieldline.plans.quality import jobs
 
 
@@ -67,6 +68,18 @@ def test_lag_across_clock_changes(spark, floor):
     ]
 
 
+def test_gaps_are_found_within_and_between_chunks(spark, floor):
+    edge = CHUNK_ROWS
+    for number in (1, 2, 2, 4, edge - 1, edge, 3 * edge, 2**63 - 1, "#"):
+        floor.raw(source_row_number=str(number))
+    assert sorted(values(jobs.row_number_gaps(spark, floor.save()))) == [
+        (3, 3),
+        (5, edge - 2),
+        (edge + 1, 3 * edge - 1),
+        (3 * edge + 1, 2**63 - 2),
+    ]
+
+
 def test_distinct_units_are_estimated_within_five_percent(spark, floor):
     units, rows = defaultdict(set), Counter()
     for number in range(30_000):

@@ -93,6 +93,7 @@ def test_the_clustered_table_is_exact_pruned_and_replaced(spark, floor, target):
     assert facts["Statistics"].endswith("30 rows")
 
     # Made-up damage to January's files, which a read of February must not notice.
-    for path in Path(target).glob("*/test_month=2026-01/*.parquet"):
+    january = list(Path(target).rglob("test_month=2026-01/*.parquet"))
+    for path in january:
         path.write_bytes(b"damaged")
-    assert table.filter(F.col("test_month") == "2026-02").count() == 10
+    assert january and table.filter(F.col("test_month") == "2026-02").count() == 10

@@ -94,7 +94,7 @@ class Model:
         for column, values in selections.items():
             if not values:
                 continue
-            chosen = F.col(column).isin(list(values))
+            chosen = F.col(column).isin([values] if isinstance(values, str) else list(values))
             if path := join_path(column):
                 members = self.describe(self[path[0]], *path[1:]).filter(chosen)
                 tests = tests.join(members, list(path[0].key), "left_semi")

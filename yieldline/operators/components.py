@@ -1,8 +1,8 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (2020)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldline.sources.scratch import materialize
@@ -11,14 +11,15 @@ from yieldline.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of the undirected links (``a``, ``b``) as ``node`` and ``component``.
 
-    In each step every node moves to the neighbour, or stays with itself, that draws the lowest
-    lot. The graph shrinks by a constant share, so even a long chain takes a logarithmic number of
-    steps. No task ever holds a node's neighbours. Nodes linked only to themselves are absent.
+    In each step the nodes draw random numbers, and each follows the lowest draws for two links.
+    Nodes that end in the same place merge. A star collapses at once and a chain shrinks by a
+    constant share, so the steps are logarithmic in number. No task ever holds a node's neighbours.
+    Nodes linked only to themselves are absent.
     """
     links = _simplify(links)
     steps: list[DataFrame] = []
     while not links.isEmpty():
-        moves = materialize(_draw_moves(links, seed=len(steps)))
+        moves = _draw_moves(links, seed=len(steps))
         for end in ("a", "b"):
             links = _follow(links, end, moves)
         links = _simplify(links)
@@ -36,13 +37,15 @@ def _simplify(links: DataFrame) -> DataFrame:
 
 
 def _draw_moves(links: DataFrame, seed: int) -> DataFrame:
-    draw_a, draw_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
-    offers = links.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(draw_a <= draw_b, F.col("a")).otherwise(F.col("b")).alias("winner"),
-        F.least(draw_a, draw_b).alias("draw"),
-    )
-    return offers.groupBy("node").agg(F.min_by("winner", "draw").alias("component"))
+    """Each node's move: to its lowest neighbour, and on to that one's if it is lower still."""
+
+    def draw(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column)
+
+    both_ways = links.union(links.select("b", "a")).toDF("node", "neighbour")
+    lowest = F.min_by("neighbour", draw("neighbour")).alias("component")
+    hops = materialize(both_ways.groupBy("node").agg(lowest))
+    return _follow(hops, "component", hops.filter(draw("component") < draw("node")))
 
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from yieldline.functions.exact import quotient
 from yieldline.operators.quantiles import with_ranks
+from yieldline.parameters import require_positive
 from yieldline.sources.scratch import materialize
 
-_BAND_BITS = 10
+# The tickets that are expected to win fall into this many bands, and as many again follow them.
+# All higher tickets share one last band, which only a small stratum has to draw from.
+_WINNING_BANDS = 512
 
 
 def stratified_sample(
@@ -22,9 +25,11 @@ def stratified_sample(
     Every row gets a ticket hashed from its id, and the lowest tickets win. Counting the tickets
     in bands shows which bands hold winners, so little more than the sample is ever sorted.
     """
-    rows = rows.withColumn("_ticket", F.xxhash64(F.lit(seed), row_id)).withColumn(
-        "_band", F.shiftright("_ticket", 64 - _BAND_BITS)
-    )
+    require_positive(one_in=one_in)
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 1)
+    band = quotient(F.col("_ticket"), 2**63 // (one_in * _WINNING_BANDS))
+    rows = rows.withColumn("_ticket", ticket)
+    rows = rows.withColumn("_band", F.least(band, F.lit(2 * _WINNING_BANDS)))
     bands = rows.groupBy(*strata, "_band").agg(F.count("*").alias("frequency"))
     winning_bands = (
         with_ranks(bands, strata, "_band")

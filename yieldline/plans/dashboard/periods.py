@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldline.functions.dates import date_of_test, month_label
@@ -28,20 +28,23 @@ def date_levels(moment: str) -> dict[str, Column]:
 
 
 def calendar_table(model: Model) -> DataFrame:
-    """Every day of the years that the tests span, with its number of tests."""
-    days = tally(model.tests, date_of_test().alias("calendar_date"))
-    year = F.year("calendar_date")
-    new_year = F.make_date("year", F.lit(1), F.lit(1))
-    days_in_year = F.dayofyear(F.make_date("year", F.lit(12), F.lit(31)))
-    calendar = (
-        days.agg(F.sequence(F.min(year), F.max(year)).alias("years"))
-        .select(F.explode("years").alias("year"))
-        .select("year", F.explode(F.sequence(F.lit(0), days_in_year - 1)).alias("days_in"))
-        .select(F.date_add(new_year, "days_in").alias("calendar_date"))
-        .withColumns(date_levels("calendar_date"))
-    )
-    return calendar.join(days, "calendar_date", "left").select(
-        *calendar.columns, F.zeroifnull("tested_units").alias("total_tests")
+    """Every day of the years that the tests span, with its number of tests.
+
+    Each day with tests brings along the idle days after it, and the first also those before it.
+    """
+    day, in_order = F.col("test_date"), Window.orderBy("test_date")
+    first = F.when(F.row_number().over(in_order) == 1, F.trunc(day, "year")).otherwise(day)
+    year_end = F.make_date(F.year(day), F.lit(12), F.lit(31))
+    last = F.coalesce(F.date_sub(F.lead(day).over(in_order), 1), year_end)
+    levels = date_levels("calendar_date")
+    return (
+        tally(model.tests, date_of_test())
+        .withColumn("offsets", F.sequence(F.datediff(first, day), F.datediff(last, day)))
+        .withColumn("offset", F.explode("offsets"))
+        .withColumn("calendar_date", F.date_add(day, "offset"))
+        .withColumns(levels)
+        .withColumn("total_tests", F.when(F.col("offset") == 0, F.col("tested_units")).otherwise(0))
+        .select("calendar_date", *levels, "total_tests")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from yieldline.functions.exact import Ratio
 from yieldline.functions.measures import each_of, or_all, retally, sum_if, tally
 from yieldline.model import Model
+from yieldline.parameters import require_positive
 from yieldline.plans.reports.yields import exact_yield
 from yieldline.schema import FAILURE_MODES, LINES, LOTS, PLANTS, PRODUCTS, STATIONS
 
@@ -77,6 +78,30 @@ def shift_yield_mix_adjusted(model: Model) -> DataFrame:
     )
 
 
+def operator_yield_mix_adjusted(model: Model) -> DataFrame:
+    """Each operator's failures against those of everyone on the same line, station and shift.
+
+    ``z_score`` is the excess in standard deviations, so that a short record does not look extreme.
+    """
+    workplace = ["line_id", "station_id", "shift_name"]
+    colleagues = Window.partitionBy(*workplace)
+    shared_rate = F.sum("failed_units").over(colleagues) / F.sum("tested_units").over(colleagues)
+    expected = F.col("tested_units") * F.col("defect_rate")
+    failures, variance = F.sum("failed_units"), F.sum(expected * (1 - F.col("defect_rate")))
+    return (
+        tally(model.tests, "operator_code", *workplace)
+        .withColumn("defect_rate", shared_rate)
+        .groupBy("operator_code")
+        .agg(
+            F.sum("tested_units").alias("tested_units"),
+            failures.alias("failed_units"),
+            F.sum(expected).alias("expected_failures"),
+            F.try_divide(failures, F.sum(expected)).alias("failure_ratio"),
+            F.try_divide(failures - F.sum(expected), F.sqrt(variance)).alias("z_score"),
+        )
+    )
+
+
 def high_defect_combinations(model: Model, min_tests: int = 30, min_lift: float = 2) -> DataFrame:
     """Every combination of line, product, station and shift that fails well above the fleet."""
     axes = list(SEGMENTS.values())
@@ -96,6 +121,7 @@ def high_defect_combinations(model: Model, min_tests: int = 30, min_lift: float
 
 def worst_lots_per_product(model: Model, top: int = 3, min_tests: int = 20) -> DataFrame:
     """Each planned product's lowest-yield lots, ties included, with their leading failure mode."""
+    require_positive(top=top)
     by_mode = model.describe(tally(model.tests, "lot_id", "failure_mode_id"), FAILURE_MODES)
     most_frequent_first = F.when(
         F.isnotnull("failure_code") & (F.col("failed_units") > 0),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from math import log
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import (
@@ -19,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldline.functions.measures import failed
+from yieldline.operators.quantiles import quantile, with_ranks
+from yieldline.plans.learning.training import training_set
 from yieldline.schema import TEST_TYPES
 from yieldline.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def fit_failure_risk(tests: DataFrame, penalty: float = 0.01) -> PipelineModel:
     Half a pass and half a failure are added as a prior, so a fit exists for any history.
     """
     label = failed().cast("double").alias("label")
-    cells = tests.groupBy(*FACTORS, label).agg(F.count("*").cast("double").alias("weight"))
+    cells = tests.groupBy(*FACTORS, label).agg(_weight())
     regression = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4)
     return Pipeline(stages=[_hasher(), regression]).fit(_with_prior(cells, labels=2, weight=0.5))
 
@@ -57,18 +57,20 @@ def fit_cycle_time(passes: DataFrame) -> PipelineModel:
     ``passes`` carry their product's target. Stalls stay in the data but are limited in their pull.
     One cycle exactly on target is added as a prior, so without history the target is predicted.
     """
-    passes = passes.withColumn("log_ratio", F.log(F.col("cycle_time_seconds") / _target()))
-    typical = passes.groupBy("product_id").agg(
-        F.percentile_approx("log_ratio", 0.5, 1000).alias("typical")
+    cycle = "cycle_time_seconds"
+    histogram = passes.groupBy("product_id", cycle).agg(F.count("*").alias("frequency"))
+    medians = (
+        with_ranks(histogram, ["product_id"], cycle)
+        .groupBy("product_id")
+        .agg(quantile(cycle, 0.5).cast("double").alias("median"))
     )
-    low, high = (F.col("typical") + sign * log(_STALL_FACTOR) for sign in (-1, 1))
+    median = F.col("median")
+    limited = _held_within(F.col(cycle), median / _STALL_FACTOR, median * _STALL_FACTOR)
     cells = (
-        passes.join(materialize(typical), "product_id")
+        passes.join(materialize(medians), "product_id")
         .groupBy(*FACTORS)
-        .agg(
-            F.avg(F.least(F.greatest("log_ratio", low), high)).alias("label"),
-            F.count("*").cast("double").alias("weight"),
-        )
+        .agg(F.round(F.avg(F.log(limited / _target())), 6).alias("label"), _weight())
+        .dropna(subset="label")
     )
     regression = LinearRegression(weightCol="weight", regParam=1e-4, tol=1e-4)
     return Pipeline(stages=[_hasher(), regression]).fit(_with_prior(cells, labels=1, weight=1.0))
@@ -91,14 +93,18 @@ def fit_failure_mode(failures: DataFrame, depth: int = 8, seed: int = 0) -> Pipe
     predicts null.
     """
     symptoms = _symptoms()
-    examples = materialize(failures.withColumns(symptoms).select("failure_code", *symptoms))
+    examples = training_set(
+        failures.withColumns(symptoms).groupBy("failure_code", *symptoms).agg(_weight())
+    )
     codes = StringIndexer(inputCol="failure_code", outputCol="label").fit(examples)
     if not codes.labels:
         unknown = "SELECT *, CAST(NULL AS STRING) AS predicted_code FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=unknown)])
     stages = [
         VectorAssembler(inputCols=list(symptoms), outputCol="features"),
-        DecisionTreeClassifier(maxDepth=depth, maxBins=64, minInstancesPerNode=8, seed=seed),
+        DecisionTreeClassifier(
+            weightCol="weight", maxDepth=depth, maxBins=64, minInstancesPerNode=8, seed=seed
+        ),
         IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes.labels),
     ]
     return Pipeline(stages=stages).fit(codes.transform(examples))
@@ -111,11 +117,15 @@ def score_failure_mode(fitted: PipelineModel, failures: DataFrame) -> DataFrame:
 
 
 def _symptoms() -> dict[str, Column]:
-    """Numbers that compare across products. A reading that cannot be placed counts as centred."""
+    """Numbers that compare across products, coarse enough for alike failures to be pooled.
+
+    A reading that cannot be placed between two limits counts as centred.
+    """
     value, lower, upper = map(F.col, ("measurement_value", "lower_spec_limit", "upper_spec_limit"))
+    position = F.coalesce(F.try_divide(value - lower, upper - lower), F.lit(0.5))
     symptoms = {
-        "cycle_to_target": F.col("cycle_time_seconds") / _target(),
-        "position_in_spec": F.coalesce(F.try_divide(value - lower, upper - lower), F.lit(0.5)),
+        "cycle_to_target": F.round(_held_within(F.col("cycle_time_seconds") / _target(), 0, 5), 2),
+        "position_in_spec": F.round(_held_within(position, -2, 3), 1),
         "side_out_of_spec": F.when(value < lower, -1).when(value > upper, 1).otherwise(0),
         "unmeasured": value.isNull(),
         "station": F.col("station_id"),
@@ -124,6 +134,14 @@ def _symptoms() -> dict[str, Column]:
     return {name: symptom.cast("double") for name, symptom in symptoms.items()}
 
 
+def _held_within(value: Column, low: Column | float, high: Column | float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def _weight() -> Column:
+    return F.count("*").cast("double").alias("weight")
+
+
 def _target() -> Column:
     return F.greatest(F.col("target_cycle_seconds").cast("double"), F.lit(0.01))
 
@@ -139,4 +157,4 @@ def _with_prior(cells: DataFrame, labels: int, weight: float) -> DataFrame:
     prior = cells.sparkSession.range(labels, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(weight).alias("weight")
     )
-    return materialize(cells.unionByName(prior, allowMissingColumns=True))
+    return training_set(cells.unionByName(prior, allowMissingColumns=True))

@@ -79,7 +79,7 @@ def merge_export(warehouse: Warehouse, raw: DataFrame, model: Model, export_id:
         )
         warehouse.append({TESTS: inserted, REJECTS: rejects})
         if warehouse.has(DAILY_SUMMARY):
-            add_to_summary(warehouse, model.replacing({TESTS: inserted}), export_id)
+            add_export_to_summary(warehouse, model.replacing({TESTS: inserted}), export_id)
     warehouse.marks(TESTS)[export_id] = 1
 
 
@@ -89,22 +89,26 @@ def build_summary(warehouse: Warehouse, model: Model) -> None:
     warehouse.replace({DAILY_SUMMARY: with_daily_ratios(counts)})
 
 
-def add_to_summary(warehouse: Warehouse, additions: Model, export_id: str) -> None:
-    """Add the tests of ``additions`` to the stored summary, once per ``export_id``.
+def add_export_to_summary(warehouse: Warehouse, additions: Model, export_id: str) -> None:
+    """Add an export's new tests to the stored summary, unless it holds them already."""
+    if export_id not in warehouse.marks(DAILY_SUMMARY):
+        add_to_summary(warehouse, additions)
+        warehouse.marks(DAILY_SUMMARY)[export_id] = 1
+
+
+def add_to_summary(warehouse: Warehouse, additions: Model) -> None:
+    """Add the tests of ``additions`` to the stored summary.
 
     Only the groups that gain tests are computed, from their stored counts and not from old tests.
     """
-    if export_id in warehouse.marks(DAILY_SUMMARY):
-        return
     counts = (*COUNTS, "added_units")
     with scratch_scope(warehouse.spark):
         gains = materialize(daily_counts(additions))
         gains = gains.withColumn("added_units", F.col("tested_units"))
-        before = warehouse.read(DAILY_SUMMARY).join(gains, list(DAILY_KEY), "left_semi")
+        before = warehouse.read_or_empty(DAILY_SUMMARY).join(gains, list(DAILY_KEY), "left_semi")
         both = gains.unionByName(before.select(*DAILY_KEY, *counts))
         after = retally(both.groupBy(*DAILY_KEY), counts)
         warehouse.upsert(DAILY_SUMMARY, with_daily_ratios(after))
-    warehouse.marks(DAILY_SUMMARY)[export_id] = 1
 
 
 def replay_rejects(warehouse: Warehouse, raw: DataFrame, model: Model) -> DataFrame:

@@ -138,9 +138,14 @@ def write_clustered_fact(
     spark: SparkSession, data_dir: str, target: str | None = None, table_name: str | None = None
 ) -> DataFrame:
     """Store the tests by month, sorted for the usual filters, and return control totals."""
-    path = f"{open_target(spark, target).root}/clustered_{TESTS.name}"
-    table_name = table_name or f"clustered_tests_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
-    clustered = clustering.write_clustered(Model.open(spark, data_dir).tests, path, table_name)
+    warehouse = open_target(spark, target)
+    suffix = hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]
+    clustered = clustering.write_clustered(
+        Model.open(spark, data_dir).tests,
+        warehouse.new_location("clustered_tests"),
+        table_name or f"clustered_tests_{suffix}",
+    )
+    warehouse.publish()
     return clustering.monthly_totals(clustered)
 
 
@@ -173,7 +178,7 @@ def refresh_yield_daily(spark: SparkSession, data_dir: str, target: str | None =
         steps.append(lambda: incremental.build_summary(warehouse, model))
     additions = model.replacing({TESTS: run_together(spark, *steps)[0]})
     warehouse.publish()
-    incremental.add_to_summary(warehouse, additions, source.version(RAW_RESULTS))
+    incremental.add_export_to_summary(warehouse, additions, source.version(RAW_RESULTS))
     warehouse.publish()
     return warehouse.read(incremental.DAILY_SUMMARY).drop("cycle_seconds")
 

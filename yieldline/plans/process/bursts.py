@@ -13,6 +13,7 @@ from yieldline.functions.exact import as_written, quotient
 from yieldline.functions.measures import failed, passed, tally
 from yieldline.model import Model
 from yieldline.operators.ordering import CHUNK_ROWS, with_position, with_running
+from yieldline.parameters import require_positive
 from yieldline.schema import STATIONS
 from yieldline.sources.scratch import materialize
 
@@ -66,6 +67,7 @@ def suspect_passes(
     with their neighbours: each moment's tests are added to a running count when they come into
     reach, and taken off when they leave it.
     """
+    require_positive(minutes=minutes)
     reach = timedelta(minutes=minutes)
     needed = F.greatest(F.lit(min_failures), as_written(min_share) * F.col("nearby_tests"))
     in_burst = F.col("nearby_failures") >= needed

@@ -16,16 +16,9 @@ SIGMAS = 3
 
 def yield_control_chart(model: Model) -> DataFrame:
     """A p-chart per station: each day's defect rate against limits set by that day's volume."""
-    station = Window.partitionBy("station_id")
-    days = tally(model.tests, "station_id", date_of_test()).withColumns(
-        {
-            "station_tests": F.sum("tested_units").over(station),
-            "station_failures": F.sum("failed_units").over(station),
-        }
-    )
     center = F.col("station_failures") / F.col("station_tests")
     margin = SIGMAS * F.sqrt(center * (1 - center) / F.col("tested_units"))
-    return model.describe(days, STATIONS).select(
+    return model.describe(_station_days(model), STATIONS).select(
         "station_code",
         "test_date",
         "tested_units",
@@ -37,6 +30,31 @@ def yield_control_chart(model: Model) -> DataFrame:
     )
 
 
+def control_chart_runs(model: Model, min_days: int = 8) -> DataFrame:
+    """Stretches of a station's days with tests that all lie above its centre line.
+
+    A run of ``min_days`` is ``sustained``: a lasting rise, even if it never crosses the three-sigma
+    limit. Runs below the line are not reported, since at low volumes most days have no failure.
+    """
+    above = _excess_failures() > 0
+    in_order = Window.partitionBy("station_id").orderBy("test_date")
+    runs = (
+        _station_days(model)
+        .withColumn("run_no", F.count_if(~above).over(in_order))
+        .filter(above)
+        .groupBy("station_id", "run_no")
+        .agg(
+            F.min("test_date").alias("start_date"),
+            F.max("test_date").alias("end_date"),
+            F.count("*").alias("run_days"),
+            (F.sum("failed_units") / F.sum("tested_units")).alias("defect_rate"),
+            F.max(F.col("station_failures") / F.col("station_tests")).alias("center_line"),
+        )
+        .withColumn("sustained", F.col("run_days") >= min_days)
+    )
+    return model.describe(runs, STATIONS).select("station_code", *runs.columns[2:])
+
+
 def process_capability(model: Model) -> DataFrame:
     """The performance indices Pp and Ppk per product, station and set of spec limits."""
     value, lower, upper = map(F.col, ("measurement_value", "lower_spec_limit", "upper_spec_limit"))
@@ -76,13 +94,7 @@ def measurement_drift(model: Model, smoothing: float = 0.2) -> DataFrame:
     Position 0 is the lower limit and 1 the upper, so products can be pooled. ``smoothing`` is the
     weight of the newest day.
     """
-    value, lower, upper = map(F.col, ("measurement_value", "lower_spec_limit", "upper_spec_limit"))
-    position = (value - lower).cast("double") / (upper - lower).cast("double")
-    days = (
-        model.tests.filter(passed() & value.isNotNull() & (lower < upper))
-        .groupBy("station_id", date_of_test())
-        .agg(F.count("*").alias("measured_units"), F.avg(position).alias("mean_position"))
-    )
+    days = _mean_positions(model, "station_id", date_of_test())
     days_so_far = Window.partitionBy("station_id").orderBy("test_date")
     smoothed = F.aggregate(
         F.collect_list("mean_position").over(days_so_far),
@@ -98,10 +110,59 @@ def measurement_drift(model: Model, smoothing: float = 0.2) -> DataFrame:
     )
 
 
+def station_gauge_bias(model: Model) -> DataFrame:
+    """How far each station reads from the other stations of its type, on the same products.
+
+    ``bias`` is a share of the width between the spec limits. Products that only one station of a
+    type has measured cannot be compared and do not count.
+    """
+    peers = Window.partitionBy("product_id", "test_type")
+    units, position = F.col("measured_units"), F.col("mean_position")
+    elsewhere = F.try_divide(
+        F.sum(units * position).over(peers) - units * position, F.sum(units).over(peers) - units
+    )
+    return (
+        model.describe(_mean_positions(model, "product_id", "station_id"), STATIONS)
+        .withColumn("gap", position - elsewhere)
+        .dropna(subset="gap")
+        .groupBy("station_code", "test_type")
+        .agg(
+            F.count("*").alias("compared_products"),
+            F.sum(units).alias("measured_units"),
+            (F.sum(units * F.col("gap")) / F.sum(units)).alias("bias"),
+        )
+    )
+
+
+def _mean_positions(model: Model, *by: Column | str) -> DataFrame:
+    """Where the readings of passes sit between their limits, on average per group."""
+    value, lower, upper = map(F.col, ("measurement_value", "lower_spec_limit", "upper_spec_limit"))
+    position = (value - lower).cast("double") / (upper - lower).cast("double")
+    return (
+        model.tests.filter(passed() & value.isNotNull() & (lower < upper))
+        .groupBy(*by)
+        .agg(F.count("*").alias("measured_units"), F.avg(position).alias("mean_position"))
+    )
+
+
+def _station_days(model: Model) -> DataFrame:
+    station = Window.partitionBy("station_id")
+    return tally(model.tests, "station_id", date_of_test()).withColumns(
+        {
+            "station_tests": F.sum("tested_units").over(station),
+            "station_failures": F.sum("failed_units").over(station),
+        }
+    )
+
+
+def _excess_failures() -> Column:
+    """A day's failures beyond its share, times the station's tests so that it is a whole number."""
+    share = whole("station_failures") * whole("tested_units")
+    return (whole("failed_units") * whole("station_tests") - share).cast("double")
+
+
 def _signal() -> Column:
     """Compares squares of whole numbers, so that a day exactly on a limit is not flagged."""
-    n, f = whole("tested_units"), whole("failed_units")
-    total_n, total_f = whole("station_tests"), whole("station_failures")
-    excess = (f * total_n - total_f * n).cast("double")
-    allowed = SIGMAS**2 * n.cast("double") * (total_f * (total_n - total_f)).cast("double")
+    excess, failures = _excess_failures(), F.col("station_failures").cast("double")
+    allowed = SIGMAS**2 * failures * (F.col("station_tests") - failures) * F.col("tested_units")
     return F.when(excess * excess <= allowed, "none").when(excess > 0, "high").otherwise("low")

@@ -38,6 +38,11 @@ def yield_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.yield_control_chart(Model.open(spark, data_dir))
 
 
+def control_chart_runs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Find small lasting rises: eight days in a row above a station's usual defect rate."""
+    return control.control_chart_runs(Model.open(spark, data_dir), **options)
+
+
 def process_capability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate how well measurements fit their spec limits, per product and station."""
     return control.process_capability(Model.open(spark, data_dir))
@@ -48,6 +53,11 @@ def measurement_drift(spark: SparkSession, data_dir: str, **options) -> DataFram
     return control.measurement_drift(Model.open(spark, data_dir), **options)
 
 
+def station_gauge_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stations that read higher or lower than their peers, to have them calibrated."""
+    return control.station_gauge_bias(Model.open(spark, data_dir))
+
+
 def consecutive_failure_runs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Runs of three or more failures in a row at one station."""
     return bursts.consecutive_failure_runs(Model.open(spark, data_dir), **options)

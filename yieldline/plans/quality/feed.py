@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldline.functions.dates import clock_seconds, month_label, utc_date
-from yieldline.functions.exact import as_written, percent
+from yieldline.functions.exact import as_written, percent, quotient
 from yieldline.functions.measures import ALL
 from yieldline.model import Model
+from yieldline.operators.ordering import CHUNK_ROWS, with_running
 from yieldline.operators.quantiles import quantile, ranks_near
 from yieldline.plans.loading.cleaning import verdicts
 from yieldline.plans.loading.parsing import select_parsed
@@ -76,6 +77,32 @@ def export_arrival_lag(raw: DataFrame, model: Model, late_seconds: int = 86_400)
     )
 
 
+def row_number_gaps(raw: DataFrame) -> DataFrame:
+    """The ranges of tester row numbers, between the lowest and the highest, that never arrived.
+
+    Each chunk of numbers is first reduced to the ends of its unbroken stretches. A gap then lies
+    between the start of a stretch and the last end before it.
+    """
+    number = F.col("source_row_number")
+    chunk = quotient(number, CHUNK_ROWS)
+    in_chunk = Window.partitionBy(chunk).orderBy(number)
+    opens = ~(number - F.lag(number).over(in_chunk)).eqNullSafe(1)
+    closes = ~(F.lead(number).over(in_chunk) - number).eqNullSafe(1)
+    ends = (
+        select_parsed(raw, "source_row_number")
+        .dropna()
+        .distinct()
+        .withColumn("roles", F.array(F.when(opens, False), F.when(closes, True)))
+        .select(number, F.explode(F.array_compact("roles")).alias("closes"))
+    )
+    last_end = {"last_end": F.when(F.col("closes"), number)}
+    return (
+        with_running(materialize(ends), [], [number, "closes"], chunk, last_end, F.max)
+        .filter(~F.col("closes") & (F.try_add("last_end", F.lit(1)) < number))
+        .select((F.col("last_end") + 1).alias("first_missing"), (number - 1).alias("last_missing"))
+    )
+
+
 def sketch_daily_units(raw: DataFrame) -> DataFrame:
     """One row per UTC load date, with its number of rows and a HyperLogLog sketch of its units."""
     return (

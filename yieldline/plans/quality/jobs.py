@@ -85,6 +85,11 @@ def export_arrival_lag(spark: SparkSession, data_dir: str, **options) -> DataFra
     return feed.export_arrival_lag(_raw(spark, data_dir), Model.open(spark, data_dir), **options)
 
 
+def row_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tester row numbers that never arrived, so that lost records can be requested again."""
+    return feed.row_number_gaps(_raw(spark, data_dir))
+
+
 def approx_distinct_units(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

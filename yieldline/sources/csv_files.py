@@ -40,21 +40,22 @@ def number_records(lines: DataFrame, after: int = 0) -> DataFrame:
     them, and a running count over one row per split tells where each split begins. Returns
     ``record_no`` (from ``after`` + 1, without gaps), ``file_name`` and ``line``.
     """
-    lines = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
+    place = {"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    lines = materialize(lines.withColumns(place), repetitive=["path"])
     headers = (F.col("split_start") == 0).cast("int")
-    splits = lines.groupBy(_SPLIT).agg(
-        (F.min("position") + headers).alias("first_position"),
-        (F.count("*") - headers).alias("records"),
+    records = F.col("last") - F.col("first") + 1
+    last_record_no = after + F.sum(records).over(Window.orderBy("file_name", *_SPLIT))
+    splits = (
+        lines.groupBy("task", *_SPLIT)
+        .agg((F.min("position") + headers).alias("first"), F.max("position").alias("last"))
+        .withColumn("file_name", _file_name(F.col("path")))
+        .withColumn("shift", last_record_no - F.col("last"))
+        .drop(*_SPLIT)
     )
-    arrival = Window.orderBy("file_name", *_SPLIT)
-    splits = splits.withColumn("file_name", _file_name(F.col("path"))).withColumn(
-        "records_before", F.sum("records").over(arrival) - F.col("records") + after
-    )
-    place = F.col("position") - F.col("first_position")
     return (
-        lines.join(materialize(splits), _SPLIT)
-        .filter(place >= 0)
-        .select((F.col("records_before") + place + 1).alias("record_no"), "file_name", "line")
+        lines.join(materialize(splits), "task")
+        .filter(F.col("position").between(F.col("first"), F.col("last")))
+        .select((F.col("position") + F.col("shift")).alias("record_no"), "file_name", "line")
     )
 
 

@@ -7,7 +7,7 @@ those folders are ever removed.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -40,17 +40,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, repetitive: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and read them back from shared storage.
 
     This cuts the lineage and freezes values that a recomputation could change. It also tells
     Spark the true size of the result, so that a join broadcasts it only if it is small, and can
     split hot keys if it is not.
+
+    Only the ``repetitive`` columns get dictionaries. For others, building one takes longer than it
+    saves on rows that are read once or twice.
     """
     spark = rows.sparkSession
     path = f"{_open_scope.get() or new_folder(spark, 'step')}/{uuid4().hex}"
-    # Building dictionaries takes longer than they save on rows that are read once or twice.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    dictionaries = {f"parquet.enable.dictionary#{name}": True for name in repetitive}
+    rows.write.option("parquet.enable.dictionary", False).options(**dictionaries).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -99,6 +99,15 @@ class Warehouse:
             rows = unchanged.unionByName(new_rows.select(*table.columns))
             self._tables[table.name] = others + self._write(table, rows)
 
+    def new_location(self, name: str) -> str:
+        """A fresh path for something that writes itself, such as a model, to replace ``name``."""
+        self._tables[name] = [self._new_folder(name)]
+        return self.location(name)
+
+    def location(self, name: str) -> str:
+        """The current path of what was written to a ``new_location``."""
+        return f"{self.root}/{self._tables[name][0]}"
+
     def recover(self, table: Table) -> bool:
         """Take over the table from a stopped attempt with this ``load_id``, if it finished it."""
         for name in self._files.names(f"{self.root}/{table.name}"):
@@ -106,6 +115,7 @@ class Warehouse:
             same_load = name.rpartition("-")[0] == self.load_id
             if same_load and self._files.exists(f"{self.root}/{folder}/_SUCCESS"):
                 self._tables[table.name] = self._leaves(table, folder)
+                self.marks(table).clear()
                 return True
         return False
 
@@ -146,7 +156,7 @@ class Warehouse:
         return dict(zip(contents, run_together(self.spark, *writes)))
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"{table.name}/{self.load_id}-{uuid4().hex}"
+        folder = self._new_folder(table.name)
         rows = rows.selectExpr(
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
         )
@@ -155,6 +165,9 @@ class Warehouse:
         rows.write.parquet(f"{self.root}/{folder}", partitionBy="month" if table.month_of else None)
         return self._leaves(table, folder)
 
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self.load_id}-{uuid4().hex}"
+
     def _leaves(self, table: Table, folder: str) -> list[str]:
         return self._months(folder) if table.month_of else [folder]
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,9 +15,11 @@ from yieldline.plans.loading.cleaning import (
     as_rejects,
     has_reason,
     judge,
+    require_unique_codes,
     screen,
     unrejected_tests,
 )
+from yieldline.plans.loading.incremental import DAILY_SUMMARY, add_to_summary
 from yieldline.plans.loading.staging import stage_records
 from yieldline.schema import RAW_RESULTS, REJECTS, TESTS
 from yieldline.sources.csv_files import number_records, scan_lines
@@ -33,39 +37,62 @@ def stage_exports(
 
     Raw ids go on from batch to batch without gaps, so the rows are ready for cleaning.
     """
+    lines = _watch_lines(warehouse.spark, folder, files_per_batch)
+    return into_warehouse(lines, warehouse, RAW_RESULTS, _land)
+
+
+def clean_results(warehouse: Warehouse, raw: DataFrame, model: Model) -> DataStreamWriter:
+    """Route a stream of raw rows, in ``raw_id`` order, to the fact or the reject table."""
+    require_unique_codes(model)
+    return into_warehouse(raw, warehouse, TESTS, partial(_route, model=model))
+
+
+def load_exports(
+    warehouse: Warehouse, folder: str, files_per_batch: int | None = None
+) -> DataStreamWriter:
+    """Keep a loaded warehouse current: stage and clean each batch of files in one release."""
 
-    def land(current: Warehouse, lines: DataFrame) -> None:
-        last_id = current.marks(RAW_RESULTS).get(_LAST_RAW_ID)
-        if last_id is None:
-            last_id = current.read_or_empty(RAW_RESULTS).agg(F.max("raw_id")).first()[0] or 0
-        records = number_records(lines, after=last_id)
-        current.append({RAW_RESULTS: stage_records(records)})
-        current.marks(RAW_RESULTS)[_LAST_RAW_ID] = last_id + records.count()
+    def load(current: Warehouse, lines: DataFrame) -> None:
+        _route(current, _land(current, lines), Model(current.read))
 
-    reader = warehouse.spark.readStream
+    lines = _watch_lines(warehouse.spark, folder, files_per_batch)
+    return into_warehouse(lines, warehouse, RAW_RESULTS, load)
+
+
+def _watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    return into_warehouse(scan_lines(reader, folder), warehouse, RAW_RESULTS, land)
+    return scan_lines(reader, folder)
 
 
-def clean_results(warehouse: Warehouse, raw: DataFrame, model: Model) -> DataStreamWriter:
-    """Route a stream of raw rows, in ``raw_id`` order, to the fact or the reject table.
+def _land(current: Warehouse, lines: DataFrame) -> DataFrame:
+    """Append the lines' records to the raw layer, and return the new rows."""
+    last_id = current.marks(RAW_RESULTS).get(_LAST_RAW_ID)
+    if last_id is None:
+        last_id = current.read_or_empty(RAW_RESULTS).agg(F.max("raw_id")).first()[0] or 0
+    raw = stage_records(number_records(lines, after=last_id))
+    current.append({RAW_RESULTS: raw})
+    current.marks(RAW_RESULTS)[_LAST_RAW_ID] = last_id + raw.count()
+    return raw
+
+
+def _route(current: Warehouse, raw: DataFrame, model: Model) -> None:
+    """Append raw rows to the fact or the reject table, and to the daily summary if there is one.
 
     The two tables are the stream's memory: every serial ever seen is in one of them exactly once,
     apart from the rows that were rejected for repeating it.
     """
-
-    def route(current: Warehouse, batch: DataFrame) -> None:
-        tests = current.read_or_empty(TESTS)
-        faulty_firsts = current.read_or_empty(REJECTS).filter(~has_reason(DUPLICATE_SERIAL))
-        history = History(
-            serials=tests.select("serial_number").union(faulty_firsts.select("serial_number")),
-            row_numbers=tests,
-        )
-        screened = materialize(screen(batch, model))
-        rejects = materialize(as_rejects(judge(screened, history)))
-        current.append({TESTS: unrejected_tests(screened, rejects), REJECTS: rejects})
-
-    return into_warehouse(raw, warehouse, TESTS, route)
+    tests = current.read_or_empty(TESTS)
+    faulty_firsts = current.read_or_empty(REJECTS).filter(~has_reason(DUPLICATE_SERIAL))
+    history = History(
+        serials=tests.select("serial_number").union(faulty_firsts.select("serial_number")),
+        row_numbers=tests,
+    )
+    screened = materialize(screen(raw, model))
+    rejects = materialize(as_rejects(judge(screened, history)))
+    kept = unrejected_tests(screened, rejects)
+    current.append({TESTS: kept, REJECTS: rejects})
+    if current.has(DAILY_SUMMARY):
+        add_to_summary(current, model.replacing({TESTS: kept}))

@@ -19,7 +19,7 @@ from yieldline.sources.csv_files import restore_files, scan_lines
 from yieldline.sources.warehouse import Warehouse, open_target
 from yieldline.streaming import ingest, lot_runs, recovery, summaries
 from yieldline.streaming.replay import backfill, write_once
-from yieldline.streaming.runner import drain
+from yieldline.streaming.runner import drain, for_small_state
 
 BATCHES = 3
 
@@ -60,6 +60,7 @@ def stream_clean_results(spark: SparkSession, data_dir: str, **options) -> DataF
 
 def stream_yield_daily(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep the daily yield summary current as tests arrive, late ones included."""
+    spark = for_small_state(spark)
     options["model"] = Model.open(spark, data_dir)
     tables = _backfill(spark, data_dir, summaries.YIELD_INPUT, summaries.yield_daily, **options)
     return tables.read_or_empty(summaries.DAILY_SUMMARY).drop("added_units", "cycle_seconds")
@@ -67,6 +68,7 @@ def stream_yield_daily(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 def stream_station_alerts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Raise an alert while a station's defect rate over a sliding eight hours is high."""
+    spark = for_small_state(spark)
     options["model"] = Model.open(spark, data_dir)
     tables = _backfill(spark, data_dir, summaries.ALERT_INPUT, summaries.station_alerts, **options)
     return tables.read_or_empty(summaries.ALERTS)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from yieldline.functions.dates import time_slot
 from yieldline.functions.measures import failed
+from yieldline.parameters import require_positive
 from yieldline.schema import TESTS, Table
 from yieldline.sources.scratch import materialize
 from yieldline.sources.warehouse import Warehouse
@@ -39,6 +40,7 @@ def track_lot_runs(
     warehouse: Warehouse, tests: DataFrame, max_pause_hours: float = 4
 ) -> DataStreamWriter:
     """Keep the table of runs: a lot's tests with no pause longer than ``max_pause_hours``."""
+    require_positive(max_pause_hours=max_pause_hours)
     max_pause = timedelta(hours=max_pause_hours)
 
     def extend(current: Warehouse, batch: DataFrame) -> None:

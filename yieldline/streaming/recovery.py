@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from yieldline.functions.dates import time_slot
 from yieldline.functions.measures import failed, passed
 from yieldline.operators.ordering import with_running
+from yieldline.parameters import require_positive
 from yieldline.plans.loading.parsing import attempts
 from yieldline.schema import RAW_RESULTS, Table
 from yieldline.session import run_together
@@ -44,6 +45,7 @@ def track_recovery(
     A batch looks up only the stored rows close in time to its own, so the long history of a
     placeholder serial is not matched again and again.
     """
+    require_positive(within_hours=within_hours)
     within = timedelta(hours=within_hours)
 
     def match(current: Warehouse, batch: DataFrame) -> None:

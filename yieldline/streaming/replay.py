@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from yieldline.functions.exact import quotient, whole
+from yieldline.parameters import require_positive
 from yieldline.schema import Table
 from yieldline.sources.files import Files
 from yieldline.sources.warehouse import Warehouse
@@ -34,6 +35,7 @@ def backfill(
     moved into the watched folder when the one before it is done. A backfill that was stopped goes
     on where it was when it is given the same ``folder``.
     """
+    require_positive(batches=batches)
     files = Files(source.spark, folder)
     version = source.version(table)
     waiting, watched = f"{folder}/waiting/{version}", f"{folder}/watched"

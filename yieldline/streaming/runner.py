@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from yieldline.schema import Table
@@ -12,13 +12,29 @@ from yieldline.sources.scratch import scratch_scope
 from yieldline.sources.warehouse import Warehouse
 
 _LAST_BATCH = "last_batch"
+_MAX_STATE_PARTITIONS = 64
+
+
+def for_small_state(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which to read a stream that keeps only counts per period.
+
+    Every state partition commits files with every batch, and adaptive execution cannot merge them.
+    The thousands of partitions that suit the tests would take far longer than the counting.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    partitions = min(spark.sparkContext.defaultParallelism // 4 + 1, _MAX_STATE_PARTITIONS)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
 
 
 def into_warehouse(
     stream: DataFrame,
     warehouse: Warehouse,
     table: Table,
-    apply: Callable[[Warehouse, DataFrame], None],
+    apply: Callable[[Warehouse, DataFrame], object],
 ) -> DataStreamWriter:
     """A writer that has ``apply`` change the tables for each batch, then publishes them.
 
