@@ -61,6 +61,31 @@ def test_the_summary_gains_late_tests_once_and_without_rounding_twice(spark, flo
     assert len(list(Path(target, DAILY_SUMMARY.name).glob("*/month=2026-02"))) == 1
 
 
+def test_a_unit_in_two_exports_enters_the_summary_once(spark, floor, target):
+    floor.raw(serial_number="TWICE")
+    jobs.refresh_yield_daily(spark, floor.save(), target)
+    floor.rows[schema.RAW_RESULTS].clear()
+    floor.raw(serial_number="TWICE", source_row_number="7")
+    floor.raw(serial_number="ONCE")
+    summary = jobs.refresh_yield_daily(spark, floor.save(), target)
+    assert values(summary, "tested_units", "added_units") == [(2, 2)]
+
+
+def test_a_merge_that_stops_leaves_the_earlier_tables(spark, monkeypatch, floor, target):
+    def fail(warehouse):
+        raise ConnectionError("made up for the test")
+
+    floor.test()
+    jobs.merge_new_results(spark, floor.save(), target)
+    floor.raw()
+    folder = floor.save()
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "publish", fail)
+        jobs.merge_new_results(spark, folder, target)
+    assert Warehouse(spark, target).read(schema.TESTS).count() == 1
+    assert jobs.merge_new_results(spark, folder, target).count() == 2
+
+
 def test_successive_merges_keep_the_summary_equal_to_a_recomputation(spark, floor, target):
     floor.test()
     floor.raw()

@@ -26,26 +26,26 @@ def flag_repeats(
     """Add ``flag``: whether a row's key is on a lower ``row_id`` or already in ``taken``.
 
     Only rows for which ``among`` holds compete. The winners are joined back by their unique id
-    rather than by the key, so the copies of a hot key never meet.
+    rather than by the key, so the copies of a hot key never meet. They are nearly as many as the
+    rows, so they are never broadcast.
     """
     winners = rows.filter(among).groupBy(key).agg(F.min(row_id).alias(row_id))
     if taken is not None:
-        winners = without_taken(winners, taken, key)
+        winners = winners.join(taken, key, "left_anti")
     return (
-        rows.join(winners.select(row_id, F.lit(True).alias("_won")), row_id, "left")
+        rows.join(winners.select(row_id, F.lit(True).alias("_won")).hint("merge"), row_id, "left")
         .withColumn(flag, among & F.col("_won").isNull())
         .drop("_won")
     )
 
 
-def without_taken(rows: DataFrame, taken: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not in ``taken``, which may be far larger than ``rows``.
+def known_keys(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The keys of ``rows`` that are in ``history``, which may be far larger.
 
-    Narrowing ``taken`` first lets Spark broadcast the keys of a small batch and merely scan the
-    history. A plain anti join would shuffle all of it.
+    Joined this way round, Spark can broadcast the keys of a small batch and merely scan the
+    history. An anti join against the whole history would shuffle all of it.
     """
-    clashes = taken.select(key).join(rows.select(key), key, "left_semi")
-    return rows.join(clashes, key, "left_anti")
+    return history.select(key).join(rows.select(key).distinct(), key, "left_semi")
 
 
 def rank_copies(rows: DataFrame, key: str, row_id: str, chunk_ids: int = CHUNK_ROWS) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from yieldline.functions.exact import quotient
 from yieldline.sources.scratch import materialize
 
-CHUNK_ROWS = 65_536
+CHUNK_ROWS = 16_384
 
 
 def with_position(

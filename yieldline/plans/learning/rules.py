@@ -1,7 +1,8 @@
 """Learn a short list of readable rules that say where yield is lost, by sequential covering.
 
 Each step scores every candidate, keeps the best one, and sets its tests aside. So a later rule
-explains other failures, and is not an echo of an earlier one.
+explains other failures, and is not an echo of an earlier one. All tests are counted once. After
+that only the tests of each new rule are, to take them off the counts.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from yieldline.functions.dates import week_of_test
 from yieldline.functions.measures import retally, tally
 from yieldline.model import Model
 from yieldline.schema import LINES, LOTS, PRODUCTS, STATIONS
+from yieldline.sources.scratch import materialize
 
 # A rule names one or two of the first, or one of the second, for all time or a range of weeks.
 _PAIRED = ("line_id", "product_id", "station_id", "shift_name")
@@ -54,28 +56,41 @@ def root_cause_rules(model: Model, max_rules: int = 5, min_score: float = 12) ->
     """
     remaining = model.tests.select("*", week_of_test())
     tests, failures = tally(remaining).select(*_COUNTS).first()
+    weeks = _segment_weeks(remaining)
     rules: list[Row] = []
     while len(rules) < max_rules and 0 < failures < tests:
-        scored = _score(_candidates(remaining, failures / tests), failures / tests)
+        weeks = materialize(weeks)
+        scored = _score(_candidates(weeks, failures / tests), failures / tests)
         strong = scored.filter(F.col("score") >= min_score)
         rule = strong.orderBy(F.desc("score"), *_ATTRIBUTES, "start_date", "end_date").first()
         if rule is None:
             break
         rules.append(rule)
+        weeks = _subtract(weeks, _segment_weeks(remaining.filter(_covers(rule))))
         remaining = remaining.filter(~_covers(rule))
         tests, failures = tests - rule.tested_units, failures - rule.failed_units
     return _explain(model, rules, base_rate=failures / max(tests, 1))
 
 
-def _candidates(tests: DataFrame, base_rate: float) -> DataFrame:
-    """Counts of each segment for all time, and for the best range of weeks ending in each week."""
+def _segment_weeks(tests: DataFrame) -> DataFrame:
+    """Weekly counts of every segment that a rule can name; attributes it leaves open are null."""
     subsets = [[*s, "week_start"] for size in (1, 2) for s in combinations(_PAIRED, size)]
     cells = tally(tests, *_PAIRED, "week_start")
     weeks = retally(cells.groupingSets(subsets, *_PAIRED, "week_start"), _COUNTS)
     for name in _SINGLE:
         counted = tally(tests, name, "week_start").select(name, "week_start", *_COUNTS)
         weeks = weeks.unionByName(counted, allowMissingColumns=True)
+    return weeks
+
+
+def _subtract(weeks: DataFrame, covered: DataFrame) -> DataFrame:
+    both = weeks.unionByName(covered.withColumns({name: -F.col(name) for name in _COUNTS}))
+    left = retally(both.groupBy(*_ATTRIBUTES, "week_start"), _COUNTS)
+    return left.filter(F.col("tested_units") > 0)
 
+
+def _candidates(weeks: DataFrame, base_rate: float) -> DataFrame:
+    """Counts of each segment for all time, and for the best range of weeks ending in each week."""
     so_far = Window.partitionBy(*_ATTRIBUTES).orderBy("week_start")
     n, f = F.col("tests_so_far"), F.col("failures_so_far")
     n_before, f_before = n - F.col("tested_units"), f - F.col("failed_units")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldline.functions.measures import COUNTS, retally
 from yieldline.model import Model
-from yieldline.operators.dedup import flag_repeats, without_taken
+from yieldline.operators.dedup import flag_repeats, known_keys
 from yieldline.plans.loading.cleaning import (
     DUPLICATE_ROW_NUMBER,
     DUPLICATE_SERIAL,
@@ -22,7 +24,7 @@ from yieldline.plans.loading.cleaning import (
     unrejected_tests,
     verdict,
 )
-from yieldline.plans.reports.yields import DAILY_KEY, daily_counts, with_daily_ratios
+from yieldline.plans.reports.yields import DAILY_INPUTS, DAILY_KEY, daily_counts, with_daily_ratios
 from yieldline.schema import REJECTS, SECONDS, TESTS, Table
 from yieldline.sources.scratch import materialize, scratch_scope
 from yieldline.sources.warehouse import Warehouse
@@ -48,20 +50,15 @@ DAILY_SUMMARY = Table(
     month_of="test_date",
 )
 
+# The keys of tests that were added to the summary without being merged into the fact table.
+SUMMARY_ONLY = replace(TESTS.narrowed(*TESTS.unique), name="tests_only_in_summary")
+
 _ALREADY_STORED = {
     "already_stored_serial": "serial_number",
     "already_stored_row_number": "source_row_number",
 }
 
 
-def new_tests(raw: DataFrame, model: Model) -> DataFrame:
-    """The export's accepted tests whose serial and row number the model does not hold yet."""
-    tests = materialize(accepted_tests(raw, model))
-    for key in TESTS.unique:
-        tests = without_taken(tests, model.tests, key)
-    return tests
-
-
 def merge_export(warehouse: Warehouse, raw: DataFrame, model: Model, export_id: str) -> None:
     """Add an export's new units to the warehouse's tests and quarantine its other rows.
 
@@ -79,7 +76,7 @@ def merge_export(warehouse: Warehouse, raw: DataFrame, model: Model, export_id:
         )
         warehouse.append({TESTS: inserted, REJECTS: rejects})
         if warehouse.has(DAILY_SUMMARY):
-            add_export_to_summary(warehouse, model.replacing({TESTS: inserted}), export_id)
+            add_to_summary(warehouse, inserted, model)
     warehouse.marks(TESTS)[export_id] = 1
 
 
@@ -87,28 +84,38 @@ def build_summary(warehouse: Warehouse, model: Model) -> None:
     """Store the daily yield summary of all the model's tests."""
     counts = daily_counts(model).withColumn("added_units", F.lit(0))
     warehouse.replace({DAILY_SUMMARY: with_daily_ratios(counts)})
+    if warehouse.has(SUMMARY_ONLY):
+        warehouse.replace({SUMMARY_ONLY: model.tests.limit(0)})
 
 
-def add_export_to_summary(warehouse: Warehouse, additions: Model, export_id: str) -> None:
-    """Add an export's new tests to the stored summary, unless it holds them already."""
-    if export_id not in warehouse.marks(DAILY_SUMMARY):
-        add_to_summary(warehouse, additions)
-        warehouse.marks(DAILY_SUMMARY)[export_id] = 1
+def add_export_to_summary(warehouse: Warehouse, raw: DataFrame, model: Model) -> None:
+    """Add the tests that a merge of ``raw`` would insert to the summary, but not to the facts.
+
+    Their keys are kept, so no unit is counted again when it is resent or merged later.
+    """
+    with scratch_scope(warehouse.spark):
+        accepted = accepted_tests(raw, model).select(*SUMMARY_ONLY.columns, *DAILY_INPUTS)
+        new = materialize(_not_among(materialize(accepted), model.tests))
+        counted = add_to_summary(warehouse, new, model)
+        warehouse.append({SUMMARY_ONLY: counted})
 
 
-def add_to_summary(warehouse: Warehouse, additions: Model) -> None:
-    """Add the tests of ``additions`` to the stored summary.
+def add_to_summary(warehouse: Warehouse, tests: DataFrame, model: Model) -> DataFrame:
+    """Add new tests to the stored summary; returns those that it did not hold already.
 
     Only the groups that gain tests are computed, from their stored counts and not from old tests.
     """
+    if warehouse.has(SUMMARY_ONLY):
+        tests = _not_among(tests, warehouse.read(SUMMARY_ONLY))
     counts = (*COUNTS, "added_units")
     with scratch_scope(warehouse.spark):
-        gains = materialize(daily_counts(additions))
+        gains = materialize(daily_counts(model.replacing({TESTS: tests})))
         gains = gains.withColumn("added_units", F.col("tested_units"))
-        before = warehouse.read_or_empty(DAILY_SUMMARY).join(gains, list(DAILY_KEY), "left_semi")
+        before = warehouse.read(DAILY_SUMMARY).join(gains, list(DAILY_KEY), "left_semi")
         both = gains.unionByName(before.select(*DAILY_KEY, *counts))
         after = retally(both.groupBy(*DAILY_KEY), counts)
         warehouse.upsert(DAILY_SUMMARY, with_daily_ratios(after))
+    return tests
 
 
 def replay_rejects(warehouse: Warehouse, raw: DataFrame, model: Model) -> DataFrame:
@@ -144,12 +151,20 @@ def replay_rejects(warehouse: Warehouse, raw: DataFrame, model: Model) -> DataFr
     return recovered
 
 
+def _not_among(tests: DataFrame, others: DataFrame) -> DataFrame:
+    """The tests that share neither their serial nor their row number with any of ``others``."""
+    new = tests
+    for key in TESTS.unique:
+        new = new.join(known_keys(tests, others, key), key, "left_anti")
+    return new
+
+
 def _judge_against(screened: DataFrame, stored: DataFrame) -> DataFrame:
     """Judge an export on its own, then also refuse the kept rows that clash with stored tests."""
     judged = judge(screened)
     for reason, key in _ALREADY_STORED.items():
-        clashes = screened.join(stored.select(key), key).select("raw_id", F.lit(True).alias(reason))
-        judged = judged.join(clashes.distinct(), "raw_id", "left")
+        clashes = screened.join(stored.select(key), key).select("raw_id").distinct()
+        judged = judged.join(clashes.withColumn(reason, F.lit(True)), "raw_id", "left")
     own_reasons = F.col("rejection_reason")
     clash_reasons = reasons({reason: F.col(reason) for reason in _ALREADY_STORED})
     return judged.withColumn(

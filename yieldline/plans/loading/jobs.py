@@ -173,12 +173,10 @@ def refresh_yield_daily(spark: SparkSession, data_dir: str, target: str | None =
     """Add the raw rows' new tests to the stored daily yield summary, however late they are."""
     source, warehouse = Warehouse(spark, data_dir), open_target(spark, target)
     model = _latest_model(source, warehouse)
-    steps = [lambda: incremental.new_tests(source.read(RAW_RESULTS), model)]
     if not warehouse.has(incremental.DAILY_SUMMARY):
-        steps.append(lambda: incremental.build_summary(warehouse, model))
-    additions = model.replacing({TESTS: run_together(spark, *steps)[0]})
-    warehouse.publish()
-    incremental.add_export_to_summary(warehouse, additions, source.version(RAW_RESULTS))
+        incremental.build_summary(warehouse, model)
+        warehouse.publish()
+    incremental.add_export_to_summary(warehouse, source.read(RAW_RESULTS), model)
     warehouse.publish()
     return warehouse.read(incremental.DAILY_SUMMARY).drop("cycle_seconds")
 

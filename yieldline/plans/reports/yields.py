@@ -19,6 +19,7 @@ from yieldline.operators.quantiles import quantile, with_ranks
 from yieldline.schema import LINES, PLANTS, PRODUCTS, SECONDS, STATIONS, TEST_TYPES
 
 DAILY_KEY = ("test_date", "plant_code", "line_code", "product_code")
+DAILY_INPUTS = ("line_id", "product_id", "tested_at", "outcome", "cycle_time_seconds")
 
 
 def exact_yield() -> Ratio:

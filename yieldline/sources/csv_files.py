@@ -17,7 +17,7 @@ from yieldline.functions.exact import quotient
 from yieldline.functions.text import blank_to_null
 from yieldline.sources.scratch import materialize
 
-LINES_PER_PART = 250_000
+_FEWEST_LINES_PER_PART, _MOST_LINES_PER_PART = 10_000, 1_000_000
 
 _PARTS_FOLDER = r".*/file_name=([^/]*)/"
 _SPLIT = ["path", "split_start"]
@@ -75,6 +75,12 @@ def without_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each file or part below ``folder``, without reading any."""
+    listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    return listing.select(_file_name(F.col("_metadata.file_path")).alias("file_name"))
+
+
 def bind_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add one text column per declared name, by position; an empty field is null.
 
@@ -90,13 +96,16 @@ def bind_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(archive: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Write archived lines (``file_name``, ``line_no``, ``line_text``) back as CSV files.
 
     Each file becomes a folder of parts, so that many tasks share a large one. A part that does not
     start with the file's own header gets a header line that names the file.
     """
-    part = F.format_string("%019d", quotient(F.col("line_no") - 1, lines_per_part))
+    if lines_per_part is None:
+        share = archive.count() // (4 * archive.sparkSession.sparkContext.defaultParallelism)
+        lines_per_part = min(max(share, _FEWEST_LINES_PER_PART), _MOST_LINES_PER_PART)
+    part = F.lpad(quotient(F.col("line_no") - 1, lines_per_part).cast("string"), 19, "0")
     in_part = Window.partitionBy("file_name", "part").orderBy("line_no")
     own_header = (F.col("line_no") == 1) & (F.trim("line_text") != "")
     header = F.when(

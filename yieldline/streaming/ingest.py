@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from yieldline.model import Model
+from yieldline.operators.dedup import known_keys
 from yieldline.plans.loading.cleaning import (
     DUPLICATE_SERIAL,
     History,
@@ -86,13 +87,14 @@ def _route(current: Warehouse, raw: DataFrame, model: Model) -> None:
     """
     tests = current.read_or_empty(TESTS)
     faulty_firsts = current.read_or_empty(REJECTS).filter(~has_reason(DUPLICATE_SERIAL))
+    serials = tests.select("serial_number").union(faulty_firsts.select("serial_number"))
+    screened = materialize(screen(raw, model))
     history = History(
-        serials=tests.select("serial_number").union(faulty_firsts.select("serial_number")),
-        row_numbers=tests,
+        serials=known_keys(screened, serials, "serial_number"),
+        row_numbers=known_keys(screened, tests, "source_row_number"),
     )
-    screened = materialize(screen(raw, model))
     rejects = materialize(as_rejects(judge(screened, history)))
     kept = unrejected_tests(screened, rejects)
     current.append({TESTS: kept, REJECTS: rejects})
     if current.has(DAILY_SUMMARY):
-        add_to_summary(current, model.replacing({TESTS: kept}))
+        add_to_summary(current, kept, model)

@@ -7,7 +7,7 @@ stream's tables and progress. Without a target these last only as long as the ap
 from __future__ import annotations
 
 from collections.abc import Callable
-from math import ceil
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from yieldline.model import Model
 from yieldline.schema import EXPORT_LINES, RAW_RESULTS, REJECTS, TESTS, Table
-from yieldline.sources.csv_files import restore_files, scan_lines
 from yieldline.sources.warehouse import Warehouse, open_target
 from yieldline.streaming import ingest, lot_runs, recovery, summaries
-from yieldline.streaming.replay import backfill, write_once
-from yieldline.streaming.runner import drain, for_small_state
+from yieldline.streaming.replay import backfill, backfill_files
+from yieldline.streaming.runner import small_state
 
 BATCHES = 3
 
@@ -30,13 +29,8 @@ def stream_stage_exports(
     """Land tester export files from a watched folder, and count each file's records."""
     source, warehouse = Warehouse(spark, data_dir), open_target(spark, target)
     watched = f"{warehouse.root}/inbox/{EXPORT_LINES.name}"
-    write_once(
-        spark,
-        f"{watched}/{source.version(EXPORT_LINES)}",
-        lambda folder: restore_files(source.read(EXPORT_LINES), folder),
-    )
-    file_count = len(scan_lines(spark.read, watched).inputFiles())
-    drain(ingest.stage_exports(warehouse, watched, ceil(file_count / batches)))
+    stream = partial(ingest.stage_exports, warehouse, watched)
+    backfill_files(source.read(EXPORT_LINES), watched, stream, batches)
     return (
         Warehouse(spark, warehouse.root)
         .read_or_empty(RAW_RESULTS)
@@ -60,17 +54,18 @@ def stream_clean_results(spark: SparkSession, data_dir: str, **options) -> DataF
 
 def stream_yield_daily(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep the daily yield summary current as tests arrive, late ones included."""
-    spark = for_small_state(spark)
     options["model"] = Model.open(spark, data_dir)
-    tables = _backfill(spark, data_dir, summaries.YIELD_INPUT, summaries.yield_daily, **options)
+    with small_state(spark):
+        tables = _backfill(spark, data_dir, summaries.YIELD_INPUT, summaries.yield_daily, **options)
     return tables.read_or_empty(summaries.DAILY_SUMMARY).drop("added_units", "cycle_seconds")
 
 
 def stream_station_alerts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Raise an alert while a station's defect rate over a sliding eight hours is high."""
-    spark = for_small_state(spark)
     options["model"] = Model.open(spark, data_dir)
-    tables = _backfill(spark, data_dir, summaries.ALERT_INPUT, summaries.station_alerts, **options)
+    stream = summaries.station_alerts
+    with small_state(spark):
+        tables = _backfill(spark, data_dir, summaries.ALERT_INPUT, stream, **options)
     return tables.read_or_empty(summaries.ALERTS)
 
 

@@ -1,8 +1,13 @@
-"""Feed a stored table to a stream, to backfill the stream's tables from history."""
+"""Feed stored tables to a stream, to backfill the stream's tables from history.
+
+A backfill that is run again with the same folder goes on where it was stopped, and then sends only
+what the table has gained since.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +17,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from yieldline.functions.exact import quotient, whole
 from yieldline.parameters import require_positive
 from yieldline.schema import Table
+from yieldline.sources.csv_files import delivered_files, restore_files
 from yieldline.sources.files import Files
+from yieldline.sources.scratch import materialize
 from yieldline.sources.warehouse import Warehouse
 from yieldline.streaming.runner import drain
 
+_UP_TO = "up_to_id_"
+_RANGE = "range"
+
 
 def watch_table(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     """The rows of the Parquet files that appear below ``folder``, as a stream."""
@@ -31,39 +41,66 @@ def backfill(
 ) -> None:
     """Run the stream that ``connect`` builds over ``table``, in ``batches`` ranges of its ids.
 
-    Spark orders the files of a batch only by their age. To keep the ids in order, each range is
-    moved into the watched folder when the one before it is done. A backfill that was stopped goes
-    on where it was when it is given the same ``folder``.
+    Spark orders files only by their age. To keep the ids in order, the ranges wait in one folder,
+    and each is moved into the watched one when the range before it is done.
     """
     require_positive(batches=batches)
     files = Files(source.spark, folder)
-    version = source.version(table)
-    waiting, watched = f"{folder}/waiting/{version}", f"{folder}/watched"
-    write_once(source.spark, waiting, lambda path: _write_ranges(source, table, batches, path))
+    waiting, watched = f"{folder}/waiting", f"{folder}/watched"
+
+    def last_ids() -> list[int]:
+        names = (name for name in files.names(waiting) if name.startswith(_UP_TO))
+        return sorted(int(name.removeprefix(_UP_TO)) for name in names)
+
+    rows, (row_id,) = source.read(table), table.key
+    if queued := last_ids():
+        rows = rows.filter(F.col(row_id) > queued[-1])
+    _queue_ranges(rows, row_id, batches, waiting)
     if not files.exists(watched):
         files.make_folder(watched)
 
     writer = connect(watch_table(source.spark, table, watched))
     if files.names(watched):
         drain(writer)
-    for name in files.names(waiting):
-        if name.startswith("range="):
-            files.move(f"{waiting}/{name}", f"{watched}/{version}-{name.removeprefix('range=')}")
-            drain(writer)
+    for last_id in last_ids():
+        queue = f"{waiting}/{_UP_TO}{last_id}"
+        for name in files.names(queue):
+            if name.startswith(_RANGE):
+                files.move(f"{queue}/{name}", f"{watched}/{_UP_TO}{last_id}/{name}")
+                drain(writer)
+
 
+def backfill_files(
+    archive: DataFrame, watched: str, connect: Callable[[int], DataStreamWriter], batches: int
+) -> None:
+    """Restore the archived files that ``watched`` lacks, and stream them in about ``batches``.
 
-def write_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
-    """Unless ``folder`` exists, have ``write`` fill a hidden draft, then move that into place."""
-    files = Files(spark, folder)
-    if not files.exists(folder):
-        draft = f"{folder.rpartition('/')[0]}/_draft-{uuid4().hex}"
-        write(draft)
-        files.move(draft, folder)
+    ``connect`` builds the stream from the number of files that a batch may have.
+    """
+    require_positive(batches=batches)
+    spark = archive.sparkSession
+    if Files(spark, watched).exists(watched):
+        archive = archive.join(materialize(delivered_files(spark, watched)), "file_name", "anti")
+    arrival = f"{watched}/{uuid4().hex}"
+    _write_whole(spark, arrival, lambda draft: restore_files(archive, draft))
+    drain(connect(ceil(delivered_files(spark, arrival).count() / batches)))
 
 
-def _write_ranges(source: Warehouse, table: Table, count: int, path: str) -> None:
-    rows, (row_id,) = source.read(table), table.key
-    lowest, highest = (bound or 0 for bound in rows.agg(F.min(row_id), F.max(row_id)).first())
+def _queue_ranges(rows: DataFrame, row_id: str, count: int, waiting: str) -> None:
+    lowest, highest = rows.agg(F.min(row_id), F.max(row_id)).first()
+    if lowest is None:
+        return
     number = quotient(whole(row_id) - lowest, (highest - lowest) // count + 1)
-    ranged = rows.withColumn("range", F.format_string("%06d", number))
-    ranged.write.parquet(path, partitionBy="range")
+    writer = (
+        rows.withColumn(_RANGE, F.lpad(number.cast("string"), 6, "0"))
+        .write.option("parquet.enable.dictionary", False)
+        .partitionBy(_RANGE)
+    )
+    _write_whole(rows.sparkSession, f"{waiting}/{_UP_TO}{highest}", writer.parquet)
+
+
+def _write_whole(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a hidden draft, then move that into place as ``folder``."""
+    draft = f"{folder.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    write(draft)
+    Files(spark, folder).move(draft, folder)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,22 +13,24 @@ from yieldline.sources.scratch import scratch_scope
 from yieldline.sources.warehouse import Warehouse
 
 _LAST_BATCH = "last_batch"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _MAX_STATE_PARTITIONS = 64
 
 
-def for_small_state(spark: SparkSession) -> SparkSession:
-    """A copy of the session in which to read a stream that keeps only counts per period.
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give few state partitions to the streams that start in this block.
 
     Every state partition commits files with every batch, and adaptive execution cannot merge them.
-    The thousands of partitions that suit the tests would take far longer than the counting.
+    For counts per period, the thousands that suit the tests would take longer than the counting.
     """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    partitions = min(spark.sparkContext.defaultParallelism // 4 + 1, _MAX_STATE_PARTITIONS)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    return session
+    usual = spark.conf.get(_PARTITIONS)
+    few = min(spark.sparkContext.defaultParallelism // 4 + 1, _MAX_STATE_PARTITIONS)
+    spark.conf.set(_PARTITIONS, few)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, usual)
 
 
 def into_warehouse(

@@ -13,12 +13,12 @@ from yieldline.functions.exact import as_written
 from yieldline.functions.measures import measures, tally
 from yieldline.model import Model
 from yieldline.plans.loading.incremental import DAILY_SUMMARY
-from yieldline.plans.reports.yields import name_days, tally_days, with_daily_ratios
+from yieldline.plans.reports.yields import DAILY_INPUTS, name_days, tally_days, with_daily_ratios
 from yieldline.schema import STATIONS, TESTS, Table
 from yieldline.sources.warehouse import Warehouse
 from yieldline.streaming.runner import into_warehouse
 
-YIELD_INPUT = TESTS.narrowed("line_id", "product_id", "tested_at", "outcome", "cycle_time_seconds")
+YIELD_INPUT = TESTS.narrowed(*DAILY_INPUTS)
 ALERT_INPUT = TESTS.narrowed("station_id", "tested_at", "outcome")
 
 ALERTS = Table(
