@@ -47,6 +47,17 @@ def test_measures_are_pooled_under_any_grouping(model):
     assert dict(values(evaluate(model, ["line_name"], "defect_rate"))) == {"East": 2 / 3, "West": 0}
 
 
+def test_measures_relate_to_the_calendar_by_date(spark, floor):
+    for moment in (datetime(2025, 12, 31, 23, 59), datetime(2026, 1, 1), datetime(2026, 4, 1)):
+        floor.test(tested_at=moment)
+    this_year = Model.open(spark, floor.save()).sliced({"calendar_year": [2026]})
+    result = evaluate(this_year, ["quarter_name", "month_name", "country"], "total_tests")
+    assert sorted(values(result)) == [
+        ("Qtr 1", "January", "Sweden", 1),
+        ("Qtr 2", "April", "Sweden", 1),
+    ]
+
+
 def test_a_headline_over_nothing_has_zero_counts_and_no_ratios(spark, floor):
     floor.test()
     assert values(jobs.overview_kpis(spark, floor.save(), products=["P2"])) == [(0, None, 0, None)]

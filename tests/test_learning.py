@@ -13,6 +13,7 @@ from tests.compare import values
 from tests.floor import day
 from yieldline import Model, Warehouse, schema
 from yieldline.plans.learning import jobs, predictors
+from yieldline.plans.learning.factors import fit_cells
 from yieldline.plans.learning.lot_clusters import CLUSTERS
 from yieldline.plans.reports.jobs import result_detail
 
@@ -144,6 +145,16 @@ def test_factors_fit_degenerate_floors(spark, floor, cells):
     assert_margins_fit(fit)
 
 
+def test_factors_fit_sparse_cells_of_very_different_sizes(spark):
+    random, cells = Random(7), {}
+    for _ in range(25):
+        tests = int(10 ** random.uniform(0, 10))
+        place = (*random.choices(range(8), k=3), random.choice(schema.SHIFTS))
+        cells[place] = (*place, tests, int(tests * random.choice([0, 0, 0.001, 0.5, 1])))
+    columns = [*predictors.FACTORS, "tested_units", "failed_units"]
+    assert_margins_fit(table(fit_cells(spark.createDataFrame(list(cells.values()), columns))))
+
+
 def test_lot_clusters_are_tight_and_repeatable(spark, configure, sample, detail, target):
     counts = pd.crosstab(detail.lot_code, detail.failure_category)
     counts = counts[counts.sum(axis=1) >= 3]

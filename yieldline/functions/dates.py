@@ -5,9 +5,10 @@ Test times are plant clock readings without a zone; load times are instants, dat
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldline.functions.exact import quotient
@@ -33,6 +34,31 @@ def date_parts() -> dict[str, Column]:
     }
 
 
+def date_levels(moment: str) -> dict[str, Column]:
+    """The calendar's columns for a date or clock time, whatever its time of day.
+
+    Adding these to a table relates it to the calendar without a join.
+    """
+    day = F.col(moment).cast("date")
+    return {
+        "calendar_year": F.year(day),
+        "month_no": F.month(day),
+        "month_name": F.date_format(F.trunc(day, "month"), "MMMM"),
+        "quarter_no": F.quarter(day),
+        "quarter_name": F.format_string("Qtr %d", F.quarter(day)),
+        "day_no": F.dayofmonth(day),
+    }
+
+
+def with_date_columns(tests: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add those of ``names`` that are date parts or calendar levels of the time of the test."""
+    missing = set(names) - set(tests.columns)
+    if not missing:
+        return tests
+    derived = {**date_parts(), **date_levels("tested_at")}
+    return tests.withColumns({name: derived[name] for name in derived if name in missing})
+
+
 def utc_date(instant: str) -> Column:
     """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

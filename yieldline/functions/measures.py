@@ -46,11 +46,21 @@ def on_target() -> Column:
     return F.col("cycle_time_seconds") <= F.col("target_cycle_seconds")
 
 
+def reading_and_limits() -> tuple[Column, Column, Column]:
+    """A test's measurement, its lower spec limit and its upper one; each may be null."""
+    return F.col("measurement_value"), F.col("lower_spec_limit"), F.col("upper_spec_limit")
+
+
 def tally(tests: DataFrame, *by: Column | str) -> DataFrame:
     """Each group's units by outcome, and the other counts that the tests' columns allow.
 
     Spark drops the counts that a report does not use, and does not read their columns.
     """
+    return tests.groupBy(*by).agg(*(count.alias(name) for name, count in counts_of(tests).items()))
+
+
+def counts_of(tests: DataFrame) -> dict[str, Column]:
+    """The aggregates of ``tally``, by name."""
     counts = {
         "tested_units": F.count("*"),
         "passed_units": F.count_if(passed()),
@@ -60,7 +70,7 @@ def tally(tests: DataFrame, *by: Column | str) -> DataFrame:
         counts["cycle_seconds"] = F.sum("cycle_time_seconds")
     if "target_cycle_seconds" in tests.columns:
         counts["on_target_units"] = F.count_if(on_target())
-    return tests.groupBy(*by).agg(*(count.alias(name) for name, count in counts.items()))
+    return counts
 
 
 def retally(groups: GroupedData, counts: tuple[str, ...] = COUNTS) -> DataFrame:

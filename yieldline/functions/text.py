@@ -27,6 +27,14 @@ def clean_code(text: Column | str) -> Column:
     return F.upper(F.trim(text))
 
 
+def hash_first(key: str) -> list[Column]:
+    """A grouping key led by its hash, for groups that Spark forms by sorting.
+
+    Spark sorts fastest on the first eight bytes of a key, and serials tend to share those.
+    """
+    return [F.xxhash64(key), F.col(key)]
+
+
 def blank_to_null(text: Column) -> Column:
     """Null in place of the empty string."""
     return F.nullif(text, F.lit(""))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldline.functions.dates import date_parts
+from yieldline.functions.dates import with_date_columns
 from yieldline.schema import FAILURE_MODES, LINES, LOTS, PLANTS, PRODUCTS, STATIONS, TESTS, Table
 from yieldline.sources.warehouse import Warehouse
 
@@ -80,6 +80,22 @@ class Model:
             rows = rows.join(self[dimension], list(dimension.key), how)
         return rows
 
+    def totals(self, tests: DataFrame, by: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
+        """Counts or sums of ``tests`` by any columns of theirs, the calendar's or a dimension's.
+
+        Only the dimensions that ``by`` needs are joined, and only after the tests were aggregated.
+        """
+        paths = {column: _join_path(column) for column in by}
+        own = dict.fromkeys(path[0].key[0] if path else column for column, path in paths.items())
+        groups = with_date_columns(tests, own).groupBy(*own)
+        rows = self.describe(
+            groups.agg(*(total.alias(name) for name, total in sums.items())),
+            *dict.fromkeys(dimension for path in paths.values() for dimension in path),
+        )
+        if all(column in path[0].unique for column, path in paths.items() if path):
+            return rows.select(*by, *sums)
+        return rows.groupBy(*by).agg(*(F.sum(name).alias(name) for name in sums))
+
     def replacing(self, frames: Mapping[Table, DataFrame]) -> Model:
         """The same model with other contents for some tables."""
         return Model(lambda table: frames[table] if table in frames else self[table])
@@ -87,23 +103,26 @@ class Model:
     def sliced(self, selections: Mapping[str, Collection]) -> Model:
         """Keep the tests that match every selection, as a dashboard's slicers do.
 
-        A selection names a column of the tests or of any dimension, and the values to keep. An
-        empty selection keeps everything. Every report takes the sliced model in place of this one.
+        A selection names a column of the tests, the calendar or any dimension, and the values to
+        keep. An empty one keeps everything. Every report takes a sliced model in place of this one.
         """
         tests = self.tests
         for column, values in selections.items():
-            if not values:
-                continue
-            chosen = F.col(column).isin([values] if isinstance(values, str) else list(values))
-            if path := join_path(column):
-                members = self.describe(self[path[0]], *path[1:]).filter(chosen)
-                tests = tests.join(members, list(path[0].key), "left_semi")
-            else:
-                tests = tests.withColumns(date_parts()).filter(chosen)
+            if values:
+                chosen = F.col(column).isin([values] if isinstance(values, str) else list(values))
+                tests = with_date_columns(tests, [column])
+                tests = self._leading_to(tests, _join_path(column), chosen)
         return self.replacing({TESTS: tests.select(*TESTS.columns)})
 
+    def _leading_to(self, rows: DataFrame, path: tuple[Table, ...], chosen: Column) -> DataFrame:
+        """Semi joins keep Spark's size estimates small, where inner joins would multiply them."""
+        if not path:
+            return rows.filter(chosen)
+        members = self._leading_to(self[path[0]], path[1:], chosen)
+        return rows.join(members, list(path[0].key), "left_semi")
+
 
-def join_path(column: str) -> tuple[Table, ...]:
+def _join_path(column: str) -> tuple[Table, ...]:
     """The dimensions to join to a test, in order, to reach ``column``; none for its own columns."""
     if column not in TESTS.columns:
         for path in _JOIN_PATHS:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yieldline.functions.exact import quotient
+from yieldline.functions.text import hash_first
 from yieldline.operators.ordering import CHUNK_ROWS
 
 
@@ -13,10 +14,9 @@ def keep_first(rows: DataFrame, key: str, order: str) -> DataFrame:
     """The row of each key that comes first by ``order``.
 
     Spark applies a filter on ``row_number`` before the shuffle as well as after it, so a hot key
-    sends one row per input partition. The key's hash leads the sort, because Spark sorts fastest
-    on the first eight bytes and serials tend to share those.
+    sends one row per input partition.
     """
-    place = F.row_number().over(Window.partitionBy(F.xxhash64(key), key).orderBy(order))
+    place = F.row_number().over(Window.partitionBy(hash_first(key)).orderBy(order))
     return rows.withColumn("_place", place).filter(F.col("_place") == 1).drop("_place")
 
 

@@ -52,9 +52,9 @@ def slicer_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return visuals.slicer_values(Model.open(spark, data_dir))
 
 
-def column_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_totals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The default summary of each numeric column, per production lot."""
-    return visuals.column_totals(Model.open(spark, data_dir))
+    return visuals.column_totals(Model.open(spark, data_dir), **options)
 
 
 def overview_kpis(spark: SparkSession, data_dir: str, products: Codes = ()) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldline.functions.dates import date_of_test
 from yieldline.functions.measures import (
     ALL,
     BLANK,
@@ -22,7 +23,7 @@ from yieldline.schema import FAILURE_MODES, LINES, PLANTS, PRODUCTS, STATIONS
 def yield_overview_page(model: Model) -> DataFrame:
     """The five visuals of the overview page, for all products and for each one."""
     cells = tally_against_target(
-        model, "product_id", "line_id", "station_id", "shift_name", "test_date"
+        model, "product_id", "line_id", "station_id", "shift_name", date_of_test()
     )
     visuals = {
         "kpis": F.lit(ALL),

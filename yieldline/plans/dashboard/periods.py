@@ -2,31 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldline.functions.dates import date_of_test, month_label
+from yieldline.functions.dates import date_levels, date_of_test, month_label
 from yieldline.functions.measures import ALL, COUNTS_WITH_TARGET, each_of, measures, retally, tally
 from yieldline.model import Model
 from yieldline.plans.dashboard.visuals import tally_against_target
 
 
-def date_levels(moment: str) -> dict[str, Column]:
-    """The calendar's columns for a date or clock time, whatever its time of day.
-
-    Adding these to a table relates it to the calendar without a join.
-    """
-    day = F.col(moment).cast("date")
-    return {
-        "calendar_year": F.year(day),
-        "month_no": F.month(day),
-        "month_name": F.date_format(F.trunc(day, "month"), "MMMM"),
-        "quarter_no": F.quarter(day),
-        "quarter_name": F.format_string("Qtr %d", F.quarter(day)),
-        "day_no": F.dayofmonth(day),
-    }
-
-
 def calendar_table(model: Model) -> DataFrame:
     """Every day of the years that the tests span, with its number of tests.
 
@@ -58,7 +42,7 @@ def date_hierarchy_rollup(model: Model) -> DataFrame:
         "day": "test_date",
     }
     periods = (
-        tally_against_target(model, "test_date")
+        tally_against_target(model, date_of_test())
         .withColumns(date_levels("test_date"))
         .select("*", each_of(levels, "drill_level", "period"))
         .groupBy("drill_level", "period")

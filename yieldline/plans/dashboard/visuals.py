@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldline.functions.dates import date_parts
 from yieldline.functions.measures import (
     BLANK,
-    COUNTS_WITH_TARGET,
+    counts_of,
     each_of,
     failed,
     measures,
@@ -18,29 +17,23 @@ from yieldline.functions.measures import (
     retally,
     tally,
 )
-from yieldline.model import Model, join_path
-from yieldline.schema import FAILURE_MODES, LINES, LOTS, PLANTS, PRODUCTS, STATIONS
+from yieldline.model import Model
+from yieldline.schema import FAILURE_MODES, LINES, PLANTS, PRODUCTS, STATIONS
 
 
 def tally_against_target(model: Model, *by: Column | str) -> DataFrame:
     """Tally the tests of known products, counting those that met the product's target too."""
-    targets = model.products.select("product_id", "target_cycle_seconds")
-    return tally(model.tests.withColumns(date_parts()).join(targets, "product_id"), *by)
+    return tally(_with_target(model), *by)
 
 
 def evaluate(model: Model, by: Sequence[str], *shown: Column | str) -> DataFrame:
-    """Measures per combination of any columns of the tests or their dimensions.
+    """Measures per combination of any columns of the tests, the calendar or the dimensions.
 
-    A measure is the name of a standard one or an expression over the tallied counts. Only the
-    dimensions that ``by`` needs are joined, and only after the tests were counted. Without ``by``
+    A measure is the name of a standard one or an expression over the tallied counts. Without ``by``
     there is one row, even for no tests.
     """
-    paths = [join_path(column) for column in by]
-    own_columns = dict.fromkeys(path[0].key[0] if path else c for c, path in zip(by, paths))
-    dimensions = dict.fromkeys(dimension for path in paths for dimension in path)
-    cells = model.describe(tally_against_target(model, *own_columns), *dimensions)
-    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in COUNTS_WITH_TARGET)
-    return cells.groupBy(*by).agg(*counts).select(*by, *measures(*shown))
+    tests = _with_target(model)
+    return model.totals(tests, by, counts_of(tests)).select(*by, *measures(*shown))
 
 
 def overview_kpis(model: Model) -> DataFrame:
@@ -99,8 +92,8 @@ def slicer_values(model: Model) -> DataFrame:
     return model.describe(used, LINES, PLANTS, PRODUCTS).select(slicers).distinct()
 
 
-def column_totals(model: Model) -> DataFrame:
-    """Counts and exact sums of the numeric columns per lot. A sum of nulls only is null."""
+def column_totals(model: Model, by: str = "lot_code") -> DataFrame:
+    """Counts and exact sums of the numeric columns per group. A sum of nulls only is null."""
     seconds, reading = "decimal(20,2)", "decimal(24,4)"
     cycle, target = F.sum("cycle_time_seconds"), F.sum("target_cycle_seconds")
     totals = {
@@ -114,9 +107,9 @@ def column_totals(model: Model) -> DataFrame:
         "lower_limit_total": F.sum("lower_spec_limit").cast(reading),
         "upper_limit_total": F.sum("upper_spec_limit").cast(reading),
     }
-    lots = (
-        model.describe(model.tests, PRODUCTS)
-        .groupBy("lot_id")
-        .agg(*(total.alias(name) for name, total in totals.items()))
-    )
-    return model.describe(lots, LOTS).select("lot_code", *totals)
+    return model.totals(_with_target(model), [by], totals)
+
+
+def _with_target(model: Model) -> DataFrame:
+    targets = model.products.select("product_id", "target_cycle_seconds")
+    return model.tests.join(targets, "product_id")

@@ -29,6 +29,7 @@ EFFECTS = {
 # The fit is done when each level's expected failures are this close to its observed ones.
 _TOLERANCE = {"rtol": 0.0005, "atol": 0.02}
 _MAX_STEPS = 200
+_LONGEST_STEP = 5
 
 
 def defect_factor_fit(model: Model) -> DataFrame:
@@ -37,8 +38,13 @@ def defect_factor_fit(model: Model) -> DataFrame:
     The expected failures of every single line, product, station and shift add up to the observed
     ones. The line factor carries the base rate; the others lie around 1.
     """
+    return fit_cells(tally(model.tests, *EFFECTS))
+
+
+def fit_cells(cells: DataFrame) -> DataFrame:
+    """``defect_factor_fit`` for tests that are already tallied by the four attributes."""
     columns = [*EFFECTS, "tested_units", "failed_units"]
-    cells = materialize(tally(model.tests, *EFFECTS).select(*columns))
+    cells = materialize(cells.select(*columns))
     return _apply(cells, _fit(cells)).select(*columns, "expected_failures", *EFFECTS.values())
 
 
@@ -63,8 +69,9 @@ def _fit(cells: DataFrame) -> pd.Series:
         likelihood = observed @ trial - expected.sum() / len(EFFECTS)
         if likelihood >= best_likelihood:
             effects, best_likelihood = trial, likelihood
-            # Scale can move freely between the factors; a faint ridge leaves it where it is.
-            step = np.linalg.solve(curvature + 1e-9 * np.diag(expected), observed - expected)
+            # Damping keeps steps short where the data say little, and fades as the fit closes in.
+            damping = (observed - expected).abs() / _LONGEST_STEP + 1e-12 * expected
+            step = np.linalg.solve(curvature + np.diag(damping), observed - expected)
         else:
             step = step / 2
     raise ArithmeticError(f"the factors did not settle in {_MAX_STEPS} steps")

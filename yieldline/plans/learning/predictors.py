@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldline.functions.measures import failed
+from yieldline.functions.measures import failed, reading_and_limits
 from yieldline.operators.quantiles import quantile, with_ranks
 from yieldline.plans.learning.training import training_set
 from yieldline.schema import TEST_TYPES
@@ -121,7 +121,7 @@ def _symptoms() -> dict[str, Column]:
 
     A reading that cannot be placed between two limits counts as centred.
     """
-    value, lower, upper = map(F.col, ("measurement_value", "lower_spec_limit", "upper_spec_limit"))
+    value, lower, upper = reading_and_limits()
     position = F.coalesce(F.try_divide(value - lower, upper - lower), F.lit(0.5))
     symptoms = {
         "cycle_to_target": F.round(_held_within(F.col("cycle_time_seconds") / _target(), 0, 5), 2),

@@ -138,13 +138,14 @@ def unrejected_tests(screened: DataFrame, rejects: DataFrame) -> DataFrame:
     return as_tests(screened.join(rejects, "raw_id", "left_anti"))
 
 
+def dimension_codes(model: Model) -> DataFrame:
+    """The codes that raw rows can resolve against, as ``key_name`` and ``key_value``."""
+    return stack(*(key_values(model[d], {code: F.col(code) for code in d.unique}) for d in LOOKUPS))
+
+
 def require_unique_codes(model: Model) -> None:
     """Refuse dimensions with a repeated code, which would multiply the rows that look it up."""
-    codes = (
-        key_values(model[dimension], {code: F.col(code) for code in dimension.unique})
-        for dimension in LOOKUPS
-    )
-    if repeat := repeated_keys(stack(*codes)).first():
+    if repeat := repeated_keys(dimension_codes(model)).first():
         raise CheckFailed(f"{repeat.key_name} {repeat.key_value} occurs {repeat.row_count} times")
 
 

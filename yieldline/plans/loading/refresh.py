@@ -107,7 +107,7 @@ def refresh_model(
     raw = warehouse.read(RAW_RESULTS)
     write_results(warehouse, raw, model)
     _validate_and_publish(warehouse, raw, model, MODEL_TABLES, row_bounds)
-    register_views(Model(warehouse.read))
+    register_views(Model(warehouse.read), validated=True)
     return load_summary(warehouse)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yieldline.functions.dates import date_of_test
 from yieldline.functions.exact import whole
-from yieldline.functions.measures import measures, passed, tally
+from yieldline.functions.measures import measures, passed, reading_and_limits, tally
 from yieldline.model import Model
 from yieldline.schema import PRODUCTS, STATIONS
 
@@ -57,7 +57,7 @@ def control_chart_runs(model: Model, min_days: int = 8) -> DataFrame:
 
 def process_capability(model: Model) -> DataFrame:
     """The performance indices Pp and Ppk per product, station and set of spec limits."""
-    value, lower, upper = map(F.col, ("measurement_value", "lower_spec_limit", "upper_spec_limit"))
+    value, lower, upper = reading_and_limits()
     # Measuring from a limit keeps digits that doubles would lose on large readings.
     origin = F.coalesce(lower, upper)
     offset = (value - origin).cast("double")
@@ -136,7 +136,7 @@ def station_gauge_bias(model: Model) -> DataFrame:
 
 def _mean_positions(model: Model, *by: Column | str) -> DataFrame:
     """Where the readings of passes sit between their limits, on average per group."""
-    value, lower, upper = map(F.col, ("measurement_value", "lower_spec_limit", "upper_spec_limit"))
+    value, lower, upper = reading_and_limits()
     position = (value - lower).cast("double") / (upper - lower).cast("double")
     return (
         model.tests.filter(passed() & value.isNotNull() & (lower < upper))

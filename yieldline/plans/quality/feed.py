@@ -52,14 +52,14 @@ def export_arrival_lag(raw: DataFrame, model: Model, late_seconds: int = 86_400)
     Test times are read in the plant's zone. When clocks go back the earlier instant counts, and a
     skipped time keeps the offset before the change. Plants without a valid zone are left out.
     """
-    zones = model.lines.join(_plants_with_valid_zone(model), "plant_id")
     tested_utc = F.convert_timezone(F.col("timezone_name"), F.lit("UTC"), "tested_at")
     landed = F.unix_micros("loaded_at") * as_written(0.000001)
     lag = (landed - clock_seconds(tested_utc)).cast("decimal(18,6)")
     lags = materialize(
         select_parsed(raw, "line_code", "tested_at", "loaded_at")
         .dropna()
-        .join(zones, "line_code")
+        .join(model.lines, "line_code")
+        .join(_plants_with_valid_zone(model), "plant_id")
         .select("line_code", lag.alias("lag"))
     )
     medians = (

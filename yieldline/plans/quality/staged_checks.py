@@ -7,11 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldline.functions.measures import each_of
 from yieldline.functions.text import clean_code
 from yieldline.model import Model
 from yieldline.operators.checks import key_values, repeated_keys, stack
-from yieldline.plans.loading.cleaning import LOOKUPS, fault_rules
+from yieldline.plans.loading.cleaning import LOOKUPS, dimension_codes, fault_rules
 from yieldline.plans.loading.parsing import parsed, select_parsed
 from yieldline.schema import (
     EXPORT_FIELDS,
@@ -80,18 +79,10 @@ def check_orphan_codes(raw: DataFrame, staged_lots: DataFrame, model: Model) ->
         _staged_codes(raw, RAW_RESULTS, LOOKUPS),
         _staged_codes(staged_lots, STAGED_LOTS, (LINES, PRODUCTS)),
     )
-    known = stack(
-        *(
-            model[dimension].select(F.lit(name).alias("column_name"), F.col(name).alias("code"))
-            for dimension in LOOKUPS
-            for name in dimension.unique
-        )
-    )
     return (
-        used.groupBy("source_table", "column_name", "code")
-        .agg(F.count("*").alias("row_count"))
-        .join(known, ["column_name", "code"], "left_anti")
-        .select("source_table", "column_name", "code", "row_count")
+        used.join(dimension_codes(model), ["key_name", "key_value"], "left_anti")
+        .select("source_table", "key_name", "key_value", "count")
+        .toDF("source_table", "column_name", "code", "row_count")
     )
 
 
@@ -118,6 +109,5 @@ def _count_violations(rows: DataFrame, broken: Mapping[str, Column]) -> DataFram
 
 def _staged_codes(rows: DataFrame, source: Table, dimensions: Sequence[Table]) -> DataFrame:
     codes = {name: clean_code(name) for dimension in dimensions for name in dimension.unique}
-    return rows.select(
-        F.lit(source.name).alias("source_table"), each_of(codes, "column_name", "code")
-    ).filter(F.col("code") != "")
+    counted = key_values(rows, codes).groupBy("key_name", "key_value").count()
+    return counted.filter(F.col("key_value") != "").withColumn("source_table", F.lit(source.name))

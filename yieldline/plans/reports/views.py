@@ -12,16 +12,16 @@ from yieldline.plans.reports.detail import result_detail
 from yieldline.plans.reports.failures import failure_pareto
 from yieldline.plans.reports.yields import station_performance, yield_daily
 from yieldline.schema import LINES, PLANTS, PRODUCTS, STATIONS, TESTS
+from yieldline.sources.scratch import materialize
 
 
-def register_views(model: Model) -> None:
+def register_views(model: Model, validated: bool = False) -> None:
     """Make the views available by name to ``spark.sql``, replacing earlier ones.
 
-    All four cover the same tests: those whose lot, line, plant, product and station exist.
+    All four cover the same tests: those whose lot, line, plant, product and station exist. In a
+    model that was just ``validated``, that is all of them.
     """
-    in_known_lots = model.tests.join(model.lots, "lot_id", "left_semi")
-    known = model.describe(in_known_lots, LINES, PLANTS, PRODUCTS, STATIONS)
-    resolved = model.replacing({TESTS: known.select(*TESTS.columns)})
+    resolved = model if validated else model.replacing({TESTS: _resolved_tests(model)})
     result_detail(model).createOrReplaceTempView("v_test_detail")
     yield_daily(resolved).createOrReplaceTempView("v_yield_daily")
     station_performance(resolved).createOrReplaceTempView("v_station_performance")
@@ -48,3 +48,10 @@ def reconcile_views(model: Model) -> DataFrame:
         for view, (units, expected) in accounts.items()
     )
     return stack(*totals).withColumn("passed", F.col("observed_units") == F.col("expected_units"))
+
+
+def _resolved_tests(model: Model) -> DataFrame:
+    """The few unknown lots are found once, so that no summary has to shuffle the tests by lot."""
+    unknown_lots = model.tests.select("lot_id").distinct().join(model.lots, "lot_id", "left_anti")
+    tests = model.tests.join(materialize(unknown_lots), "lot_id", "left_anti")
+    return model.describe(tests, LINES, PLANTS, PRODUCTS, STATIONS).select(*TESTS.columns)

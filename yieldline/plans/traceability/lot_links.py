@@ -24,14 +24,14 @@ def lot_links(raw: DataFrame, model: Model, max_lots: int) -> DataFrame:
         .select("serial_number", "lot_id")
         .distinct()
     )
-    unit = Window.partitionBy("serial_number")
+    unit = Window.partitionBy("serial_number").orderBy("lot_id")
+    whole_unit = unit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        sightings.withColumn("lot_no", F.row_number().over(unit.orderBy("lot_id")))
+        sightings.withColumn("lot_no", F.row_number().over(unit))
         .filter(F.col("lot_no") <= max_lots + 1)
-        .groupBy("serial_number")
-        .agg(F.collect_list("lot_id").alias("lots"))
-        .filter(F.size("lots").between(2, max_lots))
-        .select(F.array_min("lots").alias("a"), F.explode("lots").alias("b"))
+        .withColumns({"lots": F.count("*").over(whole_unit), "a": F.min("lot_id").over(whole_unit)})
+        .filter(F.col("lots").between(2, max_lots))
+        .select("a", F.col("lot_id").alias("b"))
     )
 
 

@@ -6,11 +6,12 @@ collected. It is reduced to minima and maxima, which Spark combines on the map s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldline.functions.exact import percent
 from yieldline.functions.measures import failed, passed
+from yieldline.functions.text import hash_first
 from yieldline.model import Model
 from yieldline.operators.dedup import rank_copies
 from yieldline.plans.loading.parsing import attempts, parsed
@@ -29,7 +30,7 @@ def first_pass_order_audit(raw: DataFrame) -> DataFrame:
     fields = ("raw_id", "tested_at", "outcome")
     units = (
         attempts(raw, "raw_id")
-        .groupBy("serial_number")
+        .groupBy(hash_first("serial_number"))
         .agg(
             F.min(F.struct(*fields)).alias("arrived"),
             F.min(F.struct("tested_at", "raw_id", "outcome")).alias("earliest"),
@@ -51,17 +52,14 @@ def retest_recovery(raw: DataFrame, model: Model) -> DataFrame:
     latest_original = F.struct("tested_at", F.bitwise_not("raw_id").alias("earliness"))
     units = (
         attempts(raw, "raw_id", "product_code")
-        .groupBy("serial_number")
+        .groupBy(hash_first("serial_number"))
         .agg(
             F.min(F.struct("tested_at", "raw_id", "outcome", "product_code")).alias("first"),
             F.max(F.when(passed(), latest_original)).alias("last_pass"),
             F.max(F.when(failed(), latest_original)).alias("last_fail"),
         )
     )
-    last_pass, last_fail = (
-        F.struct(F.col(name)["tested_at"].alias("at"), F.bitwise_not(F.col(name)["earliness"]))
-        for name in ("last_pass", "last_fail")
-    )
+    last_pass, last_fail = _in_test_order("last_pass"), _in_test_order("last_fail")
     both_outcomes = F.isnotnull("last_pass") & F.isnotnull("last_fail")
     tested_again = F.greatest(last_pass, last_fail)["at"] > F.col("first.tested_at")
     passed_first, passed_last = F.col("first.outcome") == "PASS", last_pass > last_fail
@@ -77,3 +75,9 @@ def retest_recovery(raw: DataFrame, model: Model) -> DataFrame:
         .join(model.products, "product_code", "left_semi")
         .withColumn("final_yield_pct", percent("final_pass_units", "units"))
     )
+
+
+def _in_test_order(attempt: str) -> Column:
+    """Compares attempts by time, then by arrival. A missing attempt comes before all others."""
+    raw_id = F.bitwise_not(F.col(attempt)["earliness"])
+    return F.struct(F.col(attempt)["tested_at"].alias("at"), raw_id.alias("raw_id"))
