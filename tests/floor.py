@@ -80,6 +80,7 @@ def write_delivery(folder):
         "stations": ["S1,Camera,AOI"],
         "failure_modes": ["A,Joint,Void"],
         "production_lots": [
+            'LOT0,"L1',
             "lot1,L1,P1,2026-01-01",
             "LOT2,L2,P1,2026-01-01",
             "LOT3,L1,P1,2026-02-30",

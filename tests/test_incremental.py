@@ -8,10 +8,11 @@ import pytest
 from tests.awkward import awkward_floor
 from tests.compare import assert_same_rows, records, values
 from tests.floor import day
-from yieldline import Model, Warehouse, schema
+from yieldline import CheckFailed, Model, Warehouse, schema
 from yieldline.plans.loading import jobs
 from yieldline.plans.loading.incremental import DAILY_SUMMARY
 from yieldline.plans.reports.yields import yield_daily
+from yieldline.streaming.ingest import load_exports
 
 NEW_YEAR = date(2026, 1, 1)
 
@@ -44,6 +45,8 @@ def test_a_merge_keeps_stored_first_passes_and_can_be_repeated(spark, floor, tar
             (4, "duplicate_serial"),
         ]
     assert inputs == {path: path.read_bytes() for path in Path(folder).iterdir()}
+    with pytest.raises(CheckFailed, match="merged exports"):
+        load_exports(Warehouse(spark, target), folder)
 
 
 def test_the_summary_gains_late_tests_once_and_without_rounding_twice(spark, floor, target):

@@ -22,6 +22,7 @@ def test_a_flat_folder_of_files_is_loaded_and_reloaded(spark, tmp_path, target):
     ]
     assert values(first.read(master_data.LEFT_OUT), "code", "reason") == [("L2", "unknown_plant")]
     assert sorted(values(first.read(lots.LEFT_OUT), "lot_code", "reason")) == [
+        ("LOT0", "missing_field"),
         ("LOT2", "unknown_line"),
         ("LOT3", "missing_field"),
         ("LOT4", "missing_field"),

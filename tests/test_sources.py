@@ -27,7 +27,7 @@ def stored(spark, root, table):
 def test_record_numbers_do_not_depend_on_splits(spark, configure, tmp_path):
     long_file = [f"b{number}" for number in range(500)]
     (tmp_path / "b.csv").write_text("header\r\n" + "\r\n  \r\n".join(long_file))
-    (tmp_path / "a 1+1%.csv").write_text("﻿header\na1\n\t\nheader\n")
+    (tmp_path / "a 1+1%.csv").write_text("\ufeffheader\na1\n\t\nheader\n")
     (tmp_path / "B.csv.gz").write_bytes(gzip.compress(b"header\nzipped\n"))
     (tmp_path / "empty.csv").write_text("")
     expected = [("B.csv.gz", "zipped"), *(("a 1+1%.csv", line) for line in ("a1", "\t", "header"))]

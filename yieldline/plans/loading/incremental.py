@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from yieldline.functions.measures import COUNTS, retally
 from yieldline.model import Model
+from yieldline.operators.checks import CheckFailed
 from yieldline.operators.dedup import flag_repeats, known_keys
 from yieldline.plans.loading.cleaning import (
     DUPLICATE_ROW_NUMBER,
@@ -53,6 +54,7 @@ DAILY_SUMMARY = Table(
 # The keys of tests that were added to the summary without being merged into the fact table.
 SUMMARY_ONLY = replace(TESTS.narrowed(*TESTS.unique), name="tests_only_in_summary")
 
+_MERGED = "merged "
 _ALREADY_STORED = {
     "already_stored_serial": "serial_number",
     "already_stored_row_number": "source_row_number",
@@ -65,7 +67,7 @@ def merge_export(warehouse: Warehouse, raw: DataFrame, model: Model, export_id:
     Stored tests are neither changed nor rewritten. A stored daily summary is brought up to date
     too. An ``export_id`` that was merged before is skipped.
     """
-    if export_id in warehouse.marks(TESTS):
+    if _MERGED + export_id in warehouse.marks(TESTS):
         return
     stored = warehouse.read_or_empty(TESTS)
     with scratch_scope(warehouse.spark):
@@ -77,7 +79,13 @@ def merge_export(warehouse: Warehouse, raw: DataFrame, model: Model, export_id:
         warehouse.append({TESTS: inserted, REJECTS: rejects})
         if warehouse.has(DAILY_SUMMARY):
             add_to_summary(warehouse, inserted, model)
-    warehouse.marks(TESTS)[export_id] = 1
+    warehouse.marks(TESTS)[_MERGED + export_id] = 1
+
+
+def require_own_raw_ids(warehouse: Warehouse) -> None:
+    """Refuse tables that hold a merged export, whose ids belong to another raw layer."""
+    if any(mark.startswith(_MERGED) for mark in warehouse.marks(TESTS)):
+        raise CheckFailed(f"{warehouse.root} holds merged exports; merge further ones as well")
 
 
 def build_summary(warehouse: Warehouse, model: Model) -> None:
@@ -124,6 +132,7 @@ def replay_rejects(warehouse: Warehouse, raw: DataFrame, model: Model) -> DataFr
     The tables must come from cleaning ``raw`` as a whole, and end as cleaning it afresh would leave
     them. So a recovered row also takes its row number back from a stored test that arrived later.
     """
+    require_own_raw_ids(warehouse)
     tests, rejects = warehouse.read(TESTS), warehouse.read(REJECTS)
     waiting = rejects.filter(has_reason(UNKNOWN_LOT)).select(
         "raw_id", has_reason(DUPLICATE_SERIAL).alias(DUPLICATE_SERIAL)
@@ -132,8 +141,9 @@ def replay_rejects(warehouse: Warehouse, raw: DataFrame, model: Model) -> DataFr
         screen(raw.join(waiting, "raw_id"), model, DUPLICATE_SERIAL).filter(F.isnotnull("lot_id"))
     )
     eligible = (F.col("faults") == "") & ~F.col(DUPLICATE_SERIAL)
+    wanted = retried.filter(eligible).select("source_row_number").distinct()
     rivals = (
-        tests.join(retried.filter(eligible), "source_row_number", "left_semi")
+        tests.join(wanted, "source_row_number", "left_semi")
         .withColumnRenamed("test_result_id", "raw_id")
         .withColumns({"faults": F.lit(""), DUPLICATE_SERIAL: F.lit(False), "stored": F.lit(True)})
     )

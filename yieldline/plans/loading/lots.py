@@ -11,6 +11,7 @@ from yieldline.operators.checks import any_of
 from yieldline.operators.dedup import settle_repeats
 from yieldline.operators.ordering import with_position
 from yieldline.schema import LOTS, MAX_LENGTHS, STAGED_LOTS, Table
+from yieldline.sources.files import Files
 from yieldline.sources.scratch import materialize
 from yieldline.sources.warehouse import Warehouse
 
@@ -30,14 +31,14 @@ _CSV_FORMAT = {
 def read_lot_plan(spark: SparkSession, path: str) -> DataFrame:
     """Read a lot plan by position, from a headed CSV file or a folder of them.
 
-    A broken record loses its date, so that it is reported and left out. Quoted fields may span
-    lines, which means that one task reads each file: deliver a large plan in parts.
+    A broken record loses its date, so that it is reported and left out. A single file is split
+    among tasks and has one record per line. In a folder of parts, quoted fields may span lines.
     """
     records = spark.read.csv(
         path,
         schema=f"{STAGED_LOTS.ddl}, broken string",
         columnNameOfCorruptRecord="broken",
-        multiLine=True,
+        multiLine=Files(spark, path).is_folder(path),
         **_CSV_FORMAT,
     )
     start = F.when(F.isnull("broken"), F.col("planned_start_date"))

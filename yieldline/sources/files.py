@@ -16,6 +16,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at ``path``."""
+        return self.exists(path) and self._system.getFileStatus(self._path(path)).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``; none if it does not exist."""
         if not self.exists(folder):

@@ -20,7 +20,7 @@ from yieldline.plans.loading.cleaning import (
     screen,
     unrejected_tests,
 )
-from yieldline.plans.loading.incremental import DAILY_SUMMARY, add_to_summary
+from yieldline.plans.loading.incremental import DAILY_SUMMARY, add_to_summary, require_own_raw_ids
 from yieldline.plans.loading.staging import stage_records
 from yieldline.schema import RAW_RESULTS, REJECTS, TESTS
 from yieldline.sources.csv_files import number_records, scan_lines
@@ -44,6 +44,7 @@ def stage_exports(
 
 def clean_results(warehouse: Warehouse, raw: DataFrame, model: Model) -> DataStreamWriter:
     """Route a stream of raw rows, in ``raw_id`` order, to the fact or the reject table."""
+    require_own_raw_ids(warehouse)
     require_unique_codes(model)
     return into_warehouse(raw, warehouse, TESTS, partial(_route, model=model))
 
@@ -52,6 +53,7 @@ def load_exports(
     warehouse: Warehouse, folder: str, files_per_batch: int | None = None
 ) -> DataStreamWriter:
     """Keep a loaded warehouse current: stage and clean each batch of files in one release."""
+    require_own_raw_ids(warehouse)
 
     def load(current: Warehouse, lines: DataFrame) -> None:
         _route(current, _land(current, lines), Model(current.read))
