@@ -50,9 +50,13 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file, which must not exist yet."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, contents: bytes) -> None:
+        """Create a small file, which must not exist yet."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
 
