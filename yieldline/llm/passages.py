@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from statistics import median_low
 
 import numpy as np
 import pyarrow as pa
@@ -182,13 +183,13 @@ def _join_intervals(matches: DataFrame, rules: PassageRules) -> DataFrame:
         matches.repartition("doc_id")
         .groupBy("doc_id")
         .agg(listed)
-        .select("doc_id", join("matches").alias("leads"))
+        .select("doc_id", join("matches", "doc_id").alias("leads"))
         .select("doc_id", "leads.*")
         .filter(F.size("candidates") + F.size("suspects") > 0)
     )
 
 
-def _collide(rules: PassageRules, matches: pa.ListArray) -> pa.StructArray:
+def _collide(rules: PassageRules, matches: pa.ListArray, doc_ids: pa.Array) -> pa.StructArray:
     text = arrays.owners(arrays.list_bounds(matches))
     source, shift, first, last = (field.to_numpy() for field in matches.flatten().flatten())
     order = np.lexsort((shift, source, text))
@@ -198,8 +199,9 @@ def _collide(rules: PassageRules, matches: pa.ListArray) -> pa.StructArray:
     new = np.ones(len(text) + 1, bool)
     new[1:-1] = (np.diff(text) != 0) | (np.diff(source) != 0) | (np.diff(shift) > rules.width // 4)
     heads, tails = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
-    diagonals = np.cumsum(new[:-1]) - 1
-    diagonal, start, end = overlaps(diagonals, first, last, rules.min_collisions, rules.width)
+    foreign = source != doc_ids.to_numpy()[text]
+    intervals = (column[foreign] for column in (np.cumsum(new[:-1]) - 1, first, last))
+    diagonal, start, end = overlaps(*intervals, rules.min_collisions, bridge=rules.width)
     head, tail, end = heads[diagonal], tails[diagonal], end + rules.width - 1
     candidates = arrays.struct_of(
         first=start,
@@ -281,6 +283,7 @@ def _similar_parts(
     """The start, size, start in ``theirs`` and similarity of each verified part of ``mine``.
 
     A part is a union of shortest passages that each share enough, trimmed to shared shingles.
+    Where the union falls short, its unbroken runs are tried.
     """
     width = rules.width
     if min(len(mine), len(theirs)) < width:
@@ -294,15 +297,26 @@ def _similar_parts(
     so_far = arrays.bounds_of(shared)
     counts = so_far[width:] - so_far[:-width]
     close = np.flatnonzero(counts / (2 * width - counts) >= rules.threshold)
-    for start, end in zip(*arrays.runs(arrays.coverage(close, close + width, len(mine)) > 0)):
+
+    def verified(start: int, end: int) -> list[tuple[int, int, int, float]]:
         matched = start + np.flatnonzero(shared[start:end])
-        part = mine[matched[0] : matched[-1] + 1]
-        at = min(places[matched].min(), len(theirs) - width)
-        own = set(part.tolist())
-        other = set(theirs[at : max(places[matched].max() + 1, at + width)].tolist())
+        start, end = int(matched[0]), int(matched[-1]) + 1
+        if end - start < width:
+            return []
+        # A shingle may also occur elsewhere in the source, so several align each end.
+        shifts = (places[matched] - matched).tolist()
+        at = max(min(start + median_low(shifts[:5]), len(theirs) - width), 0)
+        other = set(theirs[at : max(end + median_low(shifts[-5:]), at + width)].tolist())
+        own = set(mine[start:end].tolist())
         similarity = len(own & other) / len(own | other)
-        if len(part) >= width and similarity >= rules.threshold:
-            yield int(matched[0]), len(part), int(at), similarity
+        return [(start, end - start, at, similarity)] if similarity >= rules.threshold else []
+
+    for start, end in zip(*arrays.runs(arrays.coverage(close, close + width, len(mine)) > 0)):
+        if whole := verified(start, end):
+            yield from whole
+            continue
+        for first, last in zip(*arrays.runs(shared[start:end])):
+            yield from verified(start + first, start + last)
 
 
 def _verbatim_passages(leftovers: DataFrame, rules: PassageRules) -> DataFrame:
