@@ -1,5 +1,7 @@
 """Loads that replace tables: from CSV files, after a stop, and when validation fails."""
 
+import gzip
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -98,3 +100,39 @@ def test_the_clustered_table_is_exact_pruned_and_replaced(spark, floor, target):
     for path in january:
         path.write_bytes(b"damaged")
     assert january and table.filter(F.col("test_month") == "2026-02").count() == 10
+
+
+def test_a_lot_plan_reads_alike_as_a_file_and_as_a_folder(spark, tmp_path):
+    lines = ["", 'LOT0,"L1', *(f"LOT{number},L1,P1,2026-01-01" for number in range(1, 101))]
+    (tmp_path / "plan").mkdir()
+    (tmp_path / "plan" / "part.csv").write_text("\n".join(lines))
+    as_file, as_folder = (
+        records(lots.read_lot_plan(spark, str(tmp_path / path))) for path in ("plan/part.csv", "plan")
+    )
+    assert len(as_file) == 101
+    assert_same_rows(as_folder, as_file)
+
+
+def test_a_written_lot_plan_keeps_odd_codes(spark, tmp_path):
+    plan = [(code, " l1", None, date(2026, 1, 1)) for code in ('A,"B"', "C\r\nD", "\tE ")]
+    lots.write_lot_plan(spark.createDataFrame(plan, schema.STAGED_LOTS.ddl), str(tmp_path / "plan"))
+    assert sorted(values(lots.read_lot_plan(spark, str(tmp_path / "plan")))) == sorted(plan)
+
+
+def test_an_export_is_loaded_whatever_the_case_of_its_name(spark, tmp_path, target):
+    folder = write_delivery(tmp_path / "delivery")
+    Path(folder, "SECOND.CSV").write_text(f"{EXPORT_HEADER}\n{export_line(9)}\n")
+    Path(folder, "THIRD.CSV.GZ").write_bytes(gzip.compress(f"\n{export_line(10)}".encode()))
+    Path(folder, "_SUCCESS").touch()
+    assert values(refresh_model(spark, folder, target), "raw_rows", "clean_rows") == [(6, 4)]
+
+
+@pytest.mark.parametrize(
+    "name", ["export.txt", "_late.csv", "exports/.late.csv", "PLANTS.CSV", "master/shifts.csv"]
+)
+def test_a_file_that_would_be_skipped_stops_the_load(spark, tmp_path, target, name):
+    stray = Path(write_delivery(tmp_path / "delivery"), name)
+    stray.parent.mkdir(exist_ok=True)
+    stray.write_text(f"{EXPORT_HEADER}\n{export_line(9)}\n")
+    with pytest.raises(ValueError, match=f"would not be loaded: {name}"):
+        refresh_model(spark, str(tmp_path / "delivery"), target)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import values
 from yieldline import Warehouse
 from yieldline.schema import EXPORT_LINES, Table
-from yieldline.sources.csv_files import read_records, restore_files
+from yieldline.sources.csv_files import read_records, restore_files, scan_lines, without_headers
 from yieldline.sources.scratch import materialize, scratch_scope, shared_folder
 
 NUMBERS = Table("numbers", {"id": "bigint"})
@@ -126,3 +126,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     settings = {"spark.checkpoint.dir": "hdfs:///shared"}
     assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)) == "hdfs:///shared"
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "4"])
+def test_a_blank_first_line_is_the_header(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    (tmp_path / "a.csv").write_text("\none\n\n \ntwo\n\n")
+    (tmp_path / "b.csv").write_text("  \n\nthree")
+    (tmp_path / "c.csv").write_text("\n\n")
+    numbered = values(read_records(spark, str(tmp_path)), "record_no", "line")
+    assert sorted(numbered) == [(1, "one"), (2, "two"), (3, "three")]
+    unordered = without_headers(scan_lines(spark.read, str(tmp_path)))
+    assert sorted(values(unordered, "line")) == ["one", "three", "two"]

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldline.functions.text import clean_code
+from yieldline.functions.csv import split_fields
+from yieldline.functions.text import blank_to_null, clean_code
 from yieldline.model import Model
 from yieldline.operators.checks import any_of
 from yieldline.operators.dedup import settle_repeats
 from yieldline.operators.ordering import with_position
 from yieldline.schema import LOTS, MAX_LENGTHS, STAGED_LOTS, Table
-from yieldline.sources.files import Files
+from yieldline.sources.csv_files import scan_lines, without_headers
 from yieldline.sources.scratch import materialize
 from yieldline.sources.warehouse import Warehouse
 
@@ -26,28 +27,35 @@ _CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_DATE = r"\A[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}\z"
+
+# A record is one line, so a line break inside a code is written as its Unicode control picture.
+_LINE_BREAKS, _BREAK_PICTURES = "\n\r", "\u240a\u240d"
 
 
 def read_lot_plan(spark: SparkSession, path: str) -> DataFrame:
     """Read a lot plan by position, from a headed CSV file or a folder of them.
 
-    A broken record loses its date, so that it is reported and left out. A single file is split
-    among tasks and has one record per line. In a folder of parts, quoted fields may span lines.
+    As in every delivered file, a line is a record and an unclosed quote ends with it. A broken
+    record loses its date, so that it is reported and left out.
     """
-    records = spark.read.csv(
-        path,
-        schema=f"{STAGED_LOTS.ddl}, broken string",
-        columnNameOfCorruptRecord="broken",
-        multiLine=Files(spark, path).is_folder(path),
-        **_CSV_FORMAT,
+    records = without_headers(scan_lines(spark.read, path))
+    *codes, start = (F.get("fields", at) for at in range(len(STAGED_LOTS.columns)))
+    sound = (F.size("fields") == len(STAGED_LOTS.columns)) & F.trim(start).rlike(_DATE)
+    return (
+        records.select(split_fields(F.col("line")).alias("fields"))
+        .select(
+            *(blank_to_null(F.translate(code, _BREAK_PICTURES, _LINE_BREAKS)) for code in codes),
+            F.when(sound, start.try_cast("date")),
+        )
+        .toDF(*STAGED_LOTS.columns)
     )
-    start = F.when(F.isnull("broken"), F.col("planned_start_date"))
-    return records.select(*_CODES, start.alias("planned_start_date"))
 
 
 def write_lot_plan(staged: DataFrame, folder: str) -> None:
     """Write staged lots, padding and all, as a folder of headed CSV files."""
-    staged.write.csv(folder, **_CSV_FORMAT)
+    on_one_line = {code: F.translate(code, _LINE_BREAKS, _BREAK_PICTURES) for code in _CODES}
+    staged.withColumns(on_one_line).write.csv(folder, **_CSV_FORMAT)
 
 
 def judge_lot_plan(staged: DataFrame, model: Model) -> DataFrame:

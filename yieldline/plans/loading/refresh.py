@@ -41,6 +41,8 @@ MASTER_FOLDER = "master"
 LOT_PLAN = "production_lots.csv"
 EXPORT_FOLDER = "exports"
 
+_PARTS = (MASTER_FOLDER, EXPORT_FOLDER)
+
 
 def _log_progress(table: Table) -> None:
     logging.getLogger(__name__).info("wrote %s", table.name)
@@ -59,20 +61,33 @@ class Delivery:
         """Sort out a delivery folder.
 
         Master files lie in it or in ``master/``. Tester exports are everything in ``exports/``,
-        and any other CSV file in the folder itself.
+        and any other CSV file in the folder itself, whatever the case of its extension. A delivery
+        with a file that would not be loaded is refused; hidden markers such as ``_SUCCESS`` pass.
         """
-        master_names = {MASTER_FOLDER, *(file.file_name for file in MASTER_FILES)}
-        master, exports = [], []
-        for name in Files(spark, folder).names(folder):
-            if name in master_names:
-                master.append(f"{folder}/{name}")
-            elif name == EXPORT_FOLDER or (name.endswith((".csv", ".csv.gz")) and name != LOT_PLAN):
-                exports.append(f"{folder}/{name}")
+        files = Files(spark, folder)
+        names = files.names(folder)
+        nested = [f"{part}/{name}" for part in _PARTS for name in files.names(f"{folder}/{part}")]
+        if unread := [path for path in names + nested if _role(path) is None]:
+            raise ValueError(f"{folder} holds files that would not be loaded: {', '.join(unread)}")
+        master, exports = ([f"{folder}/{n}" for n in names if _role(n) == part] for part in _PARTS)
         if not master or not exports:
             raise FileNotFoundError(f"{folder} lacks master files or tester exports")
         return cls(master, f"{folder}/{LOT_PLAN}", exports)
 
 
+def _role(path: str) -> str | None:
+    """What a path within a delivery holds, if the load knows it. Spark skips hidden files."""
+    part, _, name = path.rpartition("/")
+    is_csv = name.lower().endswith((".csv", ".csv.gz"))
+    roles = {file.file_name: MASTER_FOLDER for file in MASTER_FILES}
+    if name.startswith(("_", ".")):
+        return None if is_csv else "marker"
+    if part:
+        return part if part == EXPORT_FOLDER else roles.get(name.removeprefix("file_name="))
+    roles |= {known: known for known in (*_PARTS, LOT_PLAN)}
+    return EXPORT_FOLDER if is_csv and name.lower() not in roles else roles.get(name)
+
+
 def restore_delivery(archive: Warehouse, folder: str) -> None:
     """Write an archived delivery back out as the folder of CSV files it came as."""
     run_together(

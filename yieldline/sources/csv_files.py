@@ -24,9 +24,9 @@ _SPLIT = ["path", "split_start"]
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
-    """The lines below ``path`` that are not blank, each with the file split it was read from."""
+    """The lines below ``path``, each with the file split it was read from."""
     lines = reader.schema("value string").text(path, recursiveFileLookup=True)
-    return lines.filter(F.trim("value") != "").select(
+    return lines.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -34,20 +34,26 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]
 
 
 def number_records(lines: DataFrame, after: int = 0) -> DataFrame:
-    """Drop the headers from ``scan_lines`` and number the rest by file name and position.
+    """Drop each file's line 1 and blank lines, and number the rest by file name and position.
 
     The text is neither sorted nor shuffled. A task numbers the lines of its splits as it reads
     them, and a running count over one row per split tells where each split begins. Returns
     ``record_no`` (from ``after`` + 1, without gaps), ``file_name`` and ``line``.
     """
-    place = {"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    # The counter inside ``when`` advances only on the lines that are not blank.
+    place = {
+        "task": F.spark_partition_id(),
+        "line_id": F.monotonically_increasing_id(),
+        "position": F.when(_has_text(), F.monotonically_increasing_id()),
+    }
     lines = materialize(lines.withColumns(place), repetitive=["path"])
-    headers = (F.col("split_start") == 0).cast("int")
+    counted_header = (F.col("split_start") == 0) & F.min_by("position", "line_id").isNotNull()
+    first = F.min("position") + counted_header.cast("int")
     records = F.col("last") - F.col("first") + 1
     last_record_no = after + F.sum(records).over(Window.orderBy("file_name", *_SPLIT))
     splits = (
         lines.groupBy("task", *_SPLIT)
-        .agg((F.min("position") + headers).alias("first"), F.max("position").alias("last"))
+        .agg(first.alias("first"), F.max("position").alias("last"))
         .withColumn("file_name", _file_name(F.col("path")))
         .withColumn("shift", last_record_no - F.col("last"))
         .drop(*_SPLIT)
@@ -65,12 +71,12 @@ def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def without_headers(lines: DataFrame) -> DataFrame:
-    """``file_name`` and ``line`` of the records, for small files whose order does not matter."""
+    """``file_name`` and ``line`` of the records, for files whose order does not matter."""
     line_no = F.row_number().over(Window.partitionBy(_SPLIT).orderBy("position"))
     return (
         lines.withColumn("position", F.monotonically_increasing_id())
         .withColumn("is_header", (F.col("split_start") == 0) & (line_no == 1))
-        .filter(~F.col("is_header"))
+        .filter(~F.col("is_header") & _has_text())
         .select(_file_name(F.col("path")).alias("file_name"), "line")
     )
 
@@ -107,9 +113,8 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int | None =
         lines_per_part = min(max(share, _FEWEST_LINES_PER_PART), _MOST_LINES_PER_PART)
     part = F.lpad(quotient(F.col("line_no") - 1, lines_per_part).cast("string"), 19, "0")
     in_part = Window.partitionBy("file_name", "part").orderBy("line_no")
-    own_header = (F.col("line_no") == 1) & (F.trim("line_text") != "")
     header = F.when(
-        (F.row_number().over(in_part) == 1) & ~own_header,
+        (F.row_number().over(in_part) == 1) & (F.col("line_no") != 1),
         F.concat(F.lit("part of "), F.url_encode("file_name")),
     )
     (
@@ -122,6 +127,10 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int | None =
     )
 
 
+def _has_text() -> Column:
+    return F.trim("line") != ""
+
+
 def _file_name(path: Column) -> Column:
     """The name a file was delivered under. Paths are URL-escaped, and folder names once more."""
     path = _unescape(path)

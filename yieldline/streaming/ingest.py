@@ -31,15 +31,12 @@ from yieldline.streaming.runner import into_warehouse
 _LAST_RAW_ID = "last_raw_id"
 
 
-def stage_exports(
-    warehouse: Warehouse, folder: str, files_per_batch: int | None = None
-) -> DataStreamWriter:
+def stage_exports(warehouse: Warehouse, folder: str) -> DataStreamWriter:
     """Append the export files that appear in ``folder`` to the raw layer, each exactly once.
 
     Raw ids go on from batch to batch without gaps, so the rows are ready for cleaning.
     """
-    lines = _watch_lines(warehouse.spark, folder, files_per_batch)
-    return into_warehouse(lines, warehouse, RAW_RESULTS, _land)
+    return into_warehouse(_watch_lines(warehouse.spark, folder), warehouse, RAW_RESULTS, _land)
 
 
 def clean_results(warehouse: Warehouse, raw: DataFrame, model: Model) -> DataStreamWriter:
@@ -49,25 +46,23 @@ def clean_results(warehouse: Warehouse, raw: DataFrame, model: Model) -> DataStr
     return into_warehouse(raw, warehouse, TESTS, partial(_route, model=model))
 
 
-def load_exports(
-    warehouse: Warehouse, folder: str, files_per_batch: int | None = None
-) -> DataStreamWriter:
-    """Keep a loaded warehouse current: stage and clean each batch of files in one release."""
+def load_exports(warehouse: Warehouse, folder: str, model: Model | None = None) -> DataStreamWriter:
+    """Keep a loaded warehouse current: stage and clean each batch of files in one release.
+
+    Codes resolve against ``model``, or else against the warehouse's dimensions at that time.
+    """
     require_own_raw_ids(warehouse)
 
     def load(current: Warehouse, lines: DataFrame) -> None:
-        _route(current, _land(current, lines), Model(current.read))
+        _route(current, _land(current, lines), model or Model(current.read))
 
-    lines = _watch_lines(warehouse.spark, folder, files_per_batch)
-    return into_warehouse(lines, warehouse, RAW_RESULTS, load)
+    return into_warehouse(_watch_lines(warehouse.spark, folder), warehouse, RAW_RESULTS, load)
 
 
-def _watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
+def _watch_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A batch takes all new files: a limit on their number could separate the parts of one."""
     # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return scan_lines(reader, folder)
+    return scan_lines(spark.readStream.option("maxFileAge", "36500d"), folder)
 
 
 def _land(current: Warehouse, lines: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Entry points that backfill each stream from the tables in ``data_dir`` and return its output.
 
 Each takes the options of its stream, a number of ``batches``, and the ``target`` warehouse for the
-stream's tables and progress. Without a target these last only as long as the application.
+stream's tables and progress. Without a target these last only as long as the application. The
+two streams that aggregate in Spark's state store also take their number of ``state_partitions``.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from yieldline.schema import EXPORT_LINES, RAW_RESULTS, REJECTS, TESTS, Table
 from yieldline.sources.warehouse import Warehouse, open_target
 from yieldline.streaming import ingest, lot_runs, recovery, summaries
 from yieldline.streaming.replay import backfill, backfill_files
-from yieldline.streaming.runner import small_state
+from yieldline.streaming.runner import STATE_PARTITIONS, state_session
 
 BATCHES = 3
 
@@ -28,9 +29,7 @@ def stream_stage_exports(
 ) -> DataFrame:
     """Land tester export files from a watched folder, and count each file's records."""
     source, warehouse = Warehouse(spark, data_dir), open_target(spark, target)
-    watched = f"{warehouse.root}/inbox/{EXPORT_LINES.name}"
-    stream = partial(ingest.stage_exports, warehouse, watched)
-    backfill_files(source.read(EXPORT_LINES), watched, stream, batches)
+    _backfill_exports(source, warehouse, partial(ingest.stage_exports, warehouse), batches)
     return (
         Warehouse(spark, warehouse.root)
         .read_or_empty(RAW_RESULTS)
@@ -46,6 +45,7 @@ def stream_stage_exports(
 def stream_clean_results(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Clean the raw rows batch by batch, and list where each one went."""
     options["model"] = Model.open(spark, data_dir)
+    options["in_id_order"] = True
     tables = _backfill(spark, data_dir, RAW_RESULTS, ingest.clean_results, **options)
     kept = tables.read_or_empty(TESTS).select("test_result_id", "serial_number", F.lit("fact"))
     refused = tables.read_or_empty(REJECTS).select("raw_id", "serial_number", F.lit("quarantine"))
@@ -55,17 +55,16 @@ def stream_clean_results(spark: SparkSession, data_dir: str, **options) -> DataF
 def stream_yield_daily(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep the daily yield summary current as tests arrive, late ones included."""
     options["model"] = Model.open(spark, data_dir)
-    with small_state(spark):
-        tables = _backfill(spark, data_dir, summaries.YIELD_INPUT, summaries.yield_daily, **options)
+    options.setdefault("state_partitions", STATE_PARTITIONS)
+    tables = _backfill(spark, data_dir, summaries.YIELD_INPUT, summaries.yield_daily, **options)
     return tables.read_or_empty(summaries.DAILY_SUMMARY).drop("added_units", "cycle_seconds")
 
 
 def stream_station_alerts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Raise an alert while a station's defect rate over a sliding eight hours is high."""
     options["model"] = Model.open(spark, data_dir)
-    stream = summaries.station_alerts
-    with small_state(spark):
-        tables = _backfill(spark, data_dir, summaries.ALERT_INPUT, stream, **options)
+    options.setdefault("state_partitions", STATE_PARTITIONS)
+    tables = _backfill(spark, data_dir, summaries.ALERT_INPUT, summaries.station_alerts, **options)
     return tables.read_or_empty(summaries.ALERTS)
 
 
@@ -81,6 +80,13 @@ def stream_unrecovered_failures(spark: SparkSession, data_dir: str, **options) -
     return tables.read_or_empty(recovery.FAILURES)
 
 
+def _backfill_exports(
+    source: Warehouse, warehouse: Warehouse, stream: Callable[[str], DataStreamWriter], batches: int
+) -> None:
+    inbox = f"{warehouse.root}/inbox/{EXPORT_LINES.name}"
+    backfill_files(source.read(EXPORT_LINES), inbox, stream, batches)
+
+
 def _backfill(
     spark: SparkSession,
     data_dir: str,
@@ -88,15 +94,19 @@ def _backfill(
     stream: Callable[..., DataStreamWriter],
     target: str | None = None,
     batches: int = BATCHES,
+    state_partitions: int | None = None,
+    in_id_order: bool = False,
     **options,
 ) -> Warehouse:
     """Run ``stream`` over a stored table, and return the target as published afterwards."""
     warehouse = open_target(spark, target)
+    reader = spark if state_partitions is None else state_session(spark, state_partitions)
     backfill(
-        Warehouse(spark, data_dir),
+        Warehouse(reader, data_dir),
         table,
         f"{warehouse.root}/inbox/{stream.__name__}",
         lambda rows: stream(warehouse, rows, **options),
         batches,
+        in_id_order,
     )
     return Warehouse(spark, warehouse.root)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from math import ceil
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from yieldline.functions.exact import quotient, whole
+from yieldline.operators.checks import CheckFailed
 from yieldline.parameters import require_positive
 from yieldline.schema import Table
 from yieldline.sources.csv_files import delivered_files, restore_files
@@ -23,7 +25,7 @@ from yieldline.sources.scratch import materialize
 from yieldline.sources.warehouse import Warehouse
 from yieldline.streaming.runner import drain
 
-_UP_TO = "up_to_id_"
+_RUN = "run_"
 _RANGE = "range"
 
 
@@ -38,55 +40,80 @@ def backfill(
     folder: str,
     connect: Callable[[DataFrame], DataStreamWriter],
     batches: int,
+    in_id_order: bool = False,
 ) -> None:
     """Run the stream that ``connect`` builds over ``table``, in ``batches`` ranges of its ids.
 
     Spark orders files only by their age. To keep the ids in order, the ranges wait in one folder,
     and each is moved into the watched one when the range before it is done.
+
+    A stream cannot take rows back, so a table that lost or changed a row that was sent is refused.
+    With ``in_id_order``, so is one that gained a row below the highest id sent.
     """
     require_positive(batches=batches)
     files = Files(source.spark, folder)
     waiting, watched = f"{folder}/waiting", f"{folder}/watched"
 
-    def last_ids() -> list[int]:
-        names = (name for name in files.names(waiting) if name.startswith(_UP_TO))
-        return sorted(int(name.removeprefix(_UP_TO)) for name in names)
+    def runs() -> list[str]:
+        return [name for name in files.names(waiting) if name.startswith(_RUN)]
 
     rows, (row_id,) = source.read(table), table.key
-    if queued := last_ids():
-        rows = rows.filter(F.col(row_id) > queued[-1])
-    _queue_ranges(rows, row_id, batches, waiting)
+    if runs():
+        queued = source.spark.read.schema(table.ddl).parquet(folder, recursiveFileLookup=True)
+        rows = _not_yet_queued(rows, queued, table, in_id_order)
+    _queue_ranges(rows, row_id, batches, f"{waiting}/{_RUN}{len(runs()):09d}")
     if not files.exists(watched):
         files.make_folder(watched)
 
     writer = connect(watch_table(source.spark, table, watched))
     if files.names(watched):
         drain(writer)
-    for last_id in last_ids():
-        queue = f"{waiting}/{_UP_TO}{last_id}"
-        for name in files.names(queue):
+    for run in runs():
+        for name in files.names(f"{waiting}/{run}"):
             if name.startswith(_RANGE):
-                files.move(f"{queue}/{name}", f"{watched}/{_UP_TO}{last_id}/{name}")
+                files.move(f"{waiting}/{run}/{name}", f"{watched}/{run}/{name}")
                 drain(writer)
 
 
 def backfill_files(
-    archive: DataFrame, watched: str, connect: Callable[[int], DataStreamWriter], batches: int
+    archive: DataFrame, folder: str, connect: Callable[[str], DataStreamWriter], batches: int
 ) -> None:
-    """Restore the archived files that ``watched`` lacks, and stream them in about ``batches``.
+    """Restore the archived files that were not sent yet, and stream them in about ``batches``.
 
-    ``connect`` builds the stream from the number of files that a batch may have.
+    ``connect`` builds the stream over a watched folder. Files are moved there in the order of their
+    names, each with all its parts at once, so that no file is spread over two batches.
     """
     require_positive(batches=batches)
-    spark = archive.sparkSession
-    if Files(spark, watched).exists(watched):
+    spark, files = archive.sparkSession, Files(archive.sparkSession, folder)
+    waiting, watched = f"{folder}/waiting/{uuid4().hex}", f"{folder}/watched"
+    if not files.exists(watched):
+        files.make_folder(watched)
+    writer = connect(watched)
+    if files.names(watched):
+        drain(writer)
         archive = archive.join(materialize(delivered_files(spark, watched)), "file_name", "anti")
-    arrival = f"{watched}/{uuid4().hex}"
-    _write_whole(spark, arrival, lambda draft: restore_files(archive, draft))
-    drain(connect(ceil(delivered_files(spark, arrival).count() / batches)))
+
+    restore_files(archive, waiting)
+    names = sorted((name for name in files.names(waiting) if "=" in name), key=unquote)
+    per_batch = ceil(len(names) / batches)
+    for number, name in enumerate(names, 1):
+        files.move(f"{waiting}/{name}", f"{watched}/{name}")
+        if number % per_batch == 0 or number == len(names):
+            drain(writer)
+
+
+def _not_yet_queued(rows: DataFrame, queued: DataFrame, table: Table, ordered: bool) -> DataFrame:
+    (row_id,) = table.key
+    now, then = (side.select(row_id, F.xxhash64(*table.columns)) for side in (rows, queued))
+    if gone := then.subtract(now).first():
+        raise CheckFailed(f"{table.name} lost or changed {row_id} {gone[0]}; use a new target")
+    new = materialize(rows.join(queued, row_id, "left_anti"))
+    if ordered and (late := new.filter(F.col(row_id) < queued.agg(F.max(row_id)).scalar()).first()):
+        raise CheckFailed(f"{row_id} {late[row_id]} is below ids already sent; use a new target")
+    return new
 
 
-def _queue_ranges(rows: DataFrame, row_id: str, count: int, waiting: str) -> None:
+def _queue_ranges(rows: DataFrame, row_id: str, count: int, queue: str) -> None:
     lowest, highest = rows.agg(F.min(row_id), F.max(row_id)).first()
     if lowest is None:
         return
@@ -96,7 +123,7 @@ def _queue_ranges(rows: DataFrame, row_id: str, count: int, waiting: str) -> Non
         .write.option("parquet.enable.dictionary", False)
         .partitionBy(_RANGE)
     )
-    _write_whole(rows.sparkSession, f"{waiting}/{_UP_TO}{highest}", writer.parquet)
+    _write_whole(rows.sparkSession, queue, writer.parquet)
 
 
 def _write_whole(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:

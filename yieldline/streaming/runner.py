@@ -2,35 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from yieldline.parameters import require_positive
 from yieldline.schema import Table
 from yieldline.sources.scratch import scratch_scope
 from yieldline.sources.warehouse import Warehouse
 
+STATE_PARTITIONS = 4
+
 _LAST_BATCH = "last_batch"
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_MAX_STATE_PARTITIONS = 64
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Give few state partitions to the streams that start in this block.
+def state_session(spark: SparkSession, state_partitions: int = STATE_PARTITIONS) -> SparkSession:
+    """A copy of the session whose streams keep their state in ``state_partitions`` partitions.
 
     Every state partition commits files with every batch, and adaptive execution cannot merge them.
     For counts per period, the thousands that suit the tests would take longer than the counting.
+    A stream keeps the number that it first started with.
     """
-    usual = spark.conf.get(_PARTITIONS)
-    few = min(spark.sparkContext.defaultParallelism // 4 + 1, _MAX_STATE_PARTITIONS)
-    spark.conf.set(_PARTITIONS, few)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, usual)
+    require_positive(state_partitions=state_partitions)
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
 
 
 def into_warehouse(
