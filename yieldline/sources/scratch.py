@@ -58,12 +58,12 @@ def materialize(rows: DataFrame, repetitive: Sequence[str] = ()) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what is materialised inside the block as soon as the block ends."""
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """Remove what is materialised inside the block as soon as it ends. Yields the folder."""
     folder = new_folder(spark, "steps")
     token = _open_scope.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _open_scope.reset(token)
         Files(spark, folder).remove(folder)
