@@ -210,13 +210,6 @@ def _probe_at_shards(
         dropped = shard.drops(_keys(asked), asked["doc_id"].to_numpy(), min_docs)
         return asked.select(["doc_id", "low"]).filter(dropped)
 
-    def drop_listed(texts: pa.Array, listed: pa.Array) -> pa.StructArray:
-        lines = _Lines(texts, index.min_chars)
-        listed_by = np.repeat(np.arange(len(texts)), listed.value_lengths().fill_null(0))
-        unwanted = arrays.rehash(listed.flatten().to_numpy().view(np.uint64), listed_by)
-        present = arrays.rehash(lines.keys[:, 1], arrays.owners(lines.key_bounds))
-        return lines.without(np.isin(present, unwanted))
-
     name = spare_name(docs, "fingerprints")
     answers = (
         probes.groupBy("shard", "lane")
@@ -225,5 +218,14 @@ def _probe_at_shards(
         .groupBy("doc_id")
         .agg(F.collect_set("low").alias(name))
     )
-    drop = batch_function(docs.sparkSession, drop_listed, _RESULT, _BATCH_BYTES)
+    drop = partial(_drop_listed, index.min_chars)
+    drop = batch_function(docs.sparkSession, drop, _RESULT, _BATCH_BYTES)
     return with_fields(docs.join(answers, "doc_id", "left"), drop(whole_text(), name)).drop(name)
+
+
+def _drop_listed(min_chars: int, texts: pa.Array, fingerprints: pa.ListArray) -> pa.StructArray:
+    lines = _Lines(texts, min_chars)
+    listed_by = np.repeat(np.arange(len(texts)), fingerprints.value_lengths().fill_null(0))
+    unwanted = arrays.rehash(fingerprints.flatten().to_numpy().view(np.uint64), listed_by)
+    present = arrays.rehash(lines.keys[:, 1], arrays.owners(lines.key_bounds))
+    return lines.without(np.isin(present, unwanted))
