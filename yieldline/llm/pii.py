@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from yieldline.llm import boosting
 from yieldline.llm.linear import sigmoid
 from yieldline.llm.pii_candidates import CERTAIN, GENERATORS, Finder, features
-from yieldline.llm.spans import replace_spans, with_reach
+from yieldline.llm.spans import locate, replace_spans, split_at_matches, with_reach
 from yieldline.llm.tasks import spare_name, whole_text
 
 
@@ -121,9 +121,16 @@ def _matches(text: Column, finders: Sequence[Finder]) -> Column:
     """The spans of all finders. Each hint is tested once, and spares most texts the patterns."""
     by_hint: dict[str, list[Column]] = {}
     for finder in finders:
-        by_hint.setdefault(finder.hint, []).append(finder.matches(text))
-    hinted = (F.when(text.rlike(hint), F.concat(*own)) for hint, own in by_hint.items())
-    return F.concat(*(spans.otherwise(F.array()) for spans in hinted))
+        pieces = split_at_matches(text, finder.pattern).alias("pieces")
+        by_hint.setdefault(finder.hint, []).append(F.struct(F.lit(finder.kind).alias("kind"), pieces))
+    hinted = (F.when(text.rlike(hint), F.array(*own)) for hint, own in by_hint.items())
+    splits = F.concat(*(own.otherwise(F.array()) for own in hinted))
+
+    def is_valid(span: Column) -> Column:
+        checked = (F.when(span.kind == f.kind, f.valid(span["value"])) for f in finders if f.valid)
+        return F.coalesce(*checked, F.lit(True))
+
+    return F.filter(F.flatten(F.transform(splits, lambda s: locate(s.pieces, s.kind))), is_valid)
 
 
 def _ranked(span: Column, probability: Column, optional: bool) -> Column:

@@ -12,8 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yieldline.llm.spans import find_matches
-
 _DIGIT = "[0-9]"
 _MAX_FEATURE = 99
 
@@ -31,11 +29,6 @@ class Finder:
     valid: Callable[[Column], Column] | None = None
     cues: str = ""
 
-    def matches(self, text: Column) -> Column:
-        """The spans in ``text``, with their values and context."""
-        found = find_matches(text, self.pattern, self.kind)
-        return F.filter(found, lambda span: self.valid(span["value"])) if self.valid else found
-
 
 def _only(value: Column, characters: str) -> Column:
     return F.regexp_replace(value, f"[^{characters}]+", "")

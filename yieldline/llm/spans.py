@@ -36,21 +36,27 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return F.aggregate(distances, values, look_back)
 
 
-def find_matches(text: Column, pattern: str, kind: str) -> Column:
-    """The leftmost non-overlapping matches as spans with their ``value`` and context.
+def split_at_matches(text: Column, pattern: str) -> Column:
+    """The text in pieces, of which every second is a leftmost non-overlapping match.
 
-    ``before`` and ``after`` reach at most to the neighbouring matches. The pattern must treat the
-    control characters U+0001 and U+0002 alike.
+    The pattern must treat the control characters U+0001 and U+0002 alike.
     """
     unmarked = F.replace(text, F.lit(_MARK), F.lit("\x02"))
-    gaps_and_matches = F.split(F.regexp_replace(unmarked, pattern, f"{_MARK}$0{_MARK}"), _MARK)
+    return F.split(F.regexp_replace(unmarked, pattern, f"{_MARK}$0{_MARK}"), _MARK)
 
-    def describe(pieces: Column, ends: Column) -> Column:
+
+def locate(pieces: Column, kind: Column) -> Column:
+    """The matches among a text's ``pieces`` as spans, with their ``value`` and context.
+
+    ``before`` and ``after`` reach at most to the neighbouring matches.
+    """
+
+    def describe(ends: Column) -> Column:
         places = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda at: at % 2 == 1)
         return F.transform(
             places,
             lambda at: F.struct(
-                F.lit(kind).alias("kind"),
+                kind.alias("kind"),
                 ends[at - 1].alias("start"),
                 ends[at].alias("end"),
                 pieces[at].alias("value"),
@@ -59,11 +65,8 @@ def find_matches(text: Column, pattern: str, kind: str) -> Column:
             ),
         )
 
-    def locate(pieces: Column) -> Column:
-        ends = let(F.transform(pieces, F.length), lambda sizes: running(sizes, lambda a, b: a + b))
-        return let(ends, lambda known: describe(pieces, known))
-
-    return let(gaps_and_matches, locate)
+    ends = let(F.transform(pieces, F.length), lambda sizes: running(sizes, lambda a, b: a + b))
+    return let(ends, describe)
 
 
 def with_reach(spans: Column, body: Callable[[Column, Column], Column]) -> Column:
