@@ -16,7 +16,7 @@ from yieldline.llm import arrays
 
 
 class Windows(NamedTuple):
-    """The subsequences starting from ``first`` to ``last`` have the min-hash ``key`` at ``pivot``."""
+    """Subsequences starting from ``first`` to ``last`` have the min-hash ``key`` at ``pivot``."""
 
     text: np.ndarray
     key: np.ndarray
@@ -61,7 +61,8 @@ def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 def _subtree_ends(hashes: np.ndarray, nodes: np.ndarray, width: int) -> list[np.ndarray]:
     """Where each node's subtree meets a smaller hash, looking up to ``width`` tokens each way."""
-    around = np.lib.stride_tricks.sliding_window_view(np.pad(hashes, (width, width + 1)), 2 * width + 1)
+    padded = np.pad(hashes, (width, width + 1))
+    around = np.lib.stride_tricks.sliding_window_view(padded, 2 * width + 1)
     smaller = around[nodes] < hashes[nodes, None]
     smaller[:, [0, -1]] = True
     return [

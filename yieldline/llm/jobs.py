@@ -30,6 +30,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def encode_with_digests(docs: DataFrame, tokenizer: str = TOKENIZER) -> DataFrame:
+    """Each document's ``n_tokens``, digests of its ids and their decoded text, and the ``ids``."""
+    return encode_texts(docs.select("doc_id", "text"), tokenizer, decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
+        "ids",
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, learning from all but the ``held_out`` fifth."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -42,12 +53,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = TOKENIZER) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
-    return encode_texts(_texts(spark, data_dir), tokenizer, decode=True).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256("decoded").alias("decoded_sha256"),
-    )
+    return encode_with_digests(_texts(spark, data_dir), tokenizer).drop("ids")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

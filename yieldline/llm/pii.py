@@ -121,8 +121,8 @@ def _matches(text: Column, finders: Sequence[Finder]) -> Column:
     """The spans of all finders. Each hint is tested once, and spares most texts the patterns."""
     by_hint: dict[str, list[Column]] = {}
     for finder in finders:
-        pieces = split_at_matches(text, finder.pattern).alias("pieces")
-        by_hint.setdefault(finder.hint, []).append(F.struct(F.lit(finder.kind).alias("kind"), pieces))
+        kind, pieces = F.lit(finder.kind).alias("kind"), split_at_matches(text, finder.pattern)
+        by_hint.setdefault(finder.hint, []).append(F.struct(kind, pieces.alias("pieces")))
     hinted = (F.when(text.rlike(hint), F.array(*own)) for hint, own in by_hint.items())
     splits = F.concat(*(own.otherwise(F.array()) for own in hinted))
 

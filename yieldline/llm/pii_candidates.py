@@ -51,6 +51,10 @@ def _passes_mod_97(value: Column) -> Column:
     return F.aggregate(F.split(rotated, ""), F.lit(0), extend) == 1
 
 
+def _is_card(value: Column) -> Column:
+    return _has_digits(value, 16, 19) & _passes_luhn(value)
+
+
 def _is_ip(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.cast("double") <= 255)
 
@@ -63,7 +67,7 @@ CERTAIN = (
         hint="@",
     ),
     Finder("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", valid=_is_ip),
-    Finder("card", "[0-9](?:[ -]?[0-9])++", valid=lambda v: _has_digits(v, 16, 19) & _passes_luhn(v)),
+    Finder("card", "[0-9](?:[ -]?[0-9])++", valid=_is_card),
     Finder("phone", r"\+[0-9][ ().0-9-]+[0-9]", valid=lambda value: _has_digits(value, 8, 15)),
 )
 
@@ -140,6 +144,7 @@ def features(span: Column) -> Column:
     cues = F.create_map(*(F.lit(text) for one in GENERATORS for text in (one.kind, one.cues)))
     counted = ("0-9", "a-z", "A-Z", "g-zG-Z", " ", "-", ".", "/", ":", "(", "_")
     shapes = ("^[3-6]", "^0", "^(?:19|20)[0-9]{2}\\b", "::", r"(?i)dot|\.[a-z]", r"^[<$*{]|\($")
+    is_card = kind == "card_number"
     formats = [
         *(kind == generator.kind for generator in GENERATORS),
         F.length(value),
@@ -149,7 +154,7 @@ def features(span: Column) -> Column:
         F.length(F.regexp_extract(value, "[0-9]+", 0)),
         F.length(F.regexp_extract(F.reverse(value), "[0-9]+", 0)),
         F.size(F.array_distinct(F.split(value, ""))),
-        ((kind == "card_number") & _passes_luhn(value)) | ((kind == "iban") & _passes_mod_97(value)),
+        F.when(kind == "iban", _passes_mod_97(value)).otherwise(is_card & _passes_luhn(value)),
     ]
     context = [
         cue_distance(cues[kind]),

@@ -21,13 +21,25 @@ _ALPHABETS = {
 
 _PHONES = ("(%##) %##-####", "%##-%##-####", "%##.%##.####", "0## #### ####", "0# ## ## ## ##")
 _NUMBERS = ("%#########", "0##########", "0###/#######", "%##-####", "%## ### ###", "#########")
-_CARDS = ("4" + "#" * 15, "5" + "#" * 15, "37" + "#" * 13, "34## ###### #####", "4### #### #### ####")
+_CARDS = (
+    "4" + "#" * 15,
+    "5" + "#" * 15,
+    "37" + "#" * 13,
+    "34## ###### #####",
+    "4### #### #### ####",
+)
 _IBANS = ("DE00" + "#" * 18, "GB00 ^^^^ #### #### #### ##", "FR00" + " ####" * 5 + " ###")
 _DATES = ("19##-0%-1#", "1#.0%.19##", "0%/2%/19##", "%/1#/200#", "201#-0%-2%")
 _DIGESTS = ("&" * 32, "&" * 40, "&" * 64, "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&")
 _KEYS = ("?" * 24, "?" * 40, "~~_" + "?" * 32, "?" * 42 + "==", "^^^^#^^#^^^^^#^^^^#^")
 _WORDS = ("~~~~~~~~", "^~~~~~##!", "??????????", "~~~~~~####", "~~~~_~~~~~")
-_NAMES = ("~" * 21, "^" + "~" * 26, "^" * 23, "~~~~~_~~~~~~~_~~~~_~~~#", "~~~/~~~~~/~~~~-~~~~~~-20##")
+_NAMES = (
+    "~" * 21,
+    "^" + "~" * 26,
+    "^" * 23,
+    "~~~~~_~~~~~~~_~~~~_~~~#",
+    "~~~/~~~~~/~~~~-~~~~~~-20##",
+)
 _OTHERS = (
     "19##-20##",
     "%.#.##",
