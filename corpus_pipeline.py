@@ -13,13 +13,12 @@ import sys
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldline.llm.bpe import encode_texts
 from yieldline.llm.decontamination import flag_contamination
-from yieldline.llm.jobs import TOKENIZER, read_table
+from yieldline.llm.jobs import encode_with_digests, read_table
 from yieldline.llm.line_dedup import drop_repeated_lines
 from yieldline.llm.near_duplicates import drop_near_duplicates
 from yieldline.llm.quality import apply_quality_rules
-from yieldline.llm.tasks import keep
+from yieldline.llm.tasks import keep, workspace
 from yieldline.session import start_session
 
 
@@ -46,13 +45,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's ``n_tokens``, its token ``ids`` and a digest of their decoded text."""
-    return encode_texts(docs.select("doc_id", "text"), TOKENIZER, decode=True).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    """Give each document's token ``ids``, their number, and digests of them and their decoding."""
+    return encode_with_digests(docs)
 
 
 STAGES = [
@@ -67,9 +61,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    *filters, (_, last) = STAGES
+    with workspace(spark) as steps:
+        for _, stage in filters:
+            docs = keep(stage(spark, docs, sf_dir), within=steps)
+        return keep(last(spark, docs, sf_dir))
 
 
 def _packed(docs: DataFrame) -> DataFrame:
