@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from yieldline.llm import arrays
 from yieldline.llm.merges import GAP, MergeTable
 from yieldline.llm.tasks import batch_function, ship_library, whole_text, with_fields
-from yieldline.llm.word_cache import BATCH_BYTES, WordCache, is_wordwise, read_tokenizer
+from yieldline.llm.word_cache import BATCH_BYTES, WordCache, is_wordwise, read_tokenizer, regrouped
 
 # Byte-level vocabularies write visible bytes as themselves and the others from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -45,7 +45,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, decode: bool = False) -> DataF
         return arrays.struct_of(ids=ids, **({"decoded": codec.value.decode(ids)} if decode else {}))
 
     result = "ids array<int>, decoded string" if decode else "ids array<int>"
-    return with_fields(docs, batch_function(spark, encode, result, BATCH_BYTES // 2)(whole_text()))
+    return with_fields(docs, batch_function(spark, encode, result, BATCH_BYTES)(whole_text()))
 
 
 def decode_ids(rows: DataFrame, tokenizer: str) -> DataFrame:
@@ -112,17 +112,20 @@ class Codec:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode)
+        return WordCache(self._encode, np.min_scalar_type(self.size))
+
+    @cached_property
+    def _steps(self) -> Tokenizer:
+        return Tokenizer.from_str(self._preparation)
 
     def _encode(self, texts: list[str]) -> pa.ListArray:
         pieces, bounds = self._split(texts)
         coded = pa.array(pieces, pa.string()).dictionary_encode()
-        by_piece = self._encode_pieces(coded.dictionary.to_pylist()).take(coded.indices)
-        return arrays.lists_of(by_piece.flatten(), arrays.list_bounds(by_piece)[bounds])
+        return regrouped(self._encode_pieces(coded.dictionary.to_pylist()), coded.indices, bounds)
 
     def _split(self, texts: list[str]) -> tuple[list[str], list[int]]:
         """The pre-tokens of the texts. An added token is marked by a leading space."""
-        steps = Tokenizer.from_str(self._preparation)
+        steps = self._steps
         normalize = steps.normalizer.normalize_str if steps.normalizer is not None else str
         pre_tokenize = steps.pre_tokenizer.pre_tokenize_str
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))

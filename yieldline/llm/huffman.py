@@ -57,8 +57,9 @@ class HuffmanCode:
 
         # A code is placed in the 64 bits from its 32-bit word on, so it may spill into the next.
         placed = np.zeros(byte_bounds[-1] // 4 + 1, np.uint64)
-        offsets = (positions & 31).view(np.uint64)
-        np.add.at(placed, positions >> 5, self._left_aligned[ids] >> offsets)
+        word, offsets = positions >> 5, (positions & 31).view(np.uint64)
+        firsts = np.flatnonzero(np.diff(word, prepend=-1) > 0)
+        placed[word[firsts]] = np.add.reduceat(self._left_aligned[ids] >> offsets, firsts)
         words = (placed >> np.uint64(32)).astype(np.uint32)
         words[1:] |= placed[:-1].astype(np.uint32)
         payloads = arrays.binaries_of(words.astype(">u4").view(np.uint8), byte_bounds)

@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from threading import Lock
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ BATCH_BYTES = 1 << 20
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_shipping = Lock()
+
 
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, and empty where it is null."""
@@ -85,7 +89,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[None]:
+def workspace(spark: SparkSession) -> Iterator[str]:
     """Give back the disk that an operator's steps use.
 
     Shuffle files go as soon as their step is stored, and materialised steps when the block ends.
@@ -94,22 +98,23 @@ def workspace(spark: SparkSession) -> Iterator[None]:
     earlier = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        with scratch_scope(spark):
-            yield
+        with scratch_scope(spark) as folder:
+            yield folder
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, earlier)
 
 
-def keep(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` in the shared folder until the application ends, and read them back."""
-    path = f"{new_folder(rows.sparkSession, 'result')}/rows"
+def keep(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Store ``rows`` for as long as the application, or a workspace, lasts and read them back."""
+    path = f"{within or new_folder(rows.sparkSession, 'result')}/{uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on executors that do not have it installed."""
-    _ship_once(spark.sparkContext.applicationId)
+    with _shipping:
+        _ship_once(spark.sparkContext.applicationId)
 
 
 @cache

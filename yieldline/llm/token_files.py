@@ -23,9 +23,9 @@ from tokenizers import Tokenizer
 
 from yieldline.llm import arrays
 from yieldline.llm.huffman import HuffmanCode, code_lengths
-from yieldline.llm.tasks import batch_function, slices_by_size, whole_text, workspace
+from yieldline.llm.tasks import batch_function, keep, slices_by_size, whole_text, workspace
 from yieldline.llm.word_cache import BATCH_BYTES, WordCache, is_wordwise, read_tokenizer
-from yieldline.sources.scratch import materialize
+from yieldline.sources.scratch import materialize, scratch_scope
 
 _CODE = "token_id long, bits long"
 _CODED = "n_tokens long, checkpoints array<long>, payload binary"
@@ -57,19 +57,20 @@ def write_token_files(
     def tokenize(texts: pa.Array) -> pa.BinaryArray:
         return encoder.value.encode(texts)
 
-    with workspace(spark):
-        ids = batch_function(spark, tokenize, "binary", BATCH_BYTES)(whole_text())
-        tokenized = materialize(docs.select(F.col("doc_id").cast("long"), ids.alias("ids")))
-        counts = _count_ids(tokenized, id_type, n_ids)
-        lengths = code_lengths(counts, max_code_bits)
+    with workspace(spark) as steps:
+        with scratch_scope(spark):
+            ids = batch_function(spark, tokenize, "binary", BATCH_BYTES)(whole_text())
+            tokenized = materialize(docs.select(F.col("doc_id").cast("long"), ids.alias("ids")))
+            counts = _count_ids(tokenized, id_type, n_ids)
+            lengths = code_lengths(counts, max_code_bits)
+            coded = keep(_compress(tokenized, id_type, HuffmanCode(lengths)), within=steps)
         used = np.flatnonzero(lengths)
         code = spark.createDataFrame(pa.table({"token_id": used, "bits": lengths[used]}), _CODE)
         code.coalesce(1).write.parquet(f"{folder}/code")
 
         n_shards = int(counts @ lengths) // 8 // shard_bytes + spark.sparkContext.defaultParallelism
         (
-            materialize(_compress(tokenized, id_type, HuffmanCode(lengths)))
-            .repartitionByRange(n_shards, "doc_id")
+            coded.repartitionByRange(n_shards, "doc_id")
             .sortWithinPartitions("doc_id", "payload", "n_tokens")
             .withColumn("shard", F.spark_partition_id())
             .mapInArrow(_with_offsets, _SHARDS)
@@ -131,7 +132,7 @@ class _Encoder:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._in_groups)
+        return WordCache(self._in_groups, self.id_type)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -178,7 +179,7 @@ def _compress(tokenized: DataFrame, id_type: np.dtype, code: HuffmanCode) -> Dat
         payloads, checkpoints = code.encode(np.frombuffer(contents, id_type).astype(int), bounds)
         return arrays.struct_of(n_tokens=np.diff(bounds), checkpoints=checkpoints, payload=payloads)
 
-    coded = batch_function(tokenized.sparkSession, compress, _CODED)("ids")
+    coded = batch_function(tokenized.sparkSession, compress, _CODED, 1 << 18)("ids")
     return tokenized.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
 
 

@@ -13,10 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from yieldline.llm import arrays
+from yieldline.llm.words import sequence_hashes
 from yieldline.sources.files import Files
 
-# Looking words up costs time for every word known, so batches are larger than elsewhere.
-BATCH_BYTES = 12 << 20
+# Larger than elsewhere, because a word is looked up once in each batch that holds it.
+BATCH_BYTES = 2 << 20
 
 # Steps of a tokenizer file that never carry anything across ASCII white space.
 _WORDWISE_NORMALIZERS = (
@@ -30,7 +31,15 @@ _SPACE_DROPPING_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-_STEP_WORDS = 1 << 15
+_MARKS = ".,!?;:#$%&*"
+_IS_LETTER, _IS_CAPITAL, _IS_MARK = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (string.ascii_letters, string.ascii_uppercase, _MARKS)
+)
+
+_SLOT_BITS = 21
+_SLOT_BYTES = 16
+_SLOT_IDS = 8
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -41,42 +50,87 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
 
 
 def is_wordwise(tokenizer_json: str) -> bool:
-    """Whether a text's ids are certain to be those of its words, end to end."""
+    """Whether the tokenizer folds case and always cuts at white space and after letters."""
     definition = json.loads(tokenizer_json)
-    normalizer = definition["normalizer"] or {"normalizers": []}
-    splitter = definition["pre_tokenizer"] or {}
-    added = "".join(token["content"] for token in definition["added_tokens"])
+    normalizer, splitter = definition["normalizer"] or {}, definition["pre_tokenizer"] or {}
+    steps = normalizer.get("normalizers", [normalizer])
+    added = [token["content"] for token in definition["added_tokens"]]
     return (
-        all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
+        {"type": "Lowercase"} in steps
+        and all(step in _WORDWISE_NORMALIZERS for step in steps)
         and splitter.get("pretokenizers", [splitter])[0] == _SPACE_DROPPING_SPLIT
-        and set(added).isdisjoint(string.whitespace)
+        and set("".join(added)).isdisjoint(string.whitespace + _MARKS)
+        and not any(token[0].isalpha() for token in added)
     )
 
 
+def regrouped(ids: pa.ListArray, order: pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    """Put lists of ids into ``order``, repeats and all, and join those between two bounds."""
+    ordered = ids.take(order)
+    return arrays.lists_of(ordered.flatten(), arrays.list_bounds(ordered)[bounds])
+
+
 class WordCache:
-    """The ids of the first ``capacity`` distinct words that a Python worker meets.
+    """The ids of short words that a Python worker has met, in a table of fixed size.
 
-    Frequent words turn up early, so nothing is ever evicted. The ids do not depend on the cache.
+    A word has one slot, which holds its bytes, so the ids never depend on the cache's contents.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], capacity: int = 1 << 20):
-        self._encode, self._capacity = encode, capacity
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], id_type: np.dtype) -> None:
+        self._encode = encode
+        self._words = np.zeros((1 << _SLOT_BITS, _SLOT_BYTES // 8), np.uint64)
+        self._ids = np.zeros((1 << _SLOT_BITS, _SLOT_IDS), id_type)
+        self._counts = np.zeros(1 << _SLOT_BITS, np.uint8)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         split = pc.ascii_split_whitespace(texts)
-        coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        known, distinct = len(self._words), coded.dictionary
-        fresh = (
-            self._encode(distinct[start : start + _STEP_WORDS].to_pylist())
-            for start in range(known, len(distinct), _STEP_WORDS)
-        )
-        ids = pa.concat_arrays([self._ids, *fresh])
-        if known < self._capacity:
-            short = np.flatnonzero(pc.binary_length(distinct).to_numpy() <= 32)[: self._capacity]
-            self._words, self._ids = distinct.take(short), ids.take(short)
-        by_word = ids.take(coded.indices[known:])
-        bounds = arrays.list_bounds(by_word)[arrays.list_bounds(split)]
-        return arrays.lists_of(by_word.flatten(), bounds)
+        words = split.flatten().dictionary_encode()
+        parts, part_bounds = _plain_parts(words.dictionary)
+        by_word = regrouped(self._look_up(parts.dictionary), parts.indices, part_bounds)
+        return regrouped(by_word, words.indices, arrays.list_bounds(split))
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        contents, bounds = arrays.flat_bytes(words)
+        sizes = np.minimum(np.diff(bounds), _SLOT_BYTES)
+        padded = np.frombuffer(contents + bytes(_SLOT_BYTES), np.uint8)
+        keys = np.lib.stride_tricks.sliding_window_view(padded, _SLOT_BYTES)[bounds[:-1]]
+        keys *= np.tri(_SLOT_BYTES + 1, _SLOT_BYTES, -1, np.uint8)[sizes]
+        keys[:, -1] = sizes
+        keys = keys.view(np.uint64)
+        slots = (sequence_hashes(keys.T, keys.shape[1])[0] >> np.uint64(64 - _SLOT_BITS)).view(int)
+
+        known = (self._words.take(slots, axis=0) == keys).all(axis=1)
+        counts = self._counts[slots[known]]
+        ids = self._ids.take(slots[known], axis=0)[np.arange(_SLOT_IDS) < counts[:, None]]
+        cached = arrays.lists_of(ids.astype(np.int32), arrays.bounds_of(counts))
+        fresh = self._encode(words.filter(~known).to_pylist())
+        self._remember(slots[~known], keys[~known], sizes[~known], fresh)
+        places = np.where(known, np.cumsum(known), len(cached) + np.cumsum(~known)) - 1
+        return pa.concat_arrays([cached, fresh]).take(places)
+
+    def _remember(
+        self, slots: np.ndarray, keys: np.ndarray, sizes: np.ndarray, ids: pa.ListArray
+    ) -> None:
+        counts = np.diff(arrays.list_bounds(ids))
+        fitting = np.flatnonzero((sizes < _SLOT_BYTES) & (counts <= _SLOT_IDS))
+        slots, firsts = np.unique(slots[fitting], return_index=True)
+        chosen = fitting[firsts]
+        self._words[slots], self._counts[slots] = keys[chosen], counts[chosen]
+        cells = arrays.ranges(_SLOT_IDS * slots, counts[chosen])
+        self._ids.reshape(-1)[cells] = ids.take(chosen).flatten()
+
+
+def _plain_parts(words: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Make "Word," and "word." share a part; returns the parts and their bounds by word.
+
+    A capital is folded only before an ASCII byte, as a combining mark might compose differently.
+    """
+    contents, bounds = arrays.flat_bytes(words)
+    spelled, starts = np.frombuffer(contents + b"  ", np.uint8).copy(), bounds[:-1]
+    spelled[starts[_IS_CAPITAL[spelled[starts]] & (spelled[starts + 1] < 128)]] |= 0x20
+    cut = np.append(False, _IS_LETTER.take(spelled[:-1]) & _IS_MARK.take(spelled[1:]))
+    cut[bounds] = True
+    cuts = np.flatnonzero(cut)
+    parts = arrays.binaries_of(spelled, cuts).view(pa.string())
+    return parts.dictionary_encode(), np.searchsorted(cuts, bounds)
