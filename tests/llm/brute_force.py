@@ -80,7 +80,8 @@ def near_duplicate_classes(texts):
         for shingle in bag:
             holders[shingle].append(doc_id)
     groups = {doc_id: {doc_id} for doc_id in texts}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    sharing = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in sharing for pair in combinations(ids, 2)}:
         sizes = sorted((len(own[a]), len(own[b])))
         possible = groups[a] is not groups[b] and 2 * sizes[0] >= sizes[1]
         if possible and weighted_jaccard(bags[a], bags[b]) >= 0.8:
