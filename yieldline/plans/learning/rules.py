@@ -1,8 +1,8 @@
 """Learn a short list of readable rules that say where yield is lost, by sequential covering.
 
 Each step scores every candidate, keeps the best one, and sets its tests aside. So a later rule
-explains other failures, and is not an echo of an earlier one. All tests are counted once. After
-that only the tests of each new rule are, to take them off the counts.
+explains other failures, and is not an echo of an earlier one. The tests are read once, into cells
+by all attributes and week. After that only the cells that rules cover are counted, to take them off.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from yieldline.functions.dates import week_of_test
 from yieldline.functions.measures import retally, tally
 from yieldline.model import Model
+from yieldline.operators.checks import any_of
 from yieldline.schema import LINES, LOTS, PRODUCTS, STATIONS
 from yieldline.sources.scratch import materialize
 
@@ -54,38 +55,33 @@ def root_cause_rules(model: Model, max_rules: int = 5, min_score: float = 12) ->
     among thousands of candidates. ``lift`` and ``excess_failures`` compare a rule with the tests
     that no rule covers.
     """
-    remaining = model.tests.select("*", week_of_test())
-    tests, failures = tally(remaining).select(*_COUNTS).first()
-    weeks = _segment_weeks(remaining)
+    cells = tally(model.tests, *_ATTRIBUTES, week_of_test())
+    cells = materialize(cells.select(*_ATTRIBUTES, "week_start", *_COUNTS))
+    tests, failures = retally(cells.groupBy(), _COUNTS).fillna(0).first()
+    weeks = all_weeks = materialize(_segment_weeks(cells))
     rules: list[Row] = []
     while len(rules) < max_rules and 0 < failures < tests:
-        weeks = materialize(weeks)
         scored = _score(_candidates(weeks, failures / tests), failures / tests)
         strong = scored.filter(F.col("score") >= min_score)
         rule = strong.orderBy(F.desc("score"), *_ATTRIBUTES, "start_date", "end_date").first()
         if rule is None:
             break
         rules.append(rule)
-        weeks = _subtract(weeks, _segment_weeks(remaining.filter(_covers(rule))))
-        remaining = remaining.filter(~_covers(rule))
+        weeks = _subtract(all_weeks, _segment_weeks(cells.filter(any_of(map(_covers, rules)))))
         tests, failures = tests - rule.tested_units, failures - rule.failed_units
     return _explain(model, rules, base_rate=failures / max(tests, 1))
 
 
-def _segment_weeks(tests: DataFrame) -> DataFrame:
+def _segment_weeks(cells: DataFrame) -> DataFrame:
     """Weekly counts of every segment that a rule can name; attributes it leaves open are null."""
-    subsets = [[*s, "week_start"] for size in (1, 2) for s in combinations(_PAIRED, size)]
-    cells = tally(tests, *_PAIRED, "week_start")
-    weeks = retally(cells.groupingSets(subsets, *_PAIRED, "week_start"), _COUNTS)
-    for name in _SINGLE:
-        counted = tally(tests, name, "week_start").select(name, "week_start", *_COUNTS)
-        weeks = weeks.unionByName(counted, allowMissingColumns=True)
-    return weeks
+    segments = [*combinations(_ATTRIBUTES, 1), *combinations(_PAIRED, 2)]
+    subsets = [[*segment, "week_start"] for segment in segments]
+    return retally(cells.groupingSets(subsets, *_ATTRIBUTES, "week_start"), _COUNTS)
 
 
 def _subtract(weeks: DataFrame, covered: DataFrame) -> DataFrame:
     both = weeks.unionByName(covered.withColumns({name: -F.col(name) for name in _COUNTS}))
-    left = retally(both.groupBy(*_ATTRIBUTES, "week_start"), _COUNTS)
+    left = retally(both.repartition(*_ATTRIBUTES).groupBy(*_ATTRIBUTES, "week_start"), _COUNTS)
     return left.filter(F.col("tested_units") > 0)
 
 

@@ -95,18 +95,18 @@ def measurement_drift(model: Model, smoothing: float = 0.2) -> DataFrame:
     weight of the newest day.
     """
     days = _mean_positions(model, "station_id", date_of_test())
-    days_so_far = Window.partitionBy("station_id").orderBy("test_date")
-    smoothed = F.aggregate(
-        F.collect_list("mean_position").over(days_so_far),
-        F.lit(None).cast("double"),
-        lambda level, day: F.coalesce(smoothing * day + (1 - smoothing) * level, day),
-    )
-    return model.describe(days, STATIONS).select(
-        "station_code",
-        "test_date",
-        "measured_units",
-        "mean_position",
-        smoothed.alias("smoothed_position"),
+    history = F.sort_array(F.collect_list(F.struct("test_date", "measured_units", "mean_position")))
+
+    def smooth(levels: Column, day: Column) -> Column:
+        level = smoothing * day + (1 - smoothing) * F.try_element_at(levels, F.lit(-1))
+        return F.array_append(levels, F.coalesce(level, day))
+
+    smoothed = F.aggregate("day.mean_position", F.array().cast("array<double>"), smooth)
+    stations = days.groupBy("station_id").agg(history.alias("day"))
+    return (
+        model.describe(stations.withColumn("smoothed_position", smoothed), STATIONS)
+        .select("station_code", F.inline(F.arrays_zip("day", "smoothed_position")))
+        .select("station_code", "day.*", "smoothed_position")
     )
 
 

@@ -12,7 +12,7 @@ from yieldline.functions.dates import clock_seconds, month_label, utc_date
 from yieldline.functions.exact import as_written, percent, quotient
 from yieldline.functions.measures import ALL
 from yieldline.model import Model
-from yieldline.operators.ordering import CHUNK_ROWS, with_running
+from yieldline.operators.ordering import CHUNK_ROWS, with_position
 from yieldline.operators.quantiles import quantile, ranks_near
 from yieldline.plans.loading.cleaning import verdicts
 from yieldline.plans.loading.parsing import select_parsed
@@ -80,8 +80,8 @@ def export_arrival_lag(raw: DataFrame, model: Model, late_seconds: int = 86_400)
 def row_number_gaps(raw: DataFrame) -> DataFrame:
     """The ranges of tester row numbers, between the lowest and the highest, that never arrived.
 
-    Each chunk of numbers is first reduced to the ends of its unbroken stretches. A gap then lies
-    between the start of a stretch and the last end before it.
+    Each chunk of numbers is first reduced to the ends of its unbroken stretches. Numbered across
+    range partitions, each stretch's end pairs up with the next one's start, however sparse.
     """
     number = F.col("source_row_number")
     chunk = quotient(number, CHUNK_ROWS)
@@ -95,11 +95,15 @@ def row_number_gaps(raw: DataFrame) -> DataFrame:
         .withColumn("roles", F.array(F.when(opens, False), F.when(closes, True)))
         .select(number, F.explode(F.array_compact("roles")).alias("closes"))
     )
-    last_end = {"last_end": F.when(F.col("closes"), number)}
     return (
-        with_running(materialize(ends), [], [number, "closes"], chunk, last_end, F.max)
-        .filter(~F.col("closes") & (F.try_add("last_end", F.lit(1)) < number))
-        .select((F.col("last_end") + 1).alias("first_missing"), (number - 1).alias("last_missing"))
+        with_position(materialize(ends), [], ends.columns, "place")
+        .groupBy(quotient(F.col("place"), 2))
+        .agg(
+            F.try_add(F.min(number), F.lit(1)).alias("first_missing"),
+            F.try_subtract(F.max(number), F.lit(1)).alias("last_missing"),
+        )
+        .filter(F.col("first_missing") <= F.col("last_missing"))
+        .select("first_missing", "last_missing")
     )
 
 
