@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldline.model import Model
-from yieldline.plans.process import bursts, clipping, control, cycle_times
+from yieldline.plans.process import bursts, clipping, control, cycle_times, utilization
 
 
 def cycle_target_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,11 @@ def clipped_cycle_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return clipping.clipped_cycle_limits(Model.open(spark, data_dir))
 
 
+def station_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busy, idle and overlapping time per station and day, to show spare capacity."""
+    return utilization.station_utilization(Model.open(spark, data_dir))
+
+
 def yield_control_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which a station's defect rate left its three-sigma limits."""
     return control.yield_control_chart(Model.open(spark, data_dir))
