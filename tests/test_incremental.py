@@ -1,16 +1,18 @@
 """Merges, upserts and replays: what they change, and that running them again changes nothing."""
 
-from datetime import date
+import shutil
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_floor
 from tests.compare import assert_same_rows, records, values
-from tests.floor import day
+from tests.floor import LANDED, day
 from yieldline import CheckFailed, Model, Warehouse, schema
 from yieldline.plans.loading import jobs
-from yieldline.plans.loading.incremental import DAILY_SUMMARY
+from yieldline.plans.loading.incremental import latest_model
+from yieldline.plans.loading.summary import DAILY_SUMMARY
 from yieldline.plans.reports.yields import yield_daily
 from yieldline.streaming.ingest import load_exports
 
@@ -132,3 +134,75 @@ def test_a_replay_ends_like_a_fresh_cleaning(spark, floor, target):
     assert reasons(spark, target) == sorted(values(jobs.quarantine_results(spark, folder)))
     tests = Warehouse(spark, target).read(schema.TESTS)
     assert_same_rows(records(tests), records(jobs.clean_results(spark, folder)))
+
+
+def assert_summary_is_current(spark, folder, target):
+    stored = Warehouse(spark, target)
+    summary = stored.read(DAILY_SUMMARY).drop("added_units", "cycle_seconds")
+    recomputed = yield_daily(latest_model(Warehouse(spark, folder), stored))
+    assert_same_rows(records(summary), records(recomputed))
+
+
+def test_a_copied_export_is_not_merged_again(spark, tmp_path, floor, target):
+    def files():
+        stored = Warehouse(spark, target)
+        return [sorted(stored.read(table).inputFiles()) for table in (schema.TESTS, schema.REJECTS)]
+
+    floor.raw()
+    floor.raw(shift_name=None)
+    jobs.merge_new_results(spark, floor.save(), target)
+    before = files()
+    floor.rows[schema.RAW_RESULTS].reverse()
+    jobs.merge_new_results(spark, str(shutil.copytree(floor.save(), tmp_path / "copy")), target)
+    assert files() == before
+
+
+def test_the_summary_follows_a_replay_a_moved_line_and_a_fresh_cleaning(spark, floor, target):
+    floor.raw(lot_code="LATE", source_row_number="1", outcome_text="NG", failure_code="A")
+    floor.raw(source_row_number="1", tested_at_text=str(day(40)))
+    floor.raw()
+    jobs.replay_quarantine(spark, floor.save(), target)
+    jobs.refresh_yield_daily(spark, floor.save(), target)
+
+    floor.add(schema.STAGED_LOTS, ("LATE", "L1", "P1", NEW_YEAR))
+    assert values(jobs.replay_quarantine(spark, floor.save(), target), "raw_id") == [1]
+    summary = Warehouse(spark, target).read(DAILY_SUMMARY)
+    assert values(summary, "tested_units", "first_pass_yield_pct") == [(2, "50.00")]
+
+    floor.file(schema.MASTER_LINES, "plants.csv", "header", "SOU,South Works,India,Asia/Kolkata")
+    floor.file(schema.MASTER_LINES, "lines.csv", "header", "L1,SOU,East")
+    for job in (jobs.upsert_master_data, jobs.clean_results):
+        job(spark, floor.save(), target)
+        assert_summary_is_current(spark, floor.save(), target)
+
+
+def test_a_withdrawal_ends_like_a_load_without_its_rows(spark, floor, target):
+    faulty = {"loaded_at": LANDED + timedelta(days=1)}
+    floor.raw(serial_number="A", tested_at_text=str(day(40)), **faulty)
+    floor.raw(serial_number="A", source_row_number="7")
+    floor.raw(source_row_number="7")
+    floor.raw(source_row_number="8", **faulty)
+    floor.raw(source_row_number="8", loaded_at=LANDED + timedelta(days=2))
+    floor.raw(source_row_number="8")
+    floor.raw(serial_number="B", shift_name=None, **faulty)
+    floor.raw(serial_number="B", lot_code="LOT9")
+    floor.raw(serial_number="B")
+    dates = {"first": "2026-01-07", "last": "2026-01-07"}
+    moved = jobs.withdraw_delivery(spark, floor.save(), target, **dates)
+    assert sorted(values(moved, "raw_id", "place_before", "place_after")) == [
+        (1, "fact", "withdrawn"),
+        (2, "quarantine", "fact"),
+        (3, "fact", "quarantine"),
+        (4, "fact", "withdrawn"),
+        (5, "quarantine", "fact"),
+        (7, "quarantine", "withdrawn"),
+    ]
+    assert values(jobs.withdraw_delivery(spark, floor.save(), target, **dates)) == []
+
+    stored, raw = Warehouse(spark, target), floor.rows[schema.RAW_RESULTS]
+    assert sorted(values(stored.read(schema.WITHDRAWN), "raw_id")) == [1, 4, 7]
+    raw[:] = [row for row in raw if row["loaded_at"] != faulty["loaded_at"]]
+    folder = floor.save()
+    assert reasons(spark, target) == sorted(values(jobs.quarantine_results(spark, folder)))
+    assert_same_rows(records(stored.read(schema.TESTS)), records(jobs.clean_results(spark, folder)))
+    assert_summary_is_current(spark, folder, target)

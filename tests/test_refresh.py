@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, records, values
 from tests.floor import EXPORT_HEADER, day, export_line, write_delivery
 from yieldline import CheckFailed, Model, Warehouse, schema
 from yieldline.plans.loading import jobs, lots, master_data
-from yieldline.plans.loading.refresh import load_results, refresh_model
+from yieldline.plans.loading.refresh import Delivery, load_results, refresh_model
 
 
 def test_a_flat_folder_of_files_is_loaded_and_reloaded(spark, tmp_path, target):
@@ -91,24 +91,23 @@ def test_the_clustered_table_is_exact_pruned_and_replaced(spark, floor, target):
         assert sum(values(totals, "tested_units")) == 30
 
     table = spark.table("clustered")
-    assert_same_rows(records(table.drop("test_month")), records(Model.open(spark, folder).tests))
+    assert_same_rows(records(table.drop("month")), records(Model.open(spark, folder).tests))
     facts = dict(values(spark.sql("DESCRIBE EXTENDED clustered"), "col_name", "data_type"))
     assert facts["Statistics"].endswith("30 rows")
 
     # Made-up damage to January's files, which a read of February must not notice.
-    january = list(Path(target).rglob("test_month=2026-01/*.parquet"))
+    january = list(Path(target).rglob("month=2026-01/*.parquet"))
     for path in january:
         path.write_bytes(b"damaged")
-    assert january and table.filter(F.col("test_month") == "2026-02").count() == 10
+    assert january and table.filter(F.col("month") == "2026-02").count() == 10
 
 
 def test_a_lot_plan_reads_alike_as_a_file_and_as_a_folder(spark, tmp_path):
     lines = ["", 'LOT0,"L1', *(f"LOT{number},L1,P1,2026-01-01" for number in range(1, 101))]
     (tmp_path / "plan").mkdir()
     (tmp_path / "plan" / "part.csv").write_text("\n".join(lines))
-    as_file, as_folder = (
-        records(lots.read_lot_plan(spark, str(tmp_path / path))) for path in ("plan/part.csv", "plan")
-    )
+    as_file = records(lots.read_lot_plan(spark, str(tmp_path / "plan" / "part.csv")))
+    as_folder = records(lots.read_lot_plan(spark, str(tmp_path / "plan")))
     assert len(as_file) == 101
     assert_same_rows(as_folder, as_file)
 
@@ -127,9 +126,15 @@ def test_an_export_is_loaded_whatever_the_case_of_its_name(spark, tmp_path, targ
     assert values(refresh_model(spark, folder, target), "raw_rows", "clean_rows") == [(6, 4)]
 
 
-@pytest.mark.parametrize(
-    "name", ["export.txt", "_late.csv", "exports/.late.csv", "PLANTS.CSV", "master/shifts.csv"]
-)
+def test_an_unknown_master_file_is_reported(spark, caplog, tmp_path):
+    master = Path(write_delivery(tmp_path / "delivery"), "master")
+    master.mkdir()
+    (master / "shifts.csv").touch()
+    Delivery.find(spark, str(master.parent))
+    assert "would not be loaded: master/shifts.csv" in caplog.text
+
+
+@pytest.mark.parametrize("name", ["export.txt", "_late.csv", "exports/.late.csv", "PLANTS.CSV"])
 def test_a_file_that_would_be_skipped_stops_the_load(spark, tmp_path, target, name):
     stray = Path(write_delivery(tmp_path / "delivery"), name)
     stray.parent.mkdir(exist_ok=True)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tests.compare import values
 from yieldline import Warehouse
 from yieldline.schema import EXPORT_LINES, Table
+from yieldline.sources import warehouse as storage
 from yieldline.sources.csv_files import read_records, restore_files, scan_lines, without_headers
+from yieldline.sources.files import Files
 from yieldline.sources.scratch import materialize, scratch_scope, shared_folder
 
 NUMBERS = Table("numbers", {"id": "bigint"})
@@ -138,3 +140,19 @@ def test_a_blank_first_line_is_the_header(spark, configure, tmp_path, split_byte
     assert sorted(numbered) == [(1, "one"), (2, "two"), (3, "three")]
     unordered = without_headers(scan_lines(spark.read, str(tmp_path)))
     assert sorted(values(unordered, "line")) == ["one", "three", "two"]
+
+
+def test_many_appends_leave_few_folders_and_no_releases_to_list(spark, monkeypatch, target):
+    monkeypatch.setattr(storage, "MAX_FOLDERS", 2)
+    warehouse = Warehouse(spark, target)
+    for number in range(5):
+        warehouse.append({NUMBERS: spark.range(number, number + 1)})
+        warehouse.publish()
+    assert len({Path(path).parent for path in warehouse.read(NUMBERS).inputFiles()}) <= 2
+
+    hint = f"{target}/_releases/hint"
+    Files(spark, target).write_text(hint, "", overwrite=True)
+    assert stored(spark, target, NUMBERS) == list(range(5))
+    Files(spark, target).write_text(hint, "3", overwrite=True)
+    monkeypatch.delattr(Files, "last_name")
+    assert stored(spark, target, NUMBERS) == list(range(5))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldline.functions.dates import with_date_columns
+from yieldline.functions.periods import DAY_COLUMNS, Days
 from yieldline.schema import FAILURE_MODES, LINES, LOTS, PLANTS, PRODUCTS, STATIONS, TESTS, Table
 from yieldline.sources.warehouse import Warehouse
 
@@ -17,11 +18,13 @@ _JOIN_PATHS = ((LINES,), (LINES, PLANTS), (PRODUCTS,), (STATIONS,), (FAILURE_MOD
 class Model:
     """The model's tables as DataFrames, each fetched from ``read`` when it is first used.
 
+    ``read`` is also told which months are needed, and may leave out the files of the others.
+
     No join to a dimension carries a broadcast hint. Spark knows each table's size, broadcasts it
     while it is small, and otherwise shuffles and splits hot keys.
     """
 
-    def __init__(self, read: Callable[[Table], DataFrame]) -> None:
+    def __init__(self, read: Callable[[Table, Days], DataFrame]) -> None:
         self._read = read
         self._frames: dict[Table, DataFrame] = {}
 
@@ -32,7 +35,7 @@ class Model:
 
     def __getitem__(self, table: Table) -> DataFrame:
         if table not in self._frames:
-            self._frames[table] = self._read(table)
+            self._frames[table] = self._read(table, Days())
         return self._frames[table]
 
     @property
@@ -88,7 +91,7 @@ class Model:
         paths = {column: _join_path(column) for column in by}
         own = dict.fromkeys(path[0].key[0] if path else column for column, path in paths.items())
         groups = with_date_columns(tests, own).groupBy(*own)
-        rows = self.describe(
+        rows = self.without_lot_plans().describe(
             groups.agg(*(total.alias(name) for name, total in sums.items())),
             *dict.fromkeys(dimension for path in paths.values() for dimension in path),
         )
@@ -98,21 +101,36 @@ class Model:
 
     def replacing(self, frames: Mapping[Table, DataFrame]) -> Model:
         """The same model with other contents for some tables."""
-        return Model(lambda table: frames[table] if table in frames else self[table])
+        return Model(lambda table, on: frames[table] if table in frames else self._on(table, on))
+
+    def without_lot_plans(self) -> Model:
+        """The same model without the lots' planned line and product, which clash with a test's."""
+        planned = {LOTS: (*LINES.key, *PRODUCTS.key)}
+        return Model(lambda table, days: self._on(table, days).drop(*planned.get(table, ())))
 
     def sliced(self, selections: Mapping[str, Collection]) -> Model:
         """Keep the tests that match every selection, as a dashboard's slicers do.
 
         A selection names a column of the tests, the calendar or any dimension, and the values to
         keep. An empty one keeps everything. Every report takes a sliced model in place of this one.
+        Selections of dates open only the files of their months.
         """
-        tests = self.tests
-        for column, values in selections.items():
-            if values:
-                chosen = F.col(column).isin([values] if isinstance(values, str) else list(values))
-                tests = with_date_columns(tests, [column])
-                tests = self._leading_to(tests, _join_path(column), chosen)
-        return self.replacing({TESTS: tests.select(*TESTS.columns)})
+        selections = {c: [v] if isinstance(v, str) else list(v) for c, v in selections.items() if v}
+
+        def read(table: Table, days: Days) -> DataFrame:
+            if table is not TESTS:
+                return self[table]
+            for column in filter(DAY_COLUMNS.get, selections):
+                days = days.narrowed(column, selections[column])
+            tests = with_date_columns(self._on(TESTS, days).filter(days.time_range()), selections)
+            for column, values in selections.items():
+                tests = self._leading_to(tests, _join_path(column), F.col(column).isin(values))
+            return tests.select(*TESTS.columns)
+
+        return Model(read)
+
+    def _on(self, table: Table, days: Days) -> DataFrame:
+        return self._read(table, days) if days.slicers else self[table]
 
     def _leading_to(self, rows: DataFrame, path: tuple[Table, ...], chosen: Column) -> DataFrame:
         """Semi joins keep Spark's size estimates small, where inner joins would multiply them."""

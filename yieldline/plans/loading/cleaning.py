@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from yieldline.functions.text import blank_to_null
 from yieldline.model import Model
 from yieldline.operators.checks import CheckFailed, any_of, key_values, repeated_keys, stack
-from yieldline.operators.dedup import flag_repeats, keep_first
+from yieldline.operators.dedup import keep_first
 from yieldline.plans.loading.parsing import parse_results
 from yieldline.schema import FAILURE_MODES, LINES, LOTS, MAX_LENGTHS, PRODUCTS, STATIONS, TESTS
 from yieldline.sources.scratch import materialize
@@ -96,17 +96,32 @@ def accepted_tests(raw: DataFrame, model: Model) -> DataFrame:
 def judge(screened: DataFrame, history: History = History()) -> DataFrame:
     """Add ``rejection_reason`` to screened rows: all that apply, or empty for a kept row.
 
-    The rows are read three times, a few columns each, so pass them materialised.
+    The rows are read twice, so pass them materialised. Each serial's first row is found once and
+    stored as two numbers, and the winners of the row numbers are found among those. Both are joined
+    back by ``raw_id``, so the copies of a hot key never meet.
     """
-    has_serial = F.isnotnull("serial_number")
-    rows = flag_repeats(
-        screened, "serial_number", "raw_id", DUPLICATE_SERIAL, has_serial, history.serials
+    sound_number = F.when(F.col("faults") == "", F.col("source_row_number"))
+    firsts = (
+        screened.filter(F.isnotnull("serial_number"))
+        .groupBy("serial_number")
+        .agg(F.min("raw_id").alias("raw_id"), F.min_by(sound_number, "raw_id").alias("claim"))
     )
-    eligible = (F.col("faults") == "") & ~F.col(DUPLICATE_SERIAL)
-    rows = flag_repeats(
-        rows, "source_row_number", "raw_id", DUPLICATE_ROW_NUMBER, eligible, history.row_numbers
-    )
-    return rows.select(*screened.columns, verdict().alias("rejection_reason"))
+    if history.serials is not None:
+        firsts = firsts.join(history.serials, "serial_number", "left_anti")
+    firsts = materialize(firsts.select("raw_id", "claim"))
+    winners = firsts.dropna().groupBy("claim").agg(F.min("raw_id").alias("raw_id"))
+    if history.row_numbers is not None:
+        winners = winners.join(history.row_numbers.toDF("claim"), "claim", "left_anti")
+
+    rows = screened
+    for flag, ids in {"_first": firsts, "_won": winners}.items():
+        marked = ids.select("raw_id", F.lit(True).alias(flag))
+        rows = rows.join(marked, "raw_id", "left")
+    repeats = {
+        DUPLICATE_SERIAL: F.isnotnull("serial_number") & F.isnull("_first"),
+        DUPLICATE_ROW_NUMBER: (F.col("faults") == "") & F.isnotnull("_first") & F.isnull("_won"),
+    }
+    return rows.withColumns(repeats).select(*screened.columns, verdict().alias("rejection_reason"))
 
 
 def verdict() -> Column:
@@ -121,11 +136,11 @@ def verdicts(raw: DataFrame, model: Model, *carried: str) -> DataFrame:
     return judge(materialize(screen(raw, model, *carried).select(*needed)))
 
 
-def as_rejects(judged: DataFrame) -> DataFrame:
+def as_rejects(judged: DataFrame, export_id: str | None = None) -> DataFrame:
     """The reject table's rows among judged rows."""
-    return judged.filter(F.col("rejection_reason") != "").select(
-        "raw_id", "serial_number", "rejection_reason", F.current_timestamp().alias("rejected_at")
-    )
+    audit = F.current_timestamp().alias("rejected_at"), F.lit(export_id).alias("export_id")
+    refused = judged.filter(F.col("rejection_reason") != "")
+    return refused.select("raw_id", "serial_number", "rejection_reason", *audit)
 
 
 def as_tests(screened: DataFrame) -> DataFrame:
@@ -133,9 +148,9 @@ def as_tests(screened: DataFrame) -> DataFrame:
     return screened.select(F.col("raw_id").alias("test_result_id"), *_measured_columns())
 
 
-def unrejected_tests(screened: DataFrame, rejects: DataFrame) -> DataFrame:
-    """The fact rows as everything that was not rejected, so that no row can fall in between."""
-    return as_tests(screened.join(rejects, "raw_id", "left_anti"))
+def kept_tests(judged: DataFrame) -> DataFrame:
+    """The fact rows among judged rows: all that ``as_rejects`` leaves."""
+    return as_tests(judged.filter(F.col("rejection_reason") == ""))
 
 
 def dimension_codes(model: Model) -> DataFrame:

@@ -1,44 +1,42 @@
-"""Lay the fact table out so that the usual filters read little of it."""
+"""Show the stored fact table, with its months and sort order, to SQL users and Spark's planner."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldline.functions.dates import month_label
 from yieldline.functions.measures import failed
+from yieldline.schema import TESTS
+from yieldline.sources.warehouse import Warehouse
 
-# Columns with few values come first, so that each of them is constant over long stretches and
-# Parquet's minimum and maximum statistics can skip the rest.
-FILTER_COLUMNS = ("outcome", "line_id", "station_id", "tested_at")
 
+def register_fact(warehouse: Warehouse, table_name: str) -> DataFrame:
+    """Enter freshly replaced tests in the catalog, partitioned by ``month`` and with statistics.
 
-def write_clustered(tests: DataFrame, path: str, table_name: str) -> DataFrame:
-    """Store the tests as a catalog table divided by ``test_month``, with statistics.
-
-    Files are cut from the whole sort order, not by month, so a busy month or station is written by
-    many tasks. An earlier table of that name is replaced. Returns the stored table.
+    The entry points at the files that reports read; nothing is copied. It replaces an earlier one,
+    but never a table whose files the catalog owns.
     """
-    spark = tests.sparkSession
-    layout = ("test_month", *FILTER_COLUMNS, "test_result_id")
-    (
-        tests.withColumn("test_month", month_label("tested_at"))
-        .repartitionByRange(*layout)
-        .sortWithinPartitions(*layout)
-        .write.options(path=path, partitionOverwriteMode="static")
-        .saveAsTable(table_name, format="parquet", mode="overwrite", partitionBy="test_month")
-    )
-    columns = ", ".join(FILTER_COLUMNS)
+    spark, location = warehouse.spark, warehouse.location(TESTS.name)
+    catalog, named = spark.catalog, {"name": table_name}
+    if catalog.tableExists(table_name) and catalog.getTable(table_name).tableType != "EXTERNAL":
+        raise ValueError(f"{table_name} exists and is not an external table")
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", named)
     spark.sql(
-        f"ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS FOR COLUMNS {columns}",
-        args={"name": table_name},
+        f"CREATE TABLE IDENTIFIER(:name) ({TESTS.ddl}, month string) USING parquet "
+        f"PARTITIONED BY (month) LOCATION '{quoted}'",
+        named,
     )
+    if warehouse.statistics(TESTS)["rows"]:
+        catalog.recoverPartitions(table_name)
+    columns = ", ".join(TESTS.sorted_by)
+    spark.sql(f"ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS FOR COLUMNS {columns}", named)
     return spark.table(table_name)
 
 
-def monthly_totals(clustered: DataFrame) -> DataFrame:
-    """Control totals of a clustered table per month and line."""
-    return clustered.groupBy("test_month", "line_id").agg(
+def monthly_totals(fact: DataFrame) -> DataFrame:
+    """Control totals of a registered fact table per month and line."""
+    return fact.groupBy(F.col("month").alias("test_month"), "line_id").agg(
         F.count("*").alias("tested_units"),
         F.count_if(failed()).alias("failed_units"),
         F.sum("cycle_time_seconds").cast("decimal(20,2)").alias("total_cycle_seconds"),

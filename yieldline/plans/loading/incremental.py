@@ -1,131 +1,100 @@
-"""Loads that add to stored tables instead of rebuilding them."""
+"""Loads that add to stored tables, or correct them, instead of rebuilding them."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+import hashlib
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldline.functions.measures import COUNTS, retally
+from yieldline.functions.dates import utc_date
+from yieldline.functions.exact import whole
 from yieldline.model import Model
 from yieldline.operators.checks import CheckFailed
-from yieldline.operators.dedup import flag_repeats, known_keys
+from yieldline.operators.dedup import flag_repeats
+from yieldline.plans.loading import used_keys
 from yieldline.plans.loading.cleaning import (
     DUPLICATE_ROW_NUMBER,
     DUPLICATE_SERIAL,
     UNKNOWN_LOT,
-    accepted_tests,
+    History,
     as_rejects,
     as_tests,
     has_reason,
     judge,
+    kept_tests,
     reasons,
+    require_unique_codes,
     screen,
-    unrejected_tests,
     verdict,
 )
-from yieldline.plans.reports.yields import DAILY_INPUTS, DAILY_KEY, daily_counts, with_daily_ratios
-from yieldline.schema import REJECTS, SECONDS, TESTS, Table
+from yieldline.plans.loading.parsing import parsed
+from yieldline.plans.loading.summary import correct_summary
+from yieldline.schema import EXPORT_FIELDS, REJECTS, TESTS, WITHDRAWN, Table
 from yieldline.sources.scratch import materialize, scratch_scope
 from yieldline.sources.warehouse import Warehouse
 
-# The exact sum of cycle times is stored beside the rounded mean, so that adding tests to a day
-# gives the same figures as computing the day afresh.
-DAILY_SUMMARY = Table(
-    "yield_daily",
-    {
-        "test_date": "date",
-        "plant_code": "string",
-        "line_code": "string",
-        "product_code": "string",
-        "tested_units": "bigint",
-        "passed_units": "bigint",
-        "failed_units": "bigint",
-        "first_pass_yield_pct": "decimal(5,2)",
-        "avg_cycle_seconds": SECONDS,
-        "added_units": "bigint",
-        "cycle_seconds": "decimal(20,2)",
-    },
-    key=DAILY_KEY,
-    month_of="test_date",
-)
+_MERGED = "merged "
 
-# The keys of tests that were added to the summary without being merged into the fact table.
-SUMMARY_ONLY = replace(TESTS.narrowed(*TESTS.unique), name="tests_only_in_summary")
 
-_MERGED = "merged "
-_ALREADY_STORED = {
-    "already_stored_serial": "serial_number",
-    "already_stored_row_number": "source_row_number",
-}
+def start_from_copy(warehouse: Warehouse, source: Warehouse, *tables: Table) -> None:
+    """Copy those of the source's ``tables`` that the warehouse lacks, and publish them."""
+    if missing := [table for table in tables if not warehouse.has(table)]:
+        warehouse.replace({table: source.read(table) for table in missing})
+        warehouse.publish()
+
+
+def latest_model(source: Warehouse, target: Warehouse) -> Model:
+    """The source's model, with the tables that earlier runs have written to the target."""
+    return Model(lambda table, days: (target if target.has(table) else source).read(table, days))
 
 
-def merge_export(warehouse: Warehouse, raw: DataFrame, model: Model, export_id: str) -> None:
+def content_id(raw: DataFrame) -> str:
+    """A name for an export that depends on its numbered records, not on its files or load time."""
+    record = F.to_json(F.struct("raw_id", *EXPORT_FIELDS, "raw_line"))
+    totals = raw.agg(F.count("*"), F.sum(whole(F.xxhash64(record))), F.sum(whole(F.hash(record))))
+    return hashlib.sha256(repr(tuple(totals.first())).encode()).hexdigest()[:24]
+
+
+def merge_export(
+    warehouse: Warehouse, raw: DataFrame, model: Model, export_id: str | None = None
+) -> None:
     """Add an export's new units to the warehouse's tests and quarantine its other rows.
 
-    Stored tests are neither changed nor rewritten. A stored daily summary is brought up to date
-    too. An ``export_id`` that was merged before is skipped.
+    Stored tests never change, and only the first merge reads their keys. A stored daily summary is
+    brought up to date too. An export that was merged before is skipped. It is known by its content,
+    unless the caller has an ``export_id`` for it.
     """
+    export_id = export_id or content_id(raw)
     if _MERGED + export_id in warehouse.marks(TESTS):
         return
-    stored = warehouse.read_or_empty(TESTS)
+    require_unique_codes(model)
     with scratch_scope(warehouse.spark):
         screened = materialize(screen(raw, model))
-        rejects = materialize(as_rejects(_judge_against(screened, stored)))
-        inserted = unrejected_tests(screened, rejects).withColumn(
-            "test_result_id", F.col("test_result_id") + _id_shift(screened, stored)
-        )
-        warehouse.append({TESTS: inserted, REJECTS: rejects})
-        if warehouse.has(DAILY_SUMMARY):
-            add_to_summary(warehouse, inserted, model)
+        stored = used_keys.look_up(warehouse, screened, kept_only=True)
+        judged = materialize(_judge_against(screened, stored))
+        new_id = F.col("test_result_id") + _id_shift(screened, warehouse)
+        inserted = kept_tests(judged).withColumn("test_result_id", new_id)
+        append_results(warehouse, inserted, as_rejects(judged, export_id), model)
     warehouse.marks(TESTS)[_MERGED + export_id] = 1
 
 
+def append_results(
+    warehouse: Warehouse, tests: DataFrame, rejects: DataFrame, model: Model
+) -> None:
+    """Append judged rows to their tables, to the used keys and to the summary."""
+    keys = used_keys.keys_of(tests, rejects)
+    warehouse.append({TESTS: tests, REJECTS: rejects, used_keys.USED_KEYS: keys})
+    correct_summary(warehouse, model, tests)
+
+
 def require_own_raw_ids(warehouse: Warehouse) -> None:
     """Refuse tables that hold a merged export, whose ids belong to another raw layer."""
     if any(mark.startswith(_MERGED) for mark in warehouse.marks(TESTS)):
         raise CheckFailed(f"{warehouse.root} holds merged exports; merge further ones as well")
 
 
-def build_summary(warehouse: Warehouse, model: Model) -> None:
-    """Store the daily yield summary of all the model's tests."""
-    counts = daily_counts(model).withColumn("added_units", F.lit(0))
-    warehouse.replace({DAILY_SUMMARY: with_daily_ratios(counts)})
-    if warehouse.has(SUMMARY_ONLY):
-        warehouse.replace({SUMMARY_ONLY: model.tests.limit(0)})
-
-
-def add_export_to_summary(warehouse: Warehouse, raw: DataFrame, model: Model) -> None:
-    """Add the tests that a merge of ``raw`` would insert to the summary, but not to the facts.
-
-    Their keys are kept, so no unit is counted again when it is resent or merged later.
-    """
-    with scratch_scope(warehouse.spark):
-        accepted = accepted_tests(raw, model).select(*SUMMARY_ONLY.columns, *DAILY_INPUTS)
-        new = materialize(_not_among(materialize(accepted), model.tests))
-        counted = add_to_summary(warehouse, new, model)
-        warehouse.append({SUMMARY_ONLY: counted})
-
-
-def add_to_summary(warehouse: Warehouse, tests: DataFrame, model: Model) -> DataFrame:
-    """Add new tests to the stored summary; returns those that it did not hold already.
-
-    Only the groups that gain tests are computed, from their stored counts and not from old tests.
-    """
-    if warehouse.has(SUMMARY_ONLY):
-        tests = _not_among(tests, warehouse.read(SUMMARY_ONLY))
-    counts = (*COUNTS, "added_units")
-    with scratch_scope(warehouse.spark):
-        gains = materialize(daily_counts(model.replacing({TESTS: tests})))
-        gains = gains.withColumn("added_units", F.col("tested_units"))
-        before = warehouse.read(DAILY_SUMMARY).join(gains, list(DAILY_KEY), "left_semi")
-        both = gains.unionByName(before.select(*DAILY_KEY, *counts))
-        after = retally(both.groupBy(*DAILY_KEY), counts)
-        warehouse.upsert(DAILY_SUMMARY, with_daily_ratios(after))
-    return tests
-
-
 def replay_rejects(warehouse: Warehouse, raw: DataFrame, model: Model) -> DataFrame:
     """Judge again the rejects whose lot the model has gained; returns the recovered tests.
 
@@ -133,13 +102,63 @@ def replay_rejects(warehouse: Warehouse, raw: DataFrame, model: Model) -> DataFr
     them. So a recovered row also takes its row number back from a stored test that arrived later.
     """
     require_own_raw_ids(warehouse)
-    tests, rejects = warehouse.read(TESTS), warehouse.read(REJECTS)
-    waiting = rejects.filter(has_reason(UNKNOWN_LOT)).select(
-        "raw_id", has_reason(DUPLICATE_SERIAL).alias(DUPLICATE_SERIAL)
+    waiting = warehouse.read(REJECTS).filter(has_reason(UNKNOWN_LOT))
+    waiting = waiting.select("raw_id", has_reason(DUPLICATE_SERIAL).alias(DUPLICATE_SERIAL))
+    retried = screen(raw.join(waiting, "raw_id"), model, DUPLICATE_SERIAL)
+    judged = _contest(retried.filter(F.isnotnull("lot_id")), warehouse.read(TESTS))
+    recovered, displaced = _changed_tests(judged)
+    _correct(warehouse, model, warehouse.read(REJECTS), judged, displaced)
+    return recovered
+
+
+def withdraw_rows(
+    warehouse: Warehouse, raw: DataFrame, model: Model, first: date | str, last: date | str
+) -> DataFrame:
+    """Back out the raw rows that landed on these UTC dates; returns each ``raw_id`` that moves.
+
+    The tables must come from cleaning ``raw``, and end as cleaning the other rows afresh would
+    leave them. Only rows that lost a serial or a row number to a withdrawn one are judged again.
+    """
+    require_own_raw_ids(warehouse)
+    dates = (F.lit(date.fromisoformat(str(day))) for day in (first, last))
+    landed = raw.filter(utc_date("loaded_at").between(*dates))
+    withdrawn = materialize(landed.join(warehouse.read_or_empty(WITHDRAWN), "raw_id", "left_anti"))
+    gone = withdrawn.select("raw_id")
+    if withdrawn.isEmpty():
+        return gone
+
+    rejects = warehouse.read(REJECTS)
+    removed = warehouse.read(TESTS).join(gone.toDF("test_result_id"), "test_result_id", "left_semi")
+    removed = materialize(removed)
+    repeats = rejects.filter(has_reason(DUPLICATE_SERIAL))
+    freed_serials = withdrawn.join(repeats, "raw_id", "left_anti").select(parsed("serial_number"))
+    next_of_serial = (
+        repeats.join(gone, "raw_id", "left_anti")
+        .groupBy("serial_number")
+        .agg(F.min("raw_id").alias("raw_id"))
+        .join(freed_serials, "serial_number", "left_semi")
     )
-    retried = materialize(
-        screen(raw.join(waiting, "raw_id"), model, DUPLICATE_SERIAL).filter(F.isnotnull("lot_id"))
+    outnumbered = rejects.filter(has_reason(DUPLICATE_ROW_NUMBER)).join(gone, "raw_id", "left_anti")
+    next_of_number = (
+        raw.join(outnumbered, "raw_id", "left_semi")
+        .select("raw_id", parsed("source_row_number"))
+        .join(removed, "source_row_number", "left_semi")
     )
+    freed = materialize(next_of_serial.select("raw_id").union(next_of_number.select("raw_id")))
+    retried = screen(raw.join(freed, "raw_id"), model).withColumn(DUPLICATE_SERIAL, F.lit(False))
+
+    remaining = warehouse.read(TESTS).join(removed, "test_result_id", "left_anti")
+    judged = _contest(retried, remaining)
+    recovered, displaced = _changed_tests(judged)
+    rejects = rejects.join(gone, "raw_id", "left_anti")
+    _correct(warehouse, model, rejects, judged, removed.unionByName(displaced))
+    warehouse.append({WITHDRAWN: withdrawn})
+    return gone.union(recovered.union(displaced).select("test_result_id"))
+
+
+def _contest(retried: DataFrame, tests: DataFrame) -> DataFrame:
+    """Judge screened rejects together with the ``stored`` tests whose row numbers they want."""
+    retried = materialize(retried)
     eligible = (F.col("faults") == "") & ~F.col(DUPLICATE_SERIAL)
     wanted = retried.filter(eligible).select("source_row_number").distinct()
     rivals = (
@@ -149,41 +168,47 @@ def replay_rejects(warehouse: Warehouse, raw: DataFrame, model: Model) -> DataFr
     )
     contest = retried.withColumn("stored", F.lit(False)).unionByName(rivals)
     contest = flag_repeats(contest, "source_row_number", "raw_id", DUPLICATE_ROW_NUMBER, eligible)
-    judged = materialize(contest.withColumn("rejection_reason", verdict()))
+    return materialize(contest.withColumn("rejection_reason", verdict()))
 
-    recovered = as_tests(judged.filter(~F.col("stored") & (F.col("rejection_reason") == "")))
-    displaced = as_tests(judged.filter(F.col("stored") & F.col(DUPLICATE_ROW_NUMBER)))
-    if not displaced.isEmpty():
-        warehouse.rewrite({TESTS: tests.join(displaced, "test_result_id", "left_anti")})
-    warehouse.append({TESTS: recovered})
-    not_retried = rejects.join(retried, "raw_id", "left_anti")
-    warehouse.rewrite({REJECTS: not_retried.unionByName(as_rejects(judged))})
-    return recovered
 
+def _changed_tests(contest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tests that a contest recovered, and the stored ones that it displaced."""
+    displaced = contest.filter(F.col("stored") & F.col(DUPLICATE_ROW_NUMBER))
+    return kept_tests(contest.filter(~F.col("stored"))), as_tests(displaced)
 
-def _not_among(tests: DataFrame, others: DataFrame) -> DataFrame:
-    """The tests that share neither their serial nor their row number with any of ``others``."""
-    new = tests
-    for key in TESTS.unique:
-        new = new.join(known_keys(tests, others, key), key, "left_anti")
-    return new
-
-
-def _judge_against(screened: DataFrame, stored: DataFrame) -> DataFrame:
-    """Judge an export on its own, then also refuse the kept rows that clash with stored tests."""
-    judged = judge(screened)
-    for reason, key in _ALREADY_STORED.items():
-        clashes = screened.join(stored.select(key), key).select("raw_id").distinct()
-        judged = judged.join(clashes.withColumn(reason, F.lit(True)), "raw_id", "left")
-    own_reasons = F.col("rejection_reason")
-    clash_reasons = reasons({reason: F.col(reason) for reason in _ALREADY_STORED})
-    return judged.withColumn(
-        "rejection_reason", F.when(own_reasons == "", clash_reasons).otherwise(own_reasons)
-    )
+
+def _correct(
+    warehouse: Warehouse, model: Model, rejects: DataFrame, contest: DataFrame, removed: DataFrame
+) -> None:
+    """Write a contest's outcome. Of the tests, only the months that lose one are rewritten."""
+    recovered, _ = _changed_tests(contest)
+    warehouse.upsert(TESTS, removed, delete_when=F.lit(True))
+    warehouse.append({TESTS: recovered})
+    others = rejects.join(contest, "raw_id", "left_anti")
+    warehouse.rewrite({REJECTS: others.unionByName(as_rejects(contest))})
+    correct_summary(warehouse, model, recovered, removed)
+    used_keys.invalidate(warehouse)
 
 
-def _id_shift(screened: DataFrame, stored: DataFrame) -> int:
+def _judge_against(screened: DataFrame, stored: History) -> DataFrame:
+    """Judge an export on its own, then also refuse the kept rows that clash with stored tests.
+
+    Only kept rows are joined by their keys. Those are unique, so no key is hot.
+    """
+    judged = materialize(judge(screened))
+    kept = judged.filter(F.col("rejection_reason") == "")
+    clashes = {
+        "already_stored_serial": stored.serials,
+        "already_stored_row_number": stored.row_numbers,
+    }
+    for reason, keys in clashes.items():
+        kept = kept.join(keys.distinct().withColumn(reason, F.lit(True)), keys.columns, "left")
+    kept = kept.withColumn("rejection_reason", reasons({name: F.col(name) for name in clashes}))
+    return judged.filter(F.col("rejection_reason") != "").unionByName(kept.drop(*clashes))
+
+
+def _id_shift(screened: DataFrame, warehouse: Warehouse) -> int:
     """How far an export's raw ids must move to lie above every stored test id."""
-    first_new = screened.agg(F.min("raw_id")).scalar()
-    last_stored = stored.agg(F.max("test_result_id").alias("id"))
-    return last_stored.select(F.greatest(F.col("id") - first_new + 1, F.lit(0))).first()[0]
+    (first_new,) = screened.agg(F.min("raw_id")).first()
+    last_stored = warehouse.statistics(TESTS)["last_id"]
+    return 0 if None in (first_new, last_stored) else max(last_stored - first_new + 1, 0)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from yieldline.functions.dates import utc_date
 from yieldline.functions.measures import failed
 from yieldline.model import Model
+from yieldline.operators.checks import stack
 from yieldline.plans.loading import (
     cleaning,
     clustering,
@@ -23,7 +25,10 @@ from yieldline.plans.loading import (
     master_data,
     parsing,
     refresh,
+    summary,
+    used_keys,
 )
+from yieldline.plans.loading.incremental import latest_model
 from yieldline.plans.loading.staging import stage_records
 from yieldline.schema import (
     EXPORT_LINES,
@@ -33,6 +38,7 @@ from yieldline.schema import (
     REJECTS,
     STAGED_LOTS,
     TESTS,
+    WITHDRAWN,
     Table,
 )
 from yieldline.session import run_together
@@ -77,9 +83,10 @@ def load_master_data(spark: SparkSession, data_dir: str, target: str | None = No
 def upsert_master_data(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply a new edition of the master files to the stored dimensions, keeping their ids."""
     warehouse = open_target(spark, target)
-    stored = _latest_model(Warehouse(spark, data_dir), warehouse)
+    stored = latest_model(Warehouse(spark, data_dir), warehouse)
     folder = _restore(spark, data_dir, MASTER_LINES)
     entries = master_data.upsert_master_data(warehouse, stored, folder)
+    summary.move_lines(warehouse, Model(warehouse.read))
     warehouse.publish()
     return entries
 
@@ -97,7 +104,7 @@ def load_lots(spark: SparkSession, data_dir: str, target: str | None = None) ->
 def upsert_lots(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply a new lot plan to the stored lots, keeping the ids that tests point to."""
     source, warehouse = Warehouse(spark, data_dir), open_target(spark, target)
-    stored = _latest_model(source, warehouse)
+    stored = latest_model(source, warehouse)
     changed = lots.upsert_lots(warehouse, source.read(STAGED_LOTS), stored)
     warehouse.publish()
     return changed
@@ -121,6 +128,7 @@ def clean_results(
     if strict:
         cleaning.require_well_formed(raw)
     warehouse.replace({TESTS: cleaning.accepted_tests(raw, model)})
+    summary.rebuild_summary(warehouse, latest_model(source, warehouse))
     warehouse.publish()
     return warehouse.read(TESTS)
 
@@ -130,6 +138,7 @@ def quarantine_results(spark: SparkSession, data_dir: str, target: str | None =
     source, warehouse = Warehouse(spark, data_dir), open_target(spark, target)
     judged = cleaning.verdicts(source.read(RAW_RESULTS), Model(source.read))
     warehouse.replace({REJECTS: cleaning.as_rejects(judged)})
+    used_keys.invalidate(warehouse)
     warehouse.publish()
     return warehouse.read(REJECTS).select("raw_id", "rejection_reason")
 
@@ -140,13 +149,12 @@ def write_clustered_fact(
     """Store the tests by month, sorted for the usual filters, and return control totals."""
     warehouse = open_target(spark, target)
     suffix = hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]
-    clustered = clustering.write_clustered(
-        Model.open(spark, data_dir).tests,
-        warehouse.new_location("clustered_tests"),
-        table_name or f"clustered_tests_{suffix}",
-    )
+    model = Model.open(spark, data_dir)
+    warehouse.replace({TESTS: model.tests})
+    summary.rebuild_summary(warehouse, model)
     warehouse.publish()
-    return clustering.monthly_totals(clustered)
+    fact = clustering.register_fact(warehouse, table_name or f"clustered_tests_{suffix}")
+    return clustering.monthly_totals(fact)
 
 
 def merge_new_results(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -156,13 +164,8 @@ def merge_new_results(spark: SparkSession, data_dir: str, target: str | None = N
     the merged ones by ``origin``.
     """
     source, warehouse = Warehouse(spark, data_dir), open_target(spark, target)
-    model = _latest_model(source, warehouse)
-    cleaning.require_unique_codes(model)
-    if not warehouse.has(TESTS):
-        warehouse.replace({TESTS: source.read(TESTS)})
-        warehouse.publish()
-    raw, export_id = source.read(RAW_RESULTS), source.version(RAW_RESULTS)
-    incremental.merge_export(warehouse, raw, model, export_id)
+    incremental.start_from_copy(warehouse, source, TESTS)
+    incremental.merge_export(warehouse, source.read(RAW_RESULTS), latest_model(source, warehouse))
     warehouse.publish()
     last_stored = source.read(TESTS).agg(F.max("test_result_id")).scalar()
     origin = F.when(F.col("test_result_id") <= last_stored, "stored").otherwise("inserted")
@@ -172,26 +175,26 @@ def merge_new_results(spark: SparkSession, data_dir: str, target: str | None = N
 def refresh_yield_daily(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the raw rows' new tests to the stored daily yield summary, however late they are."""
     source, warehouse = Warehouse(spark, data_dir), open_target(spark, target)
-    model = _latest_model(source, warehouse)
-    if not warehouse.has(incremental.DAILY_SUMMARY):
-        incremental.build_summary(warehouse, model)
+    model = latest_model(source, warehouse)
+    if not warehouse.has(summary.DAILY_SUMMARY):
+        summary.build_summary(warehouse, model)
         warehouse.publish()
-    incremental.add_export_to_summary(warehouse, source.read(RAW_RESULTS), model)
+    summary.add_export_to_summary(warehouse, source.read(RAW_RESULTS), model)
     warehouse.publish()
-    return warehouse.read(incremental.DAILY_SUMMARY).drop("cycle_seconds")
+    return warehouse.read(summary.DAILY_SUMMARY).drop("cycle_seconds")
 
 
 def replay_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Recover quarantined tests whose lots came late, with the next lot plan, and list them."""
     source, warehouse = Warehouse(spark, data_dir), open_target(spark, target)
-    raw, before = source.read(RAW_RESULTS), _latest_model(source, warehouse)
+    raw, before = source.read(RAW_RESULTS), latest_model(source, warehouse)
     steps = [lambda: lots.upsert_lots(warehouse, source.read(STAGED_LOTS), before)]
     if not warehouse.has(REJECTS):
         steps.append(lambda: refresh.write_results(warehouse, raw, Model(source.read)))
     run_together(spark, *steps)
     warehouse.publish()
 
-    after = _latest_model(source, warehouse)
+    after = latest_model(source, warehouse)
     recovered = incremental.replay_rejects(warehouse, raw, after)
     warehouse.publish()
     return after.describe(recovered, LOTS).select(
@@ -199,6 +202,37 @@ def replay_quarantine(spark: SparkSession, data_dir: str, target: str | None = N
     )
 
 
+def withdraw_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    first: date | str = "2026-05-11",
+    last: date | str = "2026-05-17",
+) -> DataFrame:
+    """Back out the raw rows that landed on some UTC dates, and list the rows that change place.
+
+    A target without rejects is first loaded from all raw rows, with a daily summary.
+    """
+    source, warehouse = Warehouse(spark, data_dir), open_target(spark, target)
+    raw, model = source.read(RAW_RESULTS), latest_model(source, warehouse)
+    if not warehouse.has(REJECTS):
+        cleaning.require_unique_codes(model)
+        refresh.write_results(warehouse, raw, model)
+        summary.build_summary(warehouse, model)
+        warehouse.publish()
+
+    def places(name: str) -> DataFrame:
+        tables = {"fact": TESTS, "quarantine": REJECTS, "withdrawn": WITHDRAWN}
+        ids = (warehouse.read_or_empty(t).select(t.key[-1], F.lit(p)) for p, t in tables.items())
+        return stack(*(rows.toDF("raw_id", name) for rows in ids))
+
+    before = places("place_before")
+    moved = incremental.withdraw_rows(warehouse, raw, model, first, last)
+    warehouse.publish()
+    serials = raw.join(moved, "raw_id").select("raw_id", parsing.parsed("serial_number"))
+    return serials.join(before, "raw_id").join(places("place_after"), "raw_id")
+
+
 def resume_stopped_load(
     spark: SparkSession, data_dir: str, target: str | None = None, stop_after: str = REJECTS.name
 ) -> DataFrame:
@@ -235,8 +269,3 @@ def _restore(spark: SparkSession, data_dir: str, archive: Table) -> str:
     folder = f"{new_folder(spark, 'delivery')}/{archive.name}"
     restore_files(Warehouse(spark, data_dir).read(archive), folder)
     return folder
-
-
-def _latest_model(source: Warehouse, target: Warehouse) -> Model:
-    """The source's model, with the tables that earlier runs have written to the target."""
-    return Model(lambda table: (target if target.has(table) else source).read(table))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,18 +13,23 @@ from yieldline.functions.dates import date_of_test
 from yieldline.functions.measures import tally
 from yieldline.model import Model
 from yieldline.operators.checks import require
-from yieldline.plans.loading.cleaning import as_rejects, judge, screen, unrejected_tests
-from yieldline.plans.loading.incremental import DAILY_SUMMARY, build_summary
+from yieldline.plans.loading.cleaning import as_rejects, judge, kept_tests, screen
 from yieldline.plans.loading.lots import load_lots, read_lot_plan, write_lot_plan
 from yieldline.plans.loading.master_data import MASTER_FILES, load_master_data
 from yieldline.plans.loading.staging import stage_records
-from yieldline.plans.quality.model_checks import check_balance, check_constraints, validate_model
+from yieldline.plans.loading.summary import rebuild_summary
+from yieldline.plans.quality.model_checks import (
+    check_balance,
+    check_constraints,
+    check_references,
+    validate_model,
+)
 from yieldline.plans.reports.views import register_views
 from yieldline.schema import (
     EXPORT_LINES,
     LOTS,
     MASTER_LINES,
-    MODEL_TABLES,
+    MASTER_TABLES,
     RAW_RESULTS,
     REJECTS,
     STAGED_LOTS,
@@ -42,6 +47,7 @@ LOT_PLAN = "production_lots.csv"
 EXPORT_FOLDER = "exports"
 
 _PARTS = (MASTER_FOLDER, EXPORT_FOLDER)
+_DIMENSIONS = (*MASTER_TABLES, LOTS)
 
 
 def _log_progress(table: Table) -> None:
@@ -61,14 +67,18 @@ class Delivery:
         """Sort out a delivery folder.
 
         Master files lie in it or in ``master/``. Tester exports are everything in ``exports/``,
-        and any other CSV file in the folder itself, whatever the case of its extension. A delivery
-        with a file that would not be loaded is refused; hidden markers such as ``_SUCCESS`` pass.
+        and any other CSV file in the folder itself, whatever the case of its extension. Any other
+        file might hold tests, so it stops the load; in ``master/`` it is only reported. Hidden
+        markers such as ``_SUCCESS`` pass.
         """
         files = Files(spark, folder)
         names = files.names(folder)
         nested = [f"{part}/{name}" for part in _PARTS for name in files.names(f"{folder}/{part}")]
         if unread := [path for path in names + nested if _role(path) is None]:
-            raise ValueError(f"{folder} holds files that would not be loaded: {', '.join(unread)}")
+            problem = f"{folder} holds files that would not be loaded: {', '.join(unread)}"
+            if not all(path.startswith(f"{MASTER_FOLDER}/") for path in unread):
+                raise ValueError(problem)
+            logging.getLogger(__name__).warning(problem)
         master, exports = ([f"{folder}/{n}" for n in names if _role(n) == part] for part in _PARTS)
         if not master or not exports:
             raise FileNotFoundError(f"{folder} lacks master files or tester exports")
@@ -120,8 +130,13 @@ def refresh_model(
     with scratch_scope(spark):
         run_together(spark, load_dimensions, stage_exports)
     raw = warehouse.read(RAW_RESULTS)
-    write_results(warehouse, raw, model)
-    _validate_and_publish(warehouse, raw, model, MODEL_TABLES, row_bounds)
+    run_together(
+        spark,
+        lambda: write_results(warehouse, raw, model),
+        lambda: require(check_constraints(model, _DIMENSIONS)),
+        lambda: require(check_references(model, _DIMENSIONS)),
+    )
+    _validate_and_publish(warehouse, raw, model, row_bounds)
     register_views(Model(warehouse.read), validated=True)
     return load_summary(warehouse)
 
@@ -142,7 +157,7 @@ def load_results(
     warehouse = Warehouse(raw.sparkSession, target, load_id)
     if load_id not in warehouse.marks(TESTS):
         write_results(warehouse, raw, model, on_written)
-        _validate_and_publish(warehouse, raw, model, [TESTS])
+        _validate_and_publish(warehouse, raw, model)
 
 
 def write_results(
@@ -152,15 +167,13 @@ def write_results(
     on_written: Callable[[Table], None] = _log_progress,
 ) -> None:
     """Write the reject and the fact table of ``raw``, without publishing them."""
-    with scratch_scope(warehouse.spark):
-        screened = screen(raw, model)
-        if not warehouse.recover(REJECTS):
-            screened = materialize(screened)
-            warehouse.replace({REJECTS: as_rejects(judge(screened))})
-            on_written(REJECTS)
-        if not warehouse.recover(TESTS):
-            warehouse.replace({TESTS: unrejected_tests(screened, warehouse.read(REJECTS))})
-            on_written(TESTS)
+    outputs = {REJECTS: as_rejects, TESTS: kept_tests}
+    if missing := [table for table in outputs if not warehouse.recover(table)]:
+        with scratch_scope(warehouse.spark):
+            judged = materialize(judge(materialize(screen(raw, model))))
+            for table in missing:
+                warehouse.replace({table: outputs[table](judged)})
+                on_written(table)
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:
@@ -186,20 +199,16 @@ def load_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def _validate_and_publish(
-    warehouse: Warehouse,
-    raw: DataFrame,
-    model: Model,
-    written: Sequence[Table],
-    row_bounds: tuple[int, int] | None = None,
+    warehouse: Warehouse, raw: DataFrame, model: Model, row_bounds: tuple[int, int] | None = None
 ) -> None:
+    """The balance also proves that test ids are unique, so the constraints need not."""
     loaded = model.replacing({TESTS: warehouse.read(TESTS)})
     run_together(
         warehouse.spark,
-        lambda: require(check_constraints(loaded, written)),
-        lambda: require(validate_model(loaded, row_bounds, written)),
+        lambda: require(check_constraints(loaded, [TESTS], proven_keys=TESTS.key)),
+        lambda: require(validate_model(loaded, row_bounds, [TESTS])),
         lambda: require(check_balance(raw, loaded.tests, warehouse.read(REJECTS))),
     )
-    if warehouse.has(DAILY_SUMMARY):
-        build_summary(warehouse, loaded)
+    rebuild_summary(warehouse, model)
     warehouse.marks(TESTS)[warehouse.load_id] = 1
     warehouse.publish()

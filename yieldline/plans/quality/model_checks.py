@@ -61,25 +61,39 @@ def validate_model(
 ) -> DataFrame:
     """The number of tests, their outcome consistency, and the foreign keys of ``tables``."""
     volume = {"row_count": F.count("*"), "outcome_consistency": F.count_if(outcome_mode_mismatch())}
-    orphans = (
-        count_orphans(model[child], {name: (model[p], p.key[0]) for name, p in parents.items()})
-        for child, parents in _FOREIGN_KEYS
-        if child in tables
-    )
-    observations = stack(observe(model.tests, volume), *orphans)
+    observations = stack(observe(model.tests, volume), *_orphans(model, tables))
     return within_bounds(observations, {"row_count": row_bounds or _ANY_COUNT})
 
 
-def check_constraints(model: Model, tables: Sequence[Table] = MODEL_TABLES) -> DataFrame:
-    """Repeated ids and codes, and rows with missing, over-long or forbidden values, per table."""
-    values, repeats, broken = [], {}, []
+def check_references(model: Model, tables: Sequence[Table]) -> DataFrame:
+    """Only the foreign keys of ``tables``, which can be checked before there are tests."""
+    return within_bounds(stack(*_orphans(model, tables)), {})
+
+
+def check_constraints(
+    model: Model, tables: Sequence[Table] = MODEL_TABLES, proven_keys: Sequence[str] = ()
+) -> DataFrame:
+    """Repeated ids and codes, and rows with missing, over-long or forbidden values, per table.
+
+    The keys of the dimensions are compared as text in one pass. Those of the tests are many, so
+    each is shuffled by itself in its own type. ``proven_keys`` are left out.
+    """
+    values, repeats, reports = [], {}, []
     for table in tables:
-        keys = {f"{table.name}_unique_{key}": F.col(key) for key in (*table.key, *table.unique)}
-        values.append(key_values(model[table], keys))
-        repeats.update({name: F.count_if(F.col("key_name") == name) for name in keys})
-        rules = _value_rules(table).items()
-        broken.append(observe(model[table], {f"{table.name}_{n}": F.count_if(r) for n, r in rules}))
-    return within_bounds(stack(observe(repeated_keys(stack(*values)), repeats), *broken), {})
+        names = (key for key in (*table.key, *table.unique) if key not in proven_keys)
+        keys = {f"{table.name}_unique_{key}": F.col(key) for key in names}
+        if table is TESTS:
+            for name, key in keys.items():
+                counted = model.tests.filter(key.isNotNull()).groupBy(key).count()
+                reports.append(observe(counted, {name: F.count_if(F.col("count") > 1)}))
+        else:
+            values.append(key_values(model[table], keys))
+            repeats.update({name: F.count_if(F.col("key_name") == name) for name in keys})
+        broken = {f"{table.name}_{n}": F.count_if(rule) for n, rule in _value_rules(table).items()}
+        reports.append(observe(model[table], broken))
+    if values:
+        reports.insert(0, observe(repeated_keys(stack(*values)), repeats))
+    return within_bounds(stack(*reports), {})
 
 
 def check_balance(raw: DataFrame, tests: DataFrame, rejects: DataFrame) -> DataFrame:
@@ -112,6 +126,14 @@ def check_expected_counts(
     )
 
 
+def _orphans(model: Model, tables: Sequence[Table]) -> list[DataFrame]:
+    return [
+        count_orphans(model[child], {name: (model[p], p.key[0]) for name, p in parents.items()})
+        for child, parents in _FOREIGN_KEYS
+        if child in tables
+    ]
+
+
 def _value_rules(table: Table) -> dict[str, Column]:
     """The conditions that no row of ``table`` may meet."""
     missing = [F.isnull(name) for name in table.columns if name not in table.optional]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yieldline.functions.dates import date_parts
 from yieldline.functions.measures import failed, passed
 from yieldline.model import Model
-from yieldline.schema import FAILURE_MODES, LINES, PLANTS, PRODUCTS, STATIONS
+from yieldline.schema import FAILURE_MODES, LINES, LOTS, PLANTS, PRODUCTS, STATIONS
 
 # The columns of the detail view, in the order that its users rely on.
 DETAIL_COLUMNS = (
@@ -55,14 +55,16 @@ def unit_metrics() -> dict[str, Column]:
     }
 
 
-def result_detail(model: Model) -> DataFrame:
-    """One row per test whose ids resolve. Line and product are the test's own, not its lot's.
+def described_tests(model: Model) -> DataFrame:
+    """The tests whose ids resolve, with all columns of their dimensions and of the detail view.
 
     Lots may be too many to broadcast, so they are joined first, while the rows are still narrow.
     """
-    tests = model.tests.join(model.lots.select("lot_id", "lot_code"), "lot_id")
-    return (
-        model.describe(tests, LINES, PLANTS, PRODUCTS, STATIONS, FAILURE_MODES)
-        .withColumns({**date_parts(), **unit_metrics()})
-        .select(*DETAIL_COLUMNS)
-    )
+    dimensions = LOTS, LINES, PLANTS, PRODUCTS, STATIONS, FAILURE_MODES
+    rows = model.without_lot_plans().describe(model.tests, *dimensions)
+    return rows.withColumns({**date_parts(), **unit_metrics()})
+
+
+def result_detail(model: Model) -> DataFrame:
+    """One row per test whose ids resolve. Line and product are the test's own, not its lot's."""
+    return described_tests(model).select(*DETAIL_COLUMNS)

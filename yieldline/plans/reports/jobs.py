@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from yieldline.functions.periods import days_between
 from yieldline.model import Model
-from yieldline.operators.checks import require
+from yieldline.operators.checks import require, stack
 from yieldline.plans.loading.cleaning import accepted_tests
-from yieldline.plans.reports import detail, failures, trends, views, yields
-from yieldline.schema import RAW_RESULTS, TESTS
-from yieldline.sources.warehouse import Warehouse
+from yieldline.plans.loading.incremental import latest_model, merge_export, start_from_copy
+from yieldline.plans.reports import detail, failures, shared_views, trends, views, yields
+from yieldline.schema import MODEL_TABLES, RAW_RESULTS, TESTS
+from yieldline.sources.scratch import materialize
+from yieldline.sources.warehouse import Warehouse, open_target
+
+PERIODS = {
+    "(all)": {},
+    "month": {"calendar_year": [2026], "month_no": [3]},
+    "week": {"test_year": [2026], "test_week": [1]},
+    "range": {"test_date": days_between("2026-03-25", "2026-04-07")},
+}
 
 
 def export_to_line_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +38,40 @@ def result_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail.result_detail(Model.open(spark, data_dir))
 
 
+def load_and_report_periods(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    periods: Mapping[str, Mapping[str, Collection]] = PERIODS,
+) -> DataFrame:
+    """Store the tests by month, merge the raw rows in, and report yield for some periods.
+
+    ``periods`` maps a name to date slicers. Each period opens only the files of its months.
+    """
+    source, warehouse = Warehouse(spark, data_dir), open_target(spark, target)
+    start_from_copy(warehouse, source, TESTS)
+    merge_export(warehouse, source.read(RAW_RESULTS), latest_model(source, warehouse))
+    warehouse.publish()
+    model = latest_model(source, warehouse)
+    reports = {name: yields.yield_by_station(model.sliced(days)) for name, days in periods.items()}
+    return _labelled("selection", reports)
+
+
+def share_live_views(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str = "default"
+) -> DataFrame:
+    """Share views that follow the data, and show another session's totals around a merge."""
+    source, warehouse = Warehouse(spark, data_dir), open_target(spark, target)
+    start_from_copy(warehouse, source, *MODEL_TABLES)
+    shared_views.share_views(warehouse, database)
+    reader = spark.newSession()
+    before = materialize(shared_views.view_totals(reader, database))
+    merge_export(warehouse, source.read(RAW_RESULTS), Model(warehouse.read))
+    warehouse.publish()
+    after = materialize(shared_views.view_totals(reader, database))
+    return _labelled("stage", {"before": before, "after": after})
+
+
 def publish_and_reconcile_views(
     spark: SparkSession, data_dir: str, strict: bool = False
 ) -> DataFrame:
@@ -103,3 +150,7 @@ def worst_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def moving_unit_yield(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Follow each line's yield unit by unit over its last 200 tests."""
     return trends.moving_unit_yield(Model.open(spark, data_dir), **options)
+
+
+def _labelled(column: str, reports: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(*(rows.select(F.lit(name).alias(column), "*") for name, rows in reports.items()))

@@ -67,6 +67,18 @@ def yield_by_plant_line(model: Model) -> DataFrame:
     )
 
 
+def yield_by_station(model: Model) -> DataFrame:
+    """Yield per line and station, of the tests that the detail view covers."""
+    tests = model.tests.join(model.lots, "lot_id", "left_semi")
+    cells = tally(tests, "line_id", "product_id", "station_id")
+    spots = model.describe(cells, LINES, PLANTS, PRODUCTS, STATIONS)
+    return (
+        retally(spots.groupBy("line_code", "station_code"))
+        .withColumn("first_pass_yield_pct", exact_yield().percent())
+        .drop("passed_units", "cycle_seconds")
+    )
+
+
 def lines_below_fleet(model: Model) -> DataFrame:
     """Lines strictly below the yield of all tests together, which is not the mean of the lines."""
     fleet = Window.partitionBy()

@@ -49,8 +49,9 @@ class Table:
     """A table's name and its columns, in order, with their Spark SQL types.
 
     ``key`` identifies a row, ``unique`` lists further single columns that never repeat and
-    ``optional`` the columns that may be null. A table with ``month_of`` is stored divided by the
-    calendar month of that column.
+    ``optional`` the columns that may be null. A table is stored divided by the calendar month of
+    the column ``month_of``, or into hash buckets of the column ``bucket_of``, if it names one. With
+    ``sorted_by``, its files are sorted and each write records their statistics.
     """
 
     name: str
@@ -59,6 +60,8 @@ class Table:
     unique: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     month_of: str | None = None
+    bucket_of: str | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -163,6 +166,10 @@ TESTS = Table(
     key=("test_result_id",),
     unique=("source_row_number", "serial_number"),
     optional=("failure_mode_id", "measurement_value", "lower_spec_limit", "upper_spec_limit"),
+    month_of="tested_at",
+    # Columns with few values come first, so that each of them is constant over long stretches and
+    # Parquet's minimum and maximum statistics can skip the rest.
+    sorted_by=("outcome", "line_id", "station_id", "product_id", "tested_at"),
 )
 
 MASTER_TABLES = (PLANTS, LINES, PRODUCTS, STATIONS, FAILURE_MODES)
@@ -201,6 +208,7 @@ RAW_RESULTS = Table(
     key=("raw_id",),
 )
 
+# The rejects of a merged export name it in ``export_id``, as their raw ids are that export's own.
 REJECTS = Table(
     "rejected_test_results",
     {
@@ -208,10 +216,13 @@ REJECTS = Table(
         "serial_number": "string",
         "rejection_reason": "string",
         "rejected_at": "timestamp",
+        "export_id": "string",
     },
-    key=("raw_id",),
+    key=("export_id", "raw_id"),
 )
 
+WITHDRAWN = replace(RAW_RESULTS, name="withdrawn_raw_results")
+
 STAGED_LOTS = Table(
     "staged_lots",
     {

@@ -48,13 +48,13 @@ class Files:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small UTF-8 file, which must not exist yet."""
-        self.write_bytes(path, text.encode())
+    def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
+        """Create a small UTF-8 file."""
+        self.write_bytes(path, text.encode(), overwrite)
 
-    def write_bytes(self, path: str, contents: bytes) -> None:
-        """Create a small file, which must not exist yet."""
-        stream = self._system.create(self._path(path), False)
+    def write_bytes(self, path: str, contents: bytes, overwrite: bool = False) -> None:
+        """Create a small file, which must not exist yet unless it is to be overwritten."""
+        stream = self._system.create(self._path(path), overwrite)
         try:
             stream.write(contents)
         finally:

@@ -12,18 +12,40 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Container, Mapping
+from contextlib import suppress
 from functools import partial
+from string import Template
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yieldline.functions.dates import month_label
-from yieldline.schema import Table
+from yieldline.schema import MODEL_TABLES, Table
 from yieldline.session import run_together
 from yieldline.sources.files import Files
 from yieldline.sources.scratch import materialize, new_folder, scratch_scope
 
+BUCKETS = 16
+
+# Appends may leave this many folders in a month, a bucket or an undivided table.
+MAX_FOLDERS = 32
+
+
+def division(table: Table) -> Column:
+    """The name of the month or bucket that a row of a divided table is stored in."""
+    if table.month_of:
+        return month_label(table.month_of)
+    return F.pmod(F.xxhash64(table.bucket_of), BUCKETS).cast("string")
+
+
+def divisions_of(table: Table, rows: DataFrame) -> set[str]:
+    """The months or buckets that these rows of a divided table fall in."""
+    return {name for (name,) in rows.select(division(table)).distinct().collect()}
+
 
 class Warehouse:
     """The tables under ``root`` as last published, plus this object's unpublished changes.
@@ -36,26 +58,39 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self.load_id = load_id or uuid4().hex[:8]
         self._files = Files(spark, self.root)
-        release = {"number": 0, "tables": {}, "marks": {}}
-        if latest := self._files.last_name(f"{self.root}/_releases/*.json"):
-            release = json.loads(self._files.read_text(f"{self.root}/_releases/{latest}"))
-        self._number: int = release["number"]
-        self._tables: dict[str, list[str]] = release["tables"]
-        self._marks: dict[str, dict[str, int]] = release["marks"]
+        self._number = self._latest_release()
+        release = json.loads(self._read_release())
+        self._tables: dict[str, list[str]] = release.get("tables", {})
+        self._marks: dict[str, dict[str, int]] = release.get("marks", {})
+        self._statistics: dict[str, dict[str, int]] = release.get("statistics", {})
+        self._views: dict[str, str] = release.get("views", {})
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written."""
         return table.name in self._tables or bool(self._folders(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows under its declared schema."""
+    def read(self, table: Table, divisions: Container[str] | None = None) -> DataFrame:
+        """The table's rows under its declared schema.
+
+        Files of months or buckets that are not among ``divisions`` are not even listed. That only
+        saves work: the caller still filters the rows, since a plain table is not divided.
+        """
         if not self.has(table):
             raise FileNotFoundError(f"{self.root} has no table {table.name}")
-        return self.read_or_empty(table)
+        return self.read_or_empty(table, divisions)
 
-    def read_or_empty(self, table: Table) -> DataFrame:
+    def read_or_empty(self, table: Table, divisions: Container[str] | None = None) -> DataFrame:
         """The table's rows; none before its first write."""
-        return self._scan(table, self._folders(table))
+        return self._scan(table, self._folders(table, divisions))
+
+    def statistics(self, table: Table) -> dict[str, int]:
+        """The ``rows``, ``bytes`` and ``last_id`` of a sorted table, as recorded by its writes."""
+        folders = self._folders(table)
+        self._record_statistics(table, [f for f in folders if f not in self._statistics])
+        recorded = [self._statistics[folder] for folder in folders]
+        last_id = max((own["last_id"] for own in recorded if own["rows"]), default=None)
+        sizes = {name: sum(own[name] for own in recorded) for name in ("rows", "bytes")}
+        return sizes | {"last_id": last_id}
 
     def version(self, *tables: Table) -> str:
         """A short name for the tables' current files, which changes when they do."""
@@ -82,22 +117,28 @@ class Warehouse:
             self._tables[table.name] = folders
 
     def append(self, additions: Mapping[Table, DataFrame]) -> None:
-        """Add rows to each table without rewriting those it has."""
+        """Add rows to each table. Where folders have become many, the smaller half is merged."""
         for table, folders in self._write_all(additions).items():
-            self._tables[table.name] = self._folders(table) + folders
+            self._tables[table.name] = self._compacted(table, self._folders(table) + folders)
 
     def upsert(self, table: Table, changes: DataFrame, delete_when: Column | None = None) -> None:
         """Insert, replace or delete rows by key, rewriting only the months that change."""
         with scratch_scope(self.spark):
             changes = materialize(changes)
-            months = changes.select(month_label(table.month_of)).distinct().collect()
-            endings = tuple(f"/month={month}" for (month,) in months)
-            touched = [folder for folder in self._folders(table) if folder.endswith(endings)]
+            months = divisions_of(table, changes)
+            touched = self._folders(table, months) if months else []
             others = [folder for folder in self._folders(table) if folder not in touched]
             unchanged = self._scan(table, touched).join(changes, list(table.key), "left_anti")
             new_rows = changes if delete_when is None else changes.filter(~delete_when)
             rows = unchanged.unionByName(new_rows.select(*table.columns))
-            self._tables[table.name] = others + self._write(table, rows)
+            self._tables[table.name] = others + (self._write(table, rows) if months else [])
+
+    def share(self, views: Mapping[str, str]) -> None:
+        """Have every ``publish``, by whatever job, point these catalog views at its release.
+
+        A view is given by its qualified name and a SQL query with ``$name`` for a model table.
+        """
+        self._views.update(views)
 
     def new_location(self, name: str) -> str:
         """A fresh path for something that writes itself, such as a model, to replace ``name``."""
@@ -105,8 +146,9 @@ class Warehouse:
         return self.location(name)
 
     def location(self, name: str) -> str:
-        """The current path of what was written to a ``new_location``."""
-        return f"{self.root}/{self._tables[name][0]}"
+        """The current path of a ``new_location``, or of a table that was written in one go."""
+        folder = next(iter(self._tables[name]), self._new_folder(name))
+        return "/".join([self.root, *folder.split("/")[:2]])
 
     def recover(self, table: Table) -> bool:
         """Take over the table from a stopped attempt with this ``load_id``, if it finished it."""
@@ -121,11 +163,19 @@ class Warehouse:
 
     def publish(self) -> None:
         """Show all changes made so far to everyone who opens the warehouse from now on."""
-        release = {"number": self._number + 1, "tables": self._tables, "marks": self._marks}
+        current = {folder for folders in self._tables.values() for folder in folders}
+        release = {
+            "tables": self._tables,
+            "marks": self._marks,
+            "statistics": {f: known for f, known in self._statistics.items() if f in current},
+            "views": self._views,
+        }
         draft = f"{self.root}/_releases/{uuid4().hex}.draft"
         self._files.write_text(draft, json.dumps(release, indent=1))
-        self._files.move(draft, f"{self.root}/_releases/{self._number + 1:012d}.json")
+        self._files.move(draft, self._release(self._number + 1))
         self._number += 1
+        self._files.write_text(f"{self.root}/_releases/hint", str(self._number), overwrite=True)
+        self._point_views()
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier releases and stopped jobs, for a retention policy to remove."""
@@ -133,23 +183,78 @@ class Warehouse:
         for name, current in self._tables.items():
             for write in self._files.names(f"{self.root}/{name}"):
                 folder = f"{name}/{write}"
-                months = self._months(folder)
+                months = self._divisions(folder)
                 partly_used = not set(months).isdisjoint(current)
                 unused += sorted(set(months if partly_used else [folder]) - set(current))
         return [f"{self.root}/{folder}" for folder in unused]
 
-    def _folders(self, table: Table) -> list[str]:
-        if table.name in self._tables:
-            return self._tables[table.name]
-        plain = f"{table.name}.parquet"
-        return [plain] if self._files.exists(f"{self.root}/{plain}") else []
+    def _release(self, number: int) -> str:
+        return f"{self.root}/_releases/{number:012d}.json"
+
+    def _read_release(self) -> str:
+        return self._files.read_text(self._release(self._number)) if self._number else "{}"
+
+    def _latest_release(self) -> int:
+        """The hint spares listing all releases. It may be behind, half written or missing."""
+        number = 0
+        with suppress(Py4JJavaError, ValueError):
+            number = int(self._files.read_text(f"{self.root}/_releases/hint"))
+        if not self._files.exists(self._release(number)):
+            listed = self._files.last_name(f"{self.root}/_releases/*.json") or "0"
+            number = int(listed.removesuffix(".json"))
+        while self._files.exists(self._release(number + 1)):
+            number += 1
+        return number
+
+    def _point_views(self) -> None:
+        for view, query in self._views.items():
+            query = Template(query).substitute({t.name: self._as_sql(t) for t in MODEL_TABLES})
+            verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.rpartition('.')[0]}")
+            self.spark.sql(f"{verb} VIEW {view} AS {query}")
+
+    def _as_sql(self, table: Table) -> str:
+        if folders := self._folders(table):
+            return f"parquet.`{self.root}/{{{','.join(folders)}}}`"
+        return f"(SELECT {', '.join(_typed_nulls(table))} LIMIT 0)"
+
+    def _folders(self, table: Table, divisions: Container[str] | None = None) -> list[str]:
+        if table.name not in self._tables:
+            plain = f"{table.name}.parquet"
+            return [plain] if self._files.exists(f"{self.root}/{plain}") else []
+        return [
+            folder
+            for folder in self._tables[table.name]
+            if divisions is None or "=" not in folder or folder.partition("=")[2] in divisions
+        ]
+
+    def _compacted(self, table: Table, folders: list[str]) -> list[str]:
+        by_division = defaultdict(list)
+        for folder in folders:
+            by_division[folder.partition("=")[2]].append(folder)
+        crowded = (own for own in by_division.values() if len(own) > MAX_FOLDERS)
+        small = [f for own in crowded for f in sorted(own, key=self._bytes)[: len(own) // 2 + 1]]
+        merged = self._write(table, self._scan(table, small)) if small else []
+        return [folder for folder in folders if folder not in small] + merged
+
+    def _bytes(self, folder: str) -> int:
+        return self._files.size_and_age(f"{self.root}/{folder}")[0]
+
+    def _record_statistics(self, table: Table, folders: list[str]) -> None:
+        if not folders:
+            return
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        folder = F.coalesce(*(F.when(path.contains(f"/{f}"), f) for f in folders)).alias("folder")
+        totals = F.count("*").alias("rows"), F.max(table.key[0]).alias("last_id")
+        found = self._scan(table, folders).groupBy(folder).agg(F.struct(*totals)).collect()
+        figures = dict.fromkeys(folders, {"rows": 0}) | {f: own.asDict() for f, own in found}
+        self._statistics |= {f: own | {"bytes": self._bytes(f)} for f, own in figures.items()}
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]
         if paths:
             return self.spark.read.schema(table.ddl).parquet(*paths)
-        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
-        return self.spark.range(1).limit(0).selectExpr(*nulls)
+        return self.spark.range(1).limit(0).selectExpr(*_typed_nulls(table))
 
     def _write_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, list[str]]:
         writes = (partial(self._write, table, rows) for table, rows in contents.items())
@@ -160,20 +265,29 @@ class Warehouse:
         rows = rows.selectExpr(
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items())
         )
-        if table.month_of:
-            rows = rows.withColumn("month", month_label(table.month_of)).hint("rebalance", "month")
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy="month" if table.month_of else None)
+        by = ["month"] if table.month_of else ["bucket"] if table.bucket_of else []
+        if by:
+            rows = rows.withColumn(*by, division(table)).hint("rebalance", *by)
+            rows = rows.sortWithinPartitions(*by, *table.sorted_by)
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=by or None)
         return self._leaves(table, folder)
 
     def _new_folder(self, name: str) -> str:
         return f"{name}/{self.load_id}-{uuid4().hex}"
 
     def _leaves(self, table: Table, folder: str) -> list[str]:
-        return self._months(folder) if table.month_of else [folder]
+        """The folders that a finished write adds to its table, with their statistics recorded."""
+        leaves = self._divisions(folder) if table.month_of or table.bucket_of else [folder]
+        if table.sorted_by:
+            self._record_statistics(table, leaves)
+        return leaves
+
+    def _divisions(self, folder: str) -> list[str]:
+        return [f"{folder}/{n}" for n in self._files.names(f"{self.root}/{folder}") if "=" in n]
+
 
-    def _months(self, folder: str) -> list[str]:
-        names = self._files.names(f"{self.root}/{folder}")
-        return [f"{folder}/{name}" for name in names if name.startswith("month=")]
+def _typed_nulls(table: Table) -> list[str]:
+    return [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
 
 
 def open_target(spark: SparkSession, target: str | None) -> Warehouse:

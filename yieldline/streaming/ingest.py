@@ -9,20 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from yieldline.model import Model
-from yieldline.operators.dedup import known_keys
+from yieldline.plans.loading import used_keys
 from yieldline.plans.loading.cleaning import (
-    DUPLICATE_SERIAL,
-    History,
     as_rejects,
-    has_reason,
     judge,
+    kept_tests,
     require_unique_codes,
     screen,
-    unrejected_tests,
 )
-from yieldline.plans.loading.incremental import DAILY_SUMMARY, add_to_summary, require_own_raw_ids
+from yieldline.plans.loading.incremental import append_results, require_own_raw_ids
 from yieldline.plans.loading.staging import stage_records
-from yieldline.schema import RAW_RESULTS, REJECTS, TESTS
+from yieldline.schema import RAW_RESULTS, TESTS
 from yieldline.sources.csv_files import number_records, scan_lines
 from yieldline.sources.scratch import materialize
 from yieldline.sources.warehouse import Warehouse
@@ -79,19 +76,8 @@ def _land(current: Warehouse, lines: DataFrame) -> DataFrame:
 def _route(current: Warehouse, raw: DataFrame, model: Model) -> None:
     """Append raw rows to the fact or the reject table, and to the daily summary if there is one.
 
-    The two tables are the stream's memory: every serial ever seen is in one of them exactly once,
-    apart from the rows that were rejected for repeating it.
+    The table of used keys is the stream's memory of earlier batches.
     """
-    tests = current.read_or_empty(TESTS)
-    faulty_firsts = current.read_or_empty(REJECTS).filter(~has_reason(DUPLICATE_SERIAL))
-    serials = tests.select("serial_number").union(faulty_firsts.select("serial_number"))
     screened = materialize(screen(raw, model))
-    history = History(
-        serials=known_keys(screened, serials, "serial_number"),
-        row_numbers=known_keys(screened, tests, "source_row_number"),
-    )
-    rejects = materialize(as_rejects(judge(screened, history)))
-    kept = unrejected_tests(screened, rejects)
-    current.append({TESTS: kept, REJECTS: rejects})
-    if current.has(DAILY_SUMMARY):
-        add_to_summary(current, kept, model)
+    judged = materialize(judge(screened, used_keys.look_up(current, screened)))
+    append_results(current, kept_tests(judged), as_rejects(judged), model)

@@ -14,8 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from yieldline.functions.dates import date_of_test
 from yieldline.model import Model
-from yieldline.schema import EXPORT_LINES, RAW_RESULTS, REJECTS, TESTS, Table
+from yieldline.plans.loading.incremental import latest_model
+from yieldline.plans.loading.lots import upsert_lots
+from yieldline.plans.loading.summary import DAILY_SUMMARY, build_summary
+from yieldline.plans.reports.yields import DAILY_KEY
+from yieldline.schema import (
+    EXPORT_LINES,
+    LINES,
+    PLANTS,
+    PRODUCTS,
+    RAW_RESULTS,
+    REJECTS,
+    STAGED_LOTS,
+    TESTS,
+    Table,
+)
 from yieldline.sources.warehouse import Warehouse, open_target
 from yieldline.streaming import ingest, lot_runs, recovery, summaries
 from yieldline.streaming.replay import backfill, backfill_files
@@ -52,12 +67,37 @@ def stream_clean_results(spark: SparkSession, data_dir: str, **options) -> DataF
     return kept.union(refused).toDF("raw_id", "serial_number", "destination")
 
 
+def stream_load_exports(
+    spark: SparkSession, data_dir: str, target: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Stage, clean and summarise export files as they appear, and return the daily summary.
+
+    A new target first gets the delivery's lot plan. ``last_raw_id`` is a row's newest test.
+    """
+    source, warehouse = Warehouse(spark, data_dir), open_target(spark, target)
+    if not warehouse.has(DAILY_SUMMARY):
+        start = latest_model(source, warehouse).replacing({TESTS: warehouse.read_or_empty(TESTS)})
+        upsert_lots(warehouse, source.read(STAGED_LOTS), start)
+        build_summary(warehouse, start)
+        warehouse.publish()
+    model = latest_model(source, warehouse)
+    stream = partial(ingest.load_exports, warehouse, model=model)
+    _backfill_exports(source, warehouse, stream, batches)
+
+    tables = Warehouse(spark, warehouse.root)
+    days = tables.read_or_empty(TESTS).groupBy(date_of_test(), "line_id", "product_id")
+    newest = days.agg(F.max("test_result_id").alias("last_raw_id"))
+    newest = model.describe(newest, LINES, PLANTS, PRODUCTS).select(*DAILY_KEY, "last_raw_id")
+    summary = tables.read(DAILY_SUMMARY).drop("added_units", "cycle_seconds")
+    return summary.join(newest, list(DAILY_KEY), "left")
+
+
 def stream_yield_daily(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep the daily yield summary current as tests arrive, late ones included."""
     options["model"] = Model.open(spark, data_dir)
     options.setdefault("state_partitions", STATE_PARTITIONS)
     tables = _backfill(spark, data_dir, summaries.YIELD_INPUT, summaries.yield_daily, **options)
-    return tables.read_or_empty(summaries.DAILY_SUMMARY).drop("added_units", "cycle_seconds")
+    return tables.read_or_empty(DAILY_SUMMARY).drop("added_units", "cycle_seconds")
 
 
 def stream_station_alerts(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from yieldline.functions.dates import time_slot
+from yieldline.functions.dates import month_label, time_slot
 from yieldline.functions.measures import failed
+from yieldline.functions.periods import months_around
 from yieldline.parameters import require_positive
 from yieldline.schema import TESTS, Table
 from yieldline.sources.scratch import materialize
@@ -35,18 +36,31 @@ LOT_RUNS = Table(
     month_of="started_at",
 )
 
+_ENDS = ("started_at", "ended_at")
+_THROUGH = " through "
+
 
 def track_lot_runs(
     warehouse: Warehouse, tests: DataFrame, max_pause_hours: float = 4
 ) -> DataStreamWriter:
-    """Keep the table of runs: a lot's tests with no pause longer than ``max_pause_hours``."""
+    """Keep the table of runs: a lot's tests with no pause longer than ``max_pause_hours``.
+
+    Runs are stored under the month in which they start, and a mark notes each pair of months that a
+    run spans. So a batch opens only the months whose runs come close to its own tests.
+    """
     require_positive(max_pause_hours=max_pause_hours)
     max_pause = timedelta(hours=max_pause_hours)
 
     def extend(current: Warehouse, batch: DataFrame) -> None:
         pieces = materialize(_pieces(batch, max_pause))
-        stored = current.read_or_empty(LOT_RUNS).join(pieces, "lot_id", "left_semi")
-        current.upsert(LOT_RUNS, _merge(stored, pieces, max_pause), delete_when=F.col("absorbed"))
+        near, marks = months_around(pieces, *_ENDS, max_pause), current.marks(LOT_RUNS)
+        spans = (mark.split(_THROUGH) for mark in marks if _THROUGH in mark)
+        reaching = {first for first, last in spans if any(first <= m <= last for m in near)}
+        stored = current.read_or_empty(LOT_RUNS, near | reaching)
+        runs = materialize(_merge(stored.join(pieces, "lot_id", "left_semi"), pieces, max_pause))
+        current.upsert(LOT_RUNS, runs, delete_when=F.col("absorbed"))
+        spanned = runs.select(*map(month_label, _ENDS)).distinct().collect()
+        marks.update({_THROUGH.join(months): 1 for months in spanned})
 
     return into_warehouse(tests, warehouse, LOT_RUNS, extend)
 

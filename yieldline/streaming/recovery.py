@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from yieldline.functions.dates import time_slot
 from yieldline.functions.measures import failed, passed
+from yieldline.functions.periods import months_around
 from yieldline.operators.ordering import with_running
 from yieldline.parameters import require_positive
 from yieldline.plans.loading.parsing import attempts
@@ -34,7 +35,9 @@ FAILURES = Table(
 )
 
 # Passes are remembered for the failures that arrive after them.
-PASSES = Table("seen_passes", {"serial_number": "string", "tested_at": "timestamp_ntz"})
+PASSES = Table(
+    "seen_passes", {"serial_number": "string", "tested_at": "timestamp_ntz"}, month_of="tested_at"
+)
 
 
 def track_recovery(
@@ -42,8 +45,8 @@ def track_recovery(
 ) -> DataStreamWriter:
     """Keep the table of failures, each with its unit's next pass if that came in time.
 
-    A batch looks up only the stored rows close in time to its own, so the long history of a
-    placeholder serial is not matched again and again.
+    A batch opens only the months close to its own rows, and looks up only the stored rows close in
+    time, so the long history of a placeholder serial is not matched again and again.
     """
     require_positive(within_hours=within_hours)
     within = timedelta(hours=within_hours)
@@ -51,9 +54,11 @@ def track_recovery(
     def match(current: Warehouse, batch: DataFrame) -> None:
         new = materialize(attempts(batch))
         new_passes, new_failures = (new.filter(f).drop("outcome") for f in (passed(), failed()))
-        reopened = _near(current.read_or_empty(FAILURES), "failed_at", new_passes, within, -1)
+        months = months_around(new, "tested_at", "tested_at", within)
+        earlier = current.read_or_empty(FAILURES, months)
+        reopened = _near(earlier, "failed_at", new_passes, within, -1)
         failures = materialize(new_failures.union(reopened.select(*FAILURES.key)).distinct())
-        all_passes = current.read_or_empty(PASSES).union(new_passes)
+        all_passes = current.read_or_empty(PASSES, months).union(new_passes)
         passes = _near(all_passes, "tested_at", failures, within, 1).distinct()
         run_together(
             current.spark,

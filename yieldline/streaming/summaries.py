@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from yieldline.functions.exact import as_written
 from yieldline.functions.measures import measures, tally
 from yieldline.model import Model
-from yieldline.plans.loading.incremental import DAILY_SUMMARY
+from yieldline.plans.loading.summary import DAILY_SUMMARY
 from yieldline.plans.reports.yields import DAILY_INPUTS, name_days, tally_days, with_daily_ratios
 from yieldline.schema import STATIONS, TESTS, Table
 from yieldline.sources.warehouse import Warehouse
