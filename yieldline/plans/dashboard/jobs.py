@@ -5,9 +5,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yieldline.model import Model
 from yieldline.plans.dashboard import extract, pages, periods, visuals
@@ -15,6 +16,18 @@ from yieldline.sources.warehouse import open_target
 
 Codes = Collection[str]
 
+ENGINEERING_MEASURES = {
+    "max_cycle_seconds": "max(cycle_time_seconds)",
+    "distinct_lots": "count(DISTINCT lot_code)",
+    "median_variance_seconds": "median(cycle_variance_seconds)",
+    "failed_cycle_seconds": """
+        try_divide(double(sum(cycle_time_seconds * fail_count)), sum(fail_count))""",
+    "out_of_spec_share": """
+        try_divide(
+            count_if(measurement_value < lower_spec_limit OR measurement_value > upper_spec_limit),
+            count(measurement_value - coalesce(lower_spec_limit, upper_spec_limit)))""",
+}
+
 
 def reporting_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Refresh the dashboard's snapshot of the detail view, and profile its columns."""
@@ -37,6 +50,22 @@ def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.measure_cube(Model.open(spark, data_dir))
 
 
+def evaluate_custom_measures(
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("plant_code", "product_family", "test_type"),
+    built_in: Sequence[str] = ("total_tests", "first_pass_yield"),
+    custom: Mapping[str, Column | str] = ENGINEERING_MEASURES,
+    slicers: Mapping[str, Collection] | None = None,
+) -> DataFrame:
+    """Evaluate the caller's own aggregates over single tests beside the built-in measures.
+
+    ``custom`` maps a name to a column or a SQL expression.
+    """
+    own = ((F.expr(one) if isinstance(one, str) else one).alias(n) for n, one in custom.items())
+    return visuals.evaluate(Model.open(spark, data_dir), by, *built_in, *own, slicers=slicers)
+
+
 def calendar_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension over whole years, with the number of tests on each day."""
     return periods.calendar_table(Model.open(spark, data_dir))

@@ -1,4 +1,5 @@
 -- with: targeted_tests
-SELECT failure_description, sum(bad)::BIGINT AS failed_units
+SELECT coalesce(failure_description, '(blank)') AS failure_description,
+       sum(bad)::BIGINT AS failed_units
 FROM targeted_tests LEFT JOIN failure_modes USING (failure_mode_id)
 GROUP BY ALL

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldline.functions.dates import date_levels
 from yieldline.functions.measures import (
     BLANK,
+    COUNTS_WITH_TARGET,
     counts_of,
     each_of,
     failed,
@@ -18,6 +20,7 @@ from yieldline.functions.measures import (
     tally,
 )
 from yieldline.model import Model
+from yieldline.plans.reports.detail import described_tests, unit_metrics
 from yieldline.schema import FAILURE_MODES, LINES, PLANTS, PRODUCTS, STATIONS
 
 
@@ -26,14 +29,35 @@ def tally_against_target(model: Model, *by: Column | str) -> DataFrame:
     return tally(_with_target(model), *by)
 
 
-def evaluate(model: Model, by: Sequence[str], *shown: Column | str) -> DataFrame:
-    """Measures per combination of any columns of the tests, the calendar or the dimensions.
+def evaluate(
+    model: Model,
+    by: Sequence[str],
+    *shown: Column | str,
+    slicers: Mapping[str, Collection] | None = None,
+) -> DataFrame:
+    """Measures per combination of any columns of the tests, their detail, calendar or dimensions.
 
-    A measure is the name of a standard one or an expression over the tallied counts. Without ``by``
-    there is one row, even for no tests.
+    A measure is the name of a standard one, an expression over the tallied counts, or any aggregate
+    over those columns. Without ``by`` there is one row, even for no tests.
+
+    Counts are taken before any dimension is joined. An aggregate, or a unit metric in ``by`` or
+    ``slicers``, needs single tests, and then all measures cover the rows of the detail view.
     """
-    tests = _with_target(model)
-    return model.totals(tests, by, counts_of(tests)).select(*by, *measures(*shown))
+    slicers = {column: values for column, values in (slicers or {}).items() if values}
+    on_metrics = {name: slicers.pop(name) for name in unit_metrics() if name in slicers}
+    model = model.sliced(slicers) if slicers else model
+    own = {f"_own{at}": one for at, one in enumerate(shown) if _is_aggregate(model, one)}
+    if not (own or on_metrics or unit_metrics().keys() & by):
+        tests = _with_target(model)
+        return model.totals(tests, by, counts_of(tests)).select(*by, *measures(*shown))
+
+    rows = _single_tests(model)
+    for column, values in on_metrics.items():
+        rows = rows.filter(F.col(column).isin(list(values)))
+    totals = rows.groupBy(*by).agg(*(v.alias(n) for n, v in (counts_of(rows) | own).items()))
+    titled = {name: F.col(name).alias(*rows.agg(one).columns) for name, one in own.items()}
+    in_order = (titled.get(f"_own{at}", one) for at, one in enumerate(shown))
+    return totals.select(*by, *measures(*in_order))
 
 
 def overview_kpis(model: Model) -> DataFrame:
@@ -59,10 +83,9 @@ def yield_by(model: Model, column: str) -> DataFrame:
 
 
 def failures_by(model: Model, column: str) -> DataFrame:
-    """Failures per value of ``column``, most first. Passes have a null mode and category."""
-    return evaluate(model, [column], "failed_units").orderBy(
-        F.desc("failed_units"), F.asc_nulls_last(column)
-    )
+    """Failures per value of ``column``, most first. Passes have a ``(blank)`` mode and category."""
+    failures = evaluate(model, [column], "failed_units").fillna(BLANK, [column])
+    return failures.orderBy(F.desc("failed_units"), column)
 
 
 def failure_hotspots(model: Model) -> DataFrame:
@@ -110,6 +133,18 @@ def column_totals(model: Model, by: str = "lot_code") -> DataFrame:
     return model.totals(_with_target(model), [by], totals)
 
 
+def _single_tests(model: Model) -> DataFrame:
+    return described_tests(model).withColumns(date_levels("tested_at"))
+
+
+def _is_aggregate(model: Model, measure: Column | str) -> bool:
+    """Only an aggregate makes a row out of no rows."""
+    if isinstance(measure, str):
+        return False
+    nothing = _single_tests(model).limit(0).withColumns(dict.fromkeys(COUNTS_WITH_TARGET, F.lit(0)))
+    return not nothing.select(measure).isEmpty()
+
+
 def _with_target(model: Model) -> DataFrame:
     targets = model.products.select("product_id", "target_cycle_seconds")
     return model.tests.join(targets, "product_id")
