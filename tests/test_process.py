@@ -142,3 +142,57 @@ def test_estimated_percentiles_keep_their_rank_error(spark, floor):
         for fraction, estimate in zip((0.5, 0.95, 0.99), estimates):
             low, high = max(int((fraction - 0.001) * n), 1), ceil((fraction + 0.001) * n)
             assert cycles[low - 1] <= float(estimate) <= cycles[high - 1]
+
+
+def test_percentiles_interpolate_and_pool_over_stations(spark, floor):
+    for seconds in (20, 40, 40, 140):
+        floor.test(cycle_time_seconds=seconds)
+    floor.test("FAIL", cycle_time_seconds=10, station_id=2)
+    rows = sorted(values(jobs.cycle_target_calibration(spark, floor.save())))
+    assert [row[:4] for row in rows] == [
+        ("P1", station, units, "40.00") for station, units in (("(all)", 5), ("S1", 4), ("S2", 1))
+    ]
+    assert [row[4:] for row in rows] == [
+        pytest.approx((0.8, 40, 120, 136, 1)),
+        pytest.approx((0.75, 40, 125, 137, 1)),
+        pytest.approx((1, 10, 10, 10, 0.25)),
+    ]
+
+
+def test_cycle_bands_start_exactly_at_their_share_of_the_target(spark, floor):
+    for seconds in (1, 23.99, 24, 39.99, 40, 43.99, 80):
+        floor.test(cycle_time_seconds=seconds)
+    floor.test("FAIL", cycle_time_seconds=900)
+    assert sorted(values(jobs.slow_cycle_defect_rate(spark, floor.save()))) == [
+        ("S1", 5, 2, 0, 0, 0.25),
+        ("S1", 6, 1, 0, 0, 0.125),
+        ("S1", 9, 1, 0, 0, 0.125),
+        ("S1", 10, 2, 0, 0, 0.25),
+        ("S1", 20, 2, 1, 0.5, 0.25),
+    ]
+
+
+def test_drift_is_smoothed_over_the_days_that_have_passes_with_limits(spark, floor):
+    for days, reading in ((0, 4.75), (0, 5.25), (1, 5.5), (30, 4.5)):
+        floor.test(tested_at=day(days), measurement_value=reading)
+    floor.test("FAIL", measurement_value=9)
+    floor.test(tested_at=day(2), lower_spec_limit=5.5)
+    drift = jobs.measurement_drift(spark, floor.save()).orderBy("test_date")
+    assert values(drift, "measured_units", "mean_position") == [(2, 0.5), (1, 1), (1, 0)]
+    assert values(drift, "smoothed_position") == pytest.approx([0.5, 0.6, 0.48])
+
+
+def test_utilization_cuts_at_midnight_and_fills_idle_days(spark, floor):
+    floor.test(tested_at=day(0), cycle_time_seconds=60)
+    floor.test(tested_at=day(0, minutes=1), cycle_time_seconds=60)
+    floor.test(tested_at=day(0, 15, 59), cycle_time_seconds=64.32)
+    floor.tests(1, of=2, tested_at=day(3), cycle_time_seconds=7200)
+    floor.test(tested_at=day(3, 1), cycle_time_seconds=15 * 3600)
+    rows = sorted(values(jobs.station_utilization(spark, floor.save())))
+    assert [row[:2] for row in rows] == [("S1", day(number).date()) for number in range(4)]
+    assert [tuple(map(float, row[2:])) for row in rows] == [
+        (3, 180, 86_220, 0, 1, 0.21),
+        (0, 4.32, 86_395.68, 0, 1, 0.01),
+        (0, 0, 86_400, 0, 0, 0),
+        (3, 57_600, 28_800, 7_200, 3, 66.67),
+    ]

@@ -117,3 +117,100 @@ def test_audit_weights_scale_back_to_every_stratum(spark, tmp_path):
     for row in sample:
         size = sizes[stratum(tests[row["test_result_id"]])]
         assert (row["stratum_units"], row["weight"]) == (size, size / ceil(size / 100))
+
+
+def test_keys_repeat_after_cleaning(spark, floor):
+    for serial, number in ((" a1", "+07"), ("A1", "7"), ("\tA1", "x"), (None, "x"), (None, None)):
+        floor.raw(serial_number=serial, source_row_number=number)
+    floor.add(schema.STAGED_LOTS, *((code, None, None, None) for code in ("", " ", " ", "L")))
+    assert sorted(values(jobs.check_unique_keys(spark, floor.save()))) == [
+        ("lot_code", "", 3),
+        ("serial_number", "A1", 2),
+        ("source_row_number", "7", 2),
+    ]
+
+
+def test_lengths_count_characters_and_only_required_nulls_fail(spark, floor):
+    floor.raw(serial_number=f" {'é' * 30} ", operator_code="O" * 21, lot_code=None)
+    floor.raw(serial_number="  ")
+    report = jobs.check_required_and_length(spark, floor.save())
+    profile = {row[0]: row[1:] for row in values(report)}
+    assert profile["serial_number"] == (0, 1, 0, 30, True)
+    assert profile["operator_code"] == (0, 0, 1, 21, False)
+    assert profile["lot_code"] == (1, 0, 0, 4, False)
+    assert profile["failure_code"] == (2, 0, 0, None, True)
+
+
+def test_one_row_may_break_several_domain_rules(spark, floor):
+    floor.raw(shift_name="Swing", cycle_time_seconds_text="0.004", failure_code="a")
+    floor.raw(outcome_text="NG", lower_spec_limit_text="5.5", cycle_time_seconds_text="0.005")
+    floor.raw(outcome_text=None, lower_spec_limit_text="9", upper_spec_limit_text=None)
+    floor.add(schema.STATIONS, (4, "S4", "Odd", "aoi"))
+    assert sorted(values(jobs.check_domain_rules(spark, floor.save()))) == [
+        ("cycle_time", 3, 1, False),
+        ("outcome", 3, 1, False),
+        ("outcome_mode", 3, 2, False),
+        ("shift", 3, 1, False),
+        ("spec_limits", 3, 0, True),
+        ("target_cycle", 2, 0, True),
+        ("test_type", 4, 1, False),
+    ]
+
+
+def test_orphan_codes_are_cleaned_and_blanks_ignored(spark, floor):
+    floor.raw(lot_code=" lot9", line_code="\tL1", station_code=" ")
+    floor.raw(lot_code="LOT9", product_code=None, failure_code="a ")
+    floor.add(schema.STAGED_LOTS, ("NEW", "l1", "p9", None))
+    assert sorted(values(jobs.check_orphan_codes(spark, floor.save()))) == [
+        ("raw_test_results", "line_code", "\tL1", 1),
+        ("raw_test_results", "lot_code", "LOT9", 2),
+        ("staged_lots", "product_code", "P9", 1),
+    ]
+
+
+def test_reasons_are_judged_across_days_and_dated_in_utc(spark, floor):
+    floor.raw(serial_number="A", loaded_at=LANDED - timedelta(seconds=1))
+    floor.raw(serial_number="A", shift_name=None)
+    floor.raw(shift_name=None)
+    floor.raw()
+    assert sorted(values(jobs.reject_reason_trend(spark, floor.save()))) == [
+        (LANDED.date(), "duplicate_serial", 1, 3, "33.33"),
+        (LANDED.date(), "invalid_shift", 2, 3, "66.67"),
+    ]
+
+
+def test_a_test_on_its_lots_first_day_is_not_early(spark, floor):
+    floor.test(tested_at=datetime(2026, 1, 1))
+    floor.test(lot_id=2, line_id=2, product_id=2, tested_at=datetime(2025, 12, 31, 23, 59))
+    floor.test(lot_id=2, line_id=3)
+    floor.test(lot_id=2)
+    assert values(jobs.lot_consistency_audit(spark, floor.save())) == [("LOT2", 3, 2, 1, 1)]
+
+
+def test_clock_shifts_change_on_the_hour(spark, floor):
+    floor.test("FAIL", tested_at=datetime(2026, 1, 5, 7))
+    for hour, minute in ((14, 59), (15, 0), (6, 59)):
+        floor.test(tested_at=datetime(2026, 1, 5, hour, minute))
+    floor.test(shift_name="Night", tested_at=datetime(2026, 1, 5, 23))
+    assert sorted(values(jobs.shift_clock_audit(spark, floor.save()))) == [
+        ("L1", "Day", "Day", 2, 1, 0.5, True),
+        ("L1", "Day", "Evening", 1, 0, 0.25, False),
+        ("L1", "Day", "Night", 1, 0, 0.25, False),
+        ("L1", "Night", "Night", 1, 0, 1, True),
+    ]
+
+
+def test_a_reading_on_its_limit_is_within_spec(spark, floor):
+    floor.test("FAIL", measurement_value=5.5)
+    floor.test(measurement_value=99, upper_spec_limit=None)
+    floor.test(measurement_value=5.5001)
+    floor.test("FAIL", measurement_value=-1)
+    floor.test(lower_spec_limit=None, upper_spec_limit=None)
+    floor.test(measurement_value=None, lower_spec_limit=None, upper_spec_limit=None)
+    assert sorted(values(jobs.spec_outcome_agreement(spark, floor.save()))) == [
+        ("S1", "above", 1, 0),
+        ("S1", "below", 0, 1),
+        ("S1", "no_limits", 1, 0),
+        ("S1", "unmeasured", 1, 0),
+        ("S1", "within", 1, 1),
+    ]

@@ -118,3 +118,28 @@ def test_views_are_replaced_and_strict_mode_names_those_that_lose_tests(spark, f
         jobs.publish_and_reconcile_views(spark, floor.save(), strict=True)
     assert "v_failure_pareto" not in str(failure.value)
     assert values(spark.sql("SELECT tested_units FROM v_station_performance")) == [(3,)]
+
+
+def test_lines_are_ranked_from_the_export_alone(spark, floor):
+    failure = {"outcome_text": " ng", "failure_code": "a"}
+    floor.test("FAIL", line_id=3)
+    floor.raw(serial_number="RETESTED", **failure)
+    floor.raw(serial_number="retested ")
+    for line, changes in (("l1", {}), ("L3", {}), *[("L2", {}), ("L2", failure)] * 2):
+        floor.raw(line_code=line, **changes)
+    assert sorted(values(jobs.export_to_line_yield(spark, floor.save()))) == [
+        ("L1", "NOR", 2, 1, "50.00", 1),
+        ("L2", "NOR", 4, 2, "50.00", 1),
+        ("L3", "SOU", 1, 1, "100.00", 3),
+    ]
+
+
+def test_a_rolled_yield_needs_all_three_test_types_in_its_week(spark, floor):
+    floor.tests(1, of=2)
+    floor.tests(3, of=4, station_id=2)
+    floor.test(station_id=3, tested_at=day(6, 15, 59))
+    floor.test(station_id=3, tested_at=day(6, 16))
+    assert sorted(values(jobs.rolled_throughput_yield(spark, floor.save()))) == [
+        ("P1", date(2026, 1, 5), 7, 0.5, 0.75, 1, 0.375),
+        ("P1", date(2026, 1, 12), 1, None, None, 1, None),
+    ]
