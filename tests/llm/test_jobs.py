@@ -17,21 +17,9 @@ import corpus_pipeline
 from tests.compare import records, values
 from tests.llm.corpus import ODD_TEXTS, edited, prose
 from yieldline.llm import jobs, statements
+from yieldline.llm.jobs import JOBS
 from yieldline.llm.tasks import keep
 
-JOBS = [
-    jobs.near_dedup,
-    jobs.substring_dedup,
-    jobs.personal_data,
-    jobs.token_output,
-    jobs.language_id,
-    jobs.bpe_round_trip,
-    jobs.quality_rules,
-    jobs.decontamination,
-    jobs.licence_scan,
-    jobs.line_dedup,
-]
-
 FOOTER, QUESTION = prose(8, 1), prose(16, 2)
 ROWS = [
     (1, f"Home | Shop | About\n{prose(160, 3)}\n{FOOTER}"),

@@ -137,6 +137,20 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    language_id,
+    bpe_round_trip,
+    substring_dedup,
+    quality_rules,
+    decontamination,
+    licence_scan,
+    near_dedup,
+    token_output,
+    line_dedup,
+    personal_data,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
