@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import records, values
-from tests.llm.corpus import ODD_TEXTS, edited, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, edited, prose
 from yieldline.llm import jobs, statements
 from yieldline.llm.jobs import JOBS
 from yieldline.llm.tasks import keep
@@ -110,13 +110,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd, library):
     *filters, (_, encode) = corpus_pipeline.STAGES
     for name, stage in filters:
         schema, docs = docs.dtypes, keep(stage(spark, docs, odd))
-        kept[name] = sorted(values(docs, "doc_id"), key=str)
+        kept[name] = [row["doc_id"] for row in by_id(docs)]
         assert docs.dtypes == schema
     assert kept == {
-        "quality_rules": [1, 2, 3, 4, 5, 5, 6, None],
-        "line_dedup": [1, 2, 3, 4, 5, 5, 6, None],
-        "near_dedup": [1, 3, 4, 5, 6, None],
-        "decontamination": [1, 4, 5, 6, None],
+        "quality_rules": [None, 1, 2, 3, 4, 5, 5, 6, 16],
+        "line_dedup": [None, 1, 2, 3, 4, 5, 5, 6, 16],
+        "near_dedup": [None, 1, 3, 4, 5, 6, 16],
+        "decontamination": [None, 1, 4, 5, 6, 16],
     }
 
     rows = {row["doc_id"]: row for row in records(docs)}
