@@ -5,14 +5,16 @@ No bucket is capped and none is expanded into all its pairs:
 
 1. Documents with equal multisets are reduced to one.
 2. Each bucket's members are verified against its most central member, which settles large groups.
-3. Where a bucket still holds several classes, an exact bound removes the members that share too
-   little with any other class, such as those held together by boilerplate. Only the pairs that
-   remain, which cross classes, are verified.
+3. Where a bucket still holds several classes, an exact bound removes the classes that share too
+   little with any other, such as those held together by boilerplate.
+4. The stragglers that remain look for a partner in growing slices of the bucket, and stop once they
+   have joined its largest class. Parity bitmaps rule out, exactly, nearly all that are no partners.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from yieldline.operators.components import connected_components
 from yieldline.sources.scratch import materialize
 
 _SLICE_MEMBERS = 256
+_SLICE_GROWTH = 16
+_BITS_PER_SHINGLE = 8
 
 
 def near_duplicate_classes(
@@ -68,11 +72,11 @@ def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     """
     classes = near_duplicate_classes(docs, **settings)
     copies = classes.filter(F.col("class_id") != F.col("doc_id")).select("doc_id")
-    place = spare_name(docs, "place")
+    place, same_id = spare_name(docs, "place"), Window.partitionBy("doc_id")
     originals = (
         docs.filter(F.col("doc_id").isNotNull())
-        .join(copies, "doc_id", "left_anti")
-        .withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))))
+        .join(copies.hint("shuffle_hash"), "doc_id", "left_anti")
+        .withColumn(place, F.row_number().over(same_id.orderBy(F.desc("text"))))
         .filter(F.col(place) == 1)
         .drop(place)
     )
@@ -95,14 +99,13 @@ def _links(
     entries = originals.select("original", F.explode("buckets")).toDF("doc_id", "bucket")
     candidates, followers = _follow_leaders(entries)
     bag = batch_function(spark, partial(_numbered_shingles, shingle_words), "array<long>")
-    bags = texts.join(candidates, "doc_id", "left_semi").select("doc_id", bag("text").alias("bag"))
-    bags = materialize(bags)
-    led = _verified(followers.select("doc_id", "leader"), bags, threshold)
+    texts = texts.join(candidates.hint("shuffle_hash"), "doc_id", "left_semi")
+    bags = materialize(texts.select("doc_id", bag("text").alias("bag")))
+    led = _verified(followers.select("doc_id", "leader").toDF("a", "b"), bags, threshold)
     classes = materialize(connected_components(led).toDF("doc_id", "class"))
 
-    unsettled = _in_mixed_buckets(followers, classes)
-    pairs = _crossing_pairs(unsettled, _reach(unsettled, bags, threshold), threshold)
-    return links.union(classes).union(_verified(pairs, bags, threshold))
+    members = _hopeful_members(_in_mixed_buckets(followers, classes), bags, threshold)
+    return reduce(DataFrame.union, _crossing_links(members, bags, threshold), links.union(classes))
 
 
 def _follow_leaders(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -120,15 +123,14 @@ def _follow_leaders(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that are similar. The second end may be hot, so its join sees the full rows."""
+    """The similar ones of pairs ``a``, ``b``. A hot ``b`` is joined last, so it can be split."""
     overlap = F.size(F.array_intersect("bag_a", "bag_b"))
     return (
-        pairs.toDF("a", "b")
-        .distinct()
+        pairs.distinct()
         .join(bags.toDF("a", "bag_a"), "a")
         .join(bags.toDF("b", "bag_b"), "b")
         .filter(_reaches(overlap, F.size("bag_a") + F.size("bag_b"), threshold))
-        .select("a", "b")
+        .select(*pairs.columns)
     )
 
 
@@ -145,65 +147,88 @@ def _in_mixed_buckets(followers: DataFrame, classes: DataFrame) -> DataFrame:
         .join(classes, "doc_id", "left")
         .select("bucket", "doc_id", F.coalesce("class", "doc_id").alias("class"))
     )
-    return materialize(members.join(_in_several_classes(members, "bucket"), "bucket"))
-
-
-def _in_several_classes(rows: DataFrame, key: str) -> DataFrame:
-    mixed = rows.groupBy(key).agg((F.min("class") < F.max("class")).alias("mixed"))
-    return materialize(mixed.filter("mixed").select(key))
-
-
-def _reach(unsettled: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """Each document's ``size`` and ``reach``: its shingles that occur in another class.
-
-    The reach bounds its overlap with any document outside its class. Documents for which that rules
-    out every link are left out.
-    """
-    held = bags.join(unsettled.select("doc_id", "class").distinct(), "doc_id").select(
-        "doc_id", "class", F.size("bag").alias("size"), "bag"
-    )
-    held = materialize(held).withColumn("shingle", F.explode("bag")).drop("bag")
-    return materialize(
-        held.join(_in_several_classes(held, "shingle"), "shingle")
-        .groupBy("doc_id", "size")
-        .agg(F.count("*").alias("reach"))
-        .filter(_reaches(F.col("reach"), F.col("size") + F.col("reach"), threshold))
-    )
-
-
-def _crossing_pairs(unsettled: DataFrame, reach: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a bucket that lie in different classes and could be similar.
-
-    Only members outside a bucket's largest class look for partners. The partners are dealt into
-    slices, so that a large bucket spreads over many tasks.
-    """
-    members = materialize(unsettled.join(reach, "doc_id"))
+    mixed = members.groupBy("bucket").agg((F.min("class") < F.max("class")).alias("mixed"))
+    return materialize(members.join(materialize(mixed.filter("mixed")), "bucket", "left_semi"))
+
+
+def _reach(held: DataFrame) -> DataFrame:
+    """The number of each class's shingles that another holds too, which bounds any overlap."""
+    shingles_held = held.select("class", F.explode("bag").alias("shingle")).distinct()
+    sole_holder = F.when(F.count("*") == 1, F.min("class")).alias("class")
+    private = shingles_held.groupBy("shingle").agg(sole_holder).dropna().select("class", F.lit(-1))
+    counted = shingles_held.select("class", F.lit(1).alias("reach")).union(private)
+    return materialize(counted.groupBy("class").agg(F.sum("reach").alias("reach")))
+
+
+def _hopeful_members(unsettled: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The members that could be similar to one of another class, with their buckets' figures."""
+    held = bags.join(unsettled.select("doc_id", "class").distinct(), "doc_id")
+    held = materialize(held.withColumn("size", F.size("bag")))
+    size, reach = F.col("size"), F.col("reach")
+    hopeful = held.join(_reach(held), "class").withColumn("reach", F.least(reach, size))
+    hopeful = hopeful.filter(_reaches(reach, size + reach, threshold))
+    members = materialize(unsettled.join(hopeful.select("doc_id", size, reach), "doc_id"))
     buckets = materialize(
         members.groupBy("bucket", "class")
-        .agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
+        .agg(F.count("*").alias("n"), F.min(size).alias("smallest"), F.sum(size).alias("total"))
         .groupBy("bucket")
         .agg(
             F.max_by("class", F.struct("n", "class")).alias("largest"),
+            F.count("*").alias("n_classes"),
             F.ceil(F.sum("n") / _SLICE_MEMBERS).alias("n_slices"),
             F.min("smallest").alias("smallest"),
+            F.ceil(_BITS_PER_SHINGLE / 64 * F.sum("total") / F.sum("n")).alias("bitmap_words"),
         )
+        .filter(F.col("n_classes") > 1)
     )
-    members = (
+    bitmap = batch_function(bags.sparkSession, _parity_bitmaps, "array<long>")
+    member = F.struct("doc_id", "class", size, reach, bitmap("bag", "bitmap_words").alias("bitmap"))
+    return materialize(
         members.join(buckets, "bucket")
-        .filter(_reaches(F.col("reach"), F.col("size") + F.col("smallest"), threshold))
-        .withColumn("member", F.struct("doc_id", "class", "size", "reach"))
+        .filter(_reaches(reach, size + F.col("smallest"), threshold))
+        .join(held.drop("class"), ["doc_id", "size"])
+        .select("bucket", "largest", "n_slices", member.alias("member"))
     )
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
-    seekers = members.filter(F.col("class") != F.col("largest"))
-    seekers = seekers.select("bucket", every_slice, "member").toDF("bucket", "slice", "a")
-    partners = members.select("bucket", F.pmod(F.xxhash64("doc_id"), "n_slices"), "member")
-    possible = _reaches(F.least("a.reach", "b.reach"), F.col("a.size") + F.col("b.size"), threshold)
-    return (
-        seekers.join(partners.toDF("bucket", "slice", "b"), ["bucket", "slice"])
-        .filter((F.col("a.class") != F.col("b.class")) & possible)
-        .select(F.greatest("a.doc_id", "b.doc_id"), F.least("a.doc_id", "b.doc_id"))
+
+
+def _crossing_links(members: DataFrame, bags: DataFrame, threshold: float) -> Iterator[DataFrame]:
+    """Verified links from the members outside each bucket's largest class, step by step."""
+    own_slice = F.pmod(F.xxhash64("bucket", "member.doc_id"), "n_slices")
+    partners = members.select("bucket", own_slice, "member").toDF("bucket", "slice", "b")
+    seekers = members.withColumn("class", F.col("member.class")).filter("class != largest")
+
+    # Every bit in which two bitmaps differ stands for a shingle that only one of the bags holds.
+    differing = F.zip_with("a.bitmap", "b.bitmap", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    both_sizes = F.col("a.size") + F.col("b.size")
+    twice_overlap = F.aggregate(differing, both_sizes, lambda rest, bits: rest - bits)
+    possible = (
+        (F.col("a.class") != F.col("b.class"))
+        & _reaches(F.least("a.reach", "b.reach"), both_sizes, threshold)
+        & _reaches(twice_overlap, 2 * both_sizes, threshold)
     )
 
+    first, end = 0, _SLICE_GROWTH
+    while not (seekers := seekers.filter(F.col("n_slices") > first)).isEmpty():
+        slices = F.explode(F.sequence(F.lit(first), F.least(F.lit(end), "n_slices") - 1))
+        pairs = (
+            seekers.select("bucket", slices.alias("slice"), F.col("member").alias("a"))
+            .join(partners.filter(F.col("slice").between(first, end - 1)), ["bucket", "slice"])
+            .filter(possible)
+            .select("a.doc_id", "b.doc_id", "a.class", "b.class")
+        )
+        links = materialize(_verified(pairs.toDF("a", "b", "class", "largest"), bags, threshold))
+        yield links.select("a", "b")
+        seekers = seekers.join(links, ["class", "largest"], "left_anti")
+        first, end = end, end * _SLICE_GROWTH
+
+
+def _parity_bitmaps(bags: pa.ListArray, n_words: pa.Array) -> pa.ListArray:
+    """Each bag hashed to ``n_words`` times 64 bits, of which those hit an odd number are set."""
+    bounds, bag = arrays.bounds_of(n_words), arrays.owners(arrays.list_bounds(bags))
+    bit = 64 * bounds[bag] + bags.flatten().to_numpy() % (64 * np.diff(bounds))[bag]
+    odd = np.bincount(bit, minlength=64 * bounds[-1]) & 1
+    return arrays.lists_of(np.packbits(odd).view(np.int64), bounds)
+
 
 def _sorted_shingles(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
     words = Words(texts, FOLDED)
