@@ -98,7 +98,8 @@ def test_blocks_decode_alone_and_together():
     assert alone.tolist() == ids[-BLOCK_TOKENS - 1 : -1].tolist()
 
 
-def test_token_files_hold_every_row_in_id_order(spark, tmp_path, name, library):
+def test_token_files_hold_every_row_in_id_order(spark, configure, tmp_path, name, library):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [*zip(range(50, -50, -7), TEXTS), (None, "no id"), (9, "twin"), (9, "twin")]
     ids, texts = zip(*rows)
     write_token_files(documents(spark, texts, ids), str(tmp_path), name, 1, max_code_bits=12)

@@ -54,7 +54,7 @@ def fit_language_model(labelled: DataFrame, sample_docs: int = 4_000) -> Languag
     """Learn from the ``text`` and ``lang`` of at most ``sample_docs`` rows.
 
     The sample is spread evenly over the languages and chosen by a hash of the text. Each text gives
-    one excerpt of every length in ``EXCERPT_CHARS``, which bounds what the driver holds and teaches
+    one excerpt of every length in ``EXCERPT_CHARS``, which bounds what is collected and teaches
     the model short texts. A fifth of the sample measures the bits' reliability. Rows without a
     language or a letter are ignored. Without any other, the model knows only ``und``.
     """

@@ -1,4 +1,4 @@
-"""Logistic regression on sparse features, for samples small enough for the driver."""
+"""Logistic regression on sparse features, for samples of bounded size."""
 
 from __future__ import annotations
 

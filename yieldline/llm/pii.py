@@ -40,7 +40,7 @@ def fit_span_model(
 ) -> SpanModel:
     """Learn from rows of ``text`` and its true ``spans`` (``kind``, ``start``, ``end``).
 
-    At most ``sample_candidates`` of their candidates reach the driver, as features. Three quarters
+    At most ``sample_candidates`` of their candidates are collected, as features. Three quarters
     grow the trees. The rest calibrate them and set each kind's threshold where errors cost least, a
     miss costing ``miss_cost`` false alarms. Kinds without held-back candidates are never selected.
     """

@@ -34,18 +34,13 @@ _INDEX = "shard int, shard_start long"
 
 
 def write_token_files(
-    docs: DataFrame,
-    folder: str,
-    tokenizer: str,
-    end_id: int,
-    max_code_bits: int = 20,
-    shard_bytes: int = 16 << 20,
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int, max_code_bits: int = 20
 ) -> None:
     """Write the ids of each text, followed by ``end_id``, to a new token ``folder``.
 
     Texts are tokenized once, by the ``tokenizers`` library. The code comes from the counts of all
-    ids, of which the driver holds one per id of the vocabulary. Documents are coded before they
-    are sorted, so only compressed bytes are shuffled.
+    ids, of which one per id of the vocabulary is collected. Documents are coded before they
+    are sorted, so only compressed bytes are shuffled. Each shuffle partition becomes a shard.
 
     A null or empty text is the end id alone. Every row is written: those without an id come first,
     and those with one id in the order of their coded bytes.
@@ -61,16 +56,14 @@ def write_token_files(
         with scratch_scope(spark):
             ids = batch_function(spark, tokenize, "binary", BATCH_BYTES)(whole_text())
             tokenized = materialize(docs.select(F.col("doc_id").cast("long"), ids.alias("ids")))
-            counts = _count_ids(tokenized, id_type, n_ids)
-            lengths = code_lengths(counts, max_code_bits)
+            lengths = code_lengths(_count_ids(tokenized, id_type, n_ids), max_code_bits)
             coded = keep(_compress(tokenized, id_type, HuffmanCode(lengths)), within=steps)
         used = np.flatnonzero(lengths)
         code = spark.createDataFrame(pa.table({"token_id": used, "bits": lengths[used]}), _CODE)
         code.coalesce(1).write.parquet(f"{folder}/code")
 
-        n_shards = int(counts @ lengths) // 8 // shard_bytes + spark.sparkContext.defaultParallelism
         (
-            coded.repartitionByRange(n_shards, "doc_id")
+            coded.repartitionByRange("doc_id")
             .sortWithinPartitions("doc_id", "payload", "n_tokens")
             .withColumn("shard", F.spark_partition_id())
             .mapInArrow(_with_offsets, _SHARDS)
