@@ -84,6 +84,13 @@ def list_bounds(lists: pa.ListArray) -> np.ndarray:
     return offsets - offsets[0]
 
 
+def is_listed(hashes: np.ndarray, rows: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Whether each 64-bit hash is in the list of its row. A null list holds none."""
+    listed_by = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0))
+    listed = rehash(lists.flatten().to_numpy().view(np.uint64), listed_by)
+    return np.isin(rehash(hashes.view(np.uint64), rows), listed)
+
+
 def flat_bytes(strings: pa.Array) -> tuple[bytes, np.ndarray]:
     """The contents of an Arrow column of strings or binaries, end to end, and their bounds."""
     strings = strings.cast(pa.large_binary())

@@ -194,13 +194,17 @@ def _grouped(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def _probe_at_shards(
     docs: DataFrame, index: LineIndex, min_docs: int, task_lines: int
 ) -> DataFrame:
-    """A shard is copied into as many lanes as its counts call for, which splits hot lines."""
-    n_lanes = F.ceil(F.col("n_probes") / task_lines).alias("n_lanes")
+    """A shard is copied into as many lanes as its probes call for, which splits hot lines.
+
+    Its counts tell the probes of recurring lines. All others spread evenly over the shards.
+    """
+    hashes = materialize(_line_hashes(docs, index.min_chars))
+    n_probes = F.col("n_probes") + hashes.count() // index.n_shards
+    n_lanes = F.ceil(n_probes / task_lines).alias("n_lanes")
     lanes = materialize(index.shards.select("shard", n_lanes))
     copies = index.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
     probes = (
-        _line_hashes(docs, index.min_chars)
-        .withColumn("shard", F.pmod("high", index.n_shards))
+        hashes.withColumn("shard", F.pmod("high", index.n_shards))
         .join(lanes, "shard")
         .withColumn("lane", F.pmod(F.xxhash64("doc_id"), "n_lanes"))
     )
@@ -225,7 +229,5 @@ def _probe_at_shards(
 
 def _drop_listed(min_chars: int, texts: pa.Array, fingerprints: pa.ListArray) -> pa.StructArray:
     lines = _Lines(texts, min_chars)
-    listed_by = np.repeat(np.arange(len(texts)), fingerprints.value_lengths().fill_null(0))
-    unwanted = arrays.rehash(fingerprints.flatten().to_numpy().view(np.uint64), listed_by)
-    present = arrays.rehash(lines.keys[:, 1], arrays.owners(lines.key_bounds))
-    return lines.without(np.isin(present, unwanted))
+    text = arrays.owners(lines.key_bounds)
+    return lines.without(arrays.is_listed(lines.keys[:, 1], text, fingerprints))
