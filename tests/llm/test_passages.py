@@ -60,6 +60,8 @@ CASES = {
     **{f"scrap {n}": set_into(" ".join(SCATTERED[n : n + 9]), 20 + n) for n in range(0, 50, 5)},
     "of scraps": set_into(" ".join(SCATTERED), 17),
     "of scraps again": set_into(" ".join(SCATTERED), 18),
+    "chant": set_into(" ".join(["la"] * 60), 8),
+    "longer chant": set_into(" ".join(["la"] * 90), 9),
     "long": prose(30_000, 4),
     "long again": prose(30_000, 4),
     **{f"odd {number}": text for number, text in enumerate(ODD_TEXTS)},
@@ -79,6 +81,7 @@ def test_later_copies_lose_their_passage_and_all_else_stays(cleaned):
         "near copy": 120,
         "fifty words": 50,
         "of scraps again": 50,
+        "longer chant": 90,
         "long again": 30_000,
     }
     assert cleaned["near copy"]["kept_text"] == set_into("", 12)

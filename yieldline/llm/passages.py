@@ -298,17 +298,22 @@ def _similar_parts(
     counts = so_far[width:] - so_far[:-width]
     close = np.flatnonzero(counts / (2 * width - counts) >= rules.threshold)
 
+    def compared(own: set[int], start: int, end: int) -> tuple[float, int]:
+        start = max(min(start, len(theirs) - width), 0)
+        other = set(theirs[start : max(end, start + width)].tolist())
+        return len(own & other) / len(own | other), start
+
     def verified(start: int, end: int) -> list[tuple[int, int, int, float]]:
         matched = start + np.flatnonzero(shared[start:end])
         start, end = int(matched[0]), int(matched[-1]) + 1
         if end - start < width:
             return []
-        # A shingle may also occur elsewhere in the source, so several align each end.
+        # A shingle may also occur elsewhere in the source, so several vote on each end as well.
         shifts = (places[matched] - matched).tolist()
-        at = max(min(start + median_low(shifts[:5]), len(theirs) - width), 0)
-        other = set(theirs[at : max(end + median_low(shifts[-5:]), at + width)].tolist())
+        voted = start + median_low(shifts[:5]), end + median_low(shifts[-5:])
+        spanned = int(places[matched].min()), int(places[matched].max()) + 1
         own = set(mine[start:end].tolist())
-        similarity = len(own & other) / len(own | other)
+        similarity, at = max(compared(own, *span) for span in {voted, spanned})
         return [(start, end - start, at, similarity)] if similarity >= rules.threshold else []
 
     for start, end in zip(*arrays.runs(arrays.coverage(close, close + width, len(mine)) > 0)):
