@@ -130,10 +130,10 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)) == "hdfs:///shared"
 
 
-@pytest.mark.parametrize("split_bytes", ["128m", "4"])
+@pytest.mark.parametrize("split_bytes", ["128m", "300"])
 def test_a_blank_first_line_is_the_header(spark, configure, tmp_path, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
-    (tmp_path / "a.csv").write_text("\none\n\n \ntwo\n\n")
+    (tmp_path / "a.csv").write_text("\none\n" + " \n" * 400 + "two\n\n")
     (tmp_path / "b.csv").write_text("  \n\nthree")
     (tmp_path / "c.csv").write_text("\n\n")
     numbered = values(read_records(spark, str(tmp_path)), "record_no", "line")
@@ -150,9 +150,8 @@ def test_many_appends_leave_few_folders_and_no_releases_to_list(spark, monkeypat
         warehouse.publish()
     assert len({Path(path).parent for path in warehouse.read(NUMBERS).inputFiles()}) <= 2
 
-    hint = f"{target}/_releases/hint"
-    Files(spark, target).write_text(hint, "", overwrite=True)
-    assert stored(spark, target, NUMBERS) == list(range(5))
-    Files(spark, target).write_text(hint, "3", overwrite=True)
-    monkeypatch.delattr(Files, "last_name")
+    with monkeypatch.context() as patch:
+        patch.delattr(Files, "last_name")
+        assert stored(spark, target, NUMBERS) == list(range(5))
+    min(Path(target).glob("_releases/*.json")).unlink()
     assert stored(spark, target, NUMBERS) == list(range(5))

@@ -2,7 +2,7 @@
 
 Each step scores every candidate, keeps the best one, and sets its tests aside. So a later rule
 explains other failures, and is not an echo of an earlier one. The tests are read once, into cells
-by all attributes and week. After that only the cells that rules cover are counted, to take them off.
+by all attributes and week. Each step takes the cells that earlier rules cover off the counts.
 """
 
 from __future__ import annotations

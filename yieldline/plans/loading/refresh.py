@@ -34,6 +34,7 @@ from yieldline.schema import (
     REJECTS,
     STAGED_LOTS,
     TESTS,
+    WITHDRAWN,
     Table,
 )
 from yieldline.session import run_together
@@ -114,7 +115,8 @@ def refresh_model(
     """Rebuild every table in ``target`` from the delivery in ``folder``; returns the load summary.
 
     If validation fails or the job stops, readers keep the previous tables. ``row_bounds`` are the
-    fewest and most tests that a plausible delivery has.
+    fewest and most tests that a plausible delivery has. Shared views move on to the new tables;
+    without them, the session gets temporary ones.
     """
     delivery = Delivery.find(spark, folder)
     warehouse = Warehouse(spark, target)
@@ -137,7 +139,8 @@ def refresh_model(
         lambda: require(check_references(model, _DIMENSIONS)),
     )
     _validate_and_publish(warehouse, raw, model, row_bounds)
-    register_views(Model(warehouse.read), validated=True)
+    if not warehouse.views:
+        register_views(Model(warehouse.read), validated=True)
     return load_summary(warehouse)
 
 
@@ -166,7 +169,9 @@ def write_results(
     model: Model,
     on_written: Callable[[Table], None] = _log_progress,
 ) -> None:
-    """Write the reject and the fact table of ``raw``, without publishing them."""
+    """Write the reject and the fact table of all of ``raw``, without publishing them."""
+    if warehouse.has(WITHDRAWN):
+        warehouse.replace({WITHDRAWN: raw.limit(0)})
     outputs = {REJECTS: as_rejects, TESTS: kept_tests}
     if missing := [table for table in outputs if not warehouse.recover(table)]:
         with scratch_scope(warehouse.spark):

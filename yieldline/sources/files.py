@@ -16,9 +16,9 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        """Whether there is a folder at ``path``."""
-        return self.exists(path) and self._system.getFileStatus(self._path(path)).isDirectory()
+    def absolute(self, path: str) -> str:
+        """``path`` with its file system and from the root, as a catalog needs it."""
+        return self._system.makeQualified(self._path(path)).toString()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``; none if it does not exist."""
@@ -48,13 +48,13 @@ class Files:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
-        """Create a small UTF-8 file."""
-        self.write_bytes(path, text.encode(), overwrite)
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file, which must not exist yet."""
+        self.write_bytes(path, text.encode())
 
-    def write_bytes(self, path: str, contents: bytes, overwrite: bool = False) -> None:
-        """Create a small file, which must not exist yet unless it is to be overwritten."""
-        stream = self._system.create(self._path(path), overwrite)
+    def write_bytes(self, path: str, contents: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._system.create(self._path(path), False)
         try:
             stream.write(contents)
         finally:

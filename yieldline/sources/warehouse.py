@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import hashlib
 import json
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Container, Mapping
-from contextlib import suppress
 from functools import partial
+from itertools import count
 from string import Template
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +63,7 @@ class Warehouse:
         self._tables: dict[str, list[str]] = release.get("tables", {})
         self._marks: dict[str, dict[str, int]] = release.get("marks", {})
         self._statistics: dict[str, dict[str, int]] = release.get("statistics", {})
-        self._views: dict[str, str] = release.get("views", {})
+        self.views: dict[str, str] = release.get("views", {})
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written."""
@@ -138,7 +138,7 @@ class Warehouse:
 
         A view is given by its qualified name and a SQL query with ``$name`` for a model table.
         """
-        self._views.update(views)
+        self.views.update(views)
 
     def new_location(self, name: str) -> str:
         """A fresh path for something that writes itself, such as a model, to replace ``name``."""
@@ -148,7 +148,7 @@ class Warehouse:
     def location(self, name: str) -> str:
         """The current path of a ``new_location``, or of a table that was written in one go."""
         folder = next(iter(self._tables[name]), self._new_folder(name))
-        return "/".join([self.root, *folder.split("/")[:2]])
+        return "/".join([self._files.absolute(self.root), *folder.split("/")[:2]])
 
     def recover(self, table: Table) -> bool:
         """Take over the table from a stopped attempt with this ``load_id``, if it finished it."""
@@ -168,13 +168,12 @@ class Warehouse:
             "tables": self._tables,
             "marks": self._marks,
             "statistics": {f: known for f, known in self._statistics.items() if f in current},
-            "views": self._views,
+            "views": self.views,
         }
         draft = f"{self.root}/_releases/{uuid4().hex}.draft"
         self._files.write_text(draft, json.dumps(release, indent=1))
         self._files.move(draft, self._release(self._number + 1))
         self._number += 1
-        self._files.write_text(f"{self.root}/_releases/hint", str(self._number), overwrite=True)
         self._point_views()
 
     def unused_folders(self) -> list[str]:
@@ -195,19 +194,19 @@ class Warehouse:
         return self._files.read_text(self._release(self._number)) if self._number else "{}"
 
     def _latest_release(self) -> int:
-        """The hint spares listing all releases. It may be behind, half written or missing."""
-        number = 0
-        with suppress(Py4JJavaError, ValueError):
-            number = int(self._files.read_text(f"{self.root}/_releases/hint"))
-        if not self._files.exists(self._release(number)):
+        """Releases have no gaps, so bisection finds the last, unless the first were removed."""
+
+        def missing(number: int) -> bool:
+            return not self._files.exists(self._release(number))
+
+        if missing(1):
             listed = self._files.last_name(f"{self.root}/_releases/*.json") or "0"
-            number = int(listed.removesuffix(".json"))
-        while self._files.exists(self._release(number + 1)):
-            number += 1
-        return number
+            return int(listed.removesuffix(".json"))
+        beyond = next(filter(missing, (2**power for power in count(1))))
+        return bisect_left(range(beyond), True, lo=beyond // 2, key=missing) - 1
 
     def _point_views(self) -> None:
-        for view, query in self._views.items():
+        for view, query in self.views.items():
             query = Template(query).substitute({t.name: self._as_sql(t) for t in MODEL_TABLES})
             verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.rpartition('.')[0]}")
@@ -215,7 +214,7 @@ class Warehouse:
 
     def _as_sql(self, table: Table) -> str:
         if folders := self._folders(table):
-            return f"parquet.`{self.root}/{{{','.join(folders)}}}`"
+            return f"parquet.`{self._files.absolute(self.root)}/{{{','.join(folders)}}}`"
         return f"(SELECT {', '.join(_typed_nulls(table))} LIMIT 0)"
 
     def _folders(self, table: Table, divisions: Container[str] | None = None) -> list[str]:
