@@ -20,6 +20,12 @@ ODD_TEXTS = [
     "echo " * 300,
 ]
 
+# Names that the operators use for their results or on the way there.
+CLASHING = (
+    "a b bag bucket c class fields findings fingerprints first found hit_words ids item_ids kept "
+    "kept_text key n_lines n_words passages place row score shard text_hash"
+).split()
+
 
 def made_up_words(count, seed, syllables=SYLLABLES):
     random = Random(seed)
@@ -38,7 +44,8 @@ def edited(text, *places):
 
 
 def documents(spark, texts, ids=None, **columns):
-    """A table of the texts, numbered from 0 unless ``ids`` are given, with any other columns."""
+    """A table of the texts, numbered from 0 unless ``ids`` are given, among clashing columns."""
+    columns = dict.fromkeys(CLASHING, pa.repeat("mine", len(texts))) | columns
     ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
     table = pa.table({"doc_id": ids, "text": pa.array(texts, pa.string()), **columns})
     return spark.createDataFrame(table).coalesce(2)

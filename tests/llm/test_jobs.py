@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.compare import records, values
-from tests.llm.corpus import ODD_TEXTS, by_id, edited, prose
+from tests.llm.corpus import CLASHING, ODD_TEXTS, by_id, edited, prose
 from yieldline.llm import jobs, statements
 from yieldline.llm.jobs import JOBS
 from yieldline.llm.tasks import keep
@@ -32,7 +32,6 @@ ROWS = [
     (None, prose(40, 8)),
     *enumerate(ODD_TEXTS, 10),
 ]
-CLASHING = "row kept fields place found n_words clean_text kept_text contaminated class_id".split()
 
 
 def save(folder, rows):

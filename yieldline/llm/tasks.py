@@ -23,6 +23,9 @@ from yieldline.sources.scratch import new_folder, scratch_scope
 # The arrays derived from this much text stay in the processor's cache.
 BATCH_BYTES = 1 << 20
 
+# What a list's item counts as, and what any row costs even if it is empty.
+_ITEM_BYTES, _ROW_BYTES = 32, 256
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _shipping = Lock()
@@ -63,11 +66,12 @@ def batch_function(
 
 
 def slices_by_size(column: pa.Array, batch_bytes: int) -> list[slice]:
-    """Cut a column into runs of rows of about ``batch_bytes``. A list's item counts as 32."""
+    """Cut a column into runs of rows of about ``batch_bytes``."""
     measure, item_bytes = (pc.binary_length, 1)
     if pa.types.is_list(column.type):
-        measure, item_bytes = (pc.list_value_length, 32)
-    batch = item_bytes * np.cumsum(measure(column).fill_null(0).to_numpy()) // batch_bytes
+        measure, item_bytes = (pc.list_value_length, _ITEM_BYTES)
+    sizes = item_bytes * measure(column).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+    batch = np.cumsum(sizes) // batch_bytes
     cuts = [*np.flatnonzero(np.diff(batch, prepend=-1)).tolist(), len(column)]
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
