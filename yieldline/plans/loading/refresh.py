@@ -123,8 +123,12 @@ def refresh_model(
     model = Model(warehouse.read)
 
     def load_dimensions() -> None:
-        load_master_data(warehouse, delivery.master)
-        load_lots(warehouse, read_lot_plan(spark, delivery.lot_plan), model)
+        _, plan = run_together(
+            spark,
+            lambda: load_master_data(warehouse, delivery.master),
+            lambda: materialize(read_lot_plan(spark, delivery.lot_plan)),
+        )
+        load_lots(warehouse, plan, model)
 
     def stage_exports() -> None:
         warehouse.replace({RAW_RESULTS: stage_records(read_records(spark, delivery.exports))})
@@ -167,17 +171,24 @@ def write_results(
     warehouse: Warehouse,
     raw: DataFrame,
     model: Model,
-    on_written: Callable[[Table], None] = _log_progress,
+    on_written: Callable[[Table], None] | None = None,
 ) -> None:
-    """Write the reject and the fact table of all of ``raw``, without publishing them."""
+    """Write the reject and the fact table of all of ``raw``, without publishing them.
+
+    They are written side by side, unless ``on_written`` is to be told of each in turn.
+    """
     if warehouse.has(WITHDRAWN):
         warehouse.replace({WITHDRAWN: raw.limit(0)})
     outputs = {REJECTS: as_rejects, TESTS: kept_tests}
     if missing := [table for table in outputs if not warehouse.recover(table)]:
         with scratch_scope(warehouse.spark):
             judged = materialize(judge(materialize(screen(raw, model))))
-            for table in missing:
-                warehouse.replace({table: outputs[table](judged)})
+            contents = {table: outputs[table](judged) for table in missing}
+            if on_written is None:
+                warehouse.replace(contents)
+                return
+            for table, rows in contents.items():
+                warehouse.replace({table: rows})
                 on_written(table)
 
 

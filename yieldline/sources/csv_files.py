@@ -17,8 +17,6 @@ from yieldline.functions.exact import quotient
 from yieldline.functions.text import blank_to_null
 from yieldline.sources.scratch import materialize
 
-_FEWEST_LINES_PER_PART, _MOST_LINES_PER_PART = 10_000, 1_000_000
-
 _PARTS_FOLDER = r".*/file_name=([^/]*)/"
 _SPLIT = ["path", "split_start"]
 
@@ -102,15 +100,12 @@ def bind_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
+def restore_files(archive: DataFrame, folder: str, lines_per_part: int = 500_000) -> None:
     """Write archived lines (``file_name``, ``line_no``, ``line_text``) back as CSV files.
 
     Each file becomes a folder of parts, so that many tasks share a large one. A part that does not
     start with the file's own header gets a header line that names the file.
     """
-    if lines_per_part is None:
-        share = archive.count() // (4 * archive.sparkSession.sparkContext.defaultParallelism)
-        lines_per_part = min(max(share, _FEWEST_LINES_PER_PART), _MOST_LINES_PER_PART)
     part = F.lpad(quotient(F.col("line_no") - 1, lines_per_part).cast("string"), 19, "0")
     in_part = Window.partitionBy("file_name", "part").orderBy("line_no")
     header = F.when(
