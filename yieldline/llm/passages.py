@@ -76,12 +76,12 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
     spark, texts = docs.sparkSession, identified_texts(docs)
     with workspace(spark):
         leads = materialize(_join_intervals(_match_windows(texts, rules), rules))
-        blocks = F.sequence(*(F.floor(F.col(f"source_{end}") / _BLOCK) for end in ("first", "last")))
+        blocks = F.sequence(*(F.floor(F.col(e) / _BLOCK) for e in ("source_first", "source_last")))
         wanted = leads.select("doc_id", F.inline("candidates"))
         wanted = wanted.select("doc_id", "source_id", F.explode(blocks).alias("block")).distinct()
         wanted = materialize(wanted)
         involved = leads.select("doc_id").union(wanted.select("source_id")).distinct()
-        texts = materialize(texts.join(involved, "doc_id", "left_semi"))
+        texts = materialize(texts.join(involved.hint("shuffle_hash"), "doc_id", "left_semi"))
 
         found = _list_type(*_PASSAGE.names[:-1], similarity="double"), _list_type("word", "run")
         verify = partial(_verify_texts, rules)
@@ -93,8 +93,8 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
             .select("doc_id", F.xxhash64("text").alias("text_hash"), verdict)
         )
         similar = verdicts.select("doc_id", "text_hash", F.inline("verdict.passages"))
-        leftovers = verdicts.select("doc_id", "text_hash", F.inline("verdict.leftovers"))
-        return keep(similar.distinct().unionByName(_verbatim_passages(leftovers, rules)))
+        leftovers = verdicts.select("doc_id", "text_hash", "verdict.leftovers")
+        return keep(similar.unionByName(_verbatim_passages(leftovers, rules)).distinct())
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     docs = (
         docs.drop("passages")
         .withColumn(text_hash, F.xxhash64(whole_text()))
-        .join(listed, ["doc_id", text_hash], "left")
+        .join(listed.hint("shuffle_hash"), ["doc_id", text_hash], "left")
         .withColumn("passages", F.coalesce("passages", F.array()))
     )
     return with_fields(docs.drop(text_hash), cut(whole_text(), "passages"))
@@ -174,7 +174,7 @@ def _by_text(rows: pa.Array, text: np.ndarray, n_texts: int) -> pa.ListArray:
 
 
 def _join_intervals(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document, the ``candidates`` to verify and the ``suspects`` to match exactly if need be."""
+    """Per document, the ``candidates`` to verify and the ``suspects`` to match exactly."""
     candidates = _list_type("first", "last", "source_id", "source_first", "source_last")
     result = f"candidates {candidates}, suspects {_list_type('first', 'last')}"
     join = batch_function(matches.sparkSession, partial(_collide, rules), result)
@@ -254,7 +254,8 @@ def _verify_texts(rules: PassageRules, texts: pa.Array, *leads: pa.ListArray) ->
     hashes, bounds = _shingles(texts, rules)
     multipliers = arrays.rehash(np.arange(rules.width, dtype=np.uint64), 0) | np.uint64(1)
     passages, words, runs = [], [], []
-    for own, candidates, suspects, blocks in zip(np.split(hashes, bounds[1:-1]), *map(_rows, leads)):
+    by_text = np.split(hashes, bounds[1:-1])
+    for own, candidates, suspects, blocks in zip(by_text, *map(_rows, leads)):
         fetched = {(source, block): packed for source, block, packed in sorted(blocks)}
         left_over = np.zeros(max(len(own) - rules.width + 1, 0), bool)
         for first, last in suspects:
@@ -270,7 +271,7 @@ def _verify_texts(rules: PassageRules, texts: pa.Array, *leads: pa.ListArray) ->
                 left_over[first + start :][: size - rules.width + 1] = False
         words.append(np.flatnonzero(left_over))
         runs.append(np.correlate(own, multipliers)[left_over] if left_over.any() else own[:0])
-    leftovers = arrays.struct_of(word=np.concatenate(words), run=np.concatenate(runs).view(np.int64))
+    leftovers = arrays.struct_of(word=np.concatenate(words), run=np.concatenate(runs).view("i8"))
     return arrays.struct_of(
         passages=pa.array(passages, pa.list_(_PASSAGE)),
         leftovers=arrays.lists_of(leftovers, arrays.bounds_of(list(map(len, words)))),
@@ -324,29 +325,45 @@ def _similar_parts(
             yield from verified(start + first, start + last)
 
 
-def _verbatim_passages(leftovers: DataFrame, rules: PassageRules) -> DataFrame:
-    """Match hashed runs of words to their first holder, and join consecutive ones."""
+def _verbatim_passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Shortest passages that cover those ``leftovers`` of each text that an earlier one holds.
+
+    A document learns which runs it holds first, so all its others are repeats. Only the few that
+    are needed to cover them go back to look up their source, and a hot run meets no join before.
+    """
+    texts = texts.filter(F.size("leftovers") > 0)
     holder = F.min(F.struct("doc_id", "word")).alias("source")
-    sources = leftovers.groupBy("run").agg(holder, F.max("doc_id").alias("last_id"))
-    sources = materialize(sources.filter(F.col("last_id") > F.col("source.doc_id")))
-    diagonal = ["doc_id", "text_hash", "source_id", "shift"]
+    sources = materialize(texts.select("doc_id", F.inline("leftovers")).groupBy("run").agg(holder))
+    held_first = sources.groupBy("source.doc_id").agg(F.collect_list("run").alias("held_first"))
+    cover = partial(_cover_repeats, rules.min_words)
+    cover = batch_function(texts.sparkSession, cover, _list_type("word", "run"))
     return (
-        leftovers.join(sources, "run")
-        .withColumn("source_id", F.col("source.doc_id"))
-        .withColumn("shift", F.col("source.word") - F.col("word"))
-        .filter(F.col("doc_id") != F.col("source_id"))
-        .withColumn("place", F.dense_rank().over(Window.partitionBy(*diagonal).orderBy("word")))
-        .groupBy(*diagonal, (F.col("word") - F.col("place")).alias("stretch"))
-        .agg(
-            F.min("word").alias("first_word"),
-            (F.max("word") - F.min("word") + rules.min_words).alias("n_words"),
-            F.min("source.word").alias("source_word"),
+        texts.join(held_first, "doc_id", "left")
+        .select("doc_id", "text_hash", cover("leftovers", "held_first").alias("covering"))
+        .select("doc_id", "text_hash", F.inline("covering"))
+        .join(sources, "run")
+        .select(
+            "doc_id",
+            "text_hash",
+            F.col("word").alias("first_word"),
+            F.lit(rules.min_words).alias("n_words"),
+            F.col("source.doc_id").alias("source_id"),
+            F.col("source.word").alias("source_word"),
             F.lit(1.0).alias("similarity"),
         )
-        .drop("shift", "stretch")
     )
 
 
+def _cover_repeats(run_words: int, leftovers: pa.ListArray, held_first: pa.ListArray) -> pa.Array:
+    text, runs = arrays.owners(arrays.list_bounds(leftovers)), leftovers.flatten()
+    repeats = np.flatnonzero(~arrays.is_listed(runs.field("run").to_numpy(), text, held_first))
+    word = runs.field("word").to_numpy()[repeats]
+    apart = np.ones(len(repeats) + 1, bool)
+    apart[1:-1] = (np.diff(text[repeats]) != 0) | (np.diff(word) != 1)
+    chosen = repeats[apart[:-1] | apart[1:] | (word % run_words == 0)]
+    return _by_text(runs.take(chosen), text[chosen], len(leftovers))
+
+
 def _cut_passages(texts: pa.Array, passages: pa.ListArray) -> pa.StructArray:
     words, listed = Words(texts, FOLDED), passages.flatten()
     first, size = listed.field("first_word").to_numpy(), listed.field("n_words").to_numpy()
@@ -360,8 +377,9 @@ def _cut_passages(texts: pa.Array, passages: pa.ListArray) -> pa.StructArray:
     gaps = zip([0, *(starts + sizes).tolist()], [*starts.tolist(), len(contents)])
     rest = np.frombuffer(b"".join(contents[start:end] for start, end in gaps), np.uint8)
     cuts = np.searchsorted(text, np.arange(len(texts) + 1))
+    rest_bounds = bounds - arrays.bounds_of(sizes)[cuts]
     return arrays.struct_of(
         n_words=words.counts,
         n_removed_words=arrays.sums(last - first + 1, cuts),
-        kept_text=arrays.binaries_of(rest, bounds - arrays.bounds_of(sizes)[cuts]).view(pa.string()),
+        kept_text=arrays.binaries_of(rest, rest_bounds).view(pa.string()),
     )
