@@ -82,6 +82,7 @@ LICENCES = (
     *_versioned("EPL", "epl", ("Eclipse Public License",), "1.0", "2.0"),
     *_gnu("GPL", "GNU General Public License", "2.0", "3.0"),
     *_gnu("LGPL", "GNU Lesser General Public License", "2.1", "3.0"),
+    *_versioned("LGPL", "lgpl", ("GNU Library General Public License",), "2.0"),
     *_gnu("AGPL", "GNU Affero General Public License", "3.0"),
     *_versioned("GFDL", "gfdl", ("GNU Free Documentation License", "GFDL"), "1.2", "1.3"),
     *_commons("BY", "Attribution", "cc-by"),
