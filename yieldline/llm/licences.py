@@ -216,10 +216,12 @@ def _prose(docs: DataFrame, licences: Sequence[Licence], sample_docs: int) -> li
 
 
 def _varied(notice: str, prose: list[str], draw: random.Random) -> str:
-    """The notice, with a few words lost if it is long, and often with prose around it."""
+    """The notice, often with prose around it. Of a long one, a part with a few words lost."""
     words = notice.split()
     if len(words) > 15:
-        words = [word for word in words if draw.random() > 0.05]
+        size = draw.randint(12, len(words))
+        start = draw.randint(0, len(words) - size)
+        words = [word for word in words[start : start + size] if draw.random() > 0.05]
     before, after = (draw.choice(prose) if draw.random() < 0.4 else "" for _ in range(2))
     return " ".join([before, *words, after]) if notice else draw.choice(prose)
 
