@@ -224,6 +224,7 @@ def _validate_and_publish(
         lambda: require(check_constraints(loaded, [TESTS], proven_keys=TESTS.key)),
         lambda: require(validate_model(loaded, row_bounds, [TESTS])),
         lambda: require(check_balance(raw, loaded.tests, warehouse.read(REJECTS))),
+        lambda: warehouse.statistics(TESTS),
     )
     rebuild_summary(warehouse, model)
     warehouse.marks(TESTS)[warehouse.load_id] = 1

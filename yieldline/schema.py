@@ -51,7 +51,7 @@ class Table:
     ``key`` identifies a row, ``unique`` lists further single columns that never repeat and
     ``optional`` the columns that may be null. A table is stored divided by the calendar month of
     the column ``month_of``, or into hash buckets of the column ``bucket_of``, if it names one. With
-    ``sorted_by``, its files are sorted and each write records their statistics.
+    ``sorted_by``, its files are sorted and each release records their statistics.
     """
 
     name: str

@@ -64,6 +64,7 @@ class Warehouse:
         self._marks: dict[str, dict[str, int]] = release.get("marks", {})
         self._statistics: dict[str, dict[str, int]] = release.get("statistics", {})
         self.views: dict[str, str] = release.get("views", {})
+        self._to_measure: set[Table] = set()
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written."""
@@ -84,7 +85,7 @@ class Warehouse:
         return self._scan(table, self._folders(table, divisions))
 
     def statistics(self, table: Table) -> dict[str, int]:
-        """The ``rows``, ``bytes`` and ``last_id`` of a sorted table, as recorded by its writes."""
+        """The ``rows``, ``bytes`` and ``last_id`` of a sorted table. Releases record them."""
         folders = self._folders(table)
         self._record_statistics(table, [f for f in folders if f not in self._statistics])
         recorded = [self._statistics[folder] for folder in folders]
@@ -163,6 +164,8 @@ class Warehouse:
 
     def publish(self) -> None:
         """Show all changes made so far to everyone who opens the warehouse from now on."""
+        while self._to_measure:
+            self.statistics(self._to_measure.pop())
         current = {folder for folders in self._tables.values() for folder in folders}
         release = {
             "tables": self._tables,
@@ -275,11 +278,10 @@ class Warehouse:
         return f"{name}/{self.load_id}-{uuid4().hex}"
 
     def _leaves(self, table: Table, folder: str) -> list[str]:
-        """The folders that a finished write adds to its table, with their statistics recorded."""
-        leaves = self._divisions(folder) if table.month_of or table.bucket_of else [folder]
+        """The folders that a finished write adds to its table."""
         if table.sorted_by:
-            self._record_statistics(table, leaves)
-        return leaves
+            self._to_measure.add(table)
+        return self._divisions(folder) if table.month_of or table.bucket_of else [folder]
 
     def _divisions(self, folder: str) -> list[str]:
         return [f"{folder}/{n}" for n in self._files.names(f"{self.root}/{folder}") if "=" in n]
