@@ -13,7 +13,7 @@ from tests.compare import values
 from yieldline.functions.exact import quotient
 from yieldline.operators.components import connected_components
 from yieldline.operators.dedup import flag_repeats, keep_first, rank_copies
-from yieldline.operators.ordering import with_position, with_running, with_trailing_sum
+from yieldline.operators.ordering import in_ranges, with_position, with_running, with_trailing_sum
 from yieldline.operators.quantiles import quantile, ranks_near, with_ranks
 from yieldline.operators.sampling import stratified_sample
 
@@ -48,18 +48,28 @@ def test_flag_repeats_respects_history_and_bystanders(spark):
     assert dict(values(flagged, "id", "late")) == {1: False, 2: False, 3: True, 4: True, 5: False}
 
 
-@pytest.mark.parametrize("chunk_ids", [7, 10_000])
-def test_rank_copies(spark, chunk_ids):
-    rows = skewed_rows(("hot", "hot", "a", "", None))
+@pytest.mark.parametrize(("n_ranges", "id_step"), [(1, 1), (23, 1), (23, 10**15)])
+def test_rank_copies(spark, configure, n_ranges, id_step):
+    configure({"spark.sql.shuffle.partitions": n_ranges})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(i * id_step, *rest) for i, *rest in skewed_rows(("hot", "hot", "a", "", None))]
     expected = {
         (row_id, key, rank, group[0][0], len(group))
         for key, group in by_key(rows).items()
         for rank, (row_id, _) in enumerate(group, 1)
     }
-    result = values(rank_copies(frame_of(spark, rows), "key", "id", chunk_ids))
+    result = values(rank_copies(frame_of(spark, rows), "key", "id"))
     assert len(result) == len(rows) and set(result) == expected
 
 
+def test_a_hot_key_with_uneven_ids_fills_even_ranges(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "10"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(number**6, "hot", 0) for number in range(1000)]
+    sizes = Counter(values(in_ranges(frame_of(spark, rows), "key", "id"), "_range"))
+    assert len(sizes) == 10 and max(sizes.values()) < 150
+
+
 @pytest.mark.parametrize("length", [1, 5, 40])
 def test_positions_and_trailing_sums_across_ranges(spark, configure, length):
     configure({"spark.sql.shuffle.partitions": "13"})

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yieldline.functions.exact import quotient
 from yieldline.functions.text import hash_first
-from yieldline.operators.ordering import CHUNK_ROWS
+from yieldline.operators.ordering import in_ranges
 
 
 def keep_first(rows: DataFrame, key: str, order: str) -> DataFrame:
@@ -48,39 +47,40 @@ def known_keys(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return history.select(key).join(rows.select(key).distinct(), key, "left_semi")
 
 
-def rank_copies(rows: DataFrame, key: str, row_id: str, chunk_ids: int = CHUNK_ROWS) -> DataFrame:
+def rank_copies(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     """Number the rows of each key by their unique ``row_id``; null is a key like any other.
 
     Returns the two columns with ``rank``, the key's ``first_id`` and its number of ``copies``.
-    A key is ranked in chunks of consecutive ids. Where it spans several, each chunk gets one extra
-    row that stands for the copies in the others.
+    The rows are ranked in sorted ranges of equal size. Where a key spans several, each gets one
+    extra row that stands for the copies in the others. However sparse its ids are, a hot key thus
+    brings only one row per range together.
     """
-    rows = rows.select(key, row_id, quotient(F.col(row_id), chunk_ids).alias("_chunk"))
+    rows = in_ranges(rows.select(key, row_id), key, row_id).drop("_row")
     whole_key = Window.partitionBy(key)
     size = F.col("_size")
-    other_chunks = (
-        rows.groupBy(key, "_chunk")
+    other_ranges = (
+        rows.groupBy(key, "_range")
         .agg(F.count("*").alias("_size"), F.min(row_id).alias("_lowest"))
         .select(
             key,
-            "_chunk",
-            (F.sum(size).over(whole_key.orderBy("_chunk")) - size).alias("_before"),
+            "_range",
+            (F.sum(size).over(whole_key.orderBy("_range")) - size).alias("_before"),
             (F.sum(size).over(whole_key) - size).alias("_elsewhere"),
             F.min("_lowest").over(whole_key).alias("_first"),
         )
         .filter(F.col("_elsewhere") > 0)
     )
-    so_far = Window.partitionBy(key, "_chunk").orderBy(F.col(row_id).asc_nulls_first())
-    chunk = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = Window.partitionBy(key, "_range").orderBy(F.col(row_id).asc_nulls_first())
+    in_range = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     one = F.lit(1)
     return (
-        rows.unionByName(other_chunks, allowMissingColumns=True)
+        rows.unionByName(other_ranges, allowMissingColumns=True)
         .select(
             row_id,
             key,
             F.sum(F.coalesce("_before", one)).over(so_far).alias("rank"),
-            F.min(F.coalesce("_first", row_id)).over(chunk).alias("first_id"),
-            F.sum(F.coalesce("_elsewhere", one)).over(chunk).alias("copies"),
+            F.min(F.coalesce("_first", row_id)).over(in_range).alias("first_id"),
+            F.sum(F.coalesce("_elsewhere", one)).over(in_range).alias("copies"),
         )
         .filter(F.col(row_id).isNotNull())
     )

@@ -17,20 +17,24 @@ from yieldline.sources.scratch import materialize
 CHUNK_ROWS = 16_384
 
 
-def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
-    """Add ``name``: the row's place, from 1, among the rows with its non-null ``keys``.
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``_range``, which never decreases along ``order``, and ``_row``, which counts within it.
 
-    Range partitioning sizes the chunks by the data, so neither a hot key nor a crowded moment
-    matters. The sorted rows are stored before they are counted, because sampling could draw other
-    ranges the second time.
+    Range partitioning sizes the ranges by the data, so neither a hot key nor a crowded moment
+    matters. The sorted rows are stored, because sampling could draw other ranges the second time.
     """
-    ordered = materialize(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
+    return materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
+
+
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Add ``name``: the row's place, from 1, among the rows with its non-null ``keys``."""
+    ordered = in_ranges(rows, *keys, *order)
     through_range = Window.partitionBy(*keys).orderBy("_range")
     last_position = F.sum(F.count("*")).over(through_range)
     shifts = ordered.groupBy(*keys, "_range").agg((last_position - F.max("_row")).alias("_shift"))
