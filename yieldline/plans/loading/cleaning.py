@@ -8,6 +8,7 @@ keeps it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,8 +83,7 @@ def resolve_keys(rows: DataFrame, model: Model) -> DataFrame:
 def screen(raw: DataFrame, model: Model, *carried: str) -> DataFrame:
     """Parsed and resolved raw rows with their ``faults``, which is empty for a sound row."""
     rows = resolve_keys(parse_results(raw, "malformed_record", *carried), model)
-    faults = F.when(F.col("malformed_record"), "malformed_record").otherwise(reasons(fault_rules()))
-    return rows.select("raw_id", *_measured_columns(), faults.alias("faults"), *carried)
+    return rows.select("raw_id", *_measured_columns(), _faults().alias("faults"), *carried)
 
 
 def accepted_tests(raw: DataFrame, model: Model) -> DataFrame:
@@ -173,5 +173,10 @@ def require_well_formed(raw: DataFrame) -> None:
         raise CheckFailed(f"{count} malformed raw rows, the first with raw_id {first_id}")
 
 
+@cache
+def _faults() -> Column:
+    return F.when(F.col("malformed_record"), "malformed_record").otherwise(reasons(fault_rules()))
+
+
 def _measured_columns() -> list[str]:
     return [name for name in TESTS.columns if name not in TESTS.key]

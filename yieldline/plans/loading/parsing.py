@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +51,9 @@ TYPED_FIELDS = (
 )
 
 
+@cache
 def parsed(name: str) -> Column:
-    """One parsed field of a raw row."""
+    """One parsed field of a raw row. It is built once, not for every load and stream batch."""
     source, read = FIELDS[name]
     return read(F.trim(source)).alias(name)
 
@@ -72,11 +73,15 @@ def parse_results(raw: DataFrame, *carried: str) -> DataFrame:
 
     A row is malformed when a number or time holds text that cannot be read as one.
     """
+    return select_parsed(raw, "raw_id", *FIELDS, _malformed(), *carried)
+
+
+@cache
+def _malformed() -> Column:
     # Spark parses a field that one projection uses twice only once, in a method of its own. That
     # also keeps the generated code below the size at which the JVM stops compiling it.
     unreadable = any_of(parsed(n).isNull() & (F.trim(FIELDS[n][0]) != "") for n in TYPED_FIELDS)
-    malformed = F.coalesce(unreadable, F.lit(False)).alias("malformed")
-    return select_parsed(raw, "raw_id", *FIELDS, malformed, *carried)
+    return F.coalesce(unreadable, F.lit(False)).alias("malformed")
 
 
 def attempts(raw: DataFrame, *columns: str) -> DataFrame:
