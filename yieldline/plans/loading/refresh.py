@@ -24,7 +24,7 @@ from yieldline.plans.quality.model_checks import (
     check_references,
     validate_model,
 )
-from yieldline.plans.reports.views import register_views
+from yieldline.plans.reports.views import define_views, register_views
 from yieldline.schema import (
     EXPORT_LINES,
     LOTS,
@@ -142,10 +142,15 @@ def refresh_model(
         lambda: require(check_constraints(model, _DIMENSIONS)),
         lambda: require(check_references(model, _DIMENSIONS)),
     )
-    _validate_and_publish(warehouse, raw, model, row_bounds)
-    if not warehouse.views:
-        register_views(Model(warehouse.read), validated=True)
-    return load_summary(warehouse)
+    # The views are planned while the checks run, and registered only if those pass.
+    _, views, summary = run_together(
+        spark,
+        lambda: _validate_and_publish(warehouse, raw, model, row_bounds),
+        lambda: {} if warehouse.views else define_views(Model(warehouse.read), validated=True),
+        lambda: load_summary(warehouse),
+    )
+    register_views(views)
+    return summary
 
 
 def load_results(

@@ -80,7 +80,7 @@ def publish_and_reconcile_views(
     With ``strict``, a view that does not add up fails the job.
     """
     model = Model.open(spark, data_dir)
-    views.register_views(model)
+    views.register_views(views.define_views(model))
     report = views.reconcile_views(model)
     if strict:
         require(report)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +17,25 @@ from yieldline.schema import LINES, PLANTS, PRODUCTS, STATIONS, TESTS
 from yieldline.sources.scratch import materialize
 
 
-def register_views(model: Model, validated: bool = False) -> None:
-    """Make the views available by name to ``spark.sql``, replacing earlier ones.
+def define_views(model: Model, validated: bool = False) -> dict[str, DataFrame]:
+    """The views by name.
 
     All four cover the same tests: those whose lot, line, plant, product and station exist. In a
     model that was just ``validated``, that is all of them.
     """
     resolved = model if validated else model.replacing({TESTS: _resolved_tests(model)})
-    result_detail(model).createOrReplaceTempView("v_test_detail")
-    yield_daily(resolved).createOrReplaceTempView("v_yield_daily")
-    station_performance(resolved).createOrReplaceTempView("v_station_performance")
-    failure_pareto(resolved).createOrReplaceTempView("v_failure_pareto")
+    return {
+        "v_test_detail": result_detail(model),
+        "v_yield_daily": yield_daily(resolved),
+        "v_station_performance": station_performance(resolved),
+        "v_failure_pareto": failure_pareto(resolved),
+    }
+
+
+def register_views(views: Mapping[str, DataFrame]) -> None:
+    """Make the views available by name to ``spark.sql``, replacing earlier ones."""
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
 
 
 def reconcile_views(model: Model) -> DataFrame:
