@@ -63,23 +63,35 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
 
 
 def _grow(features: np.ndarray, errors: np.ndarray, weights: np.ndarray, depth: int):
-    def merit(error: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        return error**2 / (weight + _LEAF_PENALTY)
-
-    error, weight = errors.sum(), weights.sum()
-    best, choice = merit(error, weight) + _MIN_GAIN, None
-    for feature, values in enumerate(features.T if depth else ()):
-        low_error, low_weight = (np.cumsum(np.bincount(values, w)) for w in (errors, weights))
-        merits = merit(low_error, low_weight) + merit(error - low_error, weight - low_weight)
-        if merits.max() > best:
-            best, choice = merits.max(), (feature, int(merits.argmax()))
+    choice = _best_split(features, errors, weights) if depth else None
     if choice is None:
-        return round(float(_SHRINKAGE * error / (weight + _LEAF_PENALTY)), 6)
+        return round(float(_SHRINKAGE * errors.sum() / (weights.sum() + _LEAF_PENALTY)), 6)
     low = features[:, choice[0]] <= choice[1]
     branches = (_grow(features[own], errors[own], weights[own], depth - 1) for own in (low, ~low))
     return Split(*choice, *branches)
 
 
+def _best_split(
+    features: np.ndarray, errors: np.ndarray, weights: np.ndarray
+) -> tuple[int, int] | None:
+    """The feature and limit that gain most, from one histogram of all features, if any gains."""
+    n_features, n_values = features.shape[1], int(features.max()) + 1
+    cells = (features + n_values * np.arange(n_features)).ravel()
+
+    def up_to_limit(amounts: np.ndarray) -> np.ndarray:
+        histogram = np.bincount(cells, np.repeat(amounts, n_features), n_features * n_values)
+        return histogram.reshape(n_features, n_values).cumsum(axis=1)
+
+    def merit(error: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return error**2 / (weight + _LEAF_PENALTY)
+
+    error, weight = errors.sum(), weights.sum()
+    low_error, low_weight = up_to_limit(errors), up_to_limit(weights)
+    merits = merit(low_error, low_weight) + merit(error - low_error, weight - low_weight)
+    gains = merits.max() > merit(error, weight) + _MIN_GAIN
+    return divmod(int(merits.argmax()), n_values) if gains else None
+
+
 def _margins(tree: Split | float, features: np.ndarray) -> np.ndarray:
     if not isinstance(tree, Split):
         return np.full(len(features), tree)

@@ -58,8 +58,8 @@ def fit_logistic(
         batch = examples.take(rows)
         errors = (link(batch.times(weights)) - targets[rows]) * batch.scale[:, None]
         touched, places = np.unique(batch.features, return_inverse=True)
-        for output, error in enumerate(errors.T):
-            gradient = np.bincount(places, np.repeat(error, np.diff(batch.bounds)))
-            squares[touched, output] += gradient**2
-            weights[touched, output] -= rate * gradient / np.sqrt(squares[touched, output])
+        by_feature = np.repeat(errors.T, np.diff(batch.bounds), axis=1)
+        gradient = np.column_stack([np.bincount(places, error) for error in by_feature])
+        squares[touched] = seen = (squares.take(touched, axis=0) + gradient**2).astype(np.float32)
+        weights[touched] = weights.take(touched, axis=0) - rate * gradient / np.sqrt(seen)
     return weights
