@@ -1,14 +1,17 @@
 """The perfect hash, and both ways of probing it."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import records
+from tests.compare import records, values
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from yieldline.llm.line_dedup import drop_repeated_lines
+from yieldline.llm import line_dedup
+from yieldline.llm.line_dedup import build_line_index, drop_repeated_lines
 from yieldline.llm.perfect_hash import PerfectHash
 
 
@@ -48,3 +51,22 @@ def test_lines_equal_brute_force(spark, settings):
 def test_a_small_index_is_probed_without_a_shuffle(spark, capsys):
     drop_repeated_lines(documents(spark, [prose(9, 1)] * 3)).explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_full_shards_are_stored_one_to_a_file(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MIN_SHARDS", 1)
+    text = "\n".join(prose(8, seed) for seed in range(200))
+    index = build_line_index(documents(spark, [text, text]), min_chars=20, shard_lines=20)
+    assert len(index.shards.inputFiles()) == index.shards.count() == index.n_shards == 11
+
+
+def test_the_copies_of_a_hot_shard_are_made_by_many_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = [1, 2, 4, 10, 2_000]
+    shards = spark.range(1).select(F.posexplode(F.lit(sizes).cast("array<long>")))
+    copies = line_dedup._copied_into_lanes(shards.toDF("shard", "n"), F.col("n"))
+    made = values(copies.select("shard", "lane", F.spark_partition_id().alias("task")))
+    expected = [(shard, lane) for shard, size in enumerate(sizes) for lane in range(size)]
+    assert sorted((shard, lane) for shard, lane, _ in made) == expected
+    assert max(Counter(task for *_, task in made).values()) < 500

@@ -76,7 +76,11 @@ def drop_repeated_lines(
 
 
 def build_line_index(docs: DataFrame, min_chars: int, shard_lines: int) -> LineIndex:
-    """Index the keys that two or more documents hold, with about ``shard_lines`` to a shard."""
+    """Index the keys that two or more documents hold, with about ``shard_lines`` to a shard.
+
+    A file holds no more lines than a full shard. Parquet's writer and reader buffer rows by the
+    hundred, and a hundred full shards would take two gigabytes.
+    """
     with workspace(docs.sparkSession):
         recurring = materialize(
             _line_hashes(docs, min_chars)
@@ -87,7 +91,8 @@ def build_line_index(docs: DataFrame, min_chars: int, shard_lines: int) -> LineI
         n_lines = recurring.count()
         n_shards = max(MIN_SHARDS, n_lines // shard_lines + 1)
         by_shard = recurring.withColumn("shard", F.pmod("high", n_shards)).groupBy("shard")
-        shards = keep(by_shard.applyInArrow(_build_shard, _SHARD))
+        per_file = n_shards * shard_lines // (n_lines + 1)
+        shards = keep(by_shard.applyInArrow(_build_shard, _SHARD), maxRecordsPerFile=per_file)
     return LineIndex(shards, n_shards, n_lines, min_chars)
 
 
@@ -202,7 +207,7 @@ def _probe_at_shards(
     n_probes = F.col("n_probes") + hashes.count() // index.n_shards
     n_lanes = F.ceil(n_probes / task_lines).alias("n_lanes")
     lanes = materialize(index.shards.select("shard", n_lanes))
-    copies = index.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    copies = _copied_into_lanes(index.shards, n_lanes)
     probes = (
         hashes.withColumn("shard", F.pmod("high", index.n_shards))
         .join(lanes, "shard")
@@ -227,6 +232,16 @@ def _probe_at_shards(
     return with_fields(docs.join(answers, "doc_id", "left"), drop(whole_text(), name)).drop(name)
 
 
+def _copied_into_lanes(shards: DataFrame, n_lanes: Column) -> DataFrame:
+    """A copy of each shard for each ``lane``, made in two steps so that no task makes them all."""
+    fan_out, first = F.ceil(F.sqrt(n_lanes)), F.col("first_lane")
+    return (
+        shards.withColumn("first_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1, fan_out)))
+        .repartition("shard", first)
+        .withColumn("lane", F.explode(F.sequence(first, F.least(first + fan_out, n_lanes) - 1)))
+    )
+
+
 def _drop_listed(min_chars: int, texts: pa.Array, fingerprints: pa.ListArray) -> pa.StructArray:
     lines = _Lines(texts, min_chars)
     text = arrays.owners(lines.key_bounds)
