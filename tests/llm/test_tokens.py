@@ -114,6 +114,17 @@ def test_token_files_hold_every_row_in_id_order(spark, configure, tmp_path, name
     assert len(files) > 1 and stored == [row[0] for row in rows]
 
 
+def test_rows_without_an_id_do_not_meet_in_one_shard(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts = [prose(8, seed) for seed in range(300)]
+    write_token_files(documents(spark, texts, [None] * len(texts)), str(tmp_path), NAMES[0], 1)
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("shards/*.parquet")]
+    assert sum(sizes) == 300 and max(sizes) < 150
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start")
+    starts, counts = zip(*values(stored, "start", "n_tokens"))
+    assert starts == tuple(accumulate(counts[:-1], initial=0))
+
+
 def test_a_corpus_of_one_id_has_a_code(spark, tmp_path):
     write_token_files(documents(spark, [None]), str(tmp_path), NAMES[0], end_id=70_000)
     (row,) = records(read_token_files(spark, str(tmp_path), as_bytes=True))

@@ -43,7 +43,8 @@ def write_token_files(
     are sorted, so only compressed bytes are shuffled. Each shuffle partition becomes a shard.
 
     A null or empty text is the end id alone. Every row is written: those without an id come first,
-    and those with one id in the order of their coded bytes.
+    and those with one id in the order of a hash of their coded bytes, which lets several shards
+    share a frequent id.
     """
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(_Encoder(read_tokenizer(spark, tokenizer), end_id))
@@ -62,9 +63,10 @@ def write_token_files(
         code = spark.createDataFrame(pa.table({"token_id": used, "bits": lengths[used]}), _CODE)
         code.coalesce(1).write.parquet(f"{folder}/code")
 
+        order = "doc_id", F.xxhash64("payload")
         (
-            coded.repartitionByRange("doc_id")
-            .sortWithinPartitions("doc_id", "payload", "n_tokens")
+            coded.repartitionByRange(*order)
+            .sortWithinPartitions(*order, "payload", "n_tokens")
             .withColumn("shard", F.spark_partition_id())
             .mapInArrow(_with_offsets, _SHARDS)
             .write.parquet(f"{folder}/shards", compression="none")
