@@ -19,6 +19,7 @@ from yieldline.llm.pii import find_personal_data, fit_span_model
 from yieldline.llm.pii_candidates import CERTAIN, KINDS
 from yieldline.llm.pii_examples import made_up_examples
 from yieldline.llm.quality import apply_quality_rules
+from yieldline.llm.spreading import spread
 from yieldline.llm.token_files import read_token_files, write_token_files
 from yieldline.sources.scratch import new_folder
 
@@ -46,21 +47,21 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = fit_language_model(docs.filter(~held_out))
-    return identify_language(docs, model).select(
+    return identify_language(spread(docs), model).select(
         "doc_id", "held_out", "lang_pred", "score", "runner_up", "ambiguous"
     )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = TOKENIZER) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
-    return encode_with_digests(_texts(spark, data_dir), tokenizer).drop("ids")
+    return encode_with_digests(spread(_texts(spark, data_dir)), tokenizer).drop("ids")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from each document the passages that nearly repeat those of an earlier one."""
     docs = _texts(spark, data_dir)
     source_ids = F.sort_array(F.array_distinct("passages.source_id")).alias("source_doc_ids")
-    return remove_passages(docs, find_repeated_passages(docs)).select(
+    return remove_passages(docs, find_repeated_passages(spread(docs))).select(
         "doc_id", "n_words", "n_removed_words", source_ids, "passages", "kept_text"
     )
 
@@ -107,7 +108,7 @@ def token_output(
     Without a ``target``, the folder lasts only as long as the application.
     """
     folder = target or new_folder(spark, "tokens")
-    write_token_files(_texts(spark, data_dir), folder, tokenizer, end_id)
+    write_token_files(spread(_texts(spark, data_dir)), folder, tokenizer, end_id)
     return read_token_files(spark, folder, as_bytes=True).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
@@ -122,7 +123,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's personal data as ``kind:start:end``, and count the certain kinds."""
-    found = find_personal_data(_texts(spark, data_dir), fit_span_model(made_up_examples(spark)))
+    model = fit_span_model(made_up_examples(spark))
+    found = find_personal_data(spread(_texts(spark, data_dir)), model)
     certain = [finder.kind for finder in CERTAIN]
 
     def of_kind(kind: str) -> Column:

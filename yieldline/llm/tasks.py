@@ -108,10 +108,10 @@ def workspace(spark: SparkSession) -> Iterator[str]:
         spark.conf.set(_RELEASE_SHUFFLES, earlier)
 
 
-def keep(rows: DataFrame, within: str | None = None) -> DataFrame:
+def keep(rows: DataFrame, within: str | None = None, **options: object) -> DataFrame:
     """Store ``rows`` for as long as the application, or a workspace, lasts and read them back."""
     path = f"{within or new_folder(rows.sparkSession, 'result')}/{uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
