@@ -18,6 +18,7 @@ from yieldline.llm.jobs import encode_with_digests, read_table
 from yieldline.llm.line_dedup import drop_repeated_lines
 from yieldline.llm.near_duplicates import drop_near_duplicates
 from yieldline.llm.quality import apply_quality_rules
+from yieldline.llm.spreading import spread
 from yieldline.llm.tasks import keep, workspace
 from yieldline.session import start_session
 
@@ -60,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread(read_table(spark, sf_dir, "documents"))
     *filters, (_, last) = STAGES
     with workspace(spark) as steps:
         for _, stage in filters:
