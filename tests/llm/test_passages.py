@@ -1,5 +1,8 @@
 """Compact windows against the Cartesian tree, and repeated passages against planted ones."""
 
+from collections import defaultdict
+from random import Random
+
 import numpy as np
 import pytest
 
@@ -92,3 +95,71 @@ def test_a_passage_names_its_source_and_its_true_similarity(cleaned):
     one, other = (set(brute_force.runs(text.split(), 5)) for text in (PASSAGE, edited(PASSAGE, 60)))
     (passage,) = cleaned["near copy"]["passages"]
     assert tuple(passage.values()) == (70, 120, 0, 70, len(one & other) / len(one | other))
+
+
+def cleaned_rows(spark, texts):
+    docs = documents(spark, texts)
+    return by_id(remove_passages(docs, find_repeated_passages(docs)))
+
+
+def scraps_of(words):
+    return [set_into(" ".join(words[n : n + 9]), 100 + n) for n in range(0, len(words), 5)]
+
+
+def test_a_near_copy_finds_a_source_that_holds_none_of_its_shingles_first(spark):
+    # The texts and the changed word are made up for the test.
+    passage = " ".join(SCATTERED)
+    texts = [*scraps_of(SCATTERED), set_into(passage, 17), set_into(edited(passage, 25), 18)]
+    *earlier, copy = cleaned_rows(spark, texts)
+    assert not any(row["passages"] for row in earlier)
+    assert [tuple(found.values()) for found in copy["passages"]] == [(70, 50, 10, 70, 41 / 51)]
+
+
+def test_the_only_source_is_found_among_hundreds_that_hold_its_shingles(spark):
+    # The texts and the changed word are made up for the test.
+    passage, halves = " ".join(SCATTERED), (SCATTERED[:30], SCATTERED[20:])
+    texts = [set_into(" ".join(halves[n % 2]), 100 + n) for n in range(600)]
+    rows = cleaned_rows(spark, [*texts, set_into(passage, 17), set_into(edited(passage, 25), 18)])
+    found = [(row["doc_id"], p["source_id"], p["n_words"]) for row in rows for p in row["passages"]]
+    assert found == [(601, 600, 50)]
+
+
+def nearly_repeated_words(texts):
+    """The words of all 50-word runs that resemble an earlier one and share their ends with it."""
+    holders, repeated = defaultdict(set), set()
+    for doc_id, text in enumerate(texts):
+        shingles = list(brute_force.runs(text.lower().split(), 5))
+        runs = [frozenset(shingles[at : at + 46]) for at in range(len(shingles) - 45)]
+        for at, own in enumerate(runs):
+            others = holders[shingles[at]] & holders[shingles[at + 45]]
+            if any(len(own & other) / len(own | other) >= 0.8 for other in others):
+                repeated.update((doc_id, word) for word in range(at, at + 50))
+        for run in runs:
+            for shingle in run:
+                holders[shingle].add(run)
+    return repeated
+
+
+def of_frequent_phrases(count, seed):
+    """Made-up texts of a few phrases. Every other one is an earlier one with words changed."""
+    random, texts = Random(seed), []
+    phrases = [" ".join(made_up_words(10, 500 + n)) for n in range(30)]
+    for number in range(count):
+        if number % 2:
+            texts.append(edited(random.choice(texts), *random.sample(range(120), 3)))
+        else:
+            texts.append(" ".join(random.sample(phrases, 12)))
+    return texts
+
+
+def test_near_copies_among_frequent_phrases_are_cut_as_by_brute_force(spark):
+    texts = of_frequent_phrases(200, 0)
+    cut = {
+        (row["doc_id"], word)
+        for row in cleaned_rows(spark, texts)
+        for found in row["passages"]
+        for word in range(found["first_word"], found["first_word"] + found["n_words"])
+    }
+    expected = nearly_repeated_words(texts)
+    assert expected and expected <= cut
+    assert {doc_id for doc_id, _ in cut} == {doc_id for doc_id, _ in expected}

@@ -7,19 +7,24 @@
 4. The source's shingles are fetched, and the Jaccard similarity of the passages is verified.
 5. A stretch whose min-hashes all occurred before, but in scattered places, has no source to verify
    against. Its runs of words are matched exactly instead, so that verbatim repeats are not lost.
+6. Words that are still uncut may nearly repeat a later holder of their min-hashes. Unless too few
+   shingles around them occurred before, they are verified against every distinct stretch that could
+   hold enough of those, in growing slices, until they are cut or no holder is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from statistics import median_low
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from yieldline.llm import arrays
 from yieldline.llm.compact_windows import Windows, compact_windows, overlaps
@@ -38,10 +43,22 @@ from yieldline.sources.scratch import materialize
 # Sources are fetched in blocks of this many shingles, so that each is cut once for all who ask.
 _BLOCK = 128
 
+_SLICE_HOLDERS = 16
+_SLICE_GROWTH = 16
+
 _PASSAGE = pa.struct(
     dict.fromkeys(("first_word", "n_words", "source_id", "source_word"), pa.int64())
     | {"similarity": pa.float64()}
 )
+_LONGS = pa.list_(pa.int64())
+_STRETCH = pa.struct({"first": pa.int64(), "hashes": _LONGS})
+
+# The uncut words from start to before end. The shingles around them begin at first and have so many
+# holders each. A source of these words holds a shingle at one of the offsets in probes.
+_GAP = pa.struct(
+    dict.fromkeys(("start", "end", "first"), pa.int64())
+    | dict.fromkeys(("hashes", "holders", "probes"), _LONGS)
+)
 
 
 @dataclass(frozen=True)
@@ -62,6 +79,12 @@ class PassageRules:
         """The shingles in a shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def min_shared(self) -> int:
+        """How many shingles of a shortest passage its source must hold."""
+        width = self.width
+        return sum(n / (2 * width - n) < self.threshold for n in range(width + 1))
+
 
 def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """A row for each passage that resembles one in a document with a smaller id.
@@ -83,18 +106,22 @@ def find_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()
         involved = leads.select("doc_id").union(wanted.select("source_id")).distinct()
         texts = materialize(texts.join(involved.hint("shuffle_hash"), "doc_id", "left_semi"))
 
-        found = _list_type(*_PASSAGE.names[:-1], similarity="double"), _list_type("word", "run")
-        verify = partial(_verify_texts, rules)
-        verify = batch_function(spark, verify, "passages {}, leftovers {}".format(*found))
-        verdict = verify("text", "candidates", "suspects", "blocks").alias("verdict")
+        result = (
+            f"passages {_list_of(_PASSAGE)}, leftovers {_list_type('word', 'run')}, "
+            f"unsettled {_list_of(_STRETCH)}, held {_list_of(_STRETCH)}"
+        )
+        verify = batch_function(spark, partial(_verify_texts, rules), result)
+        verdict = verify("text", "candidates", "suspects", "preceded", "recurring", "blocks")
         verdicts = materialize(
             texts.join(leads, "doc_id")
             .join(_fetch_sources(texts, wanted, rules), "doc_id", "left")
-            .select("doc_id", F.xxhash64("text").alias("text_hash"), verdict)
+            .select("doc_id", F.xxhash64("text").alias("text_hash"), verdict.alias("verdict"))
         )
         similar = verdicts.select("doc_id", "text_hash", F.inline("verdict.passages"))
         leftovers = verdicts.select("doc_id", "text_hash", "verdict.leftovers")
-        return keep(similar.unionByName(_verbatim_passages(leftovers, rules)).distinct())
+        found = materialize(similar.unionByName(_verbatim_passages(leftovers, rules)))
+        others = _search_other_holders(verdicts, found, rules)
+        return keep(reduce(DataFrame.unionByName, others, found).distinct())
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -122,13 +149,17 @@ def _list_type(*longs: str, **others: str) -> str:
     return f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>>"
 
 
+def _list_of(item: pa.StructType) -> str:
+    return from_arrow_type(pa.list_(item)).simpleString()
+
+
 def _shingles(texts: pa.Array, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts, FOLDED)
     return shingles(words.hashes(), words.bounds, rules.shingle_words)
 
 
 def _match_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Each window whose min-hash occurred before, with its first holder and the ``shift`` to it."""
+    """Each window whose min-hash recurs, with its first holder and the ``shift`` to it."""
     kind = _list_type("key", "pivot", "first", "last", "lane", recurs="boolean")
     listed = batch_function(texts.sparkSession, partial(_list_windows, rules), kind)("text")
     windows = texts.select("doc_id", listed.alias("listed")).select("doc_id", F.inline("listed"))
@@ -139,7 +170,7 @@ def _match_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
     place = F.struct("doc_id", "pivot")
     sources = materialize(recurring.groupBy("key").agg(F.min(place).alias("source")))
     shift = (F.col("source.pivot") - F.col("pivot")).alias("shift")
-    matches = recurring.join(sources, "key").filter(F.col("source") != place)
+    matches = recurring.join(sources, "key")
     return matches.select("doc_id", F.col("source.doc_id").alias("source"), shift, "first", "last")
 
 
@@ -174,9 +205,14 @@ def _by_text(rows: pa.Array, text: np.ndarray, n_texts: int) -> pa.ListArray:
 
 
 def _join_intervals(matches: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per document, the ``candidates`` to verify and the ``suspects`` to match exactly."""
+    """Per document, the ``candidates`` to verify and the ``suspects`` to match exactly.
+
+    Enough min-hashes of a ``preceded`` stretch occur in earlier documents for it to be a repeat,
+    and enough of a ``recurring`` one occur anywhere else for it to be a source.
+    """
     candidates = _list_type("first", "last", "source_id", "source_first", "source_last")
-    result = f"candidates {candidates}, suspects {_list_type('first', 'last')}"
+    spans = _list_type("first", "last")
+    result = f"candidates {candidates}, suspects {spans}, preceded {spans}, recurring {spans}"
     join = batch_function(matches.sparkSession, partial(_collide, rules), result)
     listed = F.collect_list(F.struct("source", "shift", "first", "last")).alias("matches")
     return (
@@ -185,7 +221,7 @@ def _join_intervals(matches: DataFrame, rules: PassageRules) -> DataFrame:
         .agg(listed)
         .select("doc_id", join("matches", "doc_id").alias("leads"))
         .select("doc_id", "leads.*")
-        .filter(F.size("candidates") + F.size("suspects") > 0)
+        .filter(F.size("recurring") + F.size("suspects") > 0)
     )
 
 
@@ -211,11 +247,16 @@ def _collide(rules: PassageRules, matches: pa.ListArray, doc_ids: pa.Array) -> p
         source_last=end + shift[tail],
     )
 
-    # Too few of these stretches' min-hashes are new for a later copy to be led to them.
-    suspect, start, end = overlaps(text, first, last, rules.n_hashes - rules.min_collisions + 1)
+    def spans(chosen: np.ndarray | slice, depth: int) -> pa.ListArray:
+        owner, start, end = overlaps(text[chosen], first[chosen], last[chosen], depth)
+        return _by_text(arrays.struct_of(first=start, last=end), owner, len(matches))
+
     return arrays.struct_of(
         candidates=_by_text(candidates, text[head], len(matches)),
-        suspects=_by_text(arrays.struct_of(first=start, last=end), suspect, len(matches)),
+        # Too few of these stretches' min-hashes are new for a later copy to be led to them.
+        suspects=spans(foreign | (shift != 0), rules.n_hashes - rules.min_collisions + 1),
+        preceded=spans(foreign, rules.min_collisions),
+        recurring=spans(slice(None), rules.min_collisions),
     )
 
 
@@ -250,31 +291,71 @@ def _rows(lists: pa.ListArray) -> Iterator[list[tuple]]:
     return (rows[start:end] for start, end in zip(bounds, bounds[1:]))
 
 
+def _flags(spans: list[tuple], size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in one of the closed ``spans``."""
+    flags = np.zeros(size, bool)
+    for first, last in spans:
+        flags[first : last + 1] = True
+    return flags
+
+
+def _sliding_sums(flags: np.ndarray, width: int) -> np.ndarray:
+    so_far = arrays.bounds_of(flags)
+    return so_far[width:] - so_far[:-width]
+
+
+def _unions(starts: np.ndarray, width: int) -> list[tuple[int, int]]:
+    """The start and the exclusive end of each union of the spans at these sorted ``starts``."""
+    if not len(starts):
+        return []
+    groups = np.split(starts, np.flatnonzero(np.diff(starts) > width) + 1)
+    return [(int(group[0]), int(group[-1]) + width) for group in groups]
+
+
 def _verify_texts(rules: PassageRules, texts: pa.Array, *leads: pa.ListArray) -> pa.StructArray:
+    """Each text's verified ``passages``, and what the later steps need of it.
+
+    Its ``unsettled`` stretches have uncut words that may yet be repeats. Its ``held`` ones may be
+    sources, and leave out verbatim copies, for which their own source stands.
+    """
     hashes, bounds = _shingles(texts, rules)
     multipliers = arrays.rehash(np.arange(rules.width, dtype=np.uint64), 0) | np.uint64(1)
-    passages, words, runs = [], [], []
+    passages, words, runs, unsettled, held = [], [], [], [], []
+
+    def stretches(own: np.ndarray, chosen: np.ndarray) -> list[tuple]:
+        unions = _unions(np.flatnonzero(chosen), rules.width)
+        return [(start, own[start:end].view(np.int64)) for start, end in unions]
+
     by_text = np.split(hashes, bounds[1:-1])
-    for own, candidates, suspects, blocks in zip(by_text, *map(_rows, leads)):
+    for own, candidates, *spans, blocks in zip(by_text, *map(_rows, leads)):
         fetched = {(source, block): packed for source, block, packed in sorted(blocks)}
-        left_over = np.zeros(max(len(own) - rules.width + 1, 0), bool)
-        for first, last in suspects:
-            left_over[first : last + 1] = True
+        n_runs = max(len(own) - rules.width + 1, 0)
+        left_over, preceded, recurring = (_flags(listed, n_runs) for listed in spans)
+        copied, uncut = np.zeros(n_runs, bool), np.ones(n_runs + rules.min_words - 1, bool)
         passages.append([])
         for first, last, source, source_first, source_last in candidates:
             numbers = range(source_first // _BLOCK, source_last // _BLOCK + 1)
             theirs = np.frombuffer(b"".join(fetched[source, n] for n in numbers), np.uint64)
             theirs = theirs[source_first % _BLOCK :][: source_last - source_first + 1]
             for start, size, at, similarity in _similar_parts(own[first : last + 1], theirs, rules):
-                n_words = size + rules.shingle_words - 1
-                passages[-1].append((first + start, n_words, source, source_first + at, similarity))
-                left_over[first + start :][: size - rules.width + 1] = False
+                word, n_words = first + start, size + rules.shingle_words - 1
+                passages[-1].append((word, n_words, source, source_first + at, similarity))
+                part, within = own[word : word + size], slice(word, word + size - rules.width + 1)
+                copied[within] |= np.array_equal(part, theirs[at : at + size]) or np.isin(
+                    np.correlate(part, multipliers), np.correlate(theirs, multipliers)
+                )
+                left_over[within] = False
+                uncut[word : word + n_words] = False
         words.append(np.flatnonzero(left_over))
         runs.append(np.correlate(own, multipliers)[left_over] if left_over.any() else own[:0])
+        unsettled.append(stretches(own, preceded & (_sliding_sums(uncut, rules.min_words) > 0)))
+        held.append(stretches(own, recurring & ~copied))
     leftovers = arrays.struct_of(word=np.concatenate(words), run=np.concatenate(runs).view("i8"))
     return arrays.struct_of(
         passages=pa.array(passages, pa.list_(_PASSAGE)),
         leftovers=arrays.lists_of(leftovers, arrays.bounds_of(list(map(len, words)))),
+        unsettled=pa.array(unsettled, pa.list_(_STRETCH)),
+        held=pa.array(held, pa.list_(_STRETCH)),
     )
 
 
@@ -284,7 +365,7 @@ def _similar_parts(
     """The start, size, start in ``theirs`` and similarity of each verified part of ``mine``.
 
     A part is a union of shortest passages that each share enough, trimmed to shared shingles.
-    Where the union falls short, its unbroken runs are tried.
+    Where the union falls short, its unbroken runs are tried, and then those shortest passages.
     """
     width = rules.width
     if min(len(mine), len(theirs)) < width:
@@ -295,8 +376,7 @@ def _similar_parts(
     order = np.argsort(theirs, kind="stable")
     places = order[np.minimum(np.searchsorted(theirs[order], mine), len(theirs) - 1)]
     shared = theirs[places] == mine
-    so_far = arrays.bounds_of(shared)
-    counts = so_far[width:] - so_far[:-width]
+    counts = _sliding_sums(shared, width)
     close = np.flatnonzero(counts / (2 * width - counts) >= rules.threshold)
 
     def compared(own: set[int], start: int, end: int) -> tuple[float, int]:
@@ -317,12 +397,18 @@ def _similar_parts(
         similarity, at = max(compared(own, *span) for span in {voted, spanned})
         return [(start, end - start, at, similarity)] if similarity >= rules.threshold else []
 
-    for start, end in zip(*arrays.runs(arrays.coverage(close, close + width, len(mine)) > 0)):
+    for start, end in _unions(close, width):
         if whole := verified(start, end):
             yield from whole
             continue
         for first, last in zip(*arrays.runs(shared[start:end])):
             yield from verified(start + first, start + last)
+        broken = close[(close >= start) & (close < end) & (counts[close] < width)]
+        parts, reached = [part for at in broken for part in verified(at, at + width)], -1
+        for part, following in zip(parts, [*parts[1:], None]):
+            if following is None or following[0] > reached:
+                reached = part[0] + width
+                yield part
 
 
 def _verbatim_passages(texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -364,6 +450,247 @@ def _cover_repeats(run_words: int, leftovers: pa.ListArray, held_first: pa.ListA
     return _by_text(runs.take(chosen), text[chosen], len(leftovers))
 
 
+def _search_other_holders(
+    verdicts: DataFrame, found: DataFrame, rules: PassageRules
+) -> Iterator[DataFrame]:
+    """Passages for the words that ``found`` leaves uncut in unsettled stretches, step by step."""
+    held = verdicts.select("doc_id", F.inline("verdict.held"))
+    held = held.withColumn("stretch", F.xxhash64("hashes"))
+    each_shingle = F.posexplode("hashes").alias("at", "shingle")
+    places = held.select("doc_id", "first", "stretch", each_shingle)
+    shared = materialize(
+        places.groupBy("shingle")
+        .agg(F.min("doc_id"), F.max("doc_id"), F.count("*"))
+        .toDF("shingle", "earliest", "latest", "n_holders")
+        .filter(F.col("earliest") < F.col("latest"))
+        .drop("latest")
+    )
+    gaps = _narrow_gaps(_count_holders(verdicts, shared, rules), found, rules)
+    if gaps.isEmpty():
+        return
+
+    # Identical stretches are reduced to the first of them.
+    sought = materialize(gaps.select(F.explode("hashes").alias("shingle")).distinct())
+    useful = materialize(places.join(sought, "shingle", "left_semi").select("stretch").distinct())
+    sources = materialize(
+        held.join(useful, "stretch", "left_semi")
+        .groupBy("stretch")
+        .agg(F.min(F.struct("doc_id", "first", "hashes")).alias("source"))
+        .select("stretch", "source.*")
+        .toDF("stretch", "source_id", "source_first", "theirs")
+    )
+    most_holders = F.array_max(F.transform("probes", lambda at: F.col("holders")[at]))
+    n_slices = 1
+    while not gaps.isEmpty():
+        found = _fill_gaps(gaps, _pair_up(gaps, sources, n_slices), sources, rules)
+        yield found
+        gaps = _narrow_gaps(gaps.filter(most_holders > n_slices * _SLICE_HOLDERS), found, rules)
+        n_slices *= _SLICE_GROWTH
+
+
+def _count_holders(verdicts: DataFrame, shared: DataFrame, rules: PassageRules) -> DataFrame:
+    """Unsettled stretches as gaps. A shingle that no earlier document holds has 0 ``holders``."""
+    key = ["doc_id", "text_hash", "first"]
+    stretches = verdicts.select("doc_id", "text_hash", F.inline("verdict.unsettled"))
+    known = materialize(
+        stretches.select(*key, F.posexplode("hashes").alias("at", "shingle"))
+        .join(shared, "shingle")
+        .filter(F.col("earliest") < F.col("doc_id"))
+        .repartition(*key)
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("at", "n_holders")).alias("known"))
+        .filter(F.size("known") >= rules.min_shared)
+    )
+
+    def lay_out(listed: pa.ListArray, sizes: pa.Array) -> pa.ListArray:
+        at, counts = (field.to_numpy() for field in listed.flatten().flatten())
+        bounds = arrays.bounds_of(sizes)
+        holders = np.zeros(bounds[-1], np.int64)
+        holders[bounds[arrays.owners(arrays.list_bounds(listed))] + at] = counts
+        return arrays.lists_of(holders, bounds)
+
+    first, size = F.col("first"), F.size("hashes")
+    holders = batch_function(verdicts.sparkSession, lay_out, "array<long>")("known", size)
+    end = first + size + rules.shingle_words - 1
+    return stretches.join(known, key).withColumns({"holders": holders, "start": first, "end": end})
+
+
+def _narrow_gaps(gaps: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """What the ``found`` passages leave of the gaps, as far as any source could still cover it."""
+    key = ["doc_id", "text_hash"]
+    cuts = found.groupBy(*key).agg(F.collect_list(F.struct("first_word", "n_words")).alias("cuts"))
+    narrow = batch_function(gaps.sparkSession, partial(_list_gaps, rules), _list_of(_GAP))
+    narrowed = narrow("hashes", "holders", "cuts", "start", "end", "first").alias("gaps")
+    gaps = gaps.join(cuts, key, "left").select(*key, narrowed).select(*key, F.inline("gaps"))
+    return materialize(gaps.withColumn("gap", F.xxhash64(*key, "start", "end", "first")))
+
+
+def _each(lists: pa.ListArray) -> list[np.ndarray]:
+    return np.split(lists.flatten().to_numpy(), arrays.list_bounds(lists)[1:-1])
+
+
+def _list_gaps(
+    rules: PassageRules, hashes: pa.Array, holders: pa.Array, cuts: pa.Array, *places: pa.Array
+) -> pa.ListArray:
+    gaps = []
+    rows = zip(_each(hashes), _each(holders), _rows(cuts), *(at.to_pylist() for at in places))
+    for own, counts, passages, start, end, first in rows:
+        uncut = _flags([(start - first, end - first - 1)], len(own) + rules.shingle_words - 1)
+        for word, n_words in passages:
+            uncut[max(word - first, 0) : max(word + n_words - first, 0)] = False
+        gaps.append(
+            [
+                (first + word, first + stop, first + near.start, own[near], counts[near], probes)
+                for word, stop, near, probes in _hopeful_gaps(counts, uncut, rules)
+            ]
+        )
+    return pa.array(gaps, pa.list_(_GAP))
+
+
+def _hopeful_gaps(
+    holders: np.ndarray, uncut: np.ndarray, rules: PassageRules
+) -> Iterator[tuple[int, int, slice, np.ndarray]]:
+    """Runs of uncut words that a passage could cover, the shingles near them, and their probes.
+
+    A source lacks only a few shingles of a shortest passage, so it holds one of its rarest. It also
+    holds the passage's first shingle, and its last. Any of the three sets thus finds every source,
+    and the one with the fewest holders is taken.
+    """
+    width, tail, min_shared = rules.width, rules.shingle_words - 1, rules.min_shared
+    hopeful = np.flatnonzero(_sliding_sums(holders > 0, width) >= min_shared)
+    for start, end in _unions(hopeful, width):
+        known = start + np.flatnonzero(holders[start:end])
+        start, end = int(known[0]), int(known[-1]) + 1
+        if end - start < width:
+            continue
+        for first, last in zip(*arrays.runs(uncut[start : end + tail])):
+            for word in range(start + first, start + last, _BLOCK):
+                stop = min(word + _BLOCK, start + int(last))
+                low, high = max(word - tail - 2 * width, start), min(stop + 2 * width, end)
+                latest = min(stop - 1, high - width)
+                over = hopeful[(hopeful >= max(low, word - tail - width + 1)) & (hopeful <= latest)]
+                by_rarity = np.argsort(holders[over[:, None] + np.arange(width)], kind="stable")
+                choices = (
+                    np.unique(over[:, None] + by_rarity[:, : width - min_shared + 1]),
+                    np.arange(low, latest + 1),
+                    np.arange(max(word - tail, low + width - 1), high),
+                )
+                probes = min(choices, key=lambda places: holders[places].sum())
+                if holders[probes].any():
+                    yield word, stop, slice(low, high), probes[holders[probes] > 0] - low
+
+
+def _pair_up(gaps: DataFrame, sources: DataFrame, n_slices: int) -> DataFrame:
+    """Each ``gap`` with each earlier ``stretch`` in the first slices of its probes' holders."""
+    probes = gaps.select("*", F.explode("probes").alias("probe")).selectExpr(
+        "gap",
+        "doc_id",
+        "probe",
+        "hashes[probe] AS shingle",
+        f"ceil(holders[probe] / {_SLICE_HOLDERS}) AS n_slices",
+    )
+    holders = (
+        sources.select("stretch", "source_id", F.posexplode("theirs").alias("at", "shingle"))
+        .join(materialize(probes.select("shingle", "n_slices").distinct()), "shingle")
+        .withColumn("slice", F.pmod("stretch", "n_slices"))
+        .filter(F.col("slice") < n_slices)
+    )
+    slices = F.explode(F.sequence(F.lit(0), F.least(F.lit(n_slices), "n_slices") - 1))
+    return (
+        probes.withColumn("slice", slices)
+        .join(holders, ["shingle", "slice"])
+        .filter(F.col("source_id") < F.col("doc_id"))
+        .groupBy("gap", "stretch")
+        .agg(F.sort_array(F.collect_set(F.col("at") - F.col("probe"))).alias("shifts"))
+    )
+
+
+def _fill_gaps(
+    gaps: DataFrame, pairs: DataFrame, sources: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """The verified passages of the pairs. Of those that cut the same words of a gap, one stays."""
+    slack = rules.width // 4
+    skipped = F.greatest(F.array_min("shifts") - slack, F.lit(0))
+    size = F.array_max("shifts") + F.size("hashes") + slack - skipped
+    theirs = F.slice("theirs", (skipped + 1).cast("int"), size.cast("int"))
+    verify = batch_function(gaps.sparkSession, partial(_verify_pairs, rules), _list_of(_PASSAGE))
+    places = "start", "end", "first", "source_id", F.col("source_first") + skipped, skipped
+    parts = verify("hashes", theirs, "shifts", *places)
+    start = F.greatest("start", "first_word")
+    end = F.least("end", F.col("first_word") + F.col("n_words"))
+    passage = F.struct("source_id", "source_word", "first_word", "n_words", "similarity")
+    key = ["doc_id", "text_hash", "start", "end"]
+    return materialize(
+        pairs.join(gaps, "gap")
+        .join(sources, "stretch")
+        .select(*key, parts.alias("parts"))
+        .select(*key, F.inline("parts"))
+        .withColumns({"start": start, "end": end})
+        .filter(F.col("start") < F.col("end"))
+        .groupBy(*key)
+        .agg(F.min(passage).alias("passage"))
+        .select("doc_id", "text_hash", "passage.*")
+    )
+
+
+def _verify_pairs(
+    rules: PassageRules, mine: pa.Array, theirs: pa.Array, shifts: pa.Array, *places: pa.Array
+) -> pa.ListArray:
+    gap_start, gap_end, firsts, *origins = (place.to_numpy() for place in places)
+    passages = [[] for _ in range(len(mine))]
+    for pair, *words in _reaching_gaps(mine, theirs, gap_start - firsts, gap_end - firsts, rules):
+        own, other, offsets = (lists[pair].values.to_numpy() for lists in (mine, theirs, shifts))
+        first, source, source_first, skipped = (int(column[pair]) for column in (firsts, *origins))
+        parts = _cutting_parts(own, other, offsets - skipped, set(range(*words)), rules)
+        for word, n_words, at, similarity in parts:
+            passages[pair].append((first + word, n_words, source, source_first + at, similarity))
+    return pa.array(passages, pa.list_(_PASSAGE))
+
+
+def _cutting_parts(
+    mine: np.ndarray, theirs: np.ndarray, shifts: np.ndarray, uncut: set[int], rules: PassageRules
+) -> Iterator[tuple[int, int, int, float]]:
+    """Similar parts, sized in words, that cut some of the ``uncut`` words.
+
+    Periodic texts align in many ways, so single alignments are tried only while words stay uncut.
+    """
+    slack, tried = rules.width // 4, set()
+    aligned = ((max(shift - slack, 0), shift + len(mine) + slack) for shift in shifts.tolist())
+    for low, high in [(0, len(theirs)), *aligned]:
+        if not uncut:
+            return
+        if (contents := theirs[low:high].tobytes()) in tried:
+            continue
+        tried.add(contents)
+        for start, size, at, similarity in _similar_parts(mine, theirs[low:high], rules):
+            words = range(start, start + size + rules.shingle_words - 1)
+            if not uncut.isdisjoint(words):
+                uncut = uncut.difference(words)
+                yield start, len(words), low + at, similarity
+
+
+def _reaching_gaps(
+    mine: pa.Array, theirs: pa.Array, start: np.ndarray, end: np.ndarray, rules: PassageRules
+) -> Iterator[tuple[int, int, int]]:
+    """Each pair and range of words from ``start`` to before ``end`` that it shares enough for."""
+    width, bounds = rules.width, arrays.list_bounds(mine)
+    owners = [arrays.owners(arrays.list_bounds(lists)) for lists in (mine, theirs)]
+    own, other = (
+        pa.array(arrays.rehash(lists.flatten().to_numpy().view(np.uint64), owner))
+        for lists, owner in zip((mine, theirs), owners)
+    )
+    shared, pair = pc.is_in(own, other).to_numpy(zero_copy_only=False), owners[0]
+    close = np.flatnonzero(_sliding_sums(shared, width) >= rules.min_shared)
+    close = close[pair[close] == pair[close + width - 1]]
+    pair, first, last = overlaps(pair[close], close, close + width - 1, depth=1)
+    matched = np.flatnonzero(shared)
+    first = matched[np.searchsorted(matched, first)] - bounds[pair]
+    last = matched[np.searchsorted(matched, last, "right") - 1] - bounds[pair]
+    low, high = np.maximum(first, start[pair]), np.minimum(last + rules.shingle_words, end[pair])
+    reaching = (low < high) & (last - first + 1 >= width)
+    return zip(*(column[reaching].tolist() for column in (pair, low, high)))
+
+
 def _cut_passages(texts: pa.Array, passages: pa.ListArray) -> pa.StructArray:
     words, listed = Words(texts, FOLDED), passages.flatten()
     first, size = listed.field("first_word").to_numpy(), listed.field("n_words").to_numpy()
