@@ -163,3 +163,18 @@ def test_near_copies_among_frequent_phrases_are_cut_as_by_brute_force(spark):
     expected = nearly_repeated_words(texts)
     assert expected and expected <= cut
     assert {doc_id for doc_id, _ in cut} == {doc_id for doc_id, _ in expected}
+
+
+def test_runs_that_hold_an_edit_are_sources_of_verbatim_repeats(spark):
+    # The texts and the changed words are made up for the test.
+    texts = []
+    for seed in range(300, 308):
+        variant = edited(prose(200, seed), 90, 110)
+        quote = set_into(" ".join(variant.split()[73:128]), seed + 100)
+        texts += [prose(200, seed), variant, quote, variant]
+    rows = cleaned_rows(spark, texts)
+    for variant, quote, copy in zip(rows[1::4], rows[2::4], rows[3::4]):
+        assert quote["n_removed_words"] == 55
+        for row in (quote, copy):
+            sources = {(found["source_id"], found["similarity"]) for found in row["passages"]}
+            assert (variant["doc_id"], 1.0) in sources

@@ -344,8 +344,8 @@ def _verify_texts(rules: PassageRules, texts: pa.Array, *leads: pa.ListArray) ->
                 copied[within] |= np.array_equal(part, theirs[at : at + size]) or np.isin(
                     np.correlate(part, multipliers), np.correlate(theirs, multipliers)
                 )
-                left_over[within] = False
                 uncut[word : word + n_words] = False
+        left_over &= ~copied
         words.append(np.flatnonzero(left_over))
         runs.append(np.correlate(own, multipliers)[left_over] if left_over.any() else own[:0])
         unsettled.append(stretches(own, preceded & (_sliding_sums(uncut, rules.min_words) > 0)))
