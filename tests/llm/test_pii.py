@@ -34,6 +34,9 @@ HARMLESS = [
     "See commit 9f8e7d6c5b4a39281706f5e4d3c2b1a09f8e7d6c from 1990-2005.",
     "Version 300.1.2.3 has 1 234 567 users; mode: relaxed",
 ]
+# This token is made up for the test.
+LETTER_TOKEN = "qZxKvTmWbRnYcLpHdGsJfAeU"
+LETTERS_ONLY = [f"Step 1 sends Bearer {LETTER_TOKEN}", f"Bearer {LETTER_TOKEN}"]
 HOSTILE = [
     *("a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "0001.2.3.4", "\x01 1.2.3.4 \x02"),
     *("1 " * 20_000, "1" * 3_000, "a@b" + ".c" * 20_000, "+1" + " " * 20_000),
@@ -45,7 +48,7 @@ FUZZED = ["".join(Random(seed).choices(PARTS, k=40)) for seed in range(200)]
 
 @pytest.fixture(scope="module")
 def redacted(spark):
-    docs = documents(spark, [*REDACTIONS, *HARMLESS, *HOSTILE, *FUZZED, *ODD_TEXTS])
+    docs = documents(spark, [*REDACTIONS, *HARMLESS, *LETTERS_ONLY, *HOSTILE, *FUZZED, *ODD_TEXTS])
     clashing = dict.fromkeys(("spans", "candidates", "whole_text"), F.lit("mine"))
     return redact_personal_data(docs.withColumns(clashing), fit_span_model(made_up_examples(spark)))
 
@@ -68,6 +71,11 @@ def test_unseen_sentences_are_redacted_and_look_alikes_are_not(rows):
     assert {(row["candidates"], row["whole_text"]) for row in rows.values()} == {("mine", "mine")}
 
 
+def test_a_secret_of_letters_needs_no_digit_elsewhere_in_the_text(rows):
+    for text in LETTERS_ONLY:
+        assert rows[text]["redacted_text"] == text.replace(LETTER_TOKEN, "[SECRET]")
+
+
 def test_the_plan_has_no_python_and_no_shuffle(redacted, capsys):
     redacted.explain()
     plan = capsys.readouterr().out

@@ -107,6 +107,7 @@ GENERATORS = (
     Finder(
         "secret",
         r"(?<![\w+/-])[\w+/-]{20,}+={0,2}",
+        hint=r"[\w+/-]",
         cues="token|secret|key|bearer|auth|credential",
     ),
     Finder(
