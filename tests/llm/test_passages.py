@@ -8,8 +8,11 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, made_up_words, prose
+from yieldline.llm import passages
 from yieldline.llm.compact_windows import compact_windows, overlaps
 from yieldline.llm.passages import find_repeated_passages, remove_passages
+from yieldline.llm.periodic import ShingleSets
+from yieldline.sources.scratch import materialize
 
 
 def cartesian_tree(hashes, left, right, width):
@@ -178,3 +181,40 @@ def test_runs_that_hold_an_edit_are_sources_of_verbatim_repeats(spark):
         for row in (quote, copy):
             sources = {(found["source_id"], found["similarity"]) for found in row["passages"]}
             assert (variant["doc_id"], 1.0) in sources
+
+
+def test_chants_meet_only_possible_sources_and_no_list_is_broadcast(spark, capsys, monkeypatch):
+    def watched(rows):
+        stored = materialize(rows)
+        if {"gap", "similarity"} & set(rows.columns):
+            rows.explain()
+            assert "Broadcast" not in capsys.readouterr().out
+        if {"gap", "stretch"} <= set(rows.columns):
+            pairs.append(stored.count())
+        return stored
+
+    # The chants are made up for the test. All share "la", but only the last two have 50 alike.
+    pairs, texts = [], ["la " * 48 + f"own{n} " * 48 + "la " * 48 for n in range(80)]
+    texts += ["la " * 48 + "om " * 60, set_into("om " * 55, 1)]
+    monkeypatch.setattr(passages, "materialize", watched)
+    rows = cleaned_rows(spark, texts)
+    assert [row["n_removed_words"] for row in rows] == [0] * 81 + [55]
+    assert sum(pairs) < 10
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_bounds_on_periodic_text_rule_out_no_source(seed):
+    def sets_of(hashes, first, last):
+        starts, ends = range(last + 1), range(first + 1, len(hashes) + 1)
+        return {frozenset(hashes[a:b].tolist()) for a in starts for b in ends if b - a >= 6}
+
+    random = np.random.default_rng(seed)
+    kinds = random.integers(1, 9, size=(2, 12), dtype=np.uint64)
+    mine, theirs = (np.repeat(own, random.integers(1, 6, size=12)) for own in kinds)
+    own, other = sets_of(mine, 8, 11), sets_of(theirs, 0, len(theirs))
+    best = max(len(a & b) / len(a | b) for a in own for b in other)
+    sets = ShingleSets.of(mine, 8, 11, width=6)
+    assert {frozenset(sets.shingles[sets.bits & bits > 0].tolist()) for bits in sets.sets} == own
+    assert sets.best_similarity(theirs) >= best
+    holders = random.integers(0, 4, size=9)[mine] + np.isin(mine, theirs)
+    assert np.isin(mine[sets.rarest(holders, best)], theirs).any()

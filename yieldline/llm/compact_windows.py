@@ -47,11 +47,12 @@ def _wide_nodes(hashes: np.ndarray, width: int) -> np.ndarray:
     """The nodes whose subtrees span ``width`` tokens: those that are some such span's minimum."""
     if len(hashes) < width:
         return np.zeros(0, np.int64)
-    minima = np.pad(_sliding(np.minimum, hashes, width), width - 1)
-    return np.flatnonzero(_sliding(np.maximum, minima, width) == hashes)
+    minima = np.pad(sliding(np.minimum, hashes, width), width - 1)
+    return np.flatnonzero(sliding(np.maximum, minima, width) == hashes)
 
 
-def _sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+def sliding(combine: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """Every ``width`` consecutive values combined, by a function that ignores repeats."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

@@ -13,7 +13,7 @@ from yieldline.functions.dates import date_of_test
 from yieldline.functions.measures import tally
 from yieldline.model import Model
 from yieldline.operators.checks import require
-from yieldline.plans.loading.cleaning import as_rejects, judge, kept_tests, screen
+from yieldline.plans.loading.cleaning import as_rejects, judge, screen, unrefused_tests
 from yieldline.plans.loading.lots import load_lots, read_lot_plan, write_lot_plan
 from yieldline.plans.loading.master_data import MASTER_FILES, load_master_data
 from yieldline.plans.loading.staging import stage_records
@@ -176,25 +176,27 @@ def write_results(
     warehouse: Warehouse,
     raw: DataFrame,
     model: Model,
-    on_written: Callable[[Table], None] | None = None,
+    on_written: Callable[[Table], None] = _log_progress,
 ) -> None:
     """Write the reject and the fact table of all of ``raw``, without publishing them.
 
-    They are written side by side, unless ``on_written`` is to be told of each in turn.
+    The rejects come first, and need only a few columns of each row. The tests are the other rows,
+    so a restart that takes over the rejects does not judge the export again.
     """
     if warehouse.has(WITHDRAWN):
         warehouse.replace({WITHDRAWN: raw.limit(0)})
-    outputs = {REJECTS: as_rejects, TESTS: kept_tests}
-    if missing := [table for table in outputs if not warehouse.recover(table)]:
-        with scratch_scope(warehouse.spark):
-            judged = materialize(judge(materialize(screen(raw, model))))
-            contents = {table: outputs[table](judged) for table in missing}
-            if on_written is None:
-                warehouse.replace(contents)
-                return
-            for table, rows in contents.items():
-                warehouse.replace({table: rows})
-                on_written(table)
+    missing = [table for table in (REJECTS, TESTS) if not warehouse.recover(table)]
+    if not missing:
+        return
+    with scratch_scope(warehouse.spark):
+        screened = screen(raw, model)
+        if REJECTS in missing:
+            screened = materialize(screened)
+            warehouse.replace({REJECTS: as_rejects(judge(screened))})
+            on_written(REJECTS)
+        if TESTS in missing:
+            warehouse.replace({TESTS: unrefused_tests(screened, warehouse.read(REJECTS))})
+            on_written(TESTS)
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:

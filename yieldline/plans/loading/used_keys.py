@@ -1,7 +1,8 @@
 """The serials and row numbers that a warehouse has used up, kept apart from the tests.
 
 Merges and streams ask this narrow table instead of the fact table. They open only the hash buckets
-that their own keys fall in, and they send their keys to the stored ones, never the other way.
+that their own keys fall in, and they send their keys to the stored ones. Only a batch with too many
+keys to pass through the driver meets the stored ones in a shuffle.
 """
 
 from __future__ import annotations
@@ -9,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yieldline.functions.text import hash_first
 from yieldline.operators.checks import key_values, stack
 from yieldline.plans.loading.cleaning import DUPLICATE_SERIAL, History, has_reason
 from yieldline.schema import REJECTS, TESTS, Table
@@ -27,6 +29,9 @@ USED_KEYS = Table(
 
 MAX_BROADCAST_BYTES = 64 << 20
 
+# Every broadcast passes through the driver, so all blocks of one lookup have a bound as well.
+MAX_LOOKUP_BYTES = 128 << 20
+
 _CURRENT = "keys_indexed"
 _BYTES_PER_KEY = 64
 
@@ -51,11 +56,11 @@ def look_up(warehouse: Warehouse, rows: DataFrame, kept_only: bool = False) -> H
         warehouse.marks(TESTS)[_CURRENT] = 1
 
     asked = key_values(rows, {key: F.col(key) for key in TESTS.unique})
-    found = [warehouse.read(USED_KEYS, ())]
-    for buckets, block in _blocks(materialize(asked.distinct())):
-        stored = warehouse.read(USED_KEYS, buckets)
-        found.append(materialize(stored.join(F.broadcast(block), block.columns, "left_semi")))
-    used = stack(*found).filter(F.col("kept") | F.lit(not kept_only))
+    if _fit_the_driver(rows, asked):
+        found = _by_broadcast(warehouse, asked)
+    else:
+        found = _by_shuffle(warehouse, rows)
+    used = found.filter(F.col("kept") | F.lit(not kept_only))
 
     def values_of(key: str) -> DataFrame:
         own = used.filter(F.col("key_name") == key)
@@ -64,12 +69,45 @@ def look_up(warehouse: Warehouse, rows: DataFrame, kept_only: bool = False) -> H
     return History(values_of("serial_number"), values_of("source_row_number"))
 
 
+def _key_bytes() -> Column:
+    return F.octet_length("key_value") + _BYTES_PER_KEY
+
+
+def _fit_the_driver(rows: DataFrame, keys: DataFrame) -> bool:
+    """Whether the keys of ``rows`` may be broadcast. The count alone rules out a large batch."""
+    if rows.count() * len(TESTS.unique) * _BYTES_PER_KEY > MAX_LOOKUP_BYTES:
+        return False
+    return (keys.agg(F.sum(_key_bytes())).first()[0] or 0) <= MAX_LOOKUP_BYTES
+
+
+def _by_broadcast(warehouse: Warehouse, keys: DataFrame) -> DataFrame:
+    """The stored rows of a few ``keys``, found without moving any others."""
+    found = [warehouse.read(USED_KEYS, ())]
+    for buckets, block in _blocks(materialize(keys.distinct())):
+        stored = warehouse.read(USED_KEYS, buckets)
+        found.append(materialize(stored.join(F.broadcast(block), block.columns, "left_semi")))
+    return stack(*found)
+
+
+def _by_shuffle(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The stored rows of the keys of any number of ``rows``. A hot key is asked once."""
+    found = []
+    for key in TESTS.unique:
+        stored = warehouse.read(USED_KEYS).filter(F.col("key_name") == key)
+        stored = stored.withColumn("typed", F.col("key_value").try_cast(TESTS.columns[key]))
+        same = [own == other for own, other in zip(hash_first("typed"), hash_first(key))]
+        asked = rows.select(F.col(key).cast(TESTS.columns[key])).distinct().hint("merge")
+        by = same if TESTS.columns[key] == "string" else same[1:]
+        found.append(stored.join(asked, by, "left_semi").drop("typed"))
+    return materialize(stack(*found))
+
+
 def _blocks(keys: DataFrame) -> Iterator[tuple[list[str], DataFrame]]:
     """Cut distinct keys, by their measured size, into blocks that may be broadcast.
 
     A block is several whole buckets or an even share of one. Yields its buckets and its keys.
     """
-    bucket, size = division(USED_KEYS), F.octet_length("key_value") + _BYTES_PER_KEY
+    bucket, size = division(USED_KEYS), _key_bytes()
     sizes = dict(keys.groupBy(bucket).agg(F.sum(size)).collect())
     names, largest = sorted(sizes), max(sizes.values(), default=1)
     per_block, shares = max(MAX_BROADCAST_BYTES // largest, 1), ceil(largest / MAX_BROADCAST_BYTES)

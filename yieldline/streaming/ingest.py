@@ -13,9 +13,9 @@ from yieldline.plans.loading import used_keys
 from yieldline.plans.loading.cleaning import (
     as_rejects,
     judge,
-    kept_tests,
     require_unique_codes,
     screen,
+    unrefused_tests,
 )
 from yieldline.plans.loading.incremental import append_results, require_own_raw_ids
 from yieldline.plans.loading.staging import stage_records
@@ -79,5 +79,5 @@ def _route(current: Warehouse, raw: DataFrame, model: Model) -> None:
     The table of used keys is the stream's memory of earlier batches.
     """
     screened = materialize(screen(raw, model))
-    judged = materialize(judge(screened, used_keys.look_up(current, screened)))
-    append_results(current, kept_tests(judged), as_rejects(judged), model)
+    rejects = materialize(as_rejects(judge(screened, used_keys.look_up(current, screened))))
+    append_results(current, unrefused_tests(screened, rejects), rejects, model)
