@@ -53,3 +53,14 @@ def configure(spark):
     yield apply
     for name, value in earlier.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def large_batches(monkeypatch):
+    """Make every batch too large for the driver, and fail if its keys are broadcast anyway."""
+
+    def refuse(rows):
+        raise AssertionError(f"{rows.columns} would pass through the driver")
+
+    monkeypatch.setattr("yieldline.plans.loading.used_keys.MAX_LOOKUP_BYTES", 100)
+    monkeypatch.setattr("pyspark.sql.functions.broadcast", refuse)

@@ -156,3 +156,12 @@ def test_late_tests_correct_a_streamed_day(spark, floor):
         (date(2026, 1, 5), "NOR", "L1", "P1", 2, 1, 1, "50.00", "0.02"),
         (date(2026, 1, 6), "NOR", "L1", "P1", 1, 1, 0, "100.00", "40.00"),
     ]
+
+
+def test_shared_views_follow_a_merge_too_large_to_broadcast(spark, floor, target, large_batches):
+    floor.test(serial_number="OLD")
+    for serial in ("OLD", "NEW", "NEW"):
+        floor.raw(serial_number=serial)
+    totals = reports.share_live_views(spark, floor.save(), target, "large_merge")
+    detail = totals.filter("view_name = 'v_test_detail'")
+    assert sorted(values(detail, "stage", "units")) == [("after", 2), ("before", 1)]
