@@ -165,3 +165,11 @@ def test_shared_views_follow_a_merge_too_large_to_broadcast(spark, floor, target
     totals = reports.share_live_views(spark, floor.save(), target, "large_merge")
     detail = totals.filter("view_name = 'v_test_detail'")
     assert sorted(values(detail, "stage", "units")) == [("after", 2), ("before", 1)]
+
+
+def test_periods_count_a_merge_too_large_to_broadcast(spark, floor, large_batches):
+    floor.test()
+    floor.raw(tested_at_text="2026-03-02 08:00:00", source_row_number="1")
+    floor.raw(tested_at_text="2026-03-02 09:00:00")
+    report = reports.load_and_report_periods(spark, floor.save())
+    assert sorted(values(report, "selection", "tested_units")) == [("(all)", 2), ("month", 1)]
