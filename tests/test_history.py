@@ -173,3 +173,19 @@ def test_periods_count_a_merge_too_large_to_broadcast(spark, floor, large_batche
     floor.raw(tested_at_text="2026-03-02 09:00:00")
     report = reports.load_and_report_periods(spark, floor.save())
     assert sorted(values(report, "selection", "tested_units")) == [("(all)", 2), ("month", 1)]
+
+
+def test_a_merge_too_large_to_broadcast_refuses_stored_keys(spark, floor, target, large_batches):
+    floor.test(serial_number="OLD")
+    floor.raw(serial_number=" old ")
+    floor.raw(source_row_number="+01")
+    floor.raw(serial_number=None, source_row_number=None)
+    floor.raw(serial_number="1")
+    merged = loading.merge_new_results(spark, floor.save(), target)
+    assert dict(values(merged, "serial_number", "origin")) == {"OLD": "stored", "1": "inserted"}
+    rejects = Warehouse(spark, target).read(schema.REJECTS)
+    assert sorted(values(rejects, "raw_id", "rejection_reason")) == [
+        (1, "already_stored_serial"),
+        (2, "already_stored_row_number"),
+        (3, "missing_required"),
+    ]
