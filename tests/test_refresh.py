@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, records, values
 from tests.floor import EXPORT_HEADER, day, export_line, write_delivery
 from yieldline import CheckFailed, Model, Warehouse, schema
-from yieldline.plans.loading import jobs, lots, master_data
+from yieldline.plans.loading import jobs, lots, master_data, refresh
+from yieldline.plans.loading.cleaning import judge
 from yieldline.plans.loading.refresh import Delivery, load_results, refresh_model
 
 
@@ -141,3 +142,21 @@ def test_a_file_that_would_be_skipped_stops_the_load(spark, tmp_path, target, na
     stray.write_text(f"{EXPORT_HEADER}\n{export_line(9)}\n")
     with pytest.raises(ValueError, match=f"would not be loaded: {name}"):
         refresh_model(spark, str(tmp_path / "delivery"), target)
+
+
+def test_a_restart_does_not_judge_the_export_again(spark, monkeypatch, floor):
+    def counted(screened):
+        judged.append(screened)
+        return judge(screened)
+
+    floor.raw(serial_number="U", source_row_number="7")
+    floor.raw(serial_number="U")
+    floor.raw(source_row_number="7")
+    floor.raw(serial_number="V", shift_name=None)
+    floor.raw(serial_number="V")
+    floor.raw(outcome_text="NG", failure_code="A")
+    judged = []
+    monkeypatch.setattr(refresh, "judge", counted)
+    days = jobs.resume_stopped_load(spark, floor.save())
+    assert values(days, "clean_rows", "rejected_rows", "failed_units") == [(2, 4, 1)]
+    assert len(judged) == 1
