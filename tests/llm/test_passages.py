@@ -218,3 +218,45 @@ def test_bounds_on_periodic_text_rule_out_no_source(seed):
     assert sets.best_similarity(theirs) >= best
     holders = random.integers(0, 4, size=9)[mine] + np.isin(mine, theirs)
     assert np.isin(mine[sets.rarest(holders, best)], theirs).any()
+
+
+def test_words_beside_a_common_passage_do_not_meet_all_its_holders(spark, monkeypatch):
+    def watched(rows):
+        stored = materialize(rows)
+        if {"gap", "stretch"} <= set(rows.columns):
+            pairs.append(stored.count())
+        return stored
+
+    # The texts are made up for the test. Each opening stands once before the start of the common
+    # passage, and then before all of it, which is too little for the opening to be a repeat.
+    pairs, common = [], made_up_words(80, 5)
+    texts = [" ".join(common)]
+    for n in range(100):
+        opening = [f"own{n}x{word}" for word in range(10)]
+        for size in (29, 80):
+            filler = [f"filler{n}x{size}x{word}" for word in range(140)]
+            texts.append(" ".join([*filler[:70], *opening, *common[:size], *filler[70:]]))
+    monkeypatch.setattr(passages, "materialize", watched)
+    rows = cleaned_rows(spark, texts)
+    assert [row["n_removed_words"] for row in rows] == [0] + [0, 80] * 100
+    assert sum(pairs) < 2 * len(texts)
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_every_source_of_a_gap_holds_one_of_its_rarest_shingles(seed):
+    random, rules = np.random.default_rng(seed), passages.PassageRules()
+    n_sources = 0
+    for _ in range(30):
+        mine = random.integers(1, 400, size=140)
+        holders = random.choice([0, 3, 1_000], size=400, p=[0.02, 0.1, 0.88])[mine]
+        word = int(random.integers(140))
+        stop = word + int(random.integers(1, 12))
+        rarest = passages._rarest(mine, holders, np.flatnonzero(holders), word, stop, rules)
+        for _ in range(20):
+            lacking = random.random(140) < np.where(holders > 3, 0.03, 0.7)
+            theirs = np.where(lacking | (holders == 0), -1, mine)
+            parts = passages._similar_parts(mine, theirs, rules)
+            if any(start < stop and start + size + 4 > word for start, size, *_ in parts):
+                n_sources += 1
+                assert np.isin(mine[rarest], theirs).any()
+    assert n_sources > 100

@@ -9,7 +9,8 @@
    against. Its runs of words are matched exactly instead, so that verbatim repeats are not lost.
 6. Words that are still uncut may nearly repeat a later holder of their min-hashes. Unless too few
    shingles around them occurred before, they are verified against every distinct stretch that could
-   hold enough of those, in growing slices, until they are cut or no holder is left.
+   hold enough of those, in growing slices, until they are cut or no holder is left. Words that the
+   frequent shingles around them cannot cover meet only the holders of rare ones.
 
 Spark judges a table by the size of its files, which says little about lists that compress well or
 are exploded before a join. Joins of such tables name a strategy, so that they are never broadcast.
@@ -17,7 +18,7 @@ are exploded before a join. Joins of such tables name a strategy, so that they a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from statistics import median_low
@@ -70,7 +71,7 @@ _STRETCH = pa.struct({"first": pa.int64(), "hashes": _LONGS})
 
 # The uncut words from start to before end. The shingles around them begin at first and have so many
 # holders each. A source of these words holds a shingle at one of the offsets in probes.
-# In periodic text, it also holds one at the offsets in rarest.
+# If there are offsets in rarest, it also holds a shingle at one of those.
 _GAP = pa.struct(
     dict.fromkeys(("start", "end", "first"), pa.int64())
     | dict.fromkeys(("hashes", "holders", "probes", "rarest"), _LONGS)
@@ -579,14 +580,68 @@ def _list_gaps(
             uncut[max(word - first, 0) : max(word + n_words - first, 0)] = False
         gaps.append([])
         for word, stop, near, probes in _hopeful_gaps(counts, uncut, rules):
-            sets = _shingle_sets(own[near], word - near.start, stop - near.start, rules)
-            rarest = sets.rarest(counts[near], rules.threshold) if sets else []
-            if rarest or not sets:
+            words = word - near.start, stop - near.start
+            rarest = _rarest(own[near], counts[near], probes, *words, rules)
+            if rarest != []:
                 where = first + word, first + stop, first + near.start
-                gaps[-1].append((*where, own[near], counts[near], probes, rarest))
+                gaps[-1].append((*where, own[near], counts[near], probes, rarest or []))
     return pa.array(gaps, pa.list_(_GAP))
 
 
+def _rarest(
+    own: np.ndarray,
+    holders: np.ndarray,
+    probes: np.ndarray,
+    word: int,
+    stop: int,
+    rules: PassageRules,
+) -> list[int] | None:
+    """Places of rare shingles of which every source of ``word`` to before ``stop`` holds one.
+
+    The list is empty if there can be no source. None means that the ``probes`` are rare enough.
+    """
+    choices = []
+    if sets := _shingle_sets(own, word, stop, rules):
+        choices.append(sets.rarest(holders, rules.threshold))
+    if all(holders[places].max(initial=0) > _SLICE_HOLDERS for places in (probes, *choices)):
+        needed = _indispensable(own, holders, partial(_could_cut, rules, word, stop))
+        if sets or holders[needed].sum() < holders[probes].sum() / 2:
+            choices.append(needed)
+    return min(choices, key=lambda places: holders[places].sum(), default=None)
+
+
+def _could_cut(rules: PassageRules, word: int, stop: int, shared: np.ndarray) -> bool:
+    """Whether a source of the ``shared`` shingles could cut any of ``word`` to before ``stop``."""
+    close = np.flatnonzero(_sliding_sums(shared, rules.width) >= rules.min_shared)
+    for start, end in _unions(close, rules.width):
+        first, last = start + np.flatnonzero(shared[start:end])[[0, -1]]
+        if last - first + 1 >= rules.width and first < stop and last + rules.shingle_words > word:
+            return True
+    return False
+
+
+def _indispensable(
+    own: np.ndarray, holders: np.ndarray, suffice: Callable[[np.ndarray], bool]
+) -> list[int]:
+    """Places of rare shingles without which all others that have ``holders`` do not ``suffice``.
+
+    Shingles are granted, most frequent first, for as long as they fall short together. Any subset
+    of them falls short too, so a source holds one of those that had to be refused.
+    """
+    _, places, numbers = np.unique(own, return_index=True, return_inverse=True)
+    granted = np.zeros(len(places), bool)
+
+    def refused(group: np.ndarray) -> list[int]:
+        granted[group] = True
+        if not suffice(granted[numbers]):
+            return []
+        granted[group], half = False, len(group) // 2
+        return refused(group[:half]) + refused(group[half:]) if half else places[group].tolist()
+
+    by_frequency = np.argsort(-holders[places], kind="stable")
+    return refused(by_frequency[: np.count_nonzero(holders[places])])
+
+
 def _shingle_sets(own: np.ndarray, word: int, stop: int, rules: PassageRules) -> ShingleSets | None:
     """In periodic text, the sets of the passages that cut any of ``word`` to before ``stop``."""
     return ShingleSets.of(own, word - rules.shingle_words + 1, stop - 1, rules.width)
