@@ -17,11 +17,12 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from yieldline.llm import arrays
 from yieldline.llm.bpe import Codec, decode_ids, encode_texts
 from yieldline.llm.huffman import BLOCK_TOKENS, HuffmanCode, code_lengths
-from yieldline.llm.token_files import read_token_files, write_token_files
+from yieldline.llm.token_files import _Encoder, read_token_files, write_token_files
 
 NAMES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 PIECES = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "The", "J", "\u030c", ",", "~", " ", "\n"]
 TEXTS = [*ODD_TEXTS, "".join(PIECES), "~ a~b ~~ Word, word.", "ab" * 5_000, prose(3_000, 1)]
+CASED = st.text(st.characters(categories=("Ll", "Lu")))
 
 
 def path_of(name):
@@ -55,6 +56,41 @@ def test_any_text_is_coded_as_by_the_library(codec, library, texts):
     assert codec.decode(ids).to_pylist() == library.decode_batch(ids.to_pylist(), False)
 
 
+@pytest.fixture(scope="module")
+def encoder(name):
+    return _Encoder(path_of(name).read_text(), 1)
+
+
+def written_ids(encoder, texts):
+    packed = encoder.encode(pa.array(texts)).to_pylist()
+    return [np.frombuffer(own, encoder.id_type).tolist() for own in packed]
+
+
+@settings(deadline=None, max_examples=60, derandomize=True, database=None)
+@given(st.lists(st.lists(st.text() | CASED | st.sampled_from(PIECES)).map("".join), min_size=1))
+def test_any_text_is_written_as_by_the_library(encoder, library, texts):
+    assert written_ids(encoder, texts) == [library_ids(library, text) + [1] for text in texts]
+
+
+def test_characters_keep_their_ids_in_words_and_before_marks(codec, encoder, library):
+    characters = map(chr, (*range(0x2E00), *range(0xA640, 0xAC00), *range(0xFB00, 0x10000)))
+    texts = [f"{c} A{c} {c}{c}z o{c}. {c}!? {c * 8}" for c in characters]
+    expected = [library_ids(library, text) for text in texts]
+    for _ in ("new words", "remembered words"):
+        assert codec.encode(pa.array(texts)).to_pylist() == expected
+        assert written_ids(encoder, texts) == [ids + [1] for ids in expected]
+
+
+def test_words_of_letters_are_not_normalised_and_split_again(monkeypatch):
+    encoder, prepared = _Encoder(path_of(NAMES[0]).read_text(), 1), []
+    in_full = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: prepared.append(text) or in_full(text))
+    text = "Élan, café. Straße ΟΔΟΣ слово! plain WORDS incomprehensibilities it's 42"
+    library = Tokenizer.from_file(str(path_of(NAMES[0])))
+    assert written_ids(encoder, [text]) == [library_ids(library, text) + [1]]
+    assert set(" ".join(prepared).split()) == {",", ".", "!", "it's", "42", "~"}
+
+
 def test_cuts_fall_only_between_bytes_that_no_token_joins(codec):
     assert codec.forced_cuts(np.frombuffer("the漢".encode(), np.uint8)).tolist()[:1] == [3]
 

@@ -11,6 +11,8 @@ A token folder holds three Parquet tables, so that Spark commits its files on an
 
 from __future__ import annotations
 
+import json
+import unicodedata
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from yieldline.llm import arrays
 from yieldline.llm.huffman import HuffmanCode, code_lengths
@@ -117,6 +120,11 @@ class _Encoder:
         self._wordwise, self._end_id = is_wordwise(tokenizer_json), end_id
         self.n_ids = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self.id_type = np.min_scalar_type(self.n_ids - 1).newbyteorder("<")
+        self._spellings, self._ends_word = {}, np.zeros(self.n_ids, bool)
+        if self._wordwise and (word_end := _word_end(tokenizer_json)):
+            self._spellings = _letter_spellings(self._tokenizer)
+            for token, number in self._tokenizer.get_vocab().items():
+                self._ends_word[number] = token.endswith(word_end)
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text and the end id, packed as ``id_type``."""
@@ -127,7 +135,14 @@ class _Encoder:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._in_groups, self.id_type)
+        return WordCache(self._new_words, self.id_type)
+
+    @cached_property
+    def _model(self) -> Tokenizer:
+        """The library's model alone, for words that are already spelt as it expects them."""
+        model = Tokenizer(self._tokenizer.model)
+        model.pre_tokenizer = WhitespaceSplit()
+        return model
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -135,9 +150,28 @@ class _Encoder:
     def _each(self, texts: list[str]) -> pa.ListArray:
         return pa.array(map(self._ids, texts), pa.list_(pa.int32()))
 
+    def _groups(self, words: list[str]) -> Iterator[list[str]]:
+        return (words[i : i + self._GROUP_WORDS] for i in range(0, len(words), self._GROUP_WORDS))
+
+    def _new_words(self, words: list[str]) -> pa.ListArray:
+        """Normalising and splitting cost more than the model, and words of letters skip both."""
+        letters, listed = frozenset(map(chr, self._spellings)), np.array(words, object)
+        plain = np.fromiter(map(letters.issuperset, words), bool, len(words))
+        ids = self._of_letters(listed[plain].tolist()), self._in_groups(listed[~plain].tolist())
+        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        return pa.concat_arrays(ids).take(places)
+
+    def _of_letters(self, words: list[str]) -> pa.ListArray:
+        spelled = (" ".join(group).translate(self._spellings) for group in self._groups(words))
+        encoded = (self._model.encode_batch_fast([text])[0].ids for text in spelled)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return self._each(words)
+        return arrays.lists_of(ids, np.append(0, ends))
+
     def _in_groups(self, words: list[str]) -> pa.ListArray:
-        groups = (words[i : i + self._GROUP_WORDS] for i in range(0, len(words), self._GROUP_WORDS))
-        marked = (f" {self._MARK} ".join([*group, ""]) for group in groups)
+        marked = (f" {self._MARK} ".join([*group, ""]) for group in self._groups(words))
         ids = np.fromiter(chain.from_iterable(map(self._ids, marked)), np.int32)
         marks = np.flatnonzero(np.isin(ids, self._ids(self._MARK)))
 
@@ -153,6 +187,30 @@ class _Encoder:
         return arrays.lists_of(np.delete(ids, separators), bounds)
 
 
+def _word_end(tokenizer_json: str) -> str | None:
+    """What marks a word's last token, if the steps after the first split only respell bytes."""
+    definition = json.loads(tokenizer_json)
+    later_steps = definition["pre_tokenizer"].get("pretokenizers", [])[1:]
+    if any(step["type"] != "ByteLevel" for step in later_steps):
+        return None
+    return definition["model"].get("end_of_word_suffix")
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How a wordwise tokenizer spells each cased letter that does not split a word.
+
+    Cased letters never compose with one another, so their spelling is the same in any word of them.
+    """
+    spellings = {}
+    for code in range(0x10000):
+        if unicodedata.category(chr(code)) in ("Ll", "Lu"):
+            word = tokenizer.normalizer.normalize_str(f"a{chr(code)}a")
+            (piece, _), *others = tokenizer.pre_tokenizer.pre_tokenize_str(word)
+            if not others and piece[0] == piece[-1] == "a":
+                spellings[code] = piece[1:-1]
+    return spellings
+
+
 def _count_ids(tokenized: DataFrame, id_type: np.dtype, n_ids: int) -> np.ndarray:
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_ids, np.int64)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import string
+import unicodedata
 from collections.abc import Callable
 
 import numpy as np
@@ -13,10 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from yieldline.llm import arrays
-from yieldline.llm.words import sequence_hashes
 from yieldline.sources.files import Files
 
-# Larger than elsewhere, because a word is looked up once in each batch that holds it.
+# Larger than elsewhere, because the new words of a batch are tokenized together.
 BATCH_BYTES = 2 << 20
 
 # Steps of a tokenizer file that never carry anything across ASCII white space.
@@ -32,15 +32,24 @@ _SPACE_DROPPING_SPLIT = {
     "invert": True,
 }
 _MARKS = ".,!?;:#$%&*"
-_IS_LETTER, _IS_CAPITAL, _IS_MARK = (
-    np.isin(np.arange(256), list(characters.encode()))
-    for characters in (string.ascii_letters, string.ascii_uppercase, _MARKS)
+_IS_SPACE, _IS_MARK = (
+    bytes(chr(byte) in characters for byte in range(256))
+    for characters in (string.whitespace, _MARKS)
 )
 
+# Whether two bytes end in a letter that is still one when it is normalised and lower-cased.
+_ENDS_IN_LETTER = np.zeros((256, 256), bool)
+_LETTERS = [unicodedata.normalize("NFC", chr(code)).lower().isalpha() for code in range(0x800)]
+_ENDS_IN_LETTER[:, :0x80] = _LETTERS[:0x80]
+_ENDS_IN_LETTER[0xC2:0xE0, 0x80:0xC0] = np.reshape(_LETTERS[0x80:], (-1, 0x40))
+
 _SLOT_BITS = 21
 _SLOT_BYTES = 16
 _SLOT_IDS = 8
 
+# By a word's size, the bytes of a slot that it fills.
+_FILLED = (0xFF * np.tri(_SLOT_BYTES + 1, _SLOT_BYTES, -1, np.uint8)).view(np.uint64)
+
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
     """The JSON of a tokenizer file. A bare file name is looked up in ``TOKENIZER_DIR``."""
@@ -84,30 +93,27 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        parts, part_bounds = _plain_parts(words.dictionary)
-        by_word = regrouped(self._look_up(parts.dictionary), parts.indices, part_bounds)
-        return regrouped(by_word, words.indices, arrays.list_bounds(split))
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        contents, bounds = arrays.flat_bytes(words)
-        sizes = np.minimum(np.diff(bounds), _SLOT_BYTES)
-        padded = np.frombuffer(contents + bytes(_SLOT_BYTES), np.uint8)
-        keys = np.lib.stride_tricks.sliding_window_view(padded, _SLOT_BYTES)[bounds[:-1]]
-        keys *= np.tri(_SLOT_BYTES + 1, _SLOT_BYTES, -1, np.uint8)[sizes]
-        keys[:, -1] = sizes
-        keys = keys.view(np.uint64)
-        slots = (sequence_hashes(keys.T, keys.shape[1])[0] >> np.uint64(64 - _SLOT_BITS)).view(int)
-
-        known = (self._words.take(slots, axis=0) == keys).all(axis=1)
-        counts = self._counts[slots[known]]
-        ids = self._ids.take(slots[known], axis=0)[np.arange(_SLOT_IDS) < counts[:, None]]
-        cached = arrays.lists_of(ids.astype(np.int32), arrays.bounds_of(counts))
-        fresh = self._encode(words.filter(~known).to_pylist())
-        self._remember(slots[~known], keys[~known], sizes[~known], fresh)
-        places = np.where(known, np.cumsum(known), len(cached) + np.cumsum(~known)) - 1
-        return pa.concat_arrays([cached, fresh]).take(places)
+        spelled, starts, sizes, part_bounds = _plain_parts(texts)
+        keys = _keys(spelled, starts, sizes)
+        hashes = arrays.mix(keys[:, 0] * arrays.GOLDEN + keys[:, 1])
+        slots = (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+        differences = self._words.take(slots, axis=0) ^ keys
+        new = np.flatnonzero((differences[:, 0] | differences[:, 1]) != 0)
+
+        contents = spelled[arrays.ranges(starts[new], sizes[new])]
+        words = arrays.binaries_of(contents, arrays.bounds_of(sizes[new])).view(pa.string())
+        words = words.dictionary_encode()
+        fresh = self._encode(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        fresh = fresh.take(words.indices)
+
+        # Every word first gets the ids of its slot, and those of the new words are then replaced.
+        counts = self._counts.take(slots).astype(np.int64)
+        counts[new] = np.diff(arrays.list_bounds(fresh))
+        bounds = arrays.bounds_of(counts)
+        ids = self._ids.take(arrays.ranges(_SLOT_IDS * slots, counts), mode="clip").astype(np.int32)
+        ids[arrays.ranges(bounds[new], counts[new])] = fresh.flatten()
+        self._remember(slots[new], keys[new], sizes[new], fresh)
+        return arrays.lists_of(ids, bounds[part_bounds])
 
     def _remember(
         self, slots: np.ndarray, keys: np.ndarray, sizes: np.ndarray, ids: pa.ListArray
@@ -121,16 +127,34 @@ class WordCache:
         self._ids.reshape(-1)[cells] = ids.take(chosen).flatten()
 
 
-def _plain_parts(words: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Make "Word," and "word." share a part; returns the parts and their bounds by word.
+def _plain_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into parts of words, so that "Word," and "word." share one.
 
+    Returns the bytes, the start and the size of each part, and the parts' bounds by text.
     A capital is folded only before an ASCII byte, as a combining mark might compose differently.
     """
-    contents, bounds = arrays.flat_bytes(words)
-    spelled, starts = np.frombuffer(contents + b"  ", np.uint8).copy(), bounds[:-1]
-    spelled[starts[_IS_CAPITAL[spelled[starts]] & (spelled[starts + 1] < 128)]] |= 0x20
-    cut = np.append(False, _IS_LETTER.take(spelled[:-1]) & _IS_MARK.take(spelled[1:]))
-    cut[bounds] = True
-    cuts = np.flatnonzero(cut)
-    parts = arrays.binaries_of(spelled, cuts).view(pa.string())
-    return parts.dictionary_encode(), np.searchsorted(cuts, bounds)
+    spaced = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ", null_handling="replace")
+    contents, bounds = arrays.flat_bytes(spaced)
+    contents += b" " * _SLOT_BYTES
+    spelled = np.frombuffer(contents, np.uint8).copy()
+    space, mark = (np.frombuffer(contents.translate(kind), bool) for kind in (_IS_SPACE, _IS_MARK))
+    after_space = np.append(True, space[:-1])
+    begins, ends = after_space > space, after_space < space
+    marks = np.flatnonzero(mark)
+    cuts = marks[_ENDS_IN_LETTER[spelled[marks - 2], spelled[marks - 1]]]
+    begins[cuts] = ends[cuts] = True
+    starts = np.flatnonzero(begins)
+    initials = spelled.take(starts)
+    capitals = starts[(initials >= ord("A")) & (initials <= ord("Z"))]
+    spelled[capitals[spelled[capitals + 1] < 128]] |= 0x20
+    return spelled, starts, np.flatnonzero(ends) - starts, np.searchsorted(starts, bounds)
+
+
+def _keys(spelled: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each word's first bytes and its size, as a slot would hold them."""
+    sizes = np.minimum(sizes, _SLOT_BYTES)
+    ahead = np.ndarray(len(spelled) - _SLOT_BYTES, f"V{_SLOT_BYTES}", spelled, strides=(1,))
+    keys = ahead[starts].view(np.uint64).reshape(-1, _SLOT_BYTES // 8)
+    keys &= _FILLED.take(sizes, axis=0)
+    keys.view(np.uint8)[:, -1] = sizes
+    return keys
