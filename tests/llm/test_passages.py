@@ -4,6 +4,7 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
@@ -260,3 +261,13 @@ def test_every_source_of_a_gap_holds_one_of_its_rarest_shingles(seed):
                 n_sources += 1
                 assert np.isin(mine[rarest], theirs).any()
     assert n_sources > 100
+
+
+def test_the_end_of_a_near_copy_is_sought_among_the_holders_of_its_rare_shingle():
+    # After the edit, no passage reaches the uncut words without the shingle that 7 texts hold.
+    holders = [2_000] * 45 + [0] * 5 + [7] + [2_000] * 19
+    row = list(range(70)), holders, [{"first_word": 0, "n_words": 49}], 0, 74, 0
+    gaps = passages._list_gaps(passages.PassageRules(), *(pa.array([value]) for value in row))
+    ((gap,),) = gaps.to_pylist()
+    assert (gap["start"], gap["end"]) == (49, 74)
+    assert [gap["holders"][at] for at in gap["rarest"] or gap["probes"]] == [7]
