@@ -98,7 +98,8 @@ def judge(screened: DataFrame, history: History = History()) -> DataFrame:
 
     The rows are read twice, so pass them materialised. Each serial's first row is found once and
     stored as two numbers, and the winners of the row numbers are found among those. Both are joined
-    back by ``raw_id``, so the copies of a hot key never meet.
+    back by ``raw_id``, so the copies of a hot key never meet. They are nearly as many as the rows,
+    so they are never broadcast, however small their files are.
     """
     sound_number = F.when(F.col("faults") == "", F.col("source_row_number"))
     firsts = (
@@ -116,7 +117,7 @@ def judge(screened: DataFrame, history: History = History()) -> DataFrame:
     rows = screened
     for flag, ids in {"_first": firsts, "_won": winners}.items():
         marked = ids.select("raw_id", F.lit(True).alias(flag))
-        rows = rows.join(marked, "raw_id", "left")
+        rows = rows.join(marked.hint("merge"), "raw_id", "left")
     repeats = {
         DUPLICATE_SERIAL: F.isnotnull("serial_number") & F.isnull("_first"),
         DUPLICATE_ROW_NUMBER: (F.col("faults") == "") & F.isnotnull("_first") & F.isnull("_won"),
