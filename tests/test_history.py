@@ -189,3 +189,16 @@ def test_a_merge_too_large_to_broadcast_refuses_stored_keys(spark, floor, target
         (2, "already_stored_row_number"),
         (3, "missing_required"),
     ]
+
+
+def test_a_large_batch_meets_used_keys_in_a_shuffle(spark, capsys, floor, target, large_batches):
+    floor.tests(5, of=5)
+    warehouse = Warehouse(spark, target)
+    warehouse.replace({schema.TESTS: Model.open(spark, floor.save()).tests})
+    batch = spark.range(4, 50).selectExpr("concat('U', id) serial_number", "id source_row_number")
+    known = used_keys.look_up(warehouse, batch)
+    for keys in (known.serials, known.row_numbers):
+        resent = batch.join(keys, keys.columns, "left_semi").select(*batch.columns)
+        assert sorted(resent.collect()) == [("U4", 4), ("U5", 5)]
+        resent.explain()
+        assert "Broadcast" not in capsys.readouterr().out

@@ -13,7 +13,6 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldline.functions.text import hash_first
 from yieldline.operators.checks import key_values, stack
 from yieldline.plans.loading.cleaning import DUPLICATE_SERIAL, History, has_reason
 from yieldline.schema import REJECTS, TESTS, Table
@@ -50,7 +49,11 @@ def invalidate(warehouse: Warehouse) -> None:
 
 
 def look_up(warehouse: Warehouse, rows: DataFrame, kept_only: bool = False) -> History:
-    """Those serials and row numbers of ``rows`` that are used already."""
+    """Used serials and row numbers, among them all those of ``rows``, for the caller to join.
+
+    A small batch gets just its own. A large one gets all, marked to be shuffled: picking out its
+    own first would take the same shuffle as the caller's join, and then broadcast what it found.
+    """
     if _CURRENT not in warehouse.marks(TESTS):
         warehouse.replace({USED_KEYS: keys_of(*map(warehouse.read_or_empty, (TESTS, REJECTS)))})
         warehouse.marks(TESTS)[_CURRENT] = 1
@@ -59,7 +62,7 @@ def look_up(warehouse: Warehouse, rows: DataFrame, kept_only: bool = False) -> H
     if _fit_the_driver(rows, asked):
         found = _by_broadcast(warehouse, asked)
     else:
-        found = _by_shuffle(warehouse, rows)
+        found = warehouse.read(USED_KEYS).hint("merge")
     used = found.filter(F.col("kept") | F.lit(not kept_only))
 
     def values_of(key: str) -> DataFrame:
@@ -89,19 +92,6 @@ def _by_broadcast(warehouse: Warehouse, keys: DataFrame) -> DataFrame:
     return stack(*found)
 
 
-def _by_shuffle(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """The stored rows of the keys of any number of ``rows``. A hot key is asked once."""
-    found = []
-    for key in TESTS.unique:
-        stored = warehouse.read(USED_KEYS).filter(F.col("key_name") == key)
-        stored = stored.withColumn("typed", F.col("key_value").try_cast(TESTS.columns[key]))
-        same = [own == other for own, other in zip(hash_first("typed"), hash_first(key))]
-        asked = rows.select(F.col(key).cast(TESTS.columns[key])).distinct().hint("merge")
-        by = same if TESTS.columns[key] == "string" else same[1:]
-        found.append(stored.join(asked, by, "left_semi").drop("typed"))
-    return materialize(stack(*found))
-
-
 def _blocks(keys: DataFrame) -> Iterator[tuple[list[str], DataFrame]]:
     """Cut distinct keys, by their measured size, into blocks that may be broadcast.
 
