@@ -10,8 +10,8 @@ from tests.floor import day, write_delivery
 from yieldline import Model, Warehouse, schema
 from yieldline.functions.dates import with_date_columns
 from yieldline.functions.periods import DAY_COLUMNS, days_between
+from yieldline.plans.loading import incremental, used_keys
 from yieldline.plans.loading import jobs as loading
-from yieldline.plans.loading import used_keys
 from yieldline.plans.loading.incremental import merge_export
 from yieldline.plans.loading.refresh import refresh_model
 from yieldline.plans.reports import jobs as reports
@@ -202,3 +202,30 @@ def test_a_large_batch_meets_used_keys_in_a_shuffle(spark, capsys, floor, target
         assert sorted(resent.collect()) == [("U4", 4), ("U5", 5)]
         resent.explain()
         assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_merge_stores_whole_rows_once_and_judges_only_keys(spark, monkeypatch, floor, target):
+    def recorded(rows):
+        stored.append(rows.columns)
+        return materialize(rows)
+
+    floor.tests(3, of=3)
+    floor.raw(serial_number="U1", source_row_number="1")
+    floor.raw(serial_number="U2")
+    floor.raw(source_row_number="3")
+    floor.raw(serial_number="NEW", source_row_number="7")
+    floor.raw(serial_number="NEW")
+    floor.raw(source_row_number="7")
+    stored = []
+    monkeypatch.setattr(incremental, "materialize", recorded)
+    merged = loading.merge_new_results(spark, floor.save(), target)
+    assert values(merged.filter("origin = 'inserted'"), "serial_number") == ["NEW"]
+    rejects = Warehouse(spark, target).read(schema.REJECTS)
+    assert sorted(values(rejects, "raw_id", "rejection_reason")) == [
+        (1, "already_stored_row_number,already_stored_serial"),
+        (2, "already_stored_serial"),
+        (3, "already_stored_row_number"),
+        (5, "duplicate_serial"),
+        (6, "duplicate_row_number"),
+    ]
+    assert sum("tested_at" in columns for columns in stored) == 1

@@ -25,8 +25,19 @@ LOOKUPS = (LOTS, LINES, PRODUCTS, STATIONS, FAILURE_MODES)
 
 DUPLICATE_SERIAL = "duplicate_serial"
 DUPLICATE_ROW_NUMBER = "duplicate_row_number"
+STORED_SERIAL = "already_stored_serial"
+STORED_ROW_NUMBER = "already_stored_row_number"
 UNKNOWN_LOT = "unknown_lot"
 
+# Every ``rejection_reason`` that a row without faults can have.
+_REPEATS = (
+    DUPLICATE_SERIAL,
+    DUPLICATE_ROW_NUMBER,
+    STORED_SERIAL,
+    STORED_ROW_NUMBER,
+    f"{STORED_ROW_NUMBER},{STORED_SERIAL}",
+)
+
 
 @dataclass(frozen=True)
 class History:
@@ -160,7 +171,7 @@ def unrefused_tests(screened: DataFrame, rejects: DataFrame) -> DataFrame:
     A row's own faults show, so only the ids of the sound repeats are looked up.
     """
     sound = screened.filter((F.col("faults") == "") & F.isnotnull("raw_id"))
-    repeats = rejects.filter(F.col("rejection_reason").isin(DUPLICATE_SERIAL, DUPLICATE_ROW_NUMBER))
+    repeats = rejects.filter(F.col("rejection_reason").isin(*_REPEATS))
     return as_tests(sound.join(repeats.select("raw_id"), "raw_id", "left_anti"))
 
 
