@@ -4,6 +4,7 @@ import gzip
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,3 +161,18 @@ def test_a_restart_does_not_judge_the_export_again(spark, monkeypatch, floor):
     days = jobs.resume_stopped_load(spark, floor.save())
     assert values(days, "clean_rows", "rejected_rows", "failed_units") == [(2, 4, 1)]
     assert len(judged) == 1
+
+
+def test_a_load_stores_repetitive_columns_with_dictionaries(spark, monkeypatch, floor):
+    def inspected(screened):
+        (path,) = screened.inputFiles()
+        for column in pq.read_metadata(path).row_group(0).to_dict()["columns"]:
+            encoded[column["path_in_schema"]] = "DICTIONARY" in "".join(column["encodings"])
+        return judge(screened)
+
+    for _ in range(50):
+        floor.raw()
+    encoded = {}
+    monkeypatch.setattr(refresh, "judge", inspected)
+    assert values(jobs.resume_stopped_load(spark, floor.save()), "clean_rows") == [50]
+    assert encoded["line_id"] and encoded["operator_code"] and not encoded["serial_number"]

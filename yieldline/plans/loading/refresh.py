@@ -13,7 +13,7 @@ from yieldline.functions.dates import date_of_test
 from yieldline.functions.measures import tally
 from yieldline.model import Model
 from yieldline.operators.checks import require
-from yieldline.plans.loading.cleaning import as_rejects, judge, screen, unrefused_tests
+from yieldline.plans.loading.cleaning import LOOKUPS, as_rejects, judge, screen, unrefused_tests
 from yieldline.plans.loading.lots import load_lots, read_lot_plan, write_lot_plan
 from yieldline.plans.loading.master_data import MASTER_FILES, load_master_data
 from yieldline.plans.loading.staging import stage_records
@@ -50,6 +50,18 @@ EXPORT_FOLDER = "exports"
 _PARTS = (MASTER_FOLDER, EXPORT_FOLDER)
 _DIMENSIONS = (*MASTER_TABLES, LOTS)
 
+# The columns of screened rows that hold few different values, and so are stored with dictionaries.
+_REPETITIVE = (
+    *(key for dimension in LOOKUPS for key in dimension.key),
+    "shift_name",
+    "outcome",
+    "cycle_time_seconds",
+    "lower_spec_limit",
+    "upper_spec_limit",
+    "operator_code",
+    "faults",
+)
+
 
 def _log_progress(table: Table) -> None:
     logging.getLogger(__name__).info("wrote %s", table.name)
@@ -191,7 +203,7 @@ def write_results(
     with scratch_scope(warehouse.spark):
         screened = screen(raw, model)
         if REJECTS in missing:
-            screened = materialize(screened)
+            screened = materialize(screened, _REPETITIVE)
             warehouse.replace({REJECTS: as_rejects(judge(screened))})
             on_written(REJECTS)
         if TESTS in missing:
