@@ -28,6 +28,9 @@ from yieldline.streaming.runner import drain
 _RUN = "run_"
 _RANGE = "range"
 
+# One task reads a whole row group. At Parquet's default size, a batch has too few for all cores.
+_ROW_GROUP_BYTES = 8 << 20
+
 
 def watch_table(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     """The rows of the Parquet files that appear below ``folder``, as a stream."""
@@ -121,6 +124,7 @@ def _queue_ranges(rows: DataFrame, row_id: str, count: int, queue: str) -> None:
     writer = (
         rows.withColumn(_RANGE, F.lpad(number.cast("string"), 6, "0"))
         .write.option("parquet.enable.dictionary", False)
+        .option("parquet.block.size", _ROW_GROUP_BYTES)
         .partitionBy(_RANGE)
     )
     _write_whole(rows.sparkSession, queue, writer.parquet)
